@@ -2,9 +2,11 @@ WITH logs AS (SELECT * FROM {{checked_logs}} WHERE reason IS NULL), results AS (
     SELECT repository, sum(len(json_type(doc, '$.runs[*].results[*]')))::BIGINT AS n_results
     FROM logs GROUP BY ALL
 ), sizes AS (
-    SELECT repository, max((metric ->> 'value')::BIGINT) AS own_lines
+    SELECT repository, max({{json_integer}}) AS own_lines
     FROM (
-        SELECT repository, unnest(json_extract(doc, '$.runs[*].properties.metricResults[*]')) AS metric
+        SELECT repository,
+            unnest(json_extract(doc, '$.runs[*].properties.metricResults[*]')) AS metric,
+            json_extract(metric, '$.value') AS number
         FROM logs
     )
     WHERE ends_with(metric ->> 'ruleId', '/size/own-lines') GROUP BY ALL

@@ -7,9 +7,15 @@ WITH flows AS (
     )
 )
 SELECT repository, rule_id, (places[1] ->> '$.artifactLocation.uri') AS source_uri,
-    (places[1] ->> '$.region.startLine')::BIGINT AS source_line,
+    lines[1] AS source_line,
     (places[-1] ->> '$.artifactLocation.uri') AS sink_uri,
-    (places[-1] ->> '$.region.startLine')::BIGINT AS sink_line, len(places) AS n_steps,
+    lines[-1] AS sink_line, len(places) AS n_steps,
     len(list_distinct(list_transform(places, lambda p: (p ->> '$.artifactLocation.uri'))))
         AS n_files
-FROM flows WHERE len(places) > 0
+FROM (
+    SELECT *, list_transform(
+        list_transform(places, lambda place: json_extract(place, '$.region.startLine')),
+        lambda number: {{json_integer}}) AS lines
+    FROM flows
+)
+WHERE len(places) > 0

@@ -2,7 +2,7 @@
 SELECT *, coalesce(json_extract(summary, '$.step_results[*]'), []) AS steps,
     list_transform(
         json_extract(summary, ['repos_processed', 'repos_failed', 'total_vulnerabilities']),
-        lambda counter: CASE WHEN json_type(counter) LIKE '%BIGINT' THEN counter::BIGINT END
+        lambda number: {{json_integer}}
     ) AS counters,
     list_transform(
         json_extract_string(summary, ['started_at', 'finished_at']), lambda iso: {{iso_time}}

@@ -19,10 +19,11 @@ def cluster_profiles(findings: DataFrame, k: int = 5, seed: int = 1) -> DataFram
     kinds = {f"{word}_share": F.lower("severity") == word for word in RATED}
     kinds["code_share"] = F.col("type") == CODE_TYPE
     shares = [(F.count_if(kind) / F.count("*")).alias(name) for name, kind in kinds.items()]
-    profiles, n_profiles = materialize_and_measure(
-        findings.groupBy("repository").agg(*shares), F.count("*")
+    profiles, (n_profiles, n_distinct) = materialize_and_measure(
+        findings.groupBy("repository").agg(*shares), F.array(F.count("*"), F.count_distinct(*kinds))
     )
-    if not n_profiles:
+    k = min(k, n_distinct)
+    if k < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*kinds)))

@@ -18,10 +18,13 @@ _MAX_TERMS = 2**15
 
 
 def terms_of(description: Column) -> Column:
-    """The words of the whole text and its pairs of adjacent words, in lower case."""
+    """The words of the whole text and its pairs of adjacent words, in lower case.
+
+    Every text also has the empty term, so that the vocabulary is never empty.
+    """
     words = F.regexp_extract_all(F.lower(description), F.lit(r"\p{L}+"), 0)
     pairs = F.regexp_extract_all(F.lower(description), F.lit(r"(?<!\p{L})(?=(\p{L}+ \p{L}+))"), 1)
-    return F.concat(words, pairs)
+    return F.concat(F.lit([""]), words, pairs)
 
 
 def with_ranked_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:

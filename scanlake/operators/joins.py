@@ -12,7 +12,6 @@ from scanlake.plans.lineage import materialize_and_measure
 from scanlake.plans.sizing import broadcast_limit, shuffle_partitions, size_in_bytes
 
 _SALT = "_salt"
-_SALTS = "_salts"
 ROWS_PER_TILE = 1024
 
 
@@ -22,16 +21,16 @@ def _sized(frame: DataFrame) -> tuple[DataFrame, bool]:
     return saved, size <= broadcast_limit(frame.sparkSession)
 
 
-def _spread(frame: DataFrame) -> DataFrame:
+def _spread(frame: DataFrame, n_salts: str) -> DataFrame:
     """Give each row one of its key's salts; by content, so that a retried task agrees."""
-    salt = F.pmod(F.xxhash64(*frame.columns), or_default(F.col(_SALTS), 1))
-    return frame.withColumn(_SALT, salt).drop(_SALTS)
+    salt = F.pmod(F.xxhash64(*frame.columns), or_default(F.col(n_salts), 1))
+    return frame.withColumn(_SALT, salt).drop(n_salts)
 
 
-def _replicate(frame: DataFrame) -> DataFrame:
+def _replicate(frame: DataFrame, n_salts: str) -> DataFrame:
     """Repeat each row for every salt of its key."""
-    salts = F.sequence(F.lit(0), or_default(F.col(_SALTS), 1) - 1)
-    return frame.withColumn(_SALT, F.explode(salts)).drop(_SALTS)
+    salts = F.sequence(F.lit(0), or_default(F.col(n_salts), 1) - 1)
+    return frame.withColumn(_SALT, F.explode(salts)).drop(n_salts)
 
 
 def lookup_join(
@@ -53,11 +52,12 @@ def lookup_join(
     # Fewer keys than there are tasks can exceed a task's share, which bounds this broadcast.
     hot_keys = F.broadcast(
         counts.where(F.col("count") > fair_share).select(
-            *on, F.ceil(F.col("count") / fair_share).alias(_SALTS)
+            *on, F.ceil(F.col("count") / fair_share).alias("_shares")
         )
     )
-    spread = _spread(facts.join(hot_keys, on, "left"))
-    return spread.join(_replicate(lookup.join(hot_keys, on, "left")), [*on, _SALT], how).drop(_SALT)
+    spread = _spread(facts.join(hot_keys, on, "left"), "_shares")
+    copies = _replicate(lookup.join(hot_keys, on, "left"), "_shares")
+    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def tiled_join(
@@ -71,15 +71,15 @@ def tiled_join(
     on = list(on)
     crowded, n_crowded = materialize_and_measure(
         left.groupBy(on)
-        .agg(F.ceil(F.count("*") / rows_per_tile).alias(_SALTS))
-        .where(F.col(_SALTS) > 1),
+        .agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+        .where(F.col("_tiles") > 1),
         F.count("*"),
     )
     if not n_crowded:
         return left.join(right, on)
 
+    tiles = _spread(lookup_join(left, crowded, on, "left"), "_tiles")
+    partners = _replicate(lookup_join(right, crowded, on, "left"), "_tiles")
     # A stated number of partitions keeps Spark from merging the small inputs again.
-    tasks = shuffle_partitions(left.sparkSession)
-    tiles = _spread(lookup_join(left, crowded, on, "left")).repartition(tasks, *on, _SALT)
-    partners = _replicate(lookup_join(right, crowded, on, "left")).repartition(tasks, *on, _SALT)
-    return tiles.join(partners, [*on, _SALT]).drop(_SALT)
+    tasks, key = shuffle_partitions(left.sparkSession), [*on, _SALT]
+    return tiles.repartition(tasks, *key).join(partners.repartition(tasks, *key), key).drop(_SALT)
