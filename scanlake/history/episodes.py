@@ -1,86 +1,61 @@
 """The life of issues across the runs in which their repository was scanned completely.
 
-Other runs are ignored, so a failed scan neither resolves an issue nor interrupts it. Every window
-here spans one issue or one repository with a single row per run.
+Other runs are ignored, so a failed scan neither resolves an issue nor interrupts it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import sum_if
-from scanlake.functions.severity import severity_of_rank, worst_rank
+from scanlake.functions.severity import severity_of_rank
+from scanlake.history.sightings import follow, scan_at, seen_rank, sighting_on, stretches
 from scanlake.ledger.runs import processed_runs
-from scanlake.operators.joins import lookup_join
+from scanlake.operators.frames import stack
 from scanlake.schemas import ISSUE_KEY
 
-SCAN_KEY = ["repository", "run_date"]
-
 
-def number_scans(scans: DataFrame) -> DataFrame:
-    """Add the ``scan`` number, ``previous_run`` and ``next_run`` to each repository's runs."""
-    in_order = Window.partitionBy("repository").orderBy("run_date")
-    return scans.withColumns(
-        {
-            "scan": F.row_number().over(in_order),
-            "previous_run": F.lag("run_date").over(in_order),
-            "next_run": F.lead("run_date").over(in_order),
-        }
+def build_episodes(findings: DataFrame, steps: DataFrame) -> DataFrame:
+    """One row per stretch of consecutive scans that hold an issue, rated as when it opened."""
+    opened_on = scan_at(F.col("first"))
+    return stretches(follow(findings, processed_runs(steps), ISSUE_KEY, seen_rank())).select(
+        *ISSUE_KEY,
+        F.col("number").alias("episode"),
+        opened_on.alias("opened_on"),
+        scan_at(F.col("last")).alias("last_seen_on"),
+        scan_at(F.col("last") + 1).alias("closed_on"),
+        "n_runs",
+        severity_of_rank(sighting_on(opened_on)["rank"]).alias("severity"),
     )
 
 
-def unbroken_stretch(key: Sequence[str]) -> Column:
-    """A number that stays the same for as long as ``key`` is seen in consecutive scans."""
-    return F.col("scan") - F.row_number().over(Window.partitionBy(*key).orderBy("scan"))
-
-
 def count_changes(findings: DataFrame, steps: DataFrame) -> DataFrame:
-    """New, persisting and resolved issues of each scan against the repository's previous one."""
-    scans = number_scans(processed_runs(steps))
-    sightings = lookup_join(findings.select(*ISSUE_KEY, "run_date").distinct(), scans, SCAN_KEY)
-    last_seen = F.lag("run_date").over(Window.partitionBy(*ISSUE_KEY).orderBy("run_date"))
-    counts = (
-        sightings.withColumn("persists", last_seen == F.col("previous_run"))
-        .groupBy(SCAN_KEY)
-        .agg(F.count("*").alias("n_present"), F.count_if("persists").alias("n_persisting"))
-    )
-    n_before = F.lag("n_present", default=0).over(Window.partitionBy("repository").orderBy("scan"))
-    return (
-        scans.join(counts, SCAN_KEY, "left")
-        .fillna(0)
-        .select(
-            *SCAN_KEY,
-            "previous_run",
-            (F.col("n_present") - F.col("n_persisting")).alias("n_new"),
-            "n_persisting",
-            (n_before - F.col("n_persisting")).alias("n_resolved"),
-        )
-    )
-
+    """New, persisting and resolved issues of each scan against the repository's previous one.
 
-def build_episodes(findings: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per stretch of consecutive scans that hold an issue, rated as when it opened."""
-    sightings = findings.groupBy(*ISSUE_KEY, "run_date").agg(
-        worst_rank(F.col("severity")).alias("rank")
+    An episode is new where it opens and resolved where it closes. What persists is whatever opened
+    earlier and has not closed yet, so the window needs only one row per scan.
+    """
+    scans = processed_runs(steps)
+    events = (
+        stretches(follow(findings, scans, ISSUE_KEY))
+        .withColumns({"new": scan_at(F.col("first")), "resolved": scan_at(F.col("last") + 1)})
+        .unpivot("repository", ["new", "resolved"], "event", "run_date")
+        .dropna()
     )
-    episode = F.row_number().over(Window.partitionBy(*ISSUE_KEY).orderBy("opened_on"))
+    so_far = Window.partitionBy("repository").orderBy("run_date")
+    n_present = F.sum(F.col("n_new") - F.col("n_resolved")).over(so_far)
     return (
-        lookup_join(sightings, number_scans(processed_runs(steps)), SCAN_KEY)
-        .withColumn("stretch", unbroken_stretch(ISSUE_KEY))
-        .groupBy(*ISSUE_KEY, "stretch")
-        .agg(
-            F.min("run_date").alias("opened_on"),
-            F.max("run_date").alias("last_seen_on"),
-            F.max_by("next_run", "run_date").alias("closed_on"),
-            F.count("*").alias("n_runs"),
-            severity_of_rank(F.min_by("rank", "run_date")).alias("severity"),
-        )
-        .withColumn("episode", episode)
+        stack(scans, events)
+        .groupBy("repository", "run_date")
+        .agg(*[F.count_if(F.col("event") == kind).alias(f"n_{kind}") for kind in ("new", "resolved")])
         .select(
-            *ISSUE_KEY, "episode", "opened_on", "last_seen_on", "closed_on", "n_runs", "severity"
+            "repository",
+            "run_date",
+            F.lag("run_date").over(so_far).alias("previous_run"),
+            "n_new",
+            (n_present - F.col("n_new")).alias("n_persisting"),
+            "n_resolved",
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import lookup
 from scanlake.mining.normalize import findings_of
-from scanlake.operators.frames import stack
+from scanlake.operators.frames import group_by_wide_key, stack
 from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import cached
 from scanlake.schemas import FINDING, FINDING_TYPES, FLAG, ISSUE_KEY, TEXT, TIME, record, subset
@@ -28,11 +28,8 @@ def remove_copies(findings: DataFrame) -> DataFrame:
     nulls_last = [part for name in _TIE_BREAKERS for part in (F.isnull(name), F.col(name))]
     first = F.min(F.struct("detected_at", *nulls_last)).alias("first")
     columns = [name if name in _COPY_KEY else f"first.{name}" for name in FINDING.names]
-    return (
-        findings.groupBy(*_COPY_KEY)
-        .agg(first, F.count("*").alias("n_copies"))
-        .select("run_date", *columns, "n_copies")
-    )
+    unique = group_by_wide_key(findings, _COPY_KEY, first, F.count("*").alias("n_copies"))
+    return unique.select("run_date", *columns, "n_copies")
 
 
 def issue_store(spark: SparkSession, path: str) -> Store:

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
 from scanlake.functions.text import base_name, file_of, folders_of, line_of, non_empty
-from scanlake.history.episodes import SCAN_KEY, number_scans, unbroken_stretch
+from scanlake.history.sightings import follow, scan_at, sighting_on, stretches
 from scanlake.operators.frames import stack
 from scanlake.operators.graph import connected_components
-from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import materialize
 from scanlake.schemas import CODE_TYPE
 
@@ -71,34 +70,32 @@ def track_moves(findings: DataFrame, max_shift: int = 200) -> DataFrame:
 
 def _stays(findings: DataFrame) -> DataFrame:
     code = findings.where(F.col("type") == CODE_TYPE)
-    sightings = code.groupBy(*_PLACE, "run_date").agg(
-        F.min(F.crc32(non_empty(F.col("description")))).alias("message")
-    )
-    return (
-        lookup_join(sightings, number_scans(code.select(SCAN_KEY).distinct()), SCAN_KEY)
-        .withColumn("stretch", unbroken_stretch(_PLACE))
-        .groupBy(*_PLACE, "stretch")
-        .agg(
-            F.min("run_date").alias("first_run"),
-            F.max("run_date").alias("last_run"),
-            F.min("scan").alias("first_scan"),
-            F.count("*").alias("n_runs"),
-            F.min("message").alias("message"),
-        )
+    scans = code.select("repository", "run_date").distinct()
+    message = F.crc32(non_empty(F.col("description"))).alias("message")
+    first_run, last_run = scan_at(F.col("first")), scan_at(F.col("last"))
+    return stretches(follow(code, scans, _PLACE, message)).select(
+        *_PLACE,
+        "first",
+        "n_runs",
+        first_run.alias("first_run"),
+        last_run.alias("last_run"),
+        sighting_on(first_run)["message"].alias("first_message"),
+        sighting_on(last_run)["message"].alias("last_message"),
         # The date comes first, so that the least stay of a track is its earliest.
-        .withColumn("stay", F.struct("first_run", *_PLACE))
+        F.struct(first_run.alias("first_run"), *_PLACE).alias("stay"),
     )
 
 
 def _ends(stays: DataFrame) -> DataFrame:
     """Each stay that has a line twice: where it ``begins``, and at the first scan without it."""
-    location = F.col("location")
-    scan = F.col("first_scan") + F.when(F.col("begins"), 0).otherwise(F.col("n_runs"))
+    location, begins = F.col("location"), F.col("begins")
+    scan = F.col("first") + F.when(begins, 0).otherwise(F.col("n_runs"))
+    message = F.when(begins, F.col("first_message")).otherwise(F.col("last_message"))
     return (
         stays.withColumns({"file": file_of(location), "line": line_of(location)})
         .where(F.col("line").isNotNull())
         .withColumn("begins", F.explode(F.lit([True, False])))
-        .withColumns({"scan": scan, "end": F.struct("stay", "line", "message")})
+        .withColumns({"scan": scan, "end": F.struct("stay", "line", message.alias("message"))})
         .select(*_MOMENT, "begins", "file", "line", "end")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import length_of, no_text, or_default, or_empty
-from scanlake.operators.frames import stack
+from scanlake.operators.frames import stack, with_evaluated
 from scanlake.plans.lineage import materialize
 
 _ENDS = ("parent", "child")
@@ -33,7 +33,7 @@ def find_anomalies(bills: DataFrame) -> DataFrame:
     def n_blank(field: str) -> Column:
         return length_of(F.filter(artifacts[field], lambda text: or_default(text, "") == ""))
 
-    ids = F.array_compact(artifacts["id"])
+    ids = F.array_compact(or_empty(artifacts["id"]))
     counts = {
         "no_artifacts": (length_of(artifacts["id"]) == 0).cast("bigint"),
         "no_name": n_blank("name"),
@@ -42,10 +42,21 @@ def find_anomalies(bills: DataFrame) -> DataFrame:
         "repeated_id": length_of(ids) - length_of(F.array_distinct(ids)),
         "self_link": length_of(F.filter("relationships", lambda r: r["parent"] == r["child"])),
     }
-    within_row = bills.select("file_name", *[n.alias(name) for name, n in counts.items()])
+    known = F.concat(ids, or_empty(F.col("files.id")), F.array("source_id"))
+    ends = F.concat(*[F.col("relationships")[end] for end in _ENDS])
+    unknown = F.array_except(ends, F.array_compact(known))
+    # One pass keeps the counts, and the links of only those bills that have an unknown end.
+    checked = materialize(
+        with_evaluated(bills, "unknown", unknown).select(
+            "file_name",
+            "unknown",
+            F.when(F.array_size("unknown") > 0, F.col("relationships")).alias("relationships"),
+            *[n.alias(name) for name, n in counts.items()],
+        )
+    )
     return stack(
-        within_row.unpivot("file_name", None, "anomaly", "n").where(F.col("n") > 0),
-        _dangling_links(bills).withColumn("anomaly", F.lit("dangling_link")),
+        checked.unpivot("file_name", list(counts), "anomaly", "n").where(F.col("n") > 0),
+        _dangling_links(checked).withColumn("anomaly", F.lit("dangling_link")),
     )
 
 
@@ -76,17 +87,10 @@ def _link_targets(bills: DataFrame) -> DataFrame:
     )
 
 
-def _dangling_links(bills: DataFrame) -> DataFrame:
-    """Count the relationships with an unknown end. Only bills that have one are exploded."""
-    known = F.concat(
-        or_empty(F.col("artifacts.id")), or_empty(F.col("files.id")), F.array("source_id")
-    )
-    ends = F.concat(*[F.col("relationships")[end] for end in _ENDS])
-    suspects = bills.withColumn("unknown", F.array_except(ends, F.array_compact(known)))
-    unknown = suspects.select("file_name", F.explode("unknown").alias("id"))
-    mentions = _links(suspects.where(F.array_size("unknown") > 0)).withColumn(
-        "id", F.explode(F.array(*_ENDS))
-    )
+def _dangling_links(checked: DataFrame) -> DataFrame:
+    """Count each bill's relationships that have an end among its ``unknown`` ids."""
+    unknown = checked.select("file_name", F.explode("unknown").alias("id"))
+    mentions = _links(checked).withColumn("id", F.explode(F.array(*_ENDS)))
     # Within a struct, a null end equals the null among the unknown ids.
     key = F.struct("file_name", "id").alias("key")
     return (

@@ -6,21 +6,19 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.expressions import or_default
-from scanlake.functions.severity import RATED, worst_rank
-from scanlake.history.episodes import SCAN_KEY
+from scanlake.functions.expressions import sum_if
+from scanlake.functions.severity import RATED
+from scanlake.history.sightings import follow, scan_at, seen_rank, sighting_on
 from scanlake.ledger.runs import processed_runs
-from scanlake.operators.joins import lookup_join
-from scanlake.plans.lineage import materialize_and_measure
+from scanlake.plans.lineage import materialize, materialize_and_measure
 from scanlake.schemas import CODE_TYPE, ISSUE_KEY
 
 PREDICT_FROM = date(2026, 3, 9)
 _HORIZON_DAYS = 7
-# A repository's record starts as if this many issues had gone and this many had stayed.
-_PRIOR_GONE, _PRIOR_STAYED = 1.0, 9.0
+_TRAITS = ("type", "rank", "has_fix", "times_seen")
 
 
 def score_fixes(
@@ -29,64 +27,42 @@ def score_fixes(
     """The chance that each issue of the runs since ``predict_from`` is gone a week later.
 
     A logistic regression is fitted to the earlier runs. A case is described only by what was
-    known at its own run. ``gone`` is the true outcome, where a good scan a week later shows it.
+    known at its own run. Cases that look alike are counted into one weighted example, so the fit
+    sees a few hundred rows for an archive of any size. ``gone`` is the true outcome, where a good
+    scan a week later shows it.
     """
-    is_example = (F.col("run_date") < predict_from) & F.col("gone").isNotNull()
-    label = F.col("gone").cast("double")
-    cases, gone_share = materialize_and_measure(
-        _cases(findings, steps), F.avg(F.when(is_example, label))
+    has_fix = F.col("fixed_version").isNotNull().alias("has_fix")
+    issues = materialize(follow(findings, processed_runs(steps), ISSUE_KEY, seen_rank(), has_fix))
+    cases, is_wanted = _cases(issues), F.col("run_date") >= predict_from
+
+    examples, gone_share = materialize_and_measure(
+        cases.where(~is_wanted & F.col("gone").isNotNull()).groupBy(*_TRAITS, "gone").count(),
+        sum_if(F.col("gone"), "count") / F.sum("count"),
     )
-    if gone_share in (None, 0.0, 1.0):
+    wanted = cases.where(is_wanted).withColumn("features", _features())
+    if gone_share in (None, 0, 1):
         # Without examples of both outcomes nothing tells cases apart.
-        scored = cases.withColumn("score", F.lit(0.5 if gone_share is None else gone_share))
+        scored = wanted.withColumn("score", F.lit(0.5 if gone_share is None else gone_share))
     else:
-        described = lookup_join(cases, _track_records(cases), SCAN_KEY).withColumns(
-            {"features": _features(), "label": label}
+        model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(
+            examples.withColumns({"features": _features(), "label": F.col("gone").cast("double")})
         )
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(described.where(is_example))
         chance = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(described).withColumn("score", chance)
-    wanted = scored.where(F.col("run_date") >= predict_from)
-    return wanted.select(*ISSUE_KEY, "run_date", "gone", "score")
-
-
-def _cases(findings: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row per issue and good scan, with its outcome and the issue's own features."""
-
-    def a_week_later(*key: str) -> Column:
-        by_day = Window.partitionBy(*key).orderBy(F.unix_date("run_date"))
-        return F.count("*").over(by_day.rangeBetween(_HORIZON_DAYS, _HORIZON_DAYS)) > 0
-
-    scans = processed_runs(steps).withColumn("rescanned", a_week_later("repository"))
-    sightings = findings.groupBy(*ISSUE_KEY, "run_date").agg(
-        worst_rank(F.col("severity")).alias("rank"), (F.count("fixed_version") > 0).alias("has_fix")
-    )
-    so_far = Window.partitionBy(*ISSUE_KEY).orderBy(F.unix_date("run_date"))
-    return lookup_join(sightings, scans, SCAN_KEY).withColumns(
-        {
-            "gone": F.when(F.col("rescanned"), ~a_week_later(*ISSUE_KEY)),
-            "times_seen": F.row_number().over(so_far),
-        }
-    )
-
-
-def _track_records(cases: DataFrame) -> DataFrame:
-    """Per scan: its number of issues, and the odds with which the repository's earlier ones went."""
-    settled = (
-        Window.partitionBy("repository")
-        .orderBy(F.unix_date("run_date"))
-        .rangeBetween(Window.unboundedPreceding, -_HORIZON_DAYS)
-    )
-    gone, stayed = (or_default(F.sum(n).over(settled), 0) for n in ("n_gone", "n_stayed"))
-    odds = (gone + _PRIOR_GONE) / (stayed + _PRIOR_STAYED)
-    return (
-        cases.groupBy(SCAN_KEY)
-        .agg(
-            F.count("*").alias("n_issues"),
-            F.count_if("gone").alias("n_gone"),
-            F.count_if(~F.col("gone")).alias("n_stayed"),
-        )
-        .select(*SCAN_KEY, "n_issues", odds.alias("past_odds"))
+        scored = model.transform(wanted).withColumn("score", chance)
+    return scored.select(*ISSUE_KEY, "run_date", "gone", "score")
+
+
+def _cases(issues: DataFrame) -> DataFrame:
+    """One row per followed issue and scan that holds it, with its traits and its outcome."""
+    run_date = scan_at(F.col("place"))
+    a_week_later = F.date_add(run_date, _HORIZON_DAYS)
+    rescanned = F.array_contains("scans", a_week_later)
+    return issues.select("*", F.posexplode("held").alias("index", "place")).select(
+        *ISSUE_KEY,
+        run_date.alias("run_date"),
+        *[sighting_on(run_date)[name].alias(name) for name in ("rank", "has_fix")],
+        (F.col("index") + 1).alias("times_seen"),
+        F.when(rescanned, ~F.array_contains("seen.run_date", a_week_later)).alias("gone"),
     )
 
 
@@ -95,9 +71,7 @@ def _features() -> Column:
         *[F.col("rank") == rank for rank in range(len(RATED))],
         F.col("type") == CODE_TYPE,
         F.col("has_fix"),
-        F.col("times_seen") == 1,
+        F.col("times_seen"),
         F.log("times_seen"),
-        F.log("n_issues"),
-        F.log("past_odds"),
     ]
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))

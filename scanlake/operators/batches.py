@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.operators.frames import stack
+
 
 def batch_conditions(frame: DataFrame, order: str, n_batches: int) -> list[Column]:
     """Conditions that cut rows into about equal batches along the column ``order``.
@@ -31,5 +33,11 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, time: str) -> DataFrame:
     kind = batch.schema[time].dataType
     span = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     nearby = stored.where(F.col(time).between(*[F.lit(end).cast(kind) for end in span]))
-    # Copies are folded ahead of the comparison, so that many of one row do not meet in one task.
-    return batch.select(*stored.columns).distinct().subtract(nearby)
+    # One aggregate both folds copies ahead of the shuffle and finds the rows that are known.
+    return (
+        stack(batch, nearby.withColumn("_stored", F.lit(True)))
+        .groupBy(stored.columns)
+        .agg(F.count("_stored").alias("_stored"))
+        .where(F.col("_stored") == 0)
+        .drop("_stored")
+    )

@@ -7,32 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.expressions import or_default
-from scanlake.plans.lineage import materialize_and_measure
+from scanlake.operators.salting import SALT, hot_keys, replicate, spread
+from scanlake.plans.lineage import materialize, materialize_and_measure
 from scanlake.plans.sizing import broadcast_limit, shuffle_partitions, size_in_bytes
 
-_SALT = "_salt"
 ROWS_PER_TILE = 1024
 
 
-def _sized(frame: DataFrame) -> tuple[DataFrame, bool]:
-    """``frame`` materialized, and whether its measured size allows a broadcast."""
-    saved, size = materialize_and_measure(frame, size_in_bytes())
-    return saved, size <= broadcast_limit(frame.sparkSession)
-
-
-def _spread(frame: DataFrame, n_salts: str) -> DataFrame:
-    """Give each row one of its key's salts; by content, so that a retried task agrees."""
-    salt = F.pmod(F.xxhash64(*frame.columns), or_default(F.col(n_salts), 1))
-    return frame.withColumn(_SALT, salt).drop(n_salts)
-
-
-def _replicate(frame: DataFrame, n_salts: str) -> DataFrame:
-    """Repeat each row for every salt of its key."""
-    salts = F.sequence(F.lit(0), or_default(F.col(n_salts), 1) - 1)
-    return frame.withColumn(_SALT, F.explode(salts)).drop(n_salts)
-
-
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,21 +24,14 @@ def lookup_join(
     tasks as it needs. ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
-    lookup, small = _sized(lookup)
-    if small:
+    lookup, size = materialize_and_measure(lookup, size_in_bytes())
+    if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), on, how)
 
-    counts, total = materialize_and_measure(facts.groupBy(on).count(), F.sum("count"))
-    fair_share = (total or 1) / shuffle_partitions(facts.sparkSession)
-    # Fewer keys than there are tasks can exceed a task's share, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        counts.where(F.col("count") > fair_share).select(
-            *on, F.ceil(F.col("count") / fair_share).alias("_shares")
-        )
-    )
-    spread = _spread(facts.join(hot_keys, on, "left"), "_shares")
-    copies = _replicate(lookup.join(hot_keys, on, "left"), "_shares")
-    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
+    facts = materialize(facts)
+    hot = hot_keys(materialize(facts.groupBy(on).count()), on)
+    copies = replicate(lookup.join(hot, on, "left"))
+    return spread(facts.join(hot, on, "left")).join(copies, [*on, SALT], how).drop(SALT)
 
 
 def tiled_join(
@@ -78,8 +52,8 @@ def tiled_join(
     if not n_crowded:
         return left.join(right, on)
 
-    tiles = _spread(lookup_join(left, crowded, on, "left"), "_tiles")
-    partners = _replicate(lookup_join(right, crowded, on, "left"), "_tiles")
+    tiles = spread(lookup_join(left, crowded, on, "left"), "_tiles")
+    partners = replicate(lookup_join(right, crowded, on, "left"), "_tiles")
     # A stated number of partitions keeps Spark from merging the small inputs again.
-    tasks, key = shuffle_partitions(left.sparkSession), [*on, _SALT]
-    return tiles.repartition(tasks, *key).join(partners.repartition(tasks, *key), key).drop(_SALT)
+    tasks, key = shuffle_partitions(left.sparkSession), [*on, SALT]
+    return tiles.repartition(tasks, *key).join(partners.repartition(tasks, *key), key).drop(SALT)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
+from scanlake.operators.frames import stack
+from scanlake.operators.salting import SALT, hot_keys, replicate, spread
 from scanlake.plans.lineage import materialize
 
 
@@ -23,57 +25,77 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= k)
 
 
-def _sum_before(weight: str, window: WindowSpec) -> Column:
-    return or_default(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)), 0)
+def with_row_number(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+) -> DataFrame:
+    """Number the rows of a few large groups, such as runs, without gaps."""
+    numbered = _with_weight_before(_slice(frame, group, order), order, F.lit(1))
+    return numbered.select(*frame.columns, (F.col("_before") + start).alias(name))
 
 
-def _with_weight_before(
-    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], weight: Column
+def sort_with_rank(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Add ``_before``, the total weight of the earlier rows of the same group.
+    """Sort a few large groups and rank their rows: 1 plus the number that sort strictly earlier.
 
-    A range shuffle cuts the groups into sorted slices. Each slice is summed on its own and then
-    shifted by the weight of the slices ahead of it. The slices are materialized because their
-    bounds come from a sample, and both passes must see the same ones.
+    Ranks are worked out on the counts of tied rows. They then go through the sort alongside the
+    rows, so that the rows are shuffled only once. A tie too large for one task is split.
     """
-    sliced = materialize(
-        frame.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumns({"_group": F.struct(*group), "_weight": weight})
-
-    slices_in_order = Window.partitionBy("_group").orderBy("_slice")
-    # At most one row per slice plus one per group, which bounds the broadcast.
-    offsets = (
-        sliced.groupBy("_group", "_slice")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select("_group", "_slice", _sum_before("_weight", slices_in_order).alias("_offset"))
+    key = [*group, *order]
+    tie = F.struct(*key).alias("_tie")
+    ties = _slice(frame.groupBy(key).count(), group, order)
+    hot = hot_keys(ties.select(tie, "count"), ["_tie"])
+    ranks = _with_weight_before(ties, order, F.col("count")).select(*key, tie, "_before")
+    merged = stack(
+        spread(frame.select("*", tie).join(hot, "_tie", "left")),
+        replicate(ranks.join(hot, "_tie", "left")),
     )
-    within_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
-    before = F.col("_offset") + _sum_before("_weight", within_slice)
-    return sliced.join(F.broadcast(offsets), ["_group", "_slice"]).select(
-        *frame.columns, before.alias("_before")
+    rank = F.max("_before").over(Window.partitionBy(*key, SALT)) + 1
+    return (
+        merged.repartitionByRange(*key, SALT)
+        .withColumn(name, rank)
+        .where(F.col("_before").isNull())
+        .sortWithinPartitions(key)
+        .select(*frame.columns, name)
     )
 
 
-def with_row_number(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    start: int = 1,
-) -> DataFrame:
-    """Number the rows of a few large groups, such as runs, without gaps."""
-    numbered = _with_weight_before(frame, group, order, F.lit(1))
-    return numbered.withColumn(name, F.col("_before") + start).drop("_before")
+def _slice(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Cut the groups into numbered slices that follow each other in ``order``.
 
+    They are materialized because their bounds come from a sample and must not change between the
+    passes that read them.
+    """
+    ranges = frame.repartitionByRange(*group, *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id())).withColumn(
+        "_group", F.struct(*group)
+    )
 
-def with_rank(frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Rank the rows of a few large groups: 1 plus the number of rows that sort strictly earlier.
 
-    Tied rows are counted first and ranked as one, so a large tie costs the ranking one row.
+def _with_weight_before(
+    sliced: DataFrame, order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Add ``_before``, the total weight of the earlier rows of the same group.
+
+    Each slice is summed on its own and then shifted by the weight of the slices ahead of it.
     """
-    key = F.struct(*group, *order)
-    ties = frame.groupBy(*group, *order).count()
-    ranks = _with_weight_before(ties, group, order, F.col("count")).select(
-        key.alias("_key"), (F.col("_before") + 1).alias(name)
+
+    def sum_before(amount: Column, window: WindowSpec) -> Column:
+        return or_default(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), 0)
+
+    part = ["_group", "_slice"]
+    slices_in_order = Window.partitionBy("_group").orderBy("_slice")
+    # At most one row per slice plus one per group, which bounds the broadcast.
+    offsets = (
+        sliced.groupBy(part)
+        .agg(F.sum(weight).alias("_weight"))
+        .select(*part, sum_before(F.col("_weight"), slices_in_order).alias("_offset"))
+    )
+    within_slice = sum_before(weight, Window.partitionBy(part).orderBy(*order))
+    return sliced.join(F.broadcast(offsets), part).withColumn(
+        "_before", F.col("_offset") + within_slice
     )
-    return frame.withColumn("_key", key).join(ranks, "_key").drop("_key")

@@ -11,7 +11,7 @@ from scanlake.operators import crosstab, graph
 from scanlake.operators.batches import batch_conditions
 from scanlake.operators.frames import MissingColumnsError, require_columns
 from scanlake.operators.joins import lookup_join, tiled_join
-from scanlake.operators.ranking import top_per_group, with_rank, with_row_number
+from scanlake.operators.ranking import sort_with_rank, top_per_group, with_row_number
 from scanlake.operators.similarity import similar_sets
 from tests.builders import bag, by_key, frame, plan_of
 
@@ -62,7 +62,19 @@ def test_row_numbers_equal_those_of_a_window(skewed):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_ranks_equal_those_of_a_window(skewed):
     by_window = F.rank().over(Window.partitionBy("key").orderBy("value"))
-    assert bag(with_rank(skewed, ["key"], ["value"], "n")) == bag(skewed.withColumn("n", by_window))
+    ranked = sort_with_rank(skewed, ["key"], ["value"], "n")
+    assert bag(ranked) == bag(skewed.withColumn("n", by_window))
+    order = [(row.key or "", row.n) for row in ranked.collect()]
+    assert order == sorted(order)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_tie_of_identical_rows_is_sorted_by_several_tasks(spark):
+    value = F.when(F.col("id").between(100, 3900), 100).otherwise(F.col("id"))
+    rows = spark.range(4000, numPartitions=40).select(F.lit("g").alias("g"), value.alias("value"))
+    ranked = sort_with_rank(rows, ["g"], ["value"], "n")
+    assert bag(ranked.where("value between 99 and 3901"), "n") == {100: 1, 101: 3801, 3902: 1}
+    assert largest_task_share(ranked) < 0.5
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
