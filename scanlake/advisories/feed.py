@@ -86,7 +86,7 @@ def compare_severities(findings: DataFrame, revisions: DataFrame) -> DataFrame:
         "run_date", "repository", "vulnerability_id", "severity", "detected_at"
     )
     return (
-        lookup_join(dependencies, histories, ["vulnerability_id"], "left")
+        lookup_join(dependencies, histories, ["vulnerability_id"], "left", reread=True)
         .groupBy(
             "run_date",
             normal_severity(F.col("severity")).alias("severity_reported"),

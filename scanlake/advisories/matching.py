@@ -46,7 +46,7 @@ def judge_packages(packages: DataFrame, advisories: DataFrame, *details: str) ->
     affected = in_range(F.col("key"), F.col("range"))
     undecided = F.col("key").isNull() | F.col("range").isNull()
     return (
-        lookup_join(keyed, ranges, ["ecosystem", "folded_name"])
+        lookup_join(keyed, ranges, ["ecosystem", "folded_name"], reread=True)
         .where(undecided | affected)
         .withColumn("verdict", F.when(undecided, "undecided").otherwise("affected"))
         .drop("folded_name", "key", "range")

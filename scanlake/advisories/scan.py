@@ -89,13 +89,14 @@ def _new_reports(wanted: DataFrame, bills: DataFrame, advisories: DataFrame) ->
         with_repository(bills).join(wanted, "repository", "left_semi"), "id", "locations"
     )
     fix_state = F.when(F.col("fixed_version").isNull(), "not-fixed").otherwise("fixed")
+    fix = F.struct(F.col("fix_versions").alias("versions"), fix_state.alias("state"))
     match = F.struct(
         F.struct(
             F.col("vulnerability_id").alias("id"),
             F.initcap("severity").alias("severity"),
             "description",
             F.col("cwe_ids").alias("cweIds"),
-            F.struct(F.col("fix_versions").alias("versions"), fix_state.alias("state")).alias("fix"),
+            fix.alias("fix"),
         ).alias("vulnerability"),
         F.struct(
             "id",

@@ -1,5 +1,6 @@
 WITH affected AS (
-    SELECT repository, count(*) AS n FROM {{match_advisories}} WHERE verdict = 'affected' GROUP BY ALL
+    SELECT repository, count(*) AS n
+    FROM {{match_advisories}} WHERE verdict = 'affected' GROUP BY ALL
 )
 SELECT bill.file_name, if(report.file_name IS NULL, 'scan', 'cache') AS origin,
     if(reason IS NULL, 'success', 'failed') AS status, coalesce(len(artifacts), 0) AS n_packages,

@@ -1,6 +1,7 @@
 WITH ratings AS (
     SELECT vulnerability_id, modified_at,
-        arg_max(if(withdrawn, 'withdrawn', lower(coalesce(severity, 'unknown'))), revision_id) AS rating
+        arg_max(if(withdrawn, 'withdrawn', lower(coalesce(severity, 'unknown'))), revision_id)
+            AS rating
     FROM advisories GROUP BY ALL
 ), newest AS (
     SELECT vulnerability_id, arg_max(rating, modified_at) AS rating FROM ratings GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from scanlake.catalog import named_queries
-from scanlake.datasets.export import export_runs
+from scanlake.datasets.export import export_runs, write_documents
 from scanlake.datasets.reader import open_dataset
 from scanlake.mining.ingest import ingest_new_files, ingest_store
 from scanlake.mining.job import SKIPPABLE_STAGES, MiningOptions, mine
@@ -21,6 +21,7 @@ from scanlake.reports.dashboard import refresh_dashboard
 from scanlake.reports.summary import latest_report
 from scanlake.session import get_session
 from scanlake.sources.lake import Lake
+from scanlake.streaming import activity, findings, scans
 
 LOG = logging.getLogger("scanlake")
 
@@ -29,6 +30,19 @@ EXIT_INTERRUPTED = 130
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# For each streaming job: how to make it from a data folder, and the inputs that it follows.
+STREAM_JOBS = {
+    "ingest_scans": (lambda _: scans.scan_ingest(), ["sarif_logs", "grype_reports"]),
+    "scan_lag": (lambda _: scans.scan_lag(), ["sboms", "grype_reports"]),
+    "advisory_alerts": (lambda lake: scans.advisory_alerts(lake.sboms), ["advisories"]),
+    "severity_counts": (lambda _: findings.severity_counts(), ["findings"]),
+    "dedup_findings": (lambda _: findings.unique_detections(), ["findings"]),
+    "daily_detections": (lambda _: findings.daily_detections(), ["findings"]),
+    "first_alerts": (lambda _: findings.first_alerts(), ["findings"]),
+    "run_progress": (lambda _: activity.run_progress(), ["step_results"]),
+    "scan_sessions": (lambda _: activity.scan_sessions(), ["tool_calls"]),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
@@ -43,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(get_session(dict(args.conf)), args)
     except KeyboardInterrupt:
         return EXIT_INTERRUPTED
-    except (FileNotFoundError, ValueError, PySparkException) as error:
+    except (OSError, ValueError, PySparkException) as error:
         LOG.error("%s", error, exc_info=args.verbose)
         return EXIT_FAILED
     return 0
@@ -79,12 +93,23 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export each run of a dataset as JSON, and print where the runs are."""
+    """Export each run of a dataset as JSON Lines, and print where the runs are."""
     dataset = open_dataset(spark, args.data)
+    if args.documents:
+        write_documents(dataset.findings, dataset.step_results, args.output)
+        return
     export = export_runs(dataset.findings, dataset.step_results, args.output)
     print("\n".join(export.locations("vulnerabilities")))
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the files that land in the data folder."""
+    lake = Lake(spark, args.data)
+    make_job, inputs = STREAM_JOBS[args.job]
+    streams = [lake.stream(name) for name in inputs]
+    make_job(lake).start(args.output, *streams, every=args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and write its result or show the first rows."""
     result = named_queries()[args.name](spark, args.data)
@@ -127,7 +152,12 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest)
     add("analyse", _analyse)
     add("dashboard", _dashboard)
-    add("export", _export)
+    export = add("export", _export)
+    export.add_argument("--documents", action="store_true", help="write whole JSON documents")
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
 
     query = add("query", _query, needs_output=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.datasets import documents
-from scanlake.datasets.export import export_runs
+from scanlake.datasets.export import export_runs, write_documents
 from scanlake.plans.lineage import new_folder
+from scanlake.sources.documents import read_folder
 from scanlake.sources.lake import Lake
 
 
@@ -17,6 +18,14 @@ def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read("vulnerabilities")
 
 
+def dataset_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each run as wrapped JSON documents and return the findings that load back."""
+    lake, output = Lake(spark, data_dir), new_folder(spark, "documents")
+    write_documents(lake.findings, lake.step_results, output)
+    saved = documents.parse_datasets(read_folder(spark, output, ".json"))
+    return documents.dataset_findings(saved).drop("row_index")
+
+
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved dataset documents, wrapped or bare, into one typed findings table."""
     files = Lake(spark, data_dir).dataset_files

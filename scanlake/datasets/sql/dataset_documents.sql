@@ -1,0 +1 @@
+SELECT * EXCLUDE (run_date, received_at) FROM findings

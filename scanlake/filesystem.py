@@ -24,18 +24,19 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} at {path}")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if the folder is missing."""
-    files, location = _open(spark, folder)
-    if not files.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in files.listStatus(location))
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    files, location = _open(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder with its parents, unless it exists."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder is missing."""
     files, location = _open(spark, folder)
-    files.mkdirs(location)
+    if not files.exists(location):
+        return []
+    matching = files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(status.getPath().getName() for status in matching)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

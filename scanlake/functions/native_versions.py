@@ -144,7 +144,8 @@ def _clauses(ecosystem: Column, term: Column) -> Column:
     version = F.regexp_replace(term, f"{_OPERATOR}|{_WILDCARD}", "")
     groups = F.split(F.regexp_extract(version, _VERSION, 2), r"\.").try_cast("array<bigint>")
     n_groups = F.array_size(groups)
-    first_non_zero = F.nullif(F.array_position(F.transform(groups, lambda g: g > 0), True), F.lit(0))
+    non_zero = F.transform(groups, lambda group: group > 0)
+    first_non_zero = F.nullifzero(F.array_position(non_zero, True))
     # How many leading groups a shorthand holds fixed.
     n_fixed = (
         F.when(operator == "^", F.coalesce(first_non_zero.cast("int"), n_groups))

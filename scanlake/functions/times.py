@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ _ISO_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)"
     r"(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?\z"
 )
+_EPOCH = datetime(1970, 1, 1)
 _WIDTH_WITH_MICROSECONDS = len("YYYY-MM-DDTHH:MM:SS.ffffff")
 
 
@@ -32,6 +33,22 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def epoch_seconds(moment: Column) -> Column:
+    """The exact seconds from the start of 1970 to a UTC time."""
+    return seconds_between(time_literal(_EPOCH), moment)
+
+
+def as_instant(moment: Column) -> Column:
+    """A UTC time as the zoned timestamp that watermarks require, in any session zone."""
+    return F.timestamp_seconds(epoch_seconds(moment))
+
+
+def as_utc_time(instant: Column) -> Column:
+    """A zoned timestamp as a UTC time, in any session zone."""
+    since_epoch = F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+    return time_literal(_EPOCH) + since_epoch
+
+
 def parse_iso_time(text: Column) -> Column:
     """ISO 8601 text as a UTC time, null if it is unreadable. No offset means UTC."""
     local, sign, hours, minutes = (F.regexp_extract(text, _ISO_TIME, n) for n in (1, 2, 3, 4))

@@ -30,7 +30,7 @@ def inherit_exposure(bills: DataFrame, reports: DataFrame) -> DataFrame:
         F.col("name").alias("source"), F.col("repository").alias("target")
     )
     own_packages = scanned.withColumnRenamed("repository", "source").distinct()
-    edges = lookup_join(uses, own_packages, ["source"], "left_semi").distinct()
+    edges = lookup_join(uses, own_packages, ["source"], "left_semi", reread=True).distinct()
     return nearest_origins(edges, sources).toDF("repository", "hops", "nearest_source")
 
 
@@ -51,14 +51,14 @@ def merge_aliases(advisories: DataFrame, findings: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.min("group_id"), "vulnerability_id").alias("group_id"))
     )
     groups = (
-        stack(members, lookup_join(affected, members, ["vulnerability_id"]))
+        stack(members, lookup_join(affected, members, ["vulnerability_id"], reread=True))
         .groupBy("group_id")
         .agg(
             F.count_if(F.col("repository").isNull()).alias("group_size"),
             F.count_distinct("repository").alias("n_repos"),
         )
     )
-    return lookup_join(members, groups, ["group_id"]).select(
+    return lookup_join(members, groups, ["group_id"], reread=True).select(
         "vulnerability_id", "group_id", "group_size", "n_repos"
     )
 

@@ -1,6 +1,7 @@
 WITH RECURSIVE in_force AS {{current_advisories}},
 named AS (
-    SELECT * FROM (SELECT vulnerability_id AS a, unnest(aliases) AS b FROM in_force) WHERE b IS NOT NULL
+    SELECT * FROM (SELECT vulnerability_id AS a, unnest(aliases) AS b FROM in_force)
+    WHERE b IS NOT NULL
 ),
 links AS (SELECT a, b FROM named UNION SELECT b, a FROM named),
 affected AS (SELECT DISTINCT vulnerability_id, repository FROM findings WHERE type = 'dependency'),

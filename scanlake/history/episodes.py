@@ -36,11 +36,11 @@ def count_changes(findings: DataFrame, steps: DataFrame) -> DataFrame:
     An episode is new where it opens and resolved where it closes. What persists is whatever opened
     earlier and has not closed yet, so the window needs only one row per scan.
     """
-    scans = processed_runs(steps)
+    scans, kinds = processed_runs(steps), ["new", "resolved"]
     events = (
         stretches(follow(findings, scans, ISSUE_KEY))
         .withColumns({"new": scan_at(F.col("first")), "resolved": scan_at(F.col("last") + 1)})
-        .unpivot("repository", ["new", "resolved"], "event", "run_date")
+        .unpivot("repository", kinds, "event", "run_date")
         .dropna()
     )
     so_far = Window.partitionBy("repository").orderBy("run_date")
@@ -48,7 +48,7 @@ def count_changes(findings: DataFrame, steps: DataFrame) -> DataFrame:
     return (
         stack(scans, events)
         .groupBy("repository", "run_date")
-        .agg(*[F.count_if(F.col("event") == kind).alias(f"n_{kind}") for kind in ("new", "resolved")])
+        .agg(*[F.count_if(F.col("event") == kind).alias(f"n_{kind}") for kind in kinds])
         .select(
             "repository",
             "run_date",

@@ -49,7 +49,9 @@ def track_moves(findings: DataFrame, max_shift: int = 200) -> DataFrame:
     edges = links.select(before["stay"].alias("source"), after["stay"].alias("target"))
     tracks = connected_components(edges).withColumnRenamed("node", "stay")
     arrivals = links.select(
-        after["stay"].alias("stay"), "arrival", before["stay"]["location"].alias("previous_location")
+        after["stay"].alias("stay"),
+        "arrival",
+        before["stay"]["location"].alias("previous_location"),
     )
     first_stay = F.coalesce("component", "stay")
     return (

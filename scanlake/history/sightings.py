@@ -37,7 +37,8 @@ def follow(
         F.sort_array(F.collect_set("run_date")).alias("scans")
     )
     sightings = findings.select(*key, F.struct("run_date", *details).alias("sighting"))
-    issues = group_by_wide_key(sightings, key, F.sort_array(F.collect_set("sighting")).alias("seen"))
+    seen = F.sort_array(F.collect_set("sighting")).alias("seen")
+    issues = group_by_wide_key(sightings, key, seen)
     places = F.transform("seen.run_date", lambda run: F.array_position("scans", run).cast("int"))
     return lookup_join(issues, calendars, ["repository"]).withColumn(
         "held", F.array_distinct(F.array_remove(places, 0))

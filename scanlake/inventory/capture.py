@@ -29,7 +29,8 @@ def recover_json(output: Column) -> Column:
 
     def attempt(method: str, candidate: Column) -> Column:
         def if_valid(text: Column) -> Column:
-            return F.when(is_json(text), F.struct(F.lit(method).alias("method"), text.alias("text")))
+            found = F.struct(F.lit(method).alias("method"), text.alias("text"))
+            return F.when(is_json(text), found)
 
         return bind(candidate, if_valid)
 
@@ -126,7 +127,8 @@ def compare_with_saved(calls: DataFrame, bills: DataFrame) -> DataFrame:
     return (
         stack(new, old)
         .dropna(subset=["type", "name"])
-        .groupBy("repository", F.col("type").alias("ecosystem"), F.col("name").alias("package_name"))
+        .withColumnsRenamed({"type": "ecosystem", "name": "package_name"})
+        .groupBy("repository", "ecosystem", "package_name")
         .agg(
             versions(~F.col("is_new")).alias("old_versions"),
             versions(F.col("is_new")).alias("new_versions"),

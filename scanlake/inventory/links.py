@@ -66,7 +66,7 @@ def _links(bills: DataFrame) -> DataFrame:
 
 
 def _link_targets(bills: DataFrame) -> DataFrame:
-    """What each id of a bill stands for. Packages come before files, and files before the source."""
+    """What each id of a bill stands for: a package if it can, else a file, else the source."""
 
     def targets(kind: str, ids: Column, names: Column) -> Column:
         def target(target_id: Column, name: Column) -> Column:

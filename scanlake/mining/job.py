@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake import filesystem
 from scanlake.datasets.ordering import in_reading_order
 from scanlake.functions.times import time_literal, utc_now
 from scanlake.ledger.calls import failed_clones, final_outcomes, stage_of
@@ -64,12 +66,12 @@ class MiningOptions:
 
 @dataclass(frozen=True)
 class MiningRun:
-    """The tables of a run as written, and the stages whose scanner output is still missing."""
+    """The tables of a run as written. A dry run has empty ones, and lists the ``pending`` work."""
 
     findings: DataFrame
     step_results: DataFrame
     summary: DataFrame
-    pending: DataFrame
+    pending: DataFrame | None = None
 
 
 def mine(lake: Lake, output: str, options: MiningOptions | None = None) -> MiningRun:
@@ -80,50 +82,45 @@ def mine(lake: Lake, output: str, options: MiningOptions | None = None) -> Minin
 
     Raises:
         FileNotFoundError: the manifest is missing.
+        FileExistsError: ``output`` is not empty.
     """
     options = options or MiningOptions()
     started_at = utc_now()
-    no_findings = empty_frame(lake.spark, MINED_FINDING)
-    pending = pending_stages(lake, options.only_repo, options.skip)
-
     listed = _selected(listed_repositories(lake.repos), "repository", options)
     unknown_repo = options.only_repo is not None and listed.isEmpty()
     if unknown_repo:
         LOG.warning("The manifest does not name the repository %r", options.only_repo)
     if unknown_repo or options.dry_run:
-        no_steps = empty_frame(lake.spark, ARCHIVED_STEP)
-        return MiningRun(no_findings, no_steps, empty_frame(lake.spark, RUN_SUMMARY), pending)
+        empty = [empty_frame(lake.spark, s) for s in (MINED_FINDING, ARCHIVED_STEP, RUN_SUMMARY)]
+        return MiningRun(*empty, pending=pending_stages(lake, options.only_repo, options.skip))
+    if filesystem.list_names(lake.spark, output):
+        raise FileExistsError(f"Each run needs an output of its own, but {output} is not empty")
 
     scanned, n_findings = materialize_and_measure(
         scan_files(_logs(lake, listed, options), _reports(lake, options), options.corrections),
         F.sum(F.array_size("findings")),
     )
     run_date = F.lit(started_at.date())
+    stamps = {"run_date": run_date, "logged_at": time_literal(utc_now())}
     steps = stack(steps_of(scanned), _tool_steps(lake, listed, options))
-    tables = {
-        "step_results": steps.withColumns(
-            {"run_date": run_date, "logged_at": time_literal(utc_now())}
-        )
-    }
+    tables = {"step_results": steps.withColumns(stamps)}
     if n_findings:
-        findings = in_reading_order(findings_of(scanned).withColumn("run_date", run_date))
-        tables["findings"] = findings.select(*MINED_FINDING.names)
+        ordered = in_reading_order(findings_of(scanned).withColumn("run_date", run_date))
+        tables["findings"] = ordered.select(*MINED_FINDING.names)
     else:
         LOG.warning("No findings, so no findings table is written to %s", output)
-    written = {"findings": no_findings} | write_tables(output, **tables)
-
-    counters = summarize_runs(written["step_results"], written["findings"])
-    summary = (
-        lake.spark.range(1)
-        .select(run_date.alias("run_date"))
-        .join(counters, "run_date", "left")
-        .fillna(0)
-        .withColumns(
-            {"started_at": time_literal(started_at), "finished_at": time_literal(utc_now())}
-        )
-    )
-    summary = write_table(output, "run_summary", summary)
-    return MiningRun(written["findings"], written["step_results"], summary, pending)
+
+    written = {"findings": empty_frame(lake.spark, MINED_FINDING)} | write_tables(output, **tables)
+    summary = _close_run(written["step_results"], written["findings"], started_at)
+    return MiningRun(**written, summary=write_table(output, "run_summary", summary))
+
+
+def _close_run(steps: DataFrame, findings: DataFrame, started_at: datetime) -> DataFrame:
+    """The run's one row of counters, zeros if it did nothing, with its true start and finish."""
+    run = steps.sparkSession.range(1).select(F.lit(started_at.date()).alias("run_date"))
+    counters = run.join(summarize_runs(steps, findings), "run_date", "left").fillna(0)
+    times = {"started_at": time_literal(started_at), "finished_at": time_literal(utc_now())}
+    return counters.withColumns(times)
 
 
 def _selected(rows: DataFrame, name_column: str, options: MiningOptions) -> DataFrame:

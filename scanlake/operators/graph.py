@@ -6,14 +6,14 @@ aggregated, never gathered into lists, and every iteration ends in a reliable ch
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
 from scanlake.operators.frames import stack
+from scanlake.operators.joins import broadcast_if_small, lookup_join
 from scanlake.plans.lineage import materialize, materialize_and_measure
+from scanlake.plans.sizing import size_in_bytes
 
 _LEVELS_PER_CHECKPOINT = 8
 
@@ -25,21 +25,21 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     same distance the least wins. Each level joins only the nodes that the last one found.
     """
     edges = materialize(edges)
-    frontier, n_found = materialize_and_measure(
+    frontier, size = materialize_and_measure(
         origins.distinct().select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")),
-        F.count("*"),
+        size_in_bytes(),
     )
-    reached = frontier
-    for hops in count(1):
-        if not n_found:
-            break
-        frontier, n_found = materialize_and_measure(
-            edges.join(frontier.withColumnRenamed("node", "source"), "source")
+    reached, hops = frontier, 0
+    while size > 0:
+        hops += 1
+        sources = broadcast_if_small(frontier.withColumnRenamed("node", "source"), size)
+        frontier, size = materialize_and_measure(
+            edges.join(sources, "source")
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("origin").alias("origin"))
             .join(reached, "node", "left_anti")
             .withColumn("hops", F.lit(hops)),
-            F.count("*"),
+            size_in_bytes(),
         )
         reached = stack(reached, frontier)
         if hops % _LEVELS_PER_CHECKPOINT == 0:
@@ -69,8 +69,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Relink each node's greater neighbours to the least of it and its neighbours."""
-    lowest = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    return links.join(lowest.withColumnRenamed("node", "low"), "low", "left").select(
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    return lookup_join(links, lowest, ["low"], "left", reread=True).select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
@@ -80,7 +80,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(lowest, "high")
+        lookup_join(links, lowest, ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )
@@ -93,26 +93,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     is what arrives along edges plus an amount that is equal for all nodes. As scores sum to 1,
     that amount follows from the total that arrived, and an iteration is one join and one sum.
     """
-    nodes, n_nodes = materialize_and_measure(nodes, F.count("*"))
+    nodes, (n_nodes, size) = materialize_and_measure(nodes, F.array(F.count("*"), size_in_bytes()))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = materialize(
-        edges.join(outgoing, "source").select(
+        lookup_join(edges, outgoing, ["source"]).select(
             F.col("source").alias("node"),
             "target",
             (damping * F.col("weight") / F.col("outgoing")).alias("share"),
         )
     )
 
-    def scored(frame: DataFrame, arrivals: DataFrame, total: float) -> DataFrame:
+    def scored(frame: DataFrame, arrivals: DataFrame) -> DataFrame:
+        total = or_default(arrivals.agg(F.sum("arrived")).scalar(), 0.0)
         score = or_default(F.col("arrived"), 0.0) + (1 - total) / max(n_nodes, 1)
-        return frame.join(arrivals, "node", "left").withColumn("score", score).drop("arrived")
+        joined = frame.join(broadcast_if_small(arrivals, size), "node", "left")
+        return joined.withColumn("score", score).drop("arrived")
 
-    arrivals, total = nodes.select("node", F.lit(0.0).alias("arrived")), 0.0
+    arrivals = nodes.select("node", F.lit(0.0).alias("arrived"))
     for _ in range(iterations):
-        arrivals, total = materialize_and_measure(
-            scored(shares, arrivals, total)
+        arrivals = materialize(
+            scored(shares, arrivals)
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("arrived")),
-            or_default(F.sum("arrived"), 0.0),
+            .agg(F.sum(F.col("score") * F.col("share")).alias("arrived"))
         )
-    return scored(nodes, arrivals, total)
+    return scored(nodes, arrivals)

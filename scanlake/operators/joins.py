@@ -14,21 +14,32 @@ from scanlake.plans.sizing import broadcast_limit, shuffle_partitions, size_in_b
 ROWS_PER_TILE = 1024
 
 
+def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
+    """Mark ``frame`` for broadcast if its measured ``size`` is within the session's limit."""
+    return F.broadcast(frame) if size <= broadcast_limit(frame.sparkSession) else frame
+
+
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    reread: bool = False,
 ) -> DataFrame:
     """Join facts with a table that has few rows per key but may grow with the data.
 
     The lookup is measured, and broadcast if the session's limit allows it. Otherwise the join
     shuffles, and every key with more than one task's share of the facts is salted over as many
-    tasks as it needs. ``how`` is inner, left, left_semi or left_anti.
+    tasks as it needs. Finding those keys is a pass of its own, for which the facts are saved
+    unless they are cheap to ``reread``. ``how`` is inner, left, left_semi or left_anti.
     """
     on = list(on)
     lookup, size = materialize_and_measure(lookup, size_in_bytes())
     if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), on, how)
 
-    facts = materialize(facts)
+    facts = facts if reread else materialize(facts)
     hot = hot_keys(materialize(facts.groupBy(on).count()), on)
     copies = replicate(lookup.join(hot, on, "left"))
     return spread(facts.join(hot, on, "left")).join(copies, [*on, SALT], how).drop(SALT)

@@ -31,7 +31,7 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     candidates if they share a MinHash band, and every candidate is then compared in full. So each
     pair returned is exact, and a qualifying one is missed with a chance of at most ``miss_rate``.
     """
-    fingerprint = F.sha2(F.to_json(F.array_sort("items")), 256)
+    fingerprint = F.unhex(F.sha2(F.to_json(F.array_sort("items")), 256))
     members = materialize(sets.withColumn("set_id", fingerprint))
     distinct = materialize(members.select("set_id", "items").dropDuplicates(["set_id"]))
 
@@ -40,7 +40,7 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
 
     n_either = F.array_size("items_a") + F.array_size("items_b") - F.col("n_shared")
     near = (
-        _candidates(distinct, bands_needed(threshold, miss_rate))
+        _candidates(distinct, threshold, bands_needed(threshold, miss_rate))
         .join(side(distinct, "a"), "set_id_a")
         .join(side(distinct, "b"), "set_id_b")
         .withColumn("n_shared", F.array_size(F.array_intersect("items_a", "items_b")))
@@ -69,23 +69,24 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     )
 
 
-def _candidates(sets: DataFrame, n_bands: int) -> DataFrame:
-    """Pairs of different sets whose minimum hashes agree throughout some band."""
+def _candidates(sets: DataFrame, threshold: float, n_bands: int) -> DataFrame:
+    """Pairs of different sets of comparable size whose minimum hashes agree in a whole band."""
 
     def minimum_hash(seed: int) -> Column:
-        return F.array_min(
-            F.transform("hashes", lambda item: F.xxhash64(item, "band", F.lit(seed)))
-        )
+        hashes = F.transform("hashes", lambda item: F.xxhash64(item, "band", F.lit(seed)))
+        return F.array_min(hashes)
 
     bucket = F.xxhash64("band", *[minimum_hash(seed) for seed in range(_HASHES_PER_BAND)])
     buckets = materialize(
         sets.select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .select("set_id", bucket.alias("bucket"))
+        .select(bucket, "set_id", F.array_size("hashes"))
     )
     pairs = tiled_join(
-        buckets.withColumnRenamed("set_id", "set_id_a"),
-        buckets.withColumnRenamed("set_id", "set_id_b"),
+        buckets.toDF("bucket", "set_id_a", "size_a"),
+        buckets.toDF("bucket", "set_id_b", "size_b"),
         ["bucket"],
     )
-    return pairs.where(F.col("set_id_a") < F.col("set_id_b")).drop("bucket").distinct()
+    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    wanted = pairs.where((F.col("set_id_a") < F.col("set_id_b")) & comparable)
+    return wanted.select("set_id_a", "set_id_b").distinct()

@@ -69,9 +69,9 @@ def panel_items(
         .agg(F.count("*").alias("n"))
     )
     group, order = ["run_date", "panel"], [F.desc("n"), item]
-    in_full = stack(_headline_figures(counts), counts.where(item.isNotNull() & (panel != "package")))
+    in_full = counts.where(item.isNotNull() & (panel != "package"))
     placed = stack(
-        with_row_number(in_full, group, order, "place"),
+        with_row_number(stack(_headline_figures(counts), in_full), group, order, "place"),
         top_per_group(counts.where(panel == "package"), group, order, top_packages),
     )
     shown = [F.when(panel == name, lookup(item, texts)) for name, texts in labels.items()]

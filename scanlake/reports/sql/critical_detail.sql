@@ -1,6 +1,7 @@
 SELECT run_date,
     row_number() OVER (PARTITION BY run_date
-        ORDER BY repository, vulnerability_id, location, description, package_name) - 1 AS row_index,
+        ORDER BY repository, vulnerability_id, location, description, package_name) - 1
+        AS row_index,
     * EXCLUDE (run_date)
 FROM (
     SELECT run_date, vulnerability_id, repository, location,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.functions.expressions import no_text
 from scanlake.functions.severity import is_critical
 from scanlake.operators.joins import lookup_join
 
@@ -14,8 +15,9 @@ _GROUP = ("run_date", "repository", "vulnerability_id", "package_name")
 def attach_techniques(findings: DataFrame, techniques: DataFrame) -> DataFrame:
     """Critical findings with each tactic and technique that applies; nulls where none does."""
     critical = findings.where(is_critical(F.col("severity")))
+    groups = critical.groupBy(*_GROUP).agg(F.count("*").alias("n_findings"))
     attacks = F.transform(_applying(), lambda mapping: mapping.dropFields("only_package"))
-    return _with_mappings(critical, techniques, "left").select(
+    return lookup_join(groups, _mappings(techniques), ["vulnerability_id"], "left").select(
         *_GROUP, F.inline_outer(F.array_distinct(attacks)), "n_findings"
     )
 
@@ -28,32 +30,31 @@ def roll_up_tactics(findings: DataFrame, techniques: DataFrame) -> DataFrame:
     """
 
     def targets(mapping: Column) -> Column:
-        levels = F.substring_index(mapping["technique_id"], ".", 1), F.lit(None).cast("string")
+        levels = F.substring_index(mapping["technique_id"], ".", 1), no_text()
         tactic = mapping["tactic_id"].alias("tactic_id")
         return F.array(*[F.struct(tactic, level.alias("technique")) for level in levels])
 
+    rows = findings.select(*_GROUP)
     return (
-        _with_mappings(findings, techniques, "inner")
+        lookup_join(rows, _mappings(techniques), ["vulnerability_id"], reread=True)
         .select("*", F.inline(F.array_distinct(F.flatten(F.transform(_applying(), targets)))))
         .groupBy("run_date", "tactic_id", "technique")
         .agg(
-            F.sum("n_findings").alias("n_findings"),
+            F.count("*").alias("n_findings"),
             F.count_distinct("vulnerability_id").alias("n_vulnerabilities"),
             F.count_distinct("repository").alias("n_repos"),
         )
     )
 
 
-def _with_mappings(findings: DataFrame, techniques: DataFrame, how: str) -> DataFrame:
-    """Counts of findings with the few hand-written ``mappings`` of their advisory as a list."""
+def _mappings(techniques: DataFrame) -> DataFrame:
+    """The few hand-written ``mappings`` of each advisory as one list."""
     mapping = F.struct(F.col("package_name").alias("only_package"), "tactic_id", "technique_id")
-    mappings = (
+    return (
         techniques.dropna(subset=["tactic_id", "technique_id"])
         .groupBy("vulnerability_id")
         .agg(F.collect_set(mapping).alias("mappings"))
     )
-    groups = findings.groupBy(*_GROUP).agg(F.count("*").alias("n_findings"))
-    return lookup_join(groups, mappings, ["vulnerability_id"], how)
 
 
 def _applying() -> Column:

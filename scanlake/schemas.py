@@ -137,3 +137,18 @@ ADVISORY_REVISION = record(
 TECHNIQUE_MAPPING = record(
     vulnerability_id=TEXT, package_name=TEXT, tactic_id=TEXT, technique_id=TEXT
 )
+
+# The tables of a data folder.
+INPUTS = {
+    "repos": MANIFEST_ENTRY,
+    "repo_files": REPO_FILE,
+    "tool_calls": TOOL_CALL,
+    "sarif_logs": DOCUMENT,
+    "grype_reports": DOCUMENT,
+    "dataset_files": DOCUMENT,
+    "sboms": BILL,
+    "findings": ARCHIVED_FINDING,
+    "step_results": ARCHIVED_STEP,
+    "advisories": ADVISORY_REVISION,
+    "techniques": TECHNIQUE_MAPPING,
+}

@@ -8,6 +8,7 @@ anywhere leaves all tables as they were. A store takes one writer at a time.
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanlake import filesystem
-from scanlake.operators.frames import empty_frame, stack
+from scanlake.operators.frames import empty_frame, group_by_wide_key, stack
 from scanlake.plans.parallel import run_together
 from scanlake.schemas import FLAG, TEXT, record
 
@@ -25,7 +26,7 @@ _DELETED = "_deleted"
 _SNAPSHOT = "-snapshot"
 
 
-class _Batches:
+class _Batches(ABC):
     """The folder layout and the commit markers that both kinds of store share."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -37,8 +38,19 @@ class _Batches:
         names = self._committed()
         return int(names[-1].partition("-")[0]) + 1 if names else 0
 
+    @abstractmethod
+    def locations(self, name: str) -> list[str]:
+        """The folders that make up a table now."""
+
+    def unused_folders(self, name: str) -> list[str]:
+        """A table's superseded and abandoned batches, which may be removed while no job runs."""
+        in_use = {path.rpartition("/batch=")[2].partition("/")[0] for path in self.locations(name)}
+        folders = filesystem.list_names(self.spark, f"{self.root}/{name}", "batch=*")
+        written = [folder.removeprefix("batch=") for folder in folders]
+        return [self._folder(name, batch) for batch in written if batch not in in_use]
+
     def _committed(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.root}/_commits")
+        return filesystem.list_names(self.spark, f"{self.root}/_commits", "[0-9]*")
 
     def _folder(self, table: str, batch: str) -> str:
         return f"{self.root}/{table}/batch={batch}"
@@ -96,20 +108,22 @@ class Store(_Batches):
         self.tables = tables
         self.snapshot_every = snapshot_every
 
+    def locations(self, name: str) -> list[str]:
+        """The folders that make up the table now, oldest first."""
+        batches = self._since_snapshot() if self.tables[name].key else self._committed()
+        return [self._folder(name, batch) for batch in batches]
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later commits do not change the returned frame."""
-        table = self.tables[name]
+        table, folders = self.tables[name], self.locations(name)
         if not table.key:
-            folders = [self._folder(name, batch) for batch in self._committed()]
             return self._load(name, folders, table.schema, "parquet").drop("batch")
 
-        folders = [self._folder(name, batch) for batch in self._since_snapshot()]
         versions = self._load(name, folders, record(table.schema, **{_DELETED: FLAG}), "parquet")
         if len(folders) > 1:
-            newest = F.max_by(F.struct("*"), F.struct("batch", ~F.col(_DELETED)))
-            versions = versions.groupBy(*table.key).agg(newest.alias("newest"))
-            values = [name for name in (*table.schema.names, _DELETED) if name not in table.key]
-            versions = versions.select(*table.key, *[F.col("newest")[v].alias(v) for v in values])
+            values = F.struct(*versions.drop(*table.key).columns)
+            newest = F.max_by(values, F.struct("batch", ~F.col(_DELETED))).alias("newest")
+            versions = group_by_wide_key(versions, table.key, newest).select(*table.key, "newest.*")
         return versions.where(~F.col(_DELETED)).select(*table.schema.names)
 
     def commit(self, changes: Mapping[str, DataFrame], batch_id: int | None = None) -> None:
@@ -184,12 +198,7 @@ class RunStore(_Batches):
 
     def locations(self, name: str) -> list[str]:
         """The current folder of each run that has rows in the table, by date."""
-        newest = {
-            partition: batch
-            for batch in self._committed()
-            for partition in filesystem.list_names(self.spark, self._folder(self.anchor, batch))
-            if partition.startswith("run_date=")
-        }
+        newest = {run: batch for batch in self._committed() for run in self._runs_of(batch)}
         folders = [f"{self._folder(name, newest[run])}/{run}" for run in sorted(newest)]
         return [folder for folder in folders if filesystem.exists(self.spark, folder)]
 
@@ -198,3 +207,6 @@ class RunStore(_Batches):
         schema = self.tables[name]
         rows = self._load(name, self.locations(name), schema, self.file_format)
         return rows.select(*schema.names)
+
+    def _runs_of(self, batch: str) -> list[str]:
+        return filesystem.list_names(self.spark, self._folder(self.anchor, batch), "run_date=*")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,16 +12,18 @@ from pyspark.sql.types import StructType
 from scanlake import filesystem
 from scanlake.functions.strict_json import is_json, parse_object
 from scanlake.functions.text import base_name, is_blank, repository_of
-from scanlake.functions.times import time_literal, utc_now
+from scanlake.functions.times import as_utc_time, time_literal, utc_now
 from scanlake.operators.frames import empty_frame, stack, with_evaluated
 from scanlake.schemas import DOCUMENT
 
+LOG = logging.getLogger(__name__)
+
 
 def as_documents(files: DataFrame) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source as documents."""
     return files.select(
         base_name(F.col("path")).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("written_at"),
+        as_utc_time(F.col("modificationTime")).alias("written_at"),
         F.col("content").cast("string"),
     )
 
@@ -33,6 +36,8 @@ def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, DOCUMENT)
+    if hidden := filesystem.list_names(spark, folder, f"[._]*{extension}"):
+        LOG.warning("Spark cannot read files named like %s; load them as a table", hidden[:10])
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{extension}").load(folder)
     documents = as_documents(files)
     listing = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]

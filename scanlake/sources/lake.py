@@ -5,13 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from scanlake import filesystem, schemas
+from scanlake import filesystem
 from scanlake.operators.frames import empty_frame
+from scanlake.schemas import INPUTS
 from scanlake.sources.bills import parse_bills
 from scanlake.sources.documents import read_folder
 from scanlake.sources.manifest import read_manifest
+from scanlake.sources.streams import stream_folder, stream_table
+
+# The inputs that may also lie as raw files: their folder and the files' extension.
+_RAW_FILES = {
+    "sarif_logs": ("codeql", ".sarif"),
+    "sboms": ("sboms", ".json"),
+    "grype_reports": ("vulnerabilities", ".json"),
+    "dataset_files": ("datasets", ".json"),
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -51,68 +60,73 @@ class Lake:
     @property
     def repo_files(self) -> DataFrame:
         """The files of every clone."""
-        return self._table("repo_files", schemas.REPO_FILE)
+        return self._read("repo_files")
 
     @property
     def tool_calls(self) -> DataFrame:
         """The calls of external tools in the current run; a call may be delivered twice."""
         if not self._has("tool_calls"):
-            return empty_frame(self.spark, schemas.TOOL_CALL)
-        return self._table("tool_calls", schemas.TOOL_CALL)
+            return empty_frame(self.spark, INPUTS["tool_calls"])
+        return self._read("tool_calls")
 
     @property
     def sarif_logs(self) -> DataFrame:
         """The static-analysis logs of the current run, unparsed."""
-        return self._documents("sarif_logs", "codeql", ".sarif")
+        return self._read("sarif_logs")
 
     @property
     def grype_reports(self) -> DataFrame:
         """The dependency-scan reports of the current run, unparsed."""
-        return self._documents("grype_reports", "vulnerabilities", ".json")
+        return self._read("grype_reports")
 
     @property
     def sboms(self) -> DataFrame:
         """The saved bills of materials."""
-        if self._has("sboms"):
-            return self._table("sboms", schemas.BILL)
-        return parse_bills(read_folder(self.spark, f"{self.root}/sboms", ".json"))
+        return self._read("sboms")
 
     @property
     def dataset_files(self) -> DataFrame:
         """Dataset documents saved by side runs, unparsed."""
         if not self._has("dataset_files"):
             filesystem.require(self.spark, f"{self.root}/datasets", "dataset documents")
-        return self._documents("dataset_files", "datasets", ".json")
+        return self._read("dataset_files")
 
     @property
     def findings(self) -> DataFrame:
         """The findings of earlier runs."""
-        return self._table("findings", schemas.ARCHIVED_FINDING)
+        return self._read("findings")
 
     @property
     def step_results(self) -> DataFrame:
         """The step ledger of earlier runs."""
-        return self._table("step_results", schemas.ARCHIVED_STEP)
+        return self._read("step_results")
 
     @property
     def advisories(self) -> DataFrame:
         """Every revision of the advisory feed."""
-        return self._table("advisories", schemas.ADVISORY_REVISION)
+        return self._read("advisories")
 
     @property
     def techniques(self) -> DataFrame:
         """The analysts' map from advisories to attack tactics and techniques."""
-        return self._table("techniques", schemas.TECHNIQUE_MAPPING)
+        return self._read("techniques")
+
+    def stream(self, name: str) -> DataFrame:
+        """The input ``name`` as a stream of the files that are there or land later."""
+        return self._read(name, streaming=True)
 
     def _has(self, name: str) -> bool:
         return filesystem.exists(self.spark, table_path(self.root, name))
 
-    def _table(self, name: str, schema: StructType) -> DataFrame:
+    def _read(self, name: str, streaming: bool = False) -> DataFrame:
+        if name in _RAW_FILES and not self._has(name):
+            folder, extension = _RAW_FILES[name]
+            read = stream_folder if streaming else read_folder
+            documents = read(self.spark, f"{self.root}/{folder}", extension)
+            return parse_bills(documents) if name == "sboms" else documents
+
         path = table_path(self.root, name)
         filesystem.require(self.spark, path, f"{name} table")
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _documents(self, name: str, folder: str, extension: str) -> DataFrame:
-        if self._has(name):
-            return self._table(name, schemas.DOCUMENT)
-        return read_folder(self.spark, f"{self.root}/{folder}", extension)
+        if streaming:
+            return stream_table(self.spark, path, INPUTS[name])
+        return self.spark.read.schema(INPUTS[name]).parquet(path)

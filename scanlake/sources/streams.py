@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scanlake import filesystem
 from scanlake.sources.documents import as_documents
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -16,9 +17,11 @@ _OPTIONS = {
 }
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land in ``folder``."""
-    return spark.readStream.schema(schema).options(**_OPTIONS).parquet(folder)
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land in the folder ``path``, or of that single file."""
+    # A file stream takes a folder or a pattern, but not the plain name of a file.
+    source = path if filesystem.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).options(**_OPTIONS).parquet(source)
 
 
 def stream_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Their results depend on neither arrival order nor batch boundaries. None sets a watermark, as that
-would drop rows for the order in which they happen to be read.
+Unless a job says otherwise, its result depends on neither arrival order nor batch boundaries. Such
+a job sets no watermark, as that would drop rows for the order in which they happen to be read.
 """

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
-from scanlake.functions.times import seconds_between, time_literal
+from scanlake.functions.times import epoch_seconds
 from scanlake.ledger.calls import call_failed
 from scanlake.ledger.runs import repository_state
 from scanlake.operators.batches import not_yet_stored
@@ -74,8 +74,7 @@ def _short_spans(calls: DataFrame, gap: timedelta) -> DataFrame:
 
     However busy a repository is, this leaves it a few rows a day for the window that follows.
     """
-    since_epoch = seconds_between(time_literal(datetime(1970, 1, 1)), F.col("started_at"))
-    slot = F.floor(since_epoch / int(gap.total_seconds()))
+    slot = F.floor(epoch_seconds(F.col("started_at")) / int(gap.total_seconds()))
     spans = calls.groupBy("repo_name", slot).agg(
         F.min("started_at").alias("first_call_at"),
         F.max("started_at").alias("last_call_at"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.severity import is_priority, normal_severity, severity_of_rank, worst_rank
+from scanlake.functions.times import as_instant, as_utc_time
 from scanlake.operators.batches import not_yet_stored
 from scanlake.schemas import ARCHIVED_FINDING, DATE, ISSUE_KEY, LONG, TEXT, TIME, record, subset
 from scanlake.sinks.stores import Store, Table
@@ -49,6 +50,35 @@ def unique_detections(late_after: timedelta = timedelta(days=7)) -> StreamJob:
     return StreamJob(tables, lambda findings: findings, changes)
 
 
+def daily_detections(
+    late_after: timedelta = timedelta(days=7), clock_skew: timedelta = timedelta(days=1)
+) -> StreamJob:
+    """Keep daily ``counts`` of distinct detections by severity, with state of a bounded size.
+
+    This job is for a feed that is read in the order of ``received_at``. It counts the rows received
+    from ``clock_skew`` before their detection to ``late_after`` after it. A watermark trails by
+    both allowances, so it drops none of those rows and still lets Spark forget older days.
+    """
+    horizon = f"{int((late_after + clock_skew).total_seconds()) + 1} seconds"
+
+    def count(findings: DataFrame) -> DataFrame:
+        early = F.col("received_at") < F.col("detected_at") - F.lit(clock_skew)
+        severity = normal_severity(F.col("severity"))
+        day = as_utc_time(F.col("window.start")).cast("date").alias("day")
+        return (
+            findings.where(~early & ~_is_late(late_after))
+            .withColumns({"instant": as_instant(F.col("detected_at")), "severity": severity})
+            .withWatermark("instant", horizon)
+            .dropDuplicatesWithinWatermark([*DETECTION.names, "severity"])
+            .groupBy(F.window("instant", "1 day"), "severity")
+            .agg(F.count("*").alias("n_detections"))
+            .select(day, "severity", "n_detections")
+        )
+
+    counts = Table(record(day=DATE, severity=TEXT, n_detections=LONG), ("day", "severity"))
+    return StreamJob({"counts": counts}, count, lambda updated, _store: {"counts": updated})
+
+
 def first_alerts() -> StreamJob:
     """Keep one row in ``alerts`` per repository and critical or high flaw.
 

@@ -47,6 +47,13 @@ def stream_dedup_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(findings.unique_detections(), path, [rows], "received_at").read("detections")
 
 
+def stream_daily_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count distinct detections per day and severity, forgetting days behind a watermark."""
+    columns = [*findings.DETECTION.names, "severity", "received_at"]
+    rows, path = Lake(spark, data_dir).findings.select(columns), new_folder(spark, "daily-counts")
+    return replay(findings.daily_detections(), path, [rows], "received_at").read("counts")
+
+
 def stream_first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert exactly once when a critical or high flaw first appears in a repository."""
     rows = Lake(spark, data_dir).findings.select(

@@ -73,6 +73,7 @@ class _Generator:
     def files(self, extension: str) -> list[dict]:
         names = [f"{name}{extension}" for name in REPOSITORIES if self.chance(0.75)]
         names += [f"{name}.old" for name in REPOSITORIES if self.chance(0.3)]
+        names += [f"extra-{number}{extension}" for number in range(15)]
         return [{"file_name": name, "written_at": self.time()} for name in names]
 
     def documents(self, extension: str, make) -> list[dict]:
@@ -88,10 +89,11 @@ class _Generator:
         tags = ["security", "external/cwe/cwe-020", "CWE-89", "cwe-1", "external/cwe/x"]
 
         def rule() -> dict:
+            own_tags = self.spoil(self.several(lambda: self.pick(tags)), 0.01)
             return self.fields(
                 id=self.pick(RULES),
                 defaultConfiguration=self.fields(level=self.pick(levels)),
-                properties=self.fields(tags=self.spoil(self.several(lambda: self.pick(tags)), 0.01)),
+                properties=self.fields(tags=own_tags),
             )
 
         def thread() -> dict:
@@ -158,15 +160,18 @@ class _Generator:
         }
 
     def bill(self) -> dict:
+        artifacts = self.column_list(self.artifact, 20)
+        ends = [item["id"] for item in artifacts or [] if item] + ["src", "stray", None]
+
         def link() -> dict:
             kind = self.pick(["dependency-of"] * 6 + ["contains", None])
-            return {"parent": self.pick([*IDS, "src"]), "child": self.pick(IDS), "type": kind}
+            return {"parent": self.pick(ends), "child": self.pick(ends), "type": kind}
 
         return {
             "source_id": self.pick(["src", "a", None]),
-            "artifacts": self.column_list(self.artifact, 20),
+            "artifacts": artifacts,
             "files": self.column_list(lambda: {"id": self.pick(IDS), "path": self.pick(FILES)}, 3),
-            "relationships": self.column_list(link, 24),
+            "relationships": self.column_list(link, self.pick([8, 24])),
         }
 
     def finding(self) -> dict:

@@ -15,24 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scanlake import schemas
+from scanlake.schemas import INPUTS
 
 NOON = datetime(2026, 3, 30, 12)
 
-SCHEMAS = {
-    "repos": schemas.MANIFEST_ENTRY,
-    "repo_files": schemas.REPO_FILE,
-    "tool_calls": schemas.TOOL_CALL,
-    "sarif_logs": schemas.DOCUMENT,
-    "grype_reports": schemas.DOCUMENT,
-    "dataset_files": schemas.DOCUMENT,
-    "sboms": schemas.BILL,
-    "findings": schemas.ARCHIVED_FINDING,
-    "step_results": schemas.ARCHIVED_STEP,
-    "advisories": schemas.ADVISORY_REVISION,
-    "techniques": schemas.TECHNIQUE_MAPPING,
-}
-
 _serial = count(1)
 
 
@@ -128,7 +114,7 @@ def _arrow(schema: StructType, rows) -> pa.Table:
 
 def table(name: str, *rows: dict) -> DataFrame:
     """Rows as a frame with the schema of the input ``name``."""
-    return SparkSession.active().createDataFrame(_arrow(SCHEMAS[name], rows), SCHEMAS[name])
+    return SparkSession.active().createDataFrame(_arrow(INPUTS[name], rows), INPUTS[name])
 
 
 def frame(ddl: str, rows) -> DataFrame:
@@ -147,7 +133,7 @@ def evaluate(function, *columns: list) -> list:
 
 def write_rows(path: Path, name: str, rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(SCHEMAS[name], rows), path)
+    pq.write_table(_arrow(INPUTS[name], rows), path)
 
 
 def write_lake(folder: Path, **tables: list[dict]) -> str:
@@ -174,7 +160,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the tables of ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            if path.stem in SCHEMAS:
+            if path.stem in INPUTS:
                 connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 

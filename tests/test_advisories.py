@@ -25,7 +25,8 @@ COMMIT = "ab12" * 10
 
 def test_names_match_in_any_case_within_an_ecosystem():
     artifacts = [artifact("LIB"), artifact("LIB"), artifact("lib", "2"), artifact("lib", None)]
-    packages = installed_packages(table("sboms", bill("a", [*artifacts, artifact("lib", type="x")])))
+    artifacts.append(artifact("lib", type="npm"))
+    packages = installed_packages(table("sboms", bill("app", artifacts)))
     matches = match_packages(packages, table("advisories", revision("<2", severity=None)))
     assert bag(matches, "package_name", "installed_version", "verdict", "severity") == {
         ("LIB", "1.0", "affected", "unknown"): 1,

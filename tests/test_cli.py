@@ -7,7 +7,9 @@ import pytest
 
 from scanlake.cli import main
 from scanlake.reports.dashboard import dashboard_store
-from tests.builders import bag, by_key, log, report
+from scanlake.streaming.findings import severity_counts
+from scanlake.streaming.scans import scan_lag
+from tests.builders import bag, by_key, finding, log, report, write_lake
 
 
 @pytest.fixture
@@ -55,6 +57,16 @@ def test_ingest_can_be_repeated(scans, out, capsys):
     assert capsys.readouterr().out.splitlines() == ["3 new files", "0 new files"]
 
 
+def test_streams_follow_raw_folders_and_single_files(spark, scans, out):
+    write_lake(Path(scans), findings=[finding(), finding()])
+    for job in ("scan_lag", "severity_counts", "severity_counts"):
+        assert main(["stream", job, "--data", scans, "--output", f"{out}/{job}"]) == 0
+    pairs = scan_lag().store(spark, f"{out}/scan_lag").read("pairs")
+    assert bag(pairs, "file_name", "state") == {("app.json", "scanned"): 1}
+    counts = severity_counts().store(spark, f"{out}/severity_counts").read("counts")
+    assert bag(counts, "n_findings") == {2: 1}
+
+
 def test_a_named_query_is_listed_and_runs(spark, scans, out, capsys):
     assert main(["list"]) == 0
     assert "dead_letters" in capsys.readouterr().out

@@ -30,7 +30,8 @@ def test_distinct_counts_are_within_five_percent(spark, rows, out):
     store = sketches.sketch_store(spark, out)
     sketches.store_sketches(table("findings", *rows["findings"]), store)
     estimates = sketches.estimate_distinct(store).collect()
-    assert {row.scope for row in estimates} == {"all", *(str(r["run_date"]) for r in rows["findings"])}
+    runs = {str(row["run_date"]) for row in rows["findings"]}
+    assert {row.scope for row in estimates} == {"all", *runs}
     for scope, n_findings, *estimated in estimates:
         own = [row for row in rows["findings"] if scope in ("all", str(row["run_date"]))]
         issues = set(map(issue_of, own))
@@ -55,7 +56,8 @@ def check_frequent(findings: list[dict]) -> None:
         if row["package_name"]
     )
     total = exact.total()
-    found = {r[:2]: r[2] for r in sketches.frequent_versions(table("findings", *findings)).collect()}
+    frequent = sketches.frequent_versions(table("findings", *findings))
+    found = {row[:2]: row.approx_findings for row in frequent.collect()}
     assert found.keys() >= {item for item, n in exact.items() if n >= 0.002 * total}
     for item, estimate in found.items():
         assert exact[item] >= 0.0015 * total

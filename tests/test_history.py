@@ -9,7 +9,18 @@ from scanlake import filesystem
 from scanlake.history import episodes, issues
 from scanlake.history.moves import track_moves
 from scanlake.mining.normalize import findings_of, scan_logs
-from tests.builders import NOON, bag, by_key, code_finding, document, finding, log, step, table, week
+from tests.builders import (
+    NOON,
+    bag,
+    by_key,
+    code_finding,
+    document,
+    finding,
+    log,
+    step,
+    table,
+    week,
+)
 
 LATER = NOON + timedelta(days=7)
 
@@ -36,7 +47,8 @@ def test_merging_scans_into_the_issue_table(spark, out, monkeypatch):
 
     earlier = table("sarif_logs", log("a", "stays", "goes"), log("cut", "waits"))
     # Made up: the second repository's new log was cut off.
-    fresh = table("sarif_logs", log("a", "stays", "new", written_at=LATER), document("cut.sarif", "{"))
+    cut = document("cut.sarif", "{")
+    fresh = table("sarif_logs", log("a", "stays", "new", written_at=LATER), cut)
     store = issues.issue_store(spark, out)
     issues.seed_issues(findings_of(scan_logs(earlier)), store)
     seeded = bag(store.read("issues"))

@@ -108,6 +108,13 @@ def test_pending_work_can_be_narrowed_to_one_repository(lake):
     assert set(stages) == {"clone", "syft", "grype"}
 
 
+def test_a_run_leaves_an_output_in_use_alone(lake, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        mine(lake, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_mining_needs_a_manifest(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="manifest"):
         mine(Lake(spark, str(tmp_path)), out)

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from scanlake.catalog import expected_sql, named_queries
+from scanlake.schemas import INPUTS
 from tests.awkward_tables import awkward_tables
-from tests.builders import SCHEMAS, run_sql, write_lake
+from tests.builders import run_sql, write_lake
 
 QUERIES = named_queries()
 EXPECTED_SQL = expected_sql()
@@ -21,7 +22,7 @@ def folders(data_dir, tmp_path_factory):
     return {
         "given": data_dir,
         "awkward": write_lake(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_lake(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS}),
+        "empty": write_lake(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUTS}),
     }
 
 

@@ -138,10 +138,10 @@ def test_the_search_goes_to_any_depth_and_prefers_the_least_origin():
 def test_similar_sets_equal_a_comparison_of_all_pairs():
     draw = random.Random(3)
     templates = [draw.sample(range(200), 20) for _ in range(12)]
-    sets = {
-        f"s{number:03}": {*draw.choice(templates)[draw.randrange(3) :], *draw.sample(range(9), extra)}
-        for number, extra in enumerate(draw.choices([0, 0, 1, 3], k=120))
-    }
+    sets = {}
+    for number in range(120):
+        kept = draw.choice(templates)[draw.randrange(3) :]
+        sets[f"s{number:03}"] = {*kept, *draw.sample(range(9), draw.choice([0, 0, 1, 3]))}
     expected = {
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sets, 2)

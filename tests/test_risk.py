@@ -59,7 +59,7 @@ def test_upgrades_are_planned_from_the_last_run_only():
 
 
 def test_a_band_without_findings_is_still_reported():
-    entries = table("repos", {"path": "app", "stars": 9}, {"path": "app", "stars": 10}, {"path": "b"})
+    entries = table("repos", *[{"path": "app", "stars": stars} for stars in (9, 10)], {"path": "b"})
     exposure = reach.exposure_by_popularity(entries, table("findings", finding(), finding()))
     assert by_key(exposure, "band", "n_exposed", "n_priority") == {
         "under_100": (1, 2),

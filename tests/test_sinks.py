@@ -64,6 +64,7 @@ def test_snapshots_keep_the_contents_and_shorten_the_reading(spark, out):
     assert by_key(state, "name", "n") == {"a": 4, None: 3, "b": 2}
     assert len({path.split("/")[-2] for path in state.inputFiles()}) == 1
     assert store.read("log").count() == 5
+    assert (len(store.unused_folders("state")), store.unused_folders("log")) == (4, [])
 
 
 def test_a_published_run_replaces_its_rows_even_with_none(spark, out):
@@ -75,3 +76,6 @@ def test_a_published_run_replaces_its_rows_even_with_none(spark, out):
     store.publish({"runs": again, "details": again.limit(0)})
     assert by_key(store.read("runs"), "run_date", "n") == {week(0): 1, week(1): 2}
     assert by_key(store.read("details"), "run_date", "n") == {week(0): 1}
+    assert store.unused_folders("runs") == []
+    store.publish({"runs": first, "details": first})
+    assert len(store.unused_folders("runs")) == 2

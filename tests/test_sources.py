@@ -23,6 +23,12 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     assert by_key(documents, "file_name", "written_at")["a b+c%.sarif"] == datetime(1970, 1, 2)
 
 
+def test_files_that_spark_hides_are_not_skipped_in_silence(spark, tmp_path, caplog):
+    (tmp_path / ".profile.sarif").write_text("{}")
+    read_folder(spark, str(tmp_path), ".sarif")
+    assert ".profile.sarif" in caplog.text
+
+
 @pytest.mark.parametrize("name", ["", "missing"])
 def test_an_empty_or_missing_folder_gives_a_typed_empty_table(spark, tmp_path, name):
     documents = read_folder(spark, str(tmp_path / name), ".sarif")

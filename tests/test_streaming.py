@@ -12,12 +12,12 @@ from datetime import timedelta
 import pytest
 
 from scanlake.catalog import expected_sql
+from scanlake.schemas import INPUTS
 from scanlake.sources.streams import stream_folder, stream_table
 from scanlake.streaming import activity, findings, scans
 from tests.awkward_tables import awkward_tables
 from tests.builders import (
     NOON,
-    SCHEMAS,
     artifact,
     bag,
     bill,
@@ -44,7 +44,7 @@ def deliver(spark, tmp_path, out):
             (tmp_path / name).mkdir(exist_ok=True)
             if rows:
                 write_rows(tmp_path / name / f"{uuid.uuid4()}.parquet", name, rows)
-        streams = [stream_table(spark, str(tmp_path / name), SCHEMAS[name]) for name in inputs]
+        streams = [stream_table(spark, str(tmp_path / name), INPUTS[name]) for name in inputs]
         job.start(path, *streams).awaitTermination()
         return job.store(spark, path)
 
@@ -95,12 +95,29 @@ def test_a_copy_that_comes_after_a_restart_is_dropped(deliver):
     assert bag(store.read("late"), "location") == {"overdue": 1}
 
 
+def test_the_watermark_frees_state_without_losing_counts(spark, deliver, tmp_path, out):
+    job = findings.daily_detections()
+    ahead = finding(detected_at=NOON + 8 * DAY, received_at=NOON + 7 * DAY)
+    just_in_time = [finding(received_at=NOON + 7 * DAY, location=name) for name in "ab"]
+    deliver(job, findings=[finding(location="a"), ahead])
+    deliver(job, findings=just_in_time)
+
+    write_rows(tmp_path / "findings/z.parquet", "findings", [finding(detected_at=NOON + 90 * DAY)])
+    query = job.start(out, stream_table(spark, str(tmp_path / "findings"), INPUTS["findings"]))
+    query.awaitTermination()
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert by_key(job.store(spark, out).read("counts"), "day", "n_detections") == {
+        (NOON + days * DAY).date(): n for days, n in {0: 2, 8: 1, 90: 1}.items()
+    }
+
+
 def test_a_late_row_corrects_an_alert_without_raising_another(deliver):
     job = findings.first_alerts()
     deliver(job, findings=[finding(), finding(repository="calm", severity="low")])
     store = deliver(job, findings=[finding(severity="Critical", detected_at=NOON - DAY)])
-    assert bag(store.read("alerts"), "first_detected_at", "severity") == {(NOON - DAY, "critical"): 1}
-    assert bag(store.read("raised"), "first_detected_at", "severity") == {(NOON, "high"): 1}
+    shown = ("first_detected_at", "severity")
+    assert bag(store.read("alerts"), *shown) == {(NOON - DAY, "critical"): 1}
+    assert bag(store.read("raised"), *shown) == {(NOON, "high"): 1}
 
 
 def test_revisions_insert_update_and_delete_alerts(deliver):
