@@ -25,7 +25,7 @@ def installed_packages(bills: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def judge_packages(packages: DataFrame, advisories: DataFrame, *details: str) -> DataFrame:
+def check_packages(packages: DataFrame, advisories: DataFrame, *details: str) -> DataFrame:
     """Pair packages with the advisories that may affect them, and add a ``verdict``.
 
     It is 'affected' if the version lies in the range, and 'undecided' if the version or the range
@@ -54,8 +54,8 @@ def judge_packages(packages: DataFrame, advisories: DataFrame, *details: str) ->
 
 
 def match_packages(packages: DataFrame, advisories: DataFrame, *details: str) -> DataFrame:
-    """:func:`judge_packages` with one row per repository, package version and advisory."""
-    judged = judge_packages(packages.select(*INSTALLATION), advisories, *details)
+    """:func:`check_packages` with one row per repository, package version and advisory."""
+    judged = check_packages(packages.select(*INSTALLATION), advisories, *details)
     return judged.select(*MATCH_KEY, "verdict", "severity", "fixed_version", *details).distinct()
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.advisories.matching import MATCH_KEY, installed_packages, is_affected, judge_packages
+from scanlake.advisories.matching import MATCH_KEY, check_packages, installed_packages, is_affected
 from scanlake.functions.expressions import length_of, or_empty
 from scanlake.functions.times import time_literal, utc_now
 from scanlake.mining import normalize
 from scanlake.operators.frames import stack
-from scanlake.plans.lineage import cached, materialize, materialize_and_measure
+from scanlake.operators.joins import broadcast_if_small
+from scanlake.plans.lineage import materialize, materialize_and_measure
+from scanlake.plans.sizing import size_in_bytes
 from scanlake.schemas import DOCUMENT
 from scanlake.sinks.stores import Store, Table
 from scanlake.sinks.tables import write_tables
@@ -31,41 +33,48 @@ def scan_bills(
     broken. Any other bill is matched against ``advisories`` and its new report is added to the
     cache, so a second run scans nothing. ``findings`` and ``step_results`` go to ``output``.
     """
-    sizes = bills.select("file_name", length_of(F.col("artifacts.id")).alias("n_packages"))
-    unreported = sizes.join(stack(reports, cache.read("reports")), "file_name", "left_anti")
-    unreported, n_unreported = materialize_and_measure(unreported.select("file_name"), F.count("*"))
-    if n_unreported:
-        cache.commit({"reports": _new_reports(with_repository(unreported), bills, advisories)})
+    unreported, size = materialize_and_measure(
+        with_repository(bills.select("file_name")).join(
+            stack(reports, cache.read("reports")), "file_name", "left_anti"
+        ),
+        size_in_bytes(),
+    )
+    if size > 0:
+        wanted = broadcast_if_small(unreported, size)
+        to_scan = with_repository(bills).join(wanted, "repository", "left_semi")
+        cache.commit({"reports": _new_reports(unreported, to_scan, advisories)})
 
     # New reports are read back like all others, so the next run is bound to count the same.
     own = cache.read("reports").join(reports, "file_name", "left_anti")
-    documents = stack(reports, own).join(bills, "file_name", "left_semi")
-    with cached(normalize.scan_reports(documents)) as scanned:
-        outcomes = (
-            sizes.join(normalize.outcomes_of(scanned), "file_name")
-            .join(unreported.withColumn("origin", F.lit("scan")), "file_name", "left")
-            .fillna({"origin": "cache"})
-            .select("file_name", "origin", "status", "n_packages", "n_findings")
-        )
-        tables = write_tables(
-            output,
-            bills=outcomes,
-            findings=normalize.findings_of(scanned),
-            step_results=normalize.steps_of(scanned),
-        )
+    described = (
+        bills.select("file_name", length_of(F.col("artifacts.id")).alias("n_packages"))
+        .join(unreported.select("file_name", F.lit("scan").alias("origin")), "file_name", "left")
+        .fillna({"origin": "cache"})
+    )
+    scanned = materialize(normalize.scan_reports(stack(reports, own)).join(described, "file_name"))
+    outcomes = normalize.with_outcome(scanned)
+    tables = write_tables(
+        output,
+        bills=outcomes.select("file_name", "origin", "status", "n_packages", "n_findings"),
+        findings=normalize.findings_of(scanned),
+        step_results=normalize.steps_of(scanned),
+    )
     return tables["bills"]
 
 
 def reconcile(bills: DataFrame, reports: DataFrame, advisories: DataFrame) -> DataFrame:
     """Where sound reports and the advisories agree or disagree about a repository's bill."""
     key = ["repository", "vulnerability_id", "package_name", "installed_version"]
-    bills = with_repository(bills)
-    with_bill = with_repository(reports).join(bills, "repository", "left_semi")
-    sound = materialize(normalize.scan_reports(with_bill).where(F.col("defect").isNull()))
+    with_bill = with_repository(bills).select("repository").distinct()
+    scanned = normalize.scan_reports(reports).where(F.col("defect").isNull())
+    sound = materialize(scanned.join(with_bill, "repository"))
 
     reported = normalize.findings_of(sound).select(*key, F.lit("reported").alias("verdict"))
-    packages = installed_packages(bills.join(sound, "repository", "left_semi"))
-    matched = judge_packages(packages, advisories).select(*key, "verdict")
+    matched = (
+        check_packages(installed_packages(bills), advisories)
+        .join(sound.select("repository").distinct(), "repository")
+        .select(*key, "verdict")
+    )
 
     flags = ("reported", "affected", "undecided")
     state = (
@@ -85,9 +94,7 @@ def reconcile(bills: DataFrame, reports: DataFrame, advisories: DataFrame) -> Da
 
 def _new_reports(wanted: DataFrame, bills: DataFrame, advisories: DataFrame) -> DataFrame:
     """A report for each ``file_name`` wanted, with the certain matches of its ``repository``."""
-    packages = installed_packages(
-        with_repository(bills).join(wanted, "repository", "left_semi"), "id", "locations"
-    )
+    packages = installed_packages(bills, "id", "locations")
     fix_state = F.when(F.col("fixed_version").isNull(), "not-fixed").otherwise("fixed")
     fix = F.struct(F.col("fix_versions").alias("versions"), fix_state.alias("state"))
     match = F.struct(
@@ -107,7 +114,7 @@ def _new_reports(wanted: DataFrame, bills: DataFrame, advisories: DataFrame) ->
         ).alias("artifact"),
     )
     matches = (
-        judge_packages(packages, advisories, "description", "cwe_ids", "fix_versions")
+        check_packages(packages, advisories, "description", "cwe_ids", "fix_versions")
         .where(is_affected())
         .groupBy(*MATCH_KEY)
         .agg(F.min_by(match, F.struct("file_name", "artifact_index")).alias("match"))

@@ -37,28 +37,30 @@ def dependency_links() -> Column:
 
 def measure_depth(bills: DataFrame) -> DataFrame:
     """Each package's dependents, and its distance from the packages that nothing depends on."""
-    return _walk_bills(bills, _depths, depth=INT, n_dependents=LONG)
+    return _walk(_graphs(bills), _depths, depth=INT, n_dependents=LONG)
 
 
 def find_cycles(bills: DataFrame) -> DataFrame:
     """The packages that depend on each other in a circle, grouped under their least id."""
-    return _walk_bills(bills, _cycles, group_id=TEXT, group_size=LONG)
+    return _walk(_graphs(bills), _cycles, group_id=TEXT, group_size=LONG)
 
 
 def trace_exposure(bills: DataFrame, reports: DataFrame) -> DataFrame:
     """The direct dependencies that pull in vulnerable packages, however deep those sit."""
-
-    def flaw(match: Column) -> Column:
-        return F.array(match["artifact"]["id"], or_default(match["vulnerability"]["id"], "unknown"))
-
     flaws = (
         parse_reports(reports)
         .where(F.array_size("document.matches") > 0)
-        .select("file_name", F.array_distinct(F.transform("document.matches", flaw)).alias("flaws"))
+        .select(
+            "file_name",
+            F.col("document.matches.artifact.id").alias("flawed_ids"),
+            F.col("document.matches.vulnerability.id").alias("flaws"),
+        )
+        .withColumn("flaws", F.transform("flaws", lambda flaw: or_default(flaw, "unknown")))
     )
-    return _walk_bills(
-        bills.join(flaws, "file_name"),
+    return _walk(
+        _graphs(bills).join(flaws, "file_name"),
         _exposures,
+        "flawed_ids",
         "flaws",
         n_vulnerable_packages=LONG,
         n_vulnerabilities=LONG,
@@ -66,29 +68,31 @@ def trace_exposure(bills: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _walk_bills(
-    bills: DataFrame, walk: Callable[..., Iterator[tuple]], *inputs: str, **outputs: DataType
+def _graphs(bills: DataFrame) -> DataFrame:
+    """Each bill reduced to the lists of texts that a walk needs."""
+    return bills.select(
+        "file_name",
+        or_empty(F.col("artifacts.id")).alias("ids"),
+        F.col("artifacts.name").alias("names"),
+        dependency_links()["child"].alias("children"),
+        dependency_links()["parent"].alias("parents"),
+    )
+
+
+def _walk(
+    graphs: DataFrame, walk: Callable[..., Iterator[tuple]], *inputs: str, **outputs: DataType
 ) -> DataFrame:
     """One row per ``(node, *outputs)`` that ``walk(graph, ids, *inputs)`` yields for a bill."""
     result = records(node=INT, **outputs)
     arrow_result = to_arrow_type(result)
 
+    def walk_bill(*cells: pa.ListScalar) -> list[tuple]:
+        ids, children, parents, *rest = (c.values.to_numpy(False).tolist() for c in cells)
+        return list(walk(walks.build_graph(ids, zip(children, parents, strict=True)), ids, *rest))
+
     @F.arrow_udf(result)
     def walk_batch(*columns: pa.Array) -> pa.Array:
-        answers = []
-        for ids, children, parents, *rest in zip(*(c.to_pylist() for c in columns), strict=True):
-            graph = walks.build_graph(ids, zip(children, parents, strict=True))
-            answers.append(list(walk(graph, ids, *rest)))
-        return pa.array(answers, arrow_result)
-
-    graphs = bills.select(
-        "file_name",
-        or_empty(F.col("artifacts.id")).alias("ids"),
-        F.col("artifacts.name").alias("names"),
-        dependency_links().alias("links"),
-        *inputs,
-    )
-    walked = walk_batch("ids", "links.child", "links.parent", *inputs)
+        return pa.array(map(walk_bill, *columns), arrow_result)
 
     def named(answer: Column) -> Column:
         return F.struct(
@@ -97,9 +101,8 @@ def _walk_bills(
             *[answer[name].alias(name) for name in outputs],
         )
 
-    return graphs.withColumn("answers", walked).select(
-        "file_name", F.inline(F.transform("answers", named))
-    )
+    walked = graphs.withColumn("answers", walk_batch("ids", "children", "parents", *inputs))
+    return walked.select("file_name", F.inline(F.transform("answers", named)))
 
 
 def _depths(graph: walks.Graph, _ids: list[str]) -> Iterator[tuple]:
@@ -115,11 +118,13 @@ def _cycles(graph: walks.Graph, ids: list[str]) -> Iterator[tuple]:
             yield from ((node, least, len(group)) for node in group)
 
 
-def _exposures(graph: walks.Graph, ids: list[str], flaws: list[list[str]]) -> Iterator[tuple]:
+def _exposures(
+    graph: walks.Graph, ids: list[str], flawed_ids: list[str], flaws: list[str]
+) -> Iterator[tuple]:
     node_of = {ids[node]: node for node in graph}
     flaw_numbers: dict[str, int] = {}
     own_flaws: dict[int, int] = defaultdict(int)
-    for artifact_id, flaw in flaws:
+    for artifact_id, flaw in zip(flawed_ids, flaws, strict=True):
         if artifact_id in node_of:
             own_flaws[node_of[artifact_id]] |= 1 << flaw_numbers.setdefault(flaw, len(flaw_numbers))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.times import time_literal, utc_now
-from scanlake.operators.frames import stack
+from scanlake.operators.frames import stack_labelled
+from scanlake.operators.joins import new_rows
 from scanlake.schemas import BILL_TOOL, CODE_TOOL, DEPENDENCY_TOOL, DOCUMENT, TEXT, TIME, record
 from scanlake.sinks.stores import Store, Table
 
@@ -32,12 +33,12 @@ def raw_outputs(logs: DataFrame, reports: DataFrame, calls: DataFrame) -> DataFr
         .distinct()
     )
     by_tool = {CODE_TOOL: logs, DEPENDENCY_TOOL: reports, BILL_TOOL: printed}
-    return stack(*[rows.withColumn("source_tool", F.lit(tool)) for tool, rows in by_tool.items()])
+    return stack_labelled("source_tool", by_tool)
 
 
 def archive_outputs(outputs: DataFrame, store: Store) -> None:
     """Add the outputs that the archive does not hold yet, stamped with the present time."""
-    new = outputs.join(store.read("outputs"), _IDENTITY, "left_anti")
+    new = new_rows(outputs, store.read("outputs"), _IDENTITY)
     store.commit({"outputs": new.withColumn("ingested_at", time_literal(utc_now()))})
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.mining import normalize
+from scanlake.operators.frames import stack_labelled
+from scanlake.operators.joins import new_rows
 from scanlake.plans.lineage import cached, materialize_and_measure
 from scanlake.schemas import CODE_TOOL, DEPENDENCY_TOOL, FINDING, INT, LONG, TEXT, record
 from scanlake.sinks.stores import Store, Table
@@ -41,24 +43,23 @@ def ingest_store(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, {"findings": Table(FINDING), "files": Table(FINISHED_FILE)})
 
 
-def ingest_new_files(logs: DataFrame, reports: DataFrame, store: Store) -> int:
+def ingest_new_files(
+    logs: DataFrame, reports: DataFrame, store: Store, attempt: int | None = None
+) -> int:
     """Add the files that the store has not finished yet, and return how many there were.
 
     Findings and the record of their files are committed together, so an attempt that stops
     anywhere can simply be repeated. Finished files, broken ones included, are not parsed again.
+    Files are recorded under ``attempt``, by default the number of this commit counted from 1.
     """
-    finished = store.read("files")
-
-    def unfinished(documents: DataFrame, tool: str) -> DataFrame:
-        done = finished.where(F.col("source_tool") == tool)
-        return documents.join(done, "file_name", "left_anti")
-
+    documents = stack_labelled("source_tool", {CODE_TOOL: logs, DEPENDENCY_TOOL: reports})
+    new = new_rows(documents, store.read("files"), ["source_tool", "file_name"])
+    is_log = F.col("source_tool") == CODE_TOOL
     scanned, n_files = materialize_and_measure(
-        normalize.scan_files(unfinished(logs, CODE_TOOL), unfinished(reports, DEPENDENCY_TOOL)),
-        F.count("*"),
+        normalize.scan_files(new.where(is_log), new.where(~is_log)), F.count("*")
     )
     if n_files:
-        attempt = F.lit(store.next_batch_id() + 1)
-        files = normalize.outcomes_of(scanned).withColumn("attempt", attempt)
+        number = F.lit(attempt or store.next_batch_id() + 1)
+        files = normalize.with_outcome(scanned).withColumn("attempt", number)
         store.commit({"findings": normalize.findings_of(scanned), "files": files})
     return n_files

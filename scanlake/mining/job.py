@@ -17,7 +17,7 @@ from scanlake.ledger.calls import failed_clones, final_outcomes, stage_of
 from scanlake.ledger.runs import summarize_runs
 from scanlake.mining.normalize import NO_CORRECTIONS, Corrections, findings_of, scan_files, steps_of
 from scanlake.mining.planning import pending_stages
-from scanlake.operators.frames import empty_frame, stack
+from scanlake.operators.frames import empty_frame, stack, stack_labelled
 from scanlake.plans.lineage import materialize_and_measure
 from scanlake.schemas import (
     ARCHIVED_STEP,
@@ -97,8 +97,7 @@ def mine(lake: Lake, output: str, options: MiningOptions | None = None) -> Minin
         raise FileExistsError(f"Each run needs an output of its own, but {output} is not empty")
 
     scanned, n_findings = materialize_and_measure(
-        scan_files(_logs(lake, listed, options), _reports(lake, options), options.corrections),
-        F.sum(F.array_size("findings")),
+        _scan_eligible_files(lake, listed, options), F.sum(F.array_size("findings"))
     )
     run_date = F.lit(started_at.date())
     stamps = {"run_date": run_date, "logged_at": time_literal(utc_now())}
@@ -129,20 +128,23 @@ def _selected(rows: DataFrame, name_column: str, options: MiningOptions) -> Data
     return rows.where(F.col(name_column) == options.only_repo)
 
 
-def _logs(lake: Lake, listed: DataFrame, options: MiningOptions) -> DataFrame:
-    """Code is analysed in a clone, so a log counts only if its listed repository has one."""
-    if CODE_TOOL in options.skip:
-        return empty_frame(lake.spark, DOCUMENT)
-    cloned = listed.join(failed_clones(lake.tool_calls), "repository", "left_anti")
-    return with_repository(lake.sarif_logs).join(cloned, "repository", "left_semi")
+def _scan_eligible_files(lake: Lake, listed: DataFrame, options: MiningOptions) -> DataFrame:
+    """The logs of listed repositories that have a clone, and the reports that have a bill.
+
+    Nearly all files are eligible, so they are parsed first and the join moves their findings
+    rather than their far larger text.
+    """
 
+    def wanted(tool: str, documents: DataFrame) -> DataFrame:
+        if tool in options.skip:
+            return empty_frame(lake.spark, DOCUMENT)
+        return _selected(with_repository(documents), "repository", options)
 
-def _reports(lake: Lake, options: MiningOptions) -> DataFrame:
-    """Dependencies are scanned in a bill, so a report counts only if its repository has one."""
-    if DEPENDENCY_TOOL in options.skip:
-        return empty_frame(lake.spark, DOCUMENT)
-    reports = _selected(with_repository(lake.grype_reports), "repository", options)
-    return reports.join(with_repository(lake.sboms).select("repository"), "repository", "left_semi")
+    logs, reports = wanted(CODE_TOOL, lake.sarif_logs), wanted(DEPENDENCY_TOOL, lake.grype_reports)
+    cloned = listed.join(failed_clones(lake.tool_calls), "repository", "left_anti")
+    with_bill = with_repository(lake.sboms).select("repository").distinct()
+    eligible = stack_labelled("source_tool", {CODE_TOOL: cloned, DEPENDENCY_TOOL: with_bill})
+    return scan_files(logs, reports, options.corrections).join(eligible, eligible.columns)
 
 
 def _tool_steps(lake: Lake, listed: DataFrame, options: MiningOptions) -> DataFrame:

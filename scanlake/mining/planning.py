@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.functions.expressions import or_default
 from scanlake.functions.text import is_blank
 from scanlake.ledger.calls import STAGES, call_failed, of_latest_call, stage_of
-from scanlake.operators.frames import stack
+from scanlake.operators.frames import stack_labelled
 from scanlake.sinks.tables import write_tables
 from scanlake.sources.documents import with_repository
 from scanlake.sources.lake import Lake
@@ -87,11 +87,8 @@ def coverage(lake: Lake) -> DataFrame:
         "has_sbom": with_repository(lake.sboms),
         "has_report": with_repository(lake.grype_reports),
     }
-    sightings = [
-        rows.select("repository", F.lit(flag).alias("flag")) for flag, rows in places.items()
-    ]
     return (
-        stack(*sightings)
+        stack_labelled("flag", {flag: rows.select("repository") for flag, rows in places.items()})
         .groupBy("repository")
         .agg(*[F.bool_or(F.col("flag") == flag).alias(flag) for flag in places])
         .withColumn("complete", F.least(*places))

@@ -52,8 +52,8 @@ def mine_resume(
     store = ingest.ingest_store(spark, new_folder(spark, "ingest"))
     before_stop = F.col("written_at") < time_literal(stopped_at)
     ingest.ingest_new_files(logs.where(before_stop), reports.where(before_stop), store)
-    for _restart in range(2):
-        ingest.ingest_new_files(logs, reports, store)
+    for attempt in (2, 3):
+        ingest.ingest_new_files(logs, reports, store, attempt)
     return store.read("files")
 
 

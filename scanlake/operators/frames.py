@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`stack`, with each frame's label in a new ``column``."""
+    return stack(*[rows.withColumn(column, F.lit(label)) for label, rows in frames.items()])
+
+
 def group_by_wide_key(frame: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(key).agg(...)`` for aggregates, such as lists, that Spark computes by sorting.
 

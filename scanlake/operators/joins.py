@@ -19,6 +19,20 @@ def broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
     return F.broadcast(frame) if size <= broadcast_limit(frame.sparkSession) else frame
 
 
+def new_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The bulky ``rows``, one per ``key``, whose key ``known`` lacks.
+
+    Only keys are compared. In a job that runs often few of them are new, and those are broadcast,
+    so that the rows stay where they are however much is known.
+    """
+    key = list(key)
+    if known.isEmpty():
+        return rows
+    fresh = rows.select(key).join(known, key, "left_anti")
+    fresh, size = materialize_and_measure(fresh, size_in_bytes())
+    return rows.join(broadcast_if_small(fresh, size), key, "left_semi") if size else rows.limit(0)
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

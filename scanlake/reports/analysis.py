@@ -11,7 +11,7 @@ from scanlake.datasets.documents import REQUIRED_COLUMNS
 from scanlake.functions.expressions import or_default, sum_if
 from scanlake.functions.severity import is_critical, is_priority
 from scanlake.operators.crosstab import column_labels, crosstab, widen
-from scanlake.operators.frames import require_columns, stack
+from scanlake.operators.frames import require_columns, stack_labelled
 from scanlake.operators.ranking import top_per_group, with_row_number
 from scanlake.plans.lineage import materialize
 from scanlake.plans.parallel import run_together
@@ -62,7 +62,7 @@ def analysis_cells(findings: DataFrame) -> DataFrame:
         "top3": _with_totals(_cells(of_top3, "repository", F.col("severity"))),
         "priority": _priority_cells(tally),
     }
-    cells = stack(*[rows.withColumn("section", F.lit(name)) for name, rows in sections.items()])
+    cells = stack_labelled("section", sections)
     return cells.select("run_date", "section", "row_label", "column_label", "n")
 
 

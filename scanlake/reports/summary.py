@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.severity import RATED, UNKNOWN, severity_rank
-from scanlake.operators.frames import stack
+from scanlake.operators.frames import stack_labelled
 from scanlake.operators.ranking import top_per_group
 from scanlake.sinks.tables import write_table
 
@@ -44,7 +44,7 @@ def summary_entries(findings: DataFrame, top_repositories: int = 10) -> DataFram
             repositories, ["run_date"], [F.desc("n"), item], top_repositories
         ),
     }
-    entries = stack(*[rows.withColumn("section", F.lit(name)) for name, rows in sections.items()])
+    entries = stack_labelled("section", sections)
     indent = F.when(F.col("section") == "total", "").otherwise("  ")
     line = F.format_string("%s%s: %d", indent, item, "n")
     return entries.select("run_date", "section", "place", "item", "n", line.alias("line"))
@@ -72,9 +72,8 @@ def write_summary(findings: DataFrame, output: str) -> DataFrame:
     """Write and return the report's ``entries``, and write each run's report under ``text``."""
     entries = write_table(output, "entries", summary_entries(findings))
     if entries.isEmpty():
-        entries.sparkSession.range(1, numPartitions=1).select(F.lit(NOTHING_FOUND)).write.text(
-            f"{output}/text"
-        )
+        writer = entries.sparkSession.range(1, numPartitions=1).select(F.lit(NOTHING_FOUND)).write
     else:
-        render_reports(entries).write.partitionBy("run_date").text(f"{output}/text")
+        writer = render_reports(entries).write.partitionBy("run_date")
+    writer.text(f"{output}/text")
     return entries

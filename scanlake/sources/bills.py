@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.functions.strict_json import parse_object
 from scanlake.schemas import BILL, TEXT, record, records
-from scanlake.sources.documents import parse_documents, with_repository
+from scanlake.sources.documents import with_repository
 
 _LAYOUT = record(
     source=record(id=TEXT),
@@ -27,7 +28,7 @@ _LAYOUT = record(
 
 def parse_bills(documents: DataFrame) -> DataFrame:
     """Saved JSON bills as rows of the ``sboms`` table. A broken file keeps a row without lists."""
-    return parse_documents(documents, _LAYOUT).select(
+    return documents.withColumn("document", parse_object(F.col("content"), _LAYOUT)).select(
         "file_name",
         "written_at",
         F.col("document.source.id").alias("source_id"),

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from scanlake.advisories.feed import winning_revisions
 from scanlake.advisories.matching import (
     INSTALLATION,
+    check_packages,
     installed_packages,
     is_affected,
-    judge_packages,
 )
 from scanlake.functions.times import seconds_between
 from scanlake.mining import normalize
@@ -81,7 +81,7 @@ def advisory_alerts(bills: DataFrame) -> StreamJob:
 
     def changes(touched: DataFrame, store: Store) -> dict[str, DataFrame]:
         alerts = (
-            judge_packages(packages, touched.where(~F.col("withdrawn")), "revision_id")
+            check_packages(packages, touched.where(~F.col("withdrawn")), "revision_id")
             .where(is_affected())
             .groupBy(*key, "revision_id", "severity")
             .agg(F.count("*").alias("n_packages"))
