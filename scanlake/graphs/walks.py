@@ -1,4 +1,4 @@
-"""Linear-time walks over the dependency graph of a single bill, run inside Spark tasks.
+"""Walks over the dependency graph of a single bill, run inside Spark tasks.
 
 A node is the place of the first artifact with its id. A graph maps each node to the nodes that it
 depends on. No walk recurses, so a chain may be as long as the bill.
@@ -6,10 +6,15 @@ depends on. No walk recurses, so a chain may be as long as the bill.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 Graph = dict[int, set[int]]
 
+_MARKS_PER_BLOCK = 4096
+
 
 def build_graph(ids: list[str | None], links: Iterable[tuple[str | None, str | None]]) -> Graph:
     """The graph of the ``(dependent, dependency)`` links between two different known ids."""
@@ -69,14 +74,23 @@ def strong_groups(graph: Graph) -> Iterator[list[int]]:
             yield group
 
 
-def reachable_marks(graph: Graph, marks: dict[int, int]) -> dict[int, int]:
-    """For each node the union of the bit sets ``marks`` of itself and all that it depends on."""
-    reached: dict[int, int] = {}
-    for group in strong_groups(graph):
-        union = 0
-        for node in group:
-            union |= marks.get(node, 0)
-            for target in graph[node]:
-                union |= reached.get(target, 0)
-        reached.update(dict.fromkeys(group, union))
-    return reached
+def count_reached(graph: Graph, marks: Sequence[Iterable[int]]) -> Counter[int]:
+    """How many ``marks``, each given as the nodes that carry it, every node reaches.
+
+    Marks travel upwards as bit sets, a block of them at a time and only through the nodes above
+    that block, so memory stays in proportion to the bill.
+    """
+    dependents, counts = reverse(graph), Counter()
+    for start in range(0, len(marks), _MARKS_PER_BLOCK):
+        bits: dict[int, int] = defaultdict(int)
+        for bit, carriers in enumerate(marks[start : start + _MARKS_PER_BLOCK]):
+            for node in carriers:
+                bits[node] |= 1 << bit
+        above = set(distances(dependents, bits))
+        part = {node: graph[node] & above for node in above}
+        for group in strong_groups(part):
+            union = reduce(or_, (bits[other] for node in group for other in (node, *part[node])))
+            for node in group:
+                bits[node] = union
+                counts[node] += union.bit_count()
+    return counts

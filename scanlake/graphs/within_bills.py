@@ -122,15 +122,15 @@ def _exposures(
     graph: walks.Graph, ids: list[str], flawed_ids: list[str], flaws: list[str]
 ) -> Iterator[tuple]:
     node_of = {ids[node]: node for node in graph}
-    flaw_numbers: dict[str, int] = {}
-    own_flaws: dict[int, int] = defaultdict(int)
+    carriers: dict[str, set[int]] = defaultdict(set)
     for artifact_id, flaw in zip(flawed_ids, flaws, strict=True):
         if artifact_id in node_of:
-            own_flaws[node_of[artifact_id]] |= 1 << flaw_numbers.setdefault(flaw, len(flaw_numbers))
+            carriers[flaw].add(node_of[artifact_id])
+    vulnerable = set().union(*carriers.values())
 
     dependents = walks.reverse(graph)
-    all_flaws = walks.reachable_marks(graph, own_flaws)
-    packages = walks.reachable_marks(graph, {node: 1 << n for n, node in enumerate(own_flaws)})
-    for node, steps in walks.distances(dependents, own_flaws).items():
+    n_packages = walks.count_reached(graph, [[node] for node in vulnerable])
+    n_flaws = walks.count_reached(graph, list(carriers.values()))
+    for node, steps in walks.distances(dependents, vulnerable).items():
         if not dependents[node]:
-            yield node, packages[node].bit_count(), all_flaws[node].bit_count(), steps
+            yield node, n_packages[node], n_flaws[node], steps

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import bind, no_text, or_default
@@ -12,14 +12,14 @@ from scanlake.ledger.calls import of_latest_call
 from scanlake.operators.frames import stack, with_evaluated
 from scanlake.plans.lineage import materialize
 from scanlake.plans.parallel import run_together
-from scanlake.schemas import BILL_TOOL
+from scanlake.schemas import BILL_TOOL, DOCUMENT
 from scanlake.sinks.tables import write_tables
-from scanlake.sources.bills import bill_artifacts
+from scanlake.sources.bills import bill_artifacts, parse_bills
 from scanlake.sources.documents import with_repository
 
 # A terminal control sequence, such as a colour code, and the byte-order mark.
 _TERMINAL_ESCAPE = r"\x1B\[[0-9;?]*[ -/]*[@-~]"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 # Where JSON is looked for if the whole text is none: first opening to last closing bracket.
 _SLICES = {"object": r"(?s)\A[^{]*+(\{.*\})", "array": r"(?s)\A[^\[]*+(\[.*\])"}
 
@@ -64,44 +64,29 @@ def captures(calls: DataFrame) -> DataFrame:
 def save_captures(calls: DataFrame, output: str) -> DataFrame:
     """Save what was recovered and return one row per call.
 
-    ``bills`` gets each repository's latest document as a line of UTF-8 JSON,
-    ``{"repo_name": ..., "bill": DOCUMENT}``. Calls that gave no JSON go to ``failed_captures`` with
-    their raw text, and to ``step_results``.
+    ``bills`` gets each repository's latest document as a line of UTF-8 JSON, for
+    :func:`read_captured_bills`. Calls that gave no JSON go to ``failed_captures`` with their raw
+    text, and to ``step_results``.
     """
     captured = materialize(captures(calls))
-    failures = captured.where(F.col("status") == "failed")
-    steps = (
-        failures.select("call_id", "repo_name", "status", "reason")
-        .distinct()
-        .select(
-            "repo_name",
-            F.lit(BILL_TOOL).alias("step_name"),
-            "status",
-            no_text().alias("output_path"),
-            F.format_string("Output of call %d is %s", "call_id", "reason").alias("error_message"),
-        )
-    )
-    raw = failures.select("call_id", "repo_name", "reason", "raw_text").distinct()
-    # Valid JSON has line breaks only between tokens, where a space does as well.
-    line = F.format_string(
-        '%s,"bill":%s}',
-        F.regexp_replace(F.to_json(F.struct("repo_name")), r"\}\z", ""),
-        F.regexp_replace("document", "[\r\n]", " "),
-    )
-    bills = _latest_documents(captured.where(F.col("status") == "success")).select(line)
-    run_together(
-        calls.sparkSession,
-        [
-            lambda: bills.write.text(f"{output}/bills"),
-            lambda: write_tables(output, failed_captures=raw, step_results=steps),
-        ],
-    )
+    succeeded = F.col("status") == "success"
+    lines = _as_json_lines(_latest_documents(captured.where(succeeded)))
+    failures = captured.where(~succeeded).select("call_id", "repo_name", "reason", "raw_text")
+    tables = {"failed_captures": failures.distinct(), "step_results": _failed_steps(failures)}
+    writes = [lambda: lines.write.text(f"{output}/bills"), lambda: write_tables(output, **tables)]
+    run_together(calls.sparkSession, writes)
+
     n_chars = F.length("document").cast("bigint").alias("n_chars")
     return captured.select(
         "call_id", "repo_name", "status", "method", "reason", n_chars, "n_artifacts"
     ).distinct()
 
 
+def read_captured_bills(spark: SparkSession, output: str) -> DataFrame:
+    """The documents that :func:`save_captures` saved, as rows of the ``sboms`` table."""
+    return parse_bills(spark.read.json(f"{output}/bills", DOCUMENT))
+
+
 def compare_with_saved(calls: DataFrame, bills: DataFrame) -> DataFrame:
     """Packages whose versions differ between a repository's saved and latest printed bill."""
     printed = materialize(
@@ -145,4 +130,28 @@ def _artifact_texts(document: Column) -> Column:
 
 
 def _latest_documents(captured: DataFrame) -> DataFrame:
-    return captured.groupBy("repo_name").agg(of_latest_call(F.col("document")).alias("document"))
+    return captured.groupBy("repo_name").agg(
+        of_latest_call(F.col("document")).alias("document"), F.max("started_at").alias("written_at")
+    )
+
+
+def _as_json_lines(documents: DataFrame) -> DataFrame:
+    """``{"file_name": ..., "written_at": ..., "content": DOCUMENT}`` for each document."""
+    header = F.struct(F.concat("repo_name", F.lit(".json")).alias("file_name"), "written_at")
+    opening = F.regexp_replace(F.to_json(header), r"\}\z", ',"content":')
+    # Valid JSON has line breaks only between tokens, where a space does as well.
+    return documents.select(F.concat(opening, F.translate("document", "\r\n", "  "), F.lit("}")))
+
+
+def _failed_steps(failures: DataFrame) -> DataFrame:
+    return (
+        failures.drop("raw_text")
+        .distinct()
+        .select(
+            "repo_name",
+            F.lit(BILL_TOOL).alias("step_name"),
+            F.lit("failed").alias("status"),
+            no_text().alias("output_path"),
+            F.format_string("Output of call %d is %s", "call_id", "reason").alias("error_message"),
+        )
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scanlake.code_analysis.logs import SOURCE_FILE
 from scanlake.ledger.calls import call_failed, call_seconds
 from scanlake.mining.planning import LANGUAGE_MARKERS, first_marked
+from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import materialize_and_measure
 
 # One call in this many is held out of training; every call gets a prediction.
@@ -29,11 +30,12 @@ def predict_durations(calls: DataFrame, repo_files: DataFrame) -> DataFrame:
         calls.where(~F.col("output_existed") & ~call_failed() & (call_seconds() > 0))
         .select("call_id", "repo_name", "step_name", call_seconds().alias("seconds"))
         .distinct()
-        .join(_sizes(repo_files), "repo_name", "left")
-        .fillna(0.0, list(_SIZES))
         .withColumn("split", F.when(held_out, "test").otherwise("train"))
     )
-    finished, n_examples = materialize_and_measure(finished, F.count_if(~held_out))
+    described = lookup_join(finished, _sizes(repo_files), ["repo_name"], "left")
+    finished, n_examples = materialize_and_measure(
+        described.fillna(0.0, list(_SIZES)), F.count_if(~held_out)
+    )
     if n_examples:
         examples = finished.where(~held_out).withColumn("label", F.log("seconds"))
         scored = _pipeline().fit(examples).transform(finished)

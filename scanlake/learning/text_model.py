@@ -31,8 +31,10 @@ def with_ranked_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``ranked_labels`` to ``rows``: the labels of ``examples``, likeliest first.
 
     Both frames have a ``description``. ``examples`` also has a ``label`` and repeats a text that
-    has several. The model is naive Bayes: it is trained by counting in one pass and so comes out
-    the same for any row order. Without examples the list is empty.
+    has several. Without examples the list is empty.
+
+    The model is complement naive Bayes (Rennie et al., 2003), which copes with rare labels. It is
+    trained by counting in one pass and so comes out the same for any row order.
     """
     terms = terms_of(F.col("description"))
     examples, n_examples = materialize_and_measure(
@@ -49,7 +51,8 @@ def with_ranked_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:
         vocabSize=_MAX_TERMS,
         minDF=min(_MIN_DESCRIPTIONS_PER_TERM, n_examples),
     )
-    model = Pipeline(stages=[indexer, vectorizer, NaiveBayes(labelCol="class")]).fit(examples)
+    bayes = NaiveBayes(labelCol="class", modelType="complement")
+    model = Pipeline(stages=[indexer, vectorizer, bayes]).fit(examples)
     classes, vocabulary, classifier = model.stages
 
     scored = classifier.transform(vocabulary.transform(rows.withColumn("terms", terms)))

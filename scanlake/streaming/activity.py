@@ -13,6 +13,7 @@ from scanlake.ledger.calls import call_failed
 from scanlake.ledger.runs import repository_state
 from scanlake.operators.batches import not_yet_stored
 from scanlake.operators.frames import stack
+from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import materialize
 from scanlake.schemas import DATE, FLAG, LONG, TEXT, TIME, record
 from scanlake.sinks.stores import Store, Table, replacing
@@ -57,7 +58,8 @@ def scan_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
 
     def changes(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         new = materialize(not_yet_stored(batch, store.read("calls"), "started_at"))
-        touched = store.read("sessions").join(new.select("repo_name").distinct(), "repo_name")
+        busy = new.select("repo_name").distinct()
+        touched = lookup_join(store.read("sessions"), busy, ["repo_name"], "left_semi")
         merged = _merge_spans(stack(touched, _short_spans(new, gap)), gap)
         stale = touched.select("repo_name", "first_call_at")
         return {"calls": new, "sessions": replacing(stale, merged)}

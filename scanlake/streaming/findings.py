@@ -90,17 +90,19 @@ def first_alerts() -> StreamJob:
     def earliest(findings: DataFrame) -> DataFrame:
         return (
             findings.where(is_priority(F.col("severity")))
+            # In a stream this is the time of the micro-batch, and the same when that is repeated.
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy(*key)
             .agg(
                 F.min("detected_at").alias("first_detected_at"),
                 F.min("run_date").alias("first_run"),
                 severity_of_rank(worst_rank(F.col("severity"))).alias("severity"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
 
-    def changes(updated: DataFrame, store: Store) -> dict[str, DataFrame]:
-        new = updated.join(store.read("raised"), list(key), "left_anti")
-        return {"alerts": updated, "raised": new}
+    def changes(updated: DataFrame, _store: Store) -> dict[str, DataFrame]:
+        return {"alerts": updated, "raised": updated.where("is_new")}
 
     tables = {"alerts": Table(FIRST_ALERT, key), "raised": Table(FIRST_ALERT)}
     return StreamJob(tables, earliest, changes)

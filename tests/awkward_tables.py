@@ -238,7 +238,7 @@ class _Generator:
     def call(self, call_id: int) -> dict:
         artifacts = self.spoil(self.several(lambda: self.spoil(self.artifact(), 0.1), 8), 0.1)
         text = self.text_of(self.pick([self.fields(artifacts=artifacts)] * 5 + [[1, 2]]))
-        noise = ["", "", "", "\x1b[1;32m", "﻿", "log [x]\n", "{x} ", "\x1b[?25 l\r\n"]
+        noise = ["", "", "", "\x1b[1;32m", "\ufeff", "log [x]\n", "{x} ", "\x1b[?25 l\r\n"]
         started_at = self.time()
         return {
             "call_id": call_id,

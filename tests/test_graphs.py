@@ -42,6 +42,10 @@ def test_a_very_long_chain_is_walked_to_its_end():
     assert within_bills.measure_depth(bills).agg({"depth": "max"}).first()[0] == 19_999
     assert bag(within_bills.find_cycles(bills), "group_size") == {19_999: 19_999}
 
+    matches = [{"artifact": {"id": name}, "vulnerability": {"id": name[-4:]}} for name in names]
+    reports = table("grype_reports", document("app.json", {"matches": matches[5000:]}))
+    assert within_bills.trace_exposure(bills, reports).first()[-3:] == (15_000, 10_000, 5000)
+
 
 def test_what_is_reached_twice_counts_once():
     matches = [

@@ -18,7 +18,7 @@ def printed(stdout, **values):
 def test_json_is_recovered_from_noise():
     # Made-up console output.
     cases = {
-        '﻿\x1b[1;32m{"a": 1}\x1b[0m\n': ("whole", '{"a": 1}'),
+        '\ufeff\x1b[1;32m{"a": 1}\x1b[0m\n': ("whole", '{"a": 1}'),
         'loading\n{"a": {}}\ndone': ("object", '{"a": {}}'),
         "using {defaults} [1, 2] ok": ("array", "[1, 2]"),
         '{"a": [1': None,
@@ -31,12 +31,14 @@ def test_json_is_recovered_from_noise():
 def test_the_latest_document_is_saved_and_failures_keep_their_text(spark, out):
     # Made up: the last call printed no JSON.
     garbled = printed("panic", started_at=LATER)
-    calls = [printed({"name": "old"}), printed({"name": "ñ\n"}, started_at=LATER), garbled, garbled]
+    latest = {"source": {"id": "ñ\n"}}
+    calls = [printed({"source": {}}), printed(latest, started_at=LATER), garbled, garbled]
     outcomes = capture.save_captures(table("tool_calls", *calls), out)
     assert bag(outcomes, "status") == {"success": 2, "failed": 1}
 
     (line,) = "".join(p.read_text("utf-8") for p in Path(out, "bills").glob("part-*")).splitlines()
-    assert json.loads(line) == {"repo_name": "app", "bill": {"name": "ñ\n"}}
+    assert json.loads(line)["content"] == latest
+    assert capture.read_captured_bills(spark, out).first()[:3] == ("app.json", LATER, "ñ\n")
     assert bag(spark.read.parquet(f"{out}/failed_captures.parquet"), "raw_text") == {"panic": 1}
     assert bag(spark.read.parquet(f"{out}/step_results.parquet"), "status") == {"failed": 1}
 

@@ -166,7 +166,7 @@ def test_ingest_survives_a_stop_between_its_writes(spark, out, monkeypatch):
 
 def test_archiving_again_adds_only_what_is_new(spark, out):
     store = archive.archive_store(spark, out)
-    printed = call(step_name="syft", stdout="﻿ ñ\r\n")
+    printed = call(step_name="syft", stdout="\ufeff ñ\r\n")
 
     def keep(*logs):
         calls = table("tool_calls", printed, printed)
