@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
 from scanlake.functions.severity import normal_severity
+from scanlake.operators.as_of import as_of_join
 from scanlake.operators.frames import stack
-from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import materialize_and_measure
 from scanlake.schemas import ADVISORY_REVISION, DEPENDENCY_TYPE, LONG, record, subset
 from scanlake.sinks.stores import Store, Table
@@ -63,35 +63,20 @@ def stored_advisories(store: Store) -> DataFrame:
 
 
 def compare_severities(findings: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Dependency findings by severity as reported, as advised at the time and as advised now.
-
-    The as-of lookup is an equi-join with each advisory's list of ratings. Revisions that leave the
-    rating alone are not listed, so a finding meets one short row however long the history is.
-    """
-    in_order = Window.partitionBy("vulnerability_id").orderBy(*_REVISION_ORDER)
-    rating = F.when(F.col("withdrawn"), "withdrawn").otherwise(normal_severity(F.col("severity")))
-    histories = (
-        revisions.withColumn("rating", rating)
-        .withColumn("unchanged", F.lag("rating").over(in_order).eqNullSafe(F.col("rating")))
-        .where(~F.col("unchanged"))
-        .groupBy("vulnerability_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_REVISION_ORDER, "rating"))).alias("ratings"))
-    )
-
-    def last_of(ratings: Column) -> Column:
-        return or_default(F.try_element_at(ratings, F.lit(-1))["rating"], "absent")
-
-    known_then = F.filter("ratings", lambda change: change["modified_at"] <= F.col("detected_at"))
+    """Dependency findings by severity as reported, as advised at the time and as advised now."""
+    severity = normal_severity(F.col("severity"))
+    rating = F.when(F.col("withdrawn"), "withdrawn").otherwise(severity)
+    ratings = revisions.withColumn("value", rating)
     dependencies = findings.where(F.col("type") == DEPENDENCY_TYPE).select(
         "run_date", "repository", "vulnerability_id", "severity", "detected_at"
     )
     return (
-        lookup_join(dependencies, histories, ["vulnerability_id"], "left", reread=True)
+        as_of_join(dependencies, "detected_at", ratings, "vulnerability_id", _REVISION_ORDER)
         .groupBy(
             "run_date",
-            normal_severity(F.col("severity")).alias("severity_reported"),
-            last_of(known_then).alias("severity_then"),
-            last_of(F.col("ratings")).alias("severity_now"),
+            severity.alias("severity_reported"),
+            or_default(F.col("value_then"), "absent").alias("severity_then"),
+            or_default(F.col("value_now"), "absent").alias("severity_now"),
         )
         .agg(F.count("*").alias("n_findings"), F.count_distinct("repository").alias("n_repos"))
     )

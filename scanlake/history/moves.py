@@ -73,9 +73,11 @@ def track_moves(findings: DataFrame, max_shift: int = 200) -> DataFrame:
 def _stays(findings: DataFrame) -> DataFrame:
     code = findings.where(F.col("type") == CODE_TYPE)
     scans = code.select("repository", "run_date").distinct()
-    message = F.crc32(non_empty(F.col("description"))).alias("message")
+    # One message stands for a place in a run, however many different ones it has.
+    message = F.min(F.crc32(non_empty(F.col("description")))).alias("message")
+    places = code.groupBy(*_PLACE, "run_date").agg(message)
     first_run, last_run = scan_at(F.col("first")), scan_at(F.col("last"))
-    return stretches(follow(code, scans, _PLACE, message)).select(
+    return stretches(follow(places, scans, _PLACE, F.col("message"))).select(
         *_PLACE,
         "first",
         "n_runs",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scanlake.functions.expressions import no_text
+from scanlake.functions.expressions import no_text, or_empty
 from scanlake.functions.severity import is_critical
 from scanlake.operators.joins import lookup_join
 
@@ -16,9 +16,9 @@ def attach_techniques(findings: DataFrame, techniques: DataFrame) -> DataFrame:
     """Critical findings with each tactic and technique that applies; nulls where none does."""
     critical = findings.where(is_critical(F.col("severity")))
     groups = critical.groupBy(*_GROUP).agg(F.count("*").alias("n_findings"))
-    attacks = F.transform(_applying(), lambda mapping: mapping.dropFields("only_package"))
-    return lookup_join(groups, _mappings(techniques), ["vulnerability_id"], "left").select(
-        *_GROUP, F.inline_outer(F.array_distinct(attacks)), "n_findings"
+    mapped = _targets_by_advisory(techniques, F.struct("tactic_id", "technique_id"))
+    return lookup_join(groups, mapped, ["vulnerability_id"], "left").select(
+        *_GROUP, F.inline_outer(_applying_targets()), "n_findings"
     )
 
 
@@ -28,16 +28,12 @@ def roll_up_tactics(findings: DataFrame, techniques: DataFrame) -> DataFrame:
     A finding's targets are made distinct before counting, so it counts once in each row however
     many mappings lead there.
     """
-
-    def targets(mapping: Column) -> Column:
-        levels = F.substring_index(mapping["technique_id"], ".", 1), no_text()
-        tactic = mapping["tactic_id"].alias("tactic_id")
-        return F.array(*[F.struct(tactic, level.alias("technique")) for level in levels])
-
-    rows = findings.select(*_GROUP)
+    levels = F.substring_index("technique_id", ".", 1), no_text()
+    targets = [F.struct("tactic_id", level.alias("technique")) for level in levels]
+    mapped = _targets_by_advisory(techniques, *targets)
     return (
-        lookup_join(rows, _mappings(techniques), ["vulnerability_id"], reread=True)
-        .select("*", F.inline(F.array_distinct(F.flatten(F.transform(_applying(), targets)))))
+        lookup_join(findings.select(*_GROUP), mapped, ["vulnerability_id"], reread=True)
+        .select(*_GROUP, F.inline(_applying_targets()))
         .groupBy("run_date", "tactic_id", "technique")
         .agg(
             F.count("*").alias("n_findings"),
@@ -47,19 +43,26 @@ def roll_up_tactics(findings: DataFrame, techniques: DataFrame) -> DataFrame:
     )
 
 
-def _mappings(techniques: DataFrame) -> DataFrame:
-    """The few hand-written ``mappings`` of each advisory as one list."""
-    mapping = F.struct(F.col("package_name").alias("only_package"), "tactic_id", "technique_id")
+def _targets_by_advisory(techniques: DataFrame, *targets: Column) -> DataFrame:
+    """One row per advisory with the distinct targets ``for_any`` package and ``by_package``.
+
+    The lists are no longer than the catalogue of tactics and techniques.
+    """
+    package = F.col("package_name")
+    named = F.when(package.isNotNull(), F.struct(package, "targets"))
     return (
         techniques.dropna(subset=["tactic_id", "technique_id"])
+        .withColumn("target", F.explode(F.array(*targets)))
+        .groupBy("vulnerability_id", package)
+        .agg(F.collect_set("target").alias("targets"))
         .groupBy("vulnerability_id")
-        .agg(F.collect_set(mapping).alias("mappings"))
+        .agg(
+            F.first(F.when(package.isNull(), F.col("targets")), ignorenulls=True).alias("for_any"),
+            F.map_from_entries(F.collect_list(named)).alias("by_package"),
+        )
     )
 
 
-def _applying() -> Column:
-    """The mappings that name the row's package or no package at all."""
-    return F.filter(
-        "mappings",
-        lambda m: m["only_package"].isNull() | (m["only_package"] == F.col("package_name")),
-    )
+def _applying_targets() -> Column:
+    own = F.try_element_at("by_package", "package_name")
+    return F.array_union(or_empty(F.col("for_any")), or_empty(own))

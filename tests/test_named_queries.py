@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,10 +12,11 @@ import pytest
 from scanlake.catalog import expected_sql, named_queries
 from scanlake.schemas import INPUTS
 from tests.awkward_tables import awkward_tables
-from tests.builders import run_sql, write_lake
+from tests.builders import plan_of, run_sql, write_lake
 
 QUERIES = named_queries()
 EXPECTED_SQL = expected_sql()
+DOES_NOT_SCALE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +33,9 @@ def results(request, spark, folders):
     """The selected cases, computed several at a time because each leaves most cores idle."""
 
     def compute(tables: str, name: str) -> pa.Table:
-        return QUERIES[name](spark, folders[tables]).toArrow()
+        result = QUERIES[name](spark, folders[tables])
+        assert not re.findall(DOES_NOT_SCALE, plan_of(result))
+        return result.toArrow()
 
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]

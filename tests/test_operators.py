@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scanlake.operators import crosstab, graph
+from scanlake.operators.as_of import as_of_join
 from scanlake.operators.batches import batch_conditions
 from scanlake.operators.frames import MissingColumnsError, require_columns
 from scanlake.operators.joins import lookup_join, tiled_join
@@ -100,6 +101,21 @@ def test_a_tiled_join_equals_a_plain_join(skewed):
     assert largest_task_share(joined) < 0.5
 
 
+def test_an_as_of_join_equals_a_linear_search(skewed):
+    draw = random.Random(5)
+    keys = ["hot"] * 64 + ["k1", "k2", "k2", "k3", "k3", "k3"]
+    versions = [(draw.randrange(40), n, key, draw.choice("abc")) for n, key in enumerate(keys)]
+    versions.sort()
+    facts = skewed.toDF("key", "time", "id").dropna(subset="time")
+    history = frame("since int, n int, key string, value string", reversed(versions))
+    joined = as_of_join(facts, "time", history, "key", ["since", "n"]).collect()
+    assert len(joined) == facts.count()
+    for row in joined:
+        own = [(-1, None)] + [(since, value) for since, _, key, value in versions if key == row.key]
+        assert row.value_then == [value for since, value in own if since <= row.time][-1]
+        assert row.value_now == own[-1][1]
+
+
 def test_every_row_falls_in_exactly_one_batch(skewed):
     batches = [bag(skewed.where(within), "id") for within in batch_conditions(skewed, "value", 3)]
     assert [batch.total() > 400 for batch in batches] == [True] * 3
