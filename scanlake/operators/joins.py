@@ -74,11 +74,10 @@ def tiled_join(
         .where(F.col("_tiles") > 1),
         F.count("*"),
     )
-    if not n_crowded:
-        return left.join(right, on)
-
-    tiles = spread(lookup_join(left, crowded, on, "left"), "_tiles")
-    partners = replicate(lookup_join(right, crowded, on, "left"), "_tiles")
-    # A stated number of partitions keeps Spark from merging the small inputs again.
-    tasks, key = shuffle_partitions(left.sparkSession), [*on, SALT]
-    return tiles.repartition(tasks, *key).join(partners.repartition(tasks, *key), key).drop(SALT)
+    if n_crowded:
+        left = spread(lookup_join(left, crowded, on, "left"), "_tiles")
+        right = replicate(lookup_join(right, crowded, on, "left"), "_tiles")
+        on = [*on, SALT]
+    # A stated number of partitions keeps Spark from merging the small inputs into a few tasks.
+    tasks = shuffle_partitions(left.sparkSession)
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop(SALT)

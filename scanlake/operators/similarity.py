@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.operators.frames import stack
-from scanlake.operators.joins import tiled_join
-from scanlake.plans.lineage import materialize
+from scanlake.operators.joins import lookup_join, tiled_join
+from scanlake.plans.lineage import materialize, materialize_and_measure
+from scanlake.plans.sizing import shuffle_partitions
 
 _HASHES_PER_BAND = 7
+_CROWDED_BUCKET = 32
+_ROUNDING_SLACK = 1e-9
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
@@ -40,7 +43,7 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
 
     n_either = F.array_size("items_a") + F.array_size("items_b") - F.col("n_shared")
     near = (
-        _candidates(distinct, threshold, bands_needed(threshold, miss_rate))
+        candidate_pairs(distinct, threshold, bands_needed(threshold, miss_rate))
         .join(side(distinct, "a"), "set_id_a")
         .join(side(distinct, "b"), "set_id_b")
         .withColumn("n_shared", F.array_size(F.array_intersect("items_a", "items_b")))
@@ -69,24 +72,80 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     )
 
 
-def _candidates(sets: DataFrame, threshold: float, n_bands: int) -> DataFrame:
-    """Pairs of different sets of comparable size whose minimum hashes agree in a whole band."""
+def candidate_pairs(sets: DataFrame, threshold: float, n_bands: int) -> DataFrame:
+    """The pairs of ``set_id`` worth comparing, smaller set first: those that share a bucket."""
+    hashed = sets.select("set_id", F.transform("items", lambda i: F.xxhash64(i)).alias("hashes"))
+    buckets = _split_crowded(_band_buckets(hashed, n_bands), hashed, threshold)
+    entry = F.struct("size", "set_id")
+    pairs = tiled_join(
+        buckets.where("as_smaller").select("bucket", entry.alias("a")),
+        buckets.select("bucket", entry.alias("b")),
+        ["bucket"],
+    )
+    return (
+        pairs.where((F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold))
+        .select(F.col("a.set_id").alias("set_id_a"), F.col("b.set_id").alias("set_id_b"))
+        .distinct()
+    )
+
+
+def _band_buckets(hashed: DataFrame, n_bands: int) -> DataFrame:
+    """One ``bucket`` per set and band, shared by the sets whose minimum hashes agree there."""
 
     def minimum_hash(seed: int) -> Column:
         hashes = F.transform("hashes", lambda item: F.xxhash64(item, "band", F.lit(seed)))
         return F.array_min(hashes)
 
     bucket = F.xxhash64("band", *[minimum_hash(seed) for seed in range(_HASHES_PER_BAND)])
-    buckets = materialize(
-        sets.select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    # Hashing takes far longer than the size of its input suggests, so it gets every task.
+    return materialize(
+        hashed.repartition(shuffle_partitions(hashed.sparkSession), "set_id")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .select(bucket, "set_id", F.array_size("hashes"))
+        .select(
+            bucket.alias("bucket"),
+            "set_id",
+            F.array_size("hashes").alias("size"),
+            F.lit(True).alias("as_smaller"),
+        )
     )
-    pairs = tiled_join(
-        buckets.toDF("bucket", "set_id_a", "size_a"),
-        buckets.toDF("bucket", "set_id_b", "size_b"),
-        ["bucket"],
+
+
+def _split_crowded(buckets: DataFrame, hashed: DataFrame, threshold: float) -> DataFrame:
+    """Split large buckets by their sets' rarest items, which parts no pair that qualifies.
+
+    Without this, sets that merely share a large core would all be compared with each other.
+    """
+    crowded, n_crowded = materialize_and_measure(
+        buckets.groupBy("bucket").count().where(F.col("count") > _CROWDED_BUCKET), F.count("*")
+    )
+    if not n_crowded:
+        return buckets
+
+    marked = materialize(lookup_join(buckets, crowded, ["bucket"], "left", reread=True))
+    members = marked.where(F.col("count").isNotNull()).drop("as_smaller")
+    rarest = _rarest_items(hashed.join(members, "set_id", "left_semi"), threshold)
+    split = members.join(rarest, "set_id").withColumn("bucket", F.xxhash64("bucket", "item"))
+    return materialize(stack(marked.where(F.col("count").isNull()), split).select(buckets.columns))
+
+
+def _rarest_items(hashed: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest items, of which it must share one with any similar set.
+
+    As the smaller set of a pair it must do so among fewer still. This is the prefix filter of Xiao
+    et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
+    """
+
+    def within_prefix(shared_part: float) -> Column:
+        n_shared = F.ceil(F.col("n_items") * shared_part - _ROUNDING_SLACK)
+        return F.col("place") <= F.col("n_items") - n_shared
+
+    items = materialize(hashed.select("set_id", F.explode("hashes").alias("item")))
+    own = Window.partitionBy("set_id")
+    place = F.row_number().over(own.orderBy("count", "item")) - 1
+    return (
+        lookup_join(items, items.groupBy("item").count(), ["item"], reread=True)
+        .withColumns({"place": place, "n_items": F.count("*").over(own)})
+        .where(within_prefix(threshold))
+        .withColumn("as_smaller", within_prefix(2 * threshold / (1 + threshold)))
+        .select("set_id", "item", "as_smaller")
     )
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    wanted = pairs.where((F.col("set_id_a") < F.col("set_id_b")) & comparable)
-    return wanted.select("set_id_a", "set_id_b").distinct()

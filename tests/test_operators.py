@@ -13,7 +13,7 @@ from scanlake.operators.batches import batch_conditions
 from scanlake.operators.frames import MissingColumnsError, require_columns
 from scanlake.operators.joins import lookup_join, tiled_join
 from scanlake.operators.ranking import sort_with_rank, top_per_group, with_row_number
-from scanlake.operators.similarity import similar_sets
+from scanlake.operators.similarity import candidate_pairs, similar_sets
 from tests.builders import bag, by_key, frame, plan_of
 
 
@@ -151,6 +151,19 @@ def test_the_search_goes_to_any_depth_and_prefers_the_least_origin():
     assert by_key(reached, "node", "hops", "origin") == expected
 
 
+def similar_pairs(sets: dict[str, set[int]]) -> dict:
+    return {
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])): 1
+        for a, b in combinations(sorted(sets), 2)
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    }
+
+
+def as_frame(sets: dict[str, set[int]]):
+    rows = [(name, [str(item) for item in items]) for name, items in sets.items()]
+    return frame("name string, items array<string>", rows)
+
+
 def test_similar_sets_equal_a_comparison_of_all_pairs():
     draw = random.Random(3)
     templates = [draw.sample(range(200), 20) for _ in range(12)]
@@ -158,12 +171,17 @@ def test_similar_sets_equal_a_comparison_of_all_pairs():
     for number in range(120):
         kept = draw.choice(templates)[draw.randrange(3) :]
         sets[f"s{number:03}"] = {*kept, *draw.sample(range(9), draw.choice([0, 0, 1, 3]))}
-    expected = {
-        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
-        for a, b in combinations(sets, 2)
-        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
-    }
-    rows = [(name, [str(item) for item in items]) for name, items in sets.items()]
-    found = bag(similar_sets(frame("name string, items array<string>", rows), 0.8))
+    expected = similar_pairs(sets)
     assert {0.8, 1.0} <= {similarity for *_, similarity in expected}
-    assert found == dict.fromkeys(expected, 1)
+    assert bag(similar_sets(as_frame(sets), 0.8)) == expected
+
+
+def test_sets_that_only_share_a_core_are_not_all_compared():
+    # With up to five items of their own, sets on this core are similar; with seven they are not.
+    own_items = [7] * 1500 + [5] * 4 + [4] * 4
+    sets = {
+        f"s{number}": {*range(-40, 0), *range(10 * number, 10 * number + n_own)}
+        for number, n_own in enumerate(own_items)
+    }
+    assert bag(similar_sets(as_frame(sets), 0.8)) == similar_pairs(sets)
+    assert candidate_pairs(as_frame(sets).toDF("set_id", "items"), 0.8, 26).count() < 20_000
