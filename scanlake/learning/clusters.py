@@ -11,7 +11,7 @@ from scanlake.functions.severity import RATED
 from scanlake.plans.lineage import materialize_and_measure
 from scanlake.schemas import CODE_TYPE
 
-_PROFILES_PER_TASK = 250_000
+_PROFILES_PER_TASK = 20_000
 
 
 def cluster_profiles(findings: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:

@@ -1,18 +1,18 @@
 """Iterative algorithms on graphs that span the cluster.
 
 An edge table has the columns ``source`` and ``target``. Neighbours are only ever joined and
-aggregated, never gathered into lists, and every iteration ends in a reliable checkpoint.
+aggregated, never gathered into lists, and every iteration is saved to shared storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
 from scanlake.operators.frames import stack
 from scanlake.operators.joins import broadcast_if_small, lookup_join
-from scanlake.plans.lineage import materialize, materialize_and_measure
+from scanlake.plans.lineage import materialize, materialize_and_measure, materialize_as_table
 from scanlake.plans.sizing import size_in_bytes
 
 _LEVELS_PER_CHECKPOINT = 8
@@ -56,17 +56,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    fingerprint = F.concat_ws("/", F.count("*"), F.bit_xor(F.xxhash64("high", "low")))
-    links, current = materialize_and_measure(links.distinct(), fingerprint)
-    previous = None
-    while current != previous:
-        previous = current
-        links, current = materialize_and_measure(_small_star(_large_star(links)), fingerprint)
+    links, previous = materialize_as_table(links.distinct()), None
+    while (current := _fingerprint(links)) != previous:
+        links, previous = materialize_as_table(_small_star(_large_star(links))), current
 
     members = F.explode(F.array("high", "low")).alias("node")
     return links.select(members, F.col("low").alias("component")).distinct()
 
 
+def _fingerprint(links: DataFrame) -> Row:
+    return links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Relink each node's greater neighbours to the least of it and its neighbours."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")

@@ -49,6 +49,17 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
     return saved, value
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for a loop that joins its result with itself.
+
+    A checkpoint keeps the size that Spark estimated for its plan. Each self-join squares that
+    number, until planning stalls on the arithmetic. A written table has its true size.
+    """
+    path = new_folder(frame.sparkSession, "iteration")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` while several outputs are derived from it. Lost blocks are recomputed."""

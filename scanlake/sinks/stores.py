@@ -66,6 +66,8 @@ class _Batches(ABC):
         batch = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}{suffix}"
         writes = [partial(write, rows, self._folder(name, batch)) for name, rows in tables.items()]
         run_together(self.spark, writes)
+        if batch_id < self.next_batch_id():
+            raise FileExistsError(f"Another writer has committed batch {batch_id} to {self.root}")
         filesystem.create_marker(self.spark, f"{self.root}/_commits/{batch}")
 
     def _load(

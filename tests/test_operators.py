@@ -135,11 +135,11 @@ def test_a_crosstab_has_totals_and_zeros_and_widens():
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop():
-    chain = random.Random(2).sample(range(200), 200)
+    chain = random.Random(2).sample(range(1000, 31_000), 30_000)
     edges = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(800, 850))]
     edges += [(999, 999), (998, None)]
     components = graph.connected_components(frame("source int, target int", edges))
-    expected = dict.fromkeys(chain, 0) | dict.fromkeys([900, *range(800, 850)], 800)
+    expected = dict.fromkeys(chain, 1000) | dict.fromkeys([900, *range(800, 850)], 800)
     assert by_key(components, "node", "component") == expected
 
 

@@ -56,6 +56,14 @@ def test_a_batch_that_fails_in_one_table_shows_in_none(spark, out):
     assert bag(store.read("state")) == {("a", 3): 1}
 
 
+def test_a_batch_id_cannot_be_committed_twice(spark, out):
+    store = Store(spark, out, TABLES)
+    commit(store, ("a", 1))
+    with pytest.raises(FileExistsError):
+        store.commit(dict.fromkeys(TABLES, pairs(("a", 2))), batch_id=0)
+    assert bag(store.read("log")) == {("a", 1): 1}
+
+
 def test_snapshots_keep_the_contents_and_shorten_the_reading(spark, out):
     store = Store(spark, out, TABLES, snapshot_every=2)
     for n, name in enumerate(["a", None, "b", None, "a"]):
