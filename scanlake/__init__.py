@@ -1,6 +1,7 @@
 """Security-scan analytics on Spark: from raw scanner files to datasets, reports and alerts."""
 
-from scanlake.datasets.reader import Dataset, open_dataset
+from scanlake.datasets.dataset import Dataset
+from scanlake.datasets.reader import open_dataset
 from scanlake.mining.job import MiningOptions, MiningRun, mine
 from scanlake.mining.normalize import Corrections
 from scanlake.session import get_session

@@ -96,9 +96,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export each run of a dataset as JSON Lines, and print where the runs are."""
     dataset = open_dataset(spark, args.data)
     if args.documents:
-        write_documents(dataset.findings, dataset.step_results, args.output)
+        write_documents(dataset, args.output)
         return
-    export = export_runs(dataset.findings, dataset.step_results, args.output)
+    export = export_runs(dataset, args.output)
     print("\n".join(export.locations("vulnerabilities")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanlake.datasets import documents
 from scanlake.datasets.export import export_runs, write_documents
+from scanlake.datasets.reader import open_dataset
 from scanlake.plans.lineage import new_folder
 from scanlake.sources.documents import read_folder
 from scanlake.sources.lake import Lake
@@ -13,15 +14,14 @@ from scanlake.sources.lake import Lake
 
 def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each run as a severity-ordered JSON dataset and return what reads back."""
-    lake = Lake(spark, data_dir)
-    export = export_runs(lake.findings, lake.step_results, new_folder(spark, "export"))
+    export = export_runs(open_dataset(spark, data_dir), new_folder(spark, "export"))
     return export.read("vulnerabilities")
 
 
 def dataset_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each run as wrapped JSON documents and return the findings that load back."""
-    lake, output = Lake(spark, data_dir), new_folder(spark, "documents")
-    write_documents(lake.findings, lake.step_results, output)
+    output = new_folder(spark, "documents")
+    write_documents(open_dataset(spark, data_dir), output)
     saved = documents.parse_datasets(read_folder(spark, output, ".json"))
     return documents.dataset_findings(saved).drop("row_index")
 

@@ -34,8 +34,14 @@ def processed_runs(steps: DataFrame) -> DataFrame:
     )
 
 
-def summarize_runs(steps: DataFrame, findings: DataFrame) -> DataFrame:
-    """The counters of every run that has steps or findings, and the span of its log."""
+def summarize_runs(
+    steps: DataFrame, findings: DataFrame, spans: DataFrame | None = None
+) -> DataFrame:
+    """The counters of every run that occurs in any of the tables.
+
+    A run lasts from its first logged step to its last, or longer if ``spans`` has an earlier
+    ``started_at`` or a later ``finished_at`` for it.
+    """
     per_repository = steps.groupBy("run_date", "repo_name").agg(
         repository_state().alias("state"),
         F.count("*").alias("n_steps"),
@@ -43,6 +49,8 @@ def summarize_runs(steps: DataFrame, findings: DataFrame) -> DataFrame:
         F.max("logged_at").alias("finished_at"),
     )
     per_run = findings.groupBy("run_date").agg(F.count("*").alias("n_findings"))
+    if spans is not None:
+        per_run = stack(per_run, spans.select("run_date", "started_at", "finished_at"))
     return (
         stack(per_repository, per_run)
         .groupBy("run_date")

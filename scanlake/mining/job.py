@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,18 +109,17 @@ def mine(lake: Lake, output: str, options: MiningOptions | None = None) -> Minin
         LOG.warning("No findings, so no findings table is written to %s", output)
 
     written = {"findings": empty_frame(lake.spark, MINED_FINDING)} | write_tables(output, **tables)
-    summary = _close_run(written["step_results"], written["findings"], started_at)
+    span = lake.spark.range(1, numPartitions=1).withColumns(
+        {
+            "run_date": run_date,
+            "started_at": time_literal(started_at),
+            "finished_at": time_literal(utc_now()),
+        }
+    )
+    summary = summarize_runs(written["step_results"], written["findings"], span)
     return MiningRun(**written, summary=write_table(output, "run_summary", summary))
 
 
-def _close_run(steps: DataFrame, findings: DataFrame, started_at: datetime) -> DataFrame:
-    """The run's one row of counters, zeros if it did nothing, with its true start and finish."""
-    run = steps.sparkSession.range(1).select(F.lit(started_at.date()).alias("run_date"))
-    counters = run.join(summarize_runs(steps, findings), "run_date", "left").fillna(0)
-    times = {"started_at": time_literal(started_at), "finished_at": time_literal(utc_now())}
-    return counters.withColumns(times)
-
-
 def _selected(rows: DataFrame, name_column: str, options: MiningOptions) -> DataFrame:
     if options.only_repo is None:
         return rows

@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.datasets.reader import Dataset
+from scanlake.datasets.dataset import Dataset
 from scanlake.functions.expressions import lookup, sum_if
 from scanlake.functions.severity import RATED
-from scanlake.ledger.runs import summarize_runs
 from scanlake.operators.frames import require_columns, stack
 from scanlake.operators.ranking import top_per_group, with_row_number
 from scanlake.plans.lineage import materialize
@@ -22,6 +21,13 @@ LABELS = {
     "severity": {"critical": "Crítica", "high": "Alta", "medium": "Media", "low": "Baja"},
     "type": {"dependency": "Dependencia", "code": "Código"},
 }
+FINDING_HEADERS = {
+    "repository": "Repositorio",
+    "package_name": "Paquete",
+    "severity": "Severidad",
+    "description": "Descripción",
+    "detected_at": "Detectado en",
+}
 STEP_HEADERS = {
     "repo_name": "Nombre del Repo",
     "step_name": "Nombre del Paso",
@@ -98,6 +104,11 @@ def most_recent(findings: DataFrame, k: int = 10) -> DataFrame:
     return latest.select("run_date", "place", *_LATEST_COLUMNS, "detected_at")
 
 
+def with_headers(table: DataFrame) -> DataFrame:
+    """A table of findings or steps with its columns named for display."""
+    return table.withColumnsRenamed(FINDING_HEADERS | STEP_HEADERS)
+
+
 def dashboard_store(spark: SparkSession, path: str) -> RunStore:
     """The dashboard's tables: one per panel, and the four that it shows as they are."""
     return RunStore(spark, path, _TABLES, anchor="run_summary")
@@ -109,7 +120,7 @@ def refresh_dashboard(dataset: Dataset, path: str) -> RunStore:
     Raises:
         MissingColumnsError: before anything is written, naming all columns that are missing.
     """
-    findings, steps = dataset.findings, dataset.step_results
+    findings = dataset.findings
     require_columns(findings, ["run_date", "detected_at", *_COUNTED_BY.values(), *_LATEST_COLUMNS])
     items = materialize(panel_items(findings))
     store = dashboard_store(findings.sparkSession, path)
@@ -118,8 +129,8 @@ def refresh_dashboard(dataset: Dataset, path: str) -> RunStore:
             **{name: items.where(F.col("panel") == name) for name in PANELS},
             "severity_by_repo": count_severities(findings),
             "latest_findings": most_recent(findings),
-            "run_summary": summarize_runs(steps, findings),
-            "steps": steps.withColumnsRenamed(STEP_HEADERS),
+            "run_summary": dataset.summary(),
+            "steps": with_headers(dataset.step_results),
         }
     )
     return store

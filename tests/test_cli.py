@@ -43,6 +43,8 @@ def test_from_raw_files_to_report_dashboard_and_export(spark, scans, out, capsys
     figures = {"total": 3, "critical": 2, "high": 0, "repositories": 1}
     assert by_key(board.read("kpi"), "item", "n") == figures
     assert bag(board.read("run_summary"), "repos_processed", "repos_failed") == {(1, 1): 1}
+    as_mined = spark.read.parquet(f"{out}/run/run_summary.parquet")
+    assert bag(board.read("run_summary")) == bag(as_mined)
 
 
 def test_a_dry_run_writes_nothing(scans, out, capsys):

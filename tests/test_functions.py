@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise, product
 
 import pytest
+from packaging.version import Version
 from pyspark.sql import functions as F
 
 from scanlake.functions import native_versions, severity, strict_json, text, times, versions
@@ -160,7 +162,21 @@ def test_the_newest_version_is_the_least_spelling_of_the_greatest_number():
 )
 def test_each_ecosystem_orders_its_versions(ecosystem, ascending):
     keys = evaluate(lambda v: native_versions.native_key(F.lit(ecosystem), v), ascending.split())
-    assert all(lower < higher for lower, higher in zip(keys, keys[1:], strict=False))
+    assert all(lower < higher for lower, higher in pairwise(keys))
+
+
+def test_python_versions_sort_as_the_packaging_library_sorts_them():
+    parts = [
+        ["", "v", "1!"],
+        ["0", "1", "1.0.0", "1.0.1", "1.10"],
+        ["", "a", "A1", "-beta.2", "c1", "rc10", "_preview2"],
+        ["", "-1", ".post", "rev2"],
+        ["", "dev", ".dev12"],
+    ]
+    ascending = sorted(map("".join, product(*parts)), key=Version)
+    keys = evaluate(lambda v: native_versions.native_key(F.lit("python"), v), ascending)
+    assert keys == sorted(keys)
+    assert len({str(key) for key in keys}) == len(set(map(Version, ascending)))
 
 
 def test_shorthand_ranges():

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -136,7 +136,7 @@ def test_a_crosstab_has_totals_and_zeros_and_widens():
 
 def test_components_of_a_long_chain_a_star_and_a_loop():
     chain = random.Random(2).sample(range(1000, 31_000), 30_000)
-    edges = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(800, 850))]
+    edges = [*pairwise(chain), *((900, leaf) for leaf in range(800, 850))]
     edges += [(999, 999), (998, None)]
     components = graph.connected_components(frame("source int, target int", edges))
     expected = dict.fromkeys(chain, 1000) | dict.fromkeys([900, *range(800, 850)], 800)

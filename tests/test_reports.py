@@ -102,6 +102,11 @@ def test_a_refresh_replaces_all_panels_of_its_runs(findings, out):
     assert bag(store.read("steps"), "Nombre del Repo", "Estado") == {("app", "success"): 1}
 
 
+def test_the_latest_findings_can_be_shown_under_display_headers(findings):
+    shown = dashboard.with_headers(dashboard.most_recent(findings, k=2))
+    assert by_key(shown, "Repositorio", "Severidad") == {"a": "critical", "b": None}
+
+
 def test_labels_can_be_replaced(findings):
     items = dashboard.panel_items(findings, labels={"type": {"codeql": "Code"}})
     assert set(bag(items.where("panel = 'type'"), "label")) == {"Code", "dependency"}
