@@ -5,7 +5,7 @@ WITH valid AS (
 ), listed AS (
     SELECT *, if(json_type(j) = 'ARRAY', json(j), json_extract(j, '$.vulnerabilities')) AS list
     FROM valid
-), judged AS (
+), checked AS (
     SELECT *, json_type(list) = 'ARRAY'
         AND list_has_all(['OBJECT', 'NULL'], json_type(list, '$[*]')) AS sound
     FROM listed
@@ -14,4 +14,4 @@ SELECT file_name,
     CASE WHEN sound THEN if(json_type(j) = 'ARRAY', 'bare', 'wrapped') ELSE 'broken' END AS shape,
     CASE WHEN sound THEN json_extract(list, '$[*]') END AS items,
     CASE WHEN sound THEN json_extract(j, '$.summary') END AS summary
-FROM judged
+FROM checked

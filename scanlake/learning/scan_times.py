@@ -1,4 +1,4 @@
-"""How long a tool will take, judging by a repository's file listing."""
+"""How long a tool will take, going by a repository's file listing."""
 
 from __future__ import annotations
 

@@ -14,4 +14,4 @@ SELECT call_id, repo_name, step_name,
         WHEN step_name = 'grype' THEN 'Grype failed for ' || repo_name || ': ' || said
         ELSE said
     END AS error_message
-FROM (SELECT *, nullif(trim(stderr, E' \t\r\n'), '') AS said FROM {{judged_calls}})
+FROM (SELECT *, nullif(trim(stderr, E' \t\r\n'), '') AS said FROM {{checked_calls}})

@@ -1,7 +1,7 @@
 -- Every static-analysis log with the reason why it is broken, or else with its JSON as doc.
 WITH logs AS (
     SELECT *, CASE WHEN json_valid(content) THEN content ELSE 'null' END AS j FROM sarif_logs
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN regexp_full_match(coalesce(content, ''), '[ \t\r\n]*') THEN 'empty'
         WHEN NOT json_valid(content) THEN 'invalid_json'
@@ -33,4 +33,4 @@ WITH logs AS (
 )
 SELECT file_name, regexp_replace(file_name, '\.[^.]*$', '') AS repository, written_at, content,
     reason, CASE WHEN reason IS NULL THEN j END AS doc
-FROM judged
+FROM checked

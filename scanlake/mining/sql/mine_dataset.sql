@@ -2,7 +2,7 @@ WITH mined AS (
     SELECT * FROM {{sarif_findings}}
     WHERE repository IN (SELECT repository FROM {{named_entries}})
         AND repository NOT IN (
-            SELECT repo_name FROM {{judged_calls}} WHERE step_name = 'clone' AND latest AND failed)
+            SELECT repo_name FROM {{checked_calls}} WHERE step_name = 'clone' AND latest AND failed)
     UNION ALL
     SELECT * FROM {{dependency_findings}} WHERE repository IN (SELECT repository FROM {{bills}})
 ), ranked AS (

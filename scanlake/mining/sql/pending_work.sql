@@ -1,4 +1,4 @@
-WITH calls AS {{judged_calls}}, states AS (
+WITH calls AS {{checked_calls}}, states AS (
     SELECT listed.*, clone.failed
     FROM {{coverage_matrix}} listed
     LEFT JOIN calls clone ON repo_name = repository AND step_name = 'clone' AND latest

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.operators.frames import empty_frame
 from scanlake.operators.salting import SALT, hot_keys, replicate, spread
 from scanlake.plans.lineage import materialize, materialize_and_measure
 from scanlake.plans.sizing import broadcast_limit, shuffle_partitions, size_in_bytes
@@ -30,7 +31,9 @@ def new_rows(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame
         return rows
     fresh = rows.select(key).join(known, key, "left_anti")
     fresh, size = materialize_and_measure(fresh, size_in_bytes())
-    return rows.join(broadcast_if_small(fresh, size), key, "left_semi") if size else rows.limit(0)
+    if size == 0:
+        return empty_frame(rows.sparkSession, rows.schema)
+    return rows.join(broadcast_if_small(fresh, size), key, "left_semi")
 
 
 def lookup_join(

@@ -1,4 +1,4 @@
-"""Each model is judged on held-out rows, and shown not to have seen them."""
+"""Each model is measured on held-out rows, and shown not to have seen them."""
 
 from __future__ import annotations
 
