@@ -65,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _mine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a findings dataset from the manifest and the scanners' files."""
+    if not (args.output or args.dry_run):
+        raise ValueError("Give --output, or --dry-run to write nothing")
     corrections = ALL_CORRECTIONS if args.corrected else NO_CORRECTIONS
     options = MiningOptions(args.only_repo, args.skip, args.dry_run, corrections)
     run = mine(Lake(spark, args.data, args.manifest), args.output, options)
@@ -140,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    mining = add("mine", _mine)
+    mining = add("mine", _mine, needs_output=False)
     mining.add_argument("--manifest", help="a manifest other than the data folder's own")
     mining.add_argument("--only-repo", metavar="NAME", help="mine this repository alone")
     mining.add_argument(

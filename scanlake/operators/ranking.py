@@ -12,6 +12,8 @@ from scanlake.operators.frames import stack
 from scanlake.operators.salting import SALT, hot_keys, replicate, spread
 from scanlake.plans.lineage import materialize
 
+_PART = ("_group", "_slice")
+
 
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
@@ -32,9 +34,13 @@ def with_row_number(
     name: str,
     start: int = 1,
 ) -> DataFrame:
-    """Number the rows of a few large groups, such as runs, without gaps."""
-    numbered = _with_weight_before(_slice(frame, group, order), order, F.lit(1))
-    return numbered.select(*frame.columns, (F.col("_before") + start).alias(name))
+    """Number the rows of a few large groups, such as runs, without gaps.
+
+    ``order`` must tell apart all rows that differ, or a task run again may number them otherwise.
+    """
+    number = start + F.col("_offset") + F.col("_row") - F.col("_first_row")
+    shifted = _with_offsets(_slice(frame, group, order), F.lit(1))
+    return shifted.select(*frame.columns, number.alias(name))
 
 
 def sort_with_rank(
@@ -49,7 +55,9 @@ def sort_with_rank(
     tie = F.struct(*key).alias("_tie")
     ties = _slice(frame.groupBy(key).count(), group, order)
     hot = hot_keys(ties.select(tie, "count"), ["_tie"])
-    ranks = _with_weight_before(ties, order, F.col("count")).select(*key, tie, "_before")
+    in_slice = _sum_before("count", Window.partitionBy(*_PART).orderBy(*order))
+    before = (F.col("_offset") + in_slice).alias("_before")
+    ranks = _with_offsets(ties, F.col("count")).select(*key, tie, before)
     merged = stack(
         spread(frame.select("*", tie).join(hot, "_tie", "left")),
         replicate(ranks.join(hot, "_tie", "left")),
@@ -65,37 +73,27 @@ def sort_with_rank(
 
 
 def _slice(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Cut the groups into numbered slices that follow each other in ``order``.
+    """Cut the groups into sorted, numbered slices; ``_row`` rises by one within a slice.
 
     They are materialized because their bounds come from a sample and must not change between the
     passes that read them.
     """
-    ranges = frame.repartitionByRange(*group, *order)
-    return materialize(ranges.withColumn("_slice", F.spark_partition_id())).withColumn(
-        "_group", F.struct(*group)
-    )
-
-
-def _with_weight_before(
-    sliced: DataFrame, order: Sequence[Column | str], weight: Column
-) -> DataFrame:
-    """Add ``_before``, the total weight of the earlier rows of the same group.
-
-    Each slice is summed on its own and then shifted by the weight of the slices ahead of it.
-    """
+    ordered = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(places)).withColumn("_group", F.struct(*group))
 
-    def sum_before(amount: Column, window: WindowSpec) -> Column:
-        return or_default(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), 0)
 
-    part = ["_group", "_slice"]
-    slices_in_order = Window.partitionBy("_group").orderBy("_slice")
+def _with_offsets(sliced: DataFrame, weight: Column) -> DataFrame:
+    """Add a group's ``_first_row`` in each slice, and ``_offset``: its weight in earlier ones."""
+    offset = _sum_before("_weight", Window.partitionBy("_group").orderBy("_slice"))
     # At most one row per slice plus one per group, which bounds the broadcast.
     offsets = (
-        sliced.groupBy(part)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*part, sum_before(F.col("_weight"), slices_in_order).alias("_offset"))
-    )
-    within_slice = sum_before(weight, Window.partitionBy(part).orderBy(*order))
-    return sliced.join(F.broadcast(offsets), part).withColumn(
-        "_before", F.col("_offset") + within_slice
+        sliced.groupBy(*_PART)
+        .agg(F.sum(weight).alias("_weight"), F.min("_row").alias("_first_row"))
+        .select(*_PART, "_first_row", offset.alias("_offset"))
     )
+    return sliced.join(F.broadcast(offsets), list(_PART))
+
+
+def _sum_before(amount: str, window: WindowSpec) -> Column:
+    return or_default(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), 0)

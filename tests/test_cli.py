@@ -53,6 +53,10 @@ def test_a_dry_run_writes_nothing(scans, out, capsys):
     assert not Path(out).exists()
 
 
+def test_only_a_dry_run_needs_no_output(scans):
+    assert [main(["mine", "--data", scans, *flags]) for flags in ([], ["--dry-run"])] == [1, 0]
+
+
 def test_ingest_can_be_repeated(scans, out, capsys):
     for _ in range(2):
         assert main(["ingest", "--data", scans, "--output", out]) == 0
