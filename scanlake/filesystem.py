@@ -12,6 +12,12 @@ def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, which means the same to readers and writers outside the JVM."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     files, location = _open(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.operators.frames import empty_frame
 from scanlake.operators.salting import SALT, hot_keys, replicate, spread
 from scanlake.plans.lineage import materialize, materialize_and_measure
-from scanlake.plans.sizing import broadcast_limit, shuffle_partitions, size_in_bytes
+from scanlake.plans.sizing import broadcast_limit, known_to_be_small, shuffle_partitions, size_in_bytes
 
 ROWS_PER_TILE = 1024
 
@@ -46,12 +46,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts with a table that has few rows per key but may grow with the data.
 
-    The lookup is measured, and broadcast if the session's limit allows it. Otherwise the join
-    shuffles, and every key with more than one task's share of the facts is salted over as many
-    tasks as it needs. Finding those keys is a pass of its own, for which the facts are saved
-    unless they are cheap to ``reread``. ``how`` is inner, left, left_semi or left_anti.
+    The lookup is broadcast if the session's limit allows it; it is measured only where the sizes
+    of its files leave that in doubt. Otherwise the join shuffles, and every key with more than one
+    task's share of the facts is salted over as many tasks as it needs. Finding those keys is a pass
+    of its own, for which the facts are saved unless they are cheap to ``reread``. ``how`` is inner,
+    left, left_semi or left_anti.
     """
     on = list(on)
+    if known_to_be_small(lookup):
+        return facts.join(F.broadcast(lookup), on, how)
     lookup, size = materialize_and_measure(lookup, size_in_bytes())
     if size <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), on, how)

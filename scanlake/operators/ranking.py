@@ -43,6 +43,22 @@ def with_row_number(
     return shifted.select(*frame.columns, number.alias(name))
 
 
+def with_sum_before(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of the group.
+
+    Groups may be of any size and number. Only a group that runs on from an earlier slice needs an
+    offset, and a slice has at most one such group, which bounds the broadcast.
+    """
+    sliced = _slice(frame, group, order)
+    carried = _offsets(sliced, F.col(amount)).where(F.col("_offset") != 0)
+    within = _sum_before(amount, Window.partitionBy(*_PART).orderBy(*order))
+    before = or_default(F.col("_offset"), 0) + within
+    joined = sliced.join(F.broadcast(carried), list(_PART), "left")
+    return joined.select(*frame.columns, before.alias(name))
+
+
 def sort_with_rank(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
@@ -85,14 +101,17 @@ def _slice(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 
 def _with_offsets(sliced: DataFrame, weight: Column) -> DataFrame:
     """Add a group's ``_first_row`` in each slice, and ``_offset``: its weight in earlier ones."""
-    offset = _sum_before("_weight", Window.partitionBy("_group").orderBy("_slice"))
     # At most one row per slice plus one per group, which bounds the broadcast.
-    offsets = (
+    return sliced.join(F.broadcast(_offsets(sliced, weight)), list(_PART))
+
+
+def _offsets(sliced: DataFrame, weight: Column) -> DataFrame:
+    offset = _sum_before("_weight", Window.partitionBy("_group").orderBy("_slice"))
+    return (
         sliced.groupBy(*_PART)
         .agg(F.sum(weight).alias("_weight"), F.min("_row").alias("_first_row"))
         .select(*_PART, "_first_row", offset.alias("_offset"))
     )
-    return sliced.join(F.broadcast(offsets), list(_PART))
 
 
 def _sum_before(amount: str, window: WindowSpec) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,14 +19,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out. It then gets a
+    temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="scanlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -50,10 +55,10 @@ def materialize_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFram
 
 
 def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for a loop that joins its result with itself.
+    """Like :func:`materialize`, but as a Parquet table, whose readers skip unused columns.
 
-    A checkpoint keeps the size that Spark estimated for its plan. Each self-join squares that
-    number, until planning stalls on the arithmetic. A written table has its true size.
+    A checkpoint also keeps the size that Spark estimated for its plan. In a loop, each self-join
+    squares that number, until planning stalls on the arithmetic. A table has its true size.
     """
     path = new_folder(frame.sparkSession, "iteration")
     frame.write.parquet(path)

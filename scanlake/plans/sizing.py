@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+# Plan steps whose output can be far larger than Spark's estimate says.
+_GROWING_STEP = re.compile(r"^[ :+-]*(Generate|Join|Expand|MapIn|FlatMap|LogicalRDD)", re.MULTILINE)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -22,6 +24,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def known_to_be_small(frame: DataFrame) -> bool:
+    """Whether the sizes of its files show, without running a job, that ``frame`` fits a broadcast."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    if _GROWING_STEP.search(plan.toString()):
+        return False
+    leaves = plan.collectLeaves()
+    sizes = [int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size())]
+    return sum(sizes) <= broadcast_limit(frame.sparkSession)
+
+
 def size_in_bytes() -> Column:
     """Aggregate: the size of the rows as JSON, which is close to their size in a broadcast."""
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
