@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanlake.llm.bpe import default_tokenizer, encode_and_decode
 from scanlake.llm.exact_dedup import mark_copies, without_white_space
+from scanlake.llm.language import fit_language_identifier
+from scanlake.llm.mixing import plan_mix
+from scanlake.llm.quality import assess_quality
 from scanlake.llm.repeats import remove_repeats
 from scanlake.llm.shards import write_shards
+from scanlake.llm.simhash import near_copy_classes
 from scanlake.llm.tables import read_table
+from scanlake.llm.toxicity import score_toxicity
+from scanlake.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
 from scanlake.plans.lineage import new_folder
 
+TOXIC_FROM = 0.7
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeat of a 100-byte string is removed."""
@@ -37,6 +52,13 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shards(_texts(spark, data_dir), folder, default_tokenizer(), key="epoch-0")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 1, 2 and 3 in turn."""
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    plan = plan_mix(_texts(spark, data_dir, "source"))
+    return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     return encode_and_decode(_texts(spark, data_dir), default_tokenizer()).select(
@@ -47,5 +69,44 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rule for its URL or for one of its aliases."""
+    judged = judge_pages(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its component at two bits' distance."""
+    classes = near_copy_classes(_texts(spark, data_dir), shingle_length=3, max_distance=2)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the weighted vote of the quality rules keeps it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdict = ["base_failed", "kept", "quality", "objections"]
+    return assess_quality(_texts(spark, data_dir)).select("doc_id", *counts, *verdict)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels outside a held-out third."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(_texts(spark, data_dir), labels)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "evidence")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents outside a held-out third."""
+    identifier = fit_language_identifier(_texts(spark, data_dir, "lang").where(~_held_out()))
+    return identifier.predict(_texts(spark, data_dir)).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text", *others)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -35,3 +36,9 @@ def stated(data_dir):
     for table in ("documents", "pages"):
         database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return lambda name: sorted(database.sql(stated_sql(name)).fetchall())
+
+
+@pytest.fixture(scope="session")
+def large_data_dir(data_dir) -> str:
+    """The folder with the largest tables, which have enough labels to measure a model on."""
+    return str(Path(data_dir).with_name("sf0.1"))
