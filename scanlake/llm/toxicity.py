@@ -2,7 +2,8 @@
 
 A few abusive words make a long text toxic, and over all terms its nearest texts would merely share
 its topic. Vectors therefore span the terms that a likelihood-ratio test ties to the toxic examples,
-however many those are (Yang and Pedersen, 1997). Clean examples that use such terms vote against.
+however many those are (Yang and Pedersen, 1997). One further term stands for all the rest of such a
+text, so that the angle tells a stray word from a habit. Clean examples with such terms vote against.
 
 Document frequencies cover the whole corpus. The examples are a bounded sample, whose index is
 broadcast, so every document is searched where it lies.
@@ -31,7 +32,9 @@ from scanlake.plans.lineage import materialize_as_table
 from scanlake.plans.sizing import shuffle_partitions
 
 _TEXT_BYTES_PER_PASS = 2**21
-_LEAST_LIFT = 4
+_LEAST_LIFT = 20
+# The idf of the term that stands for the rest of a text, and that counts once per byte.
+_REST_WEIGHT = 0.16
 _EVIDENCE = 3
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.bool_()})
 _VOTES = "doc_id bigint, vote double, evidence array<struct<doc_id:bigint,cosine:double,toxic:boolean>>"
@@ -86,7 +89,7 @@ def score_toxicity(
 
 
 def telling_terms(examples: DataFrame, settings: NeighbourSettings) -> pa.Array:
-    """The sorted terms that are several times likelier in toxic examples, and not by chance.
+    """The sorted terms that are many times likelier in toxic examples, and not by chance.
 
     The bar of the test rises with the number of examples, as does the number of terms tested.
     """
@@ -105,7 +108,7 @@ def telling_terms(examples: DataFrame, settings: NeighbourSettings) -> pa.Array:
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .where(with_toxic / toxic >= _LEAST_LIFT * with_clean / clean)
-        .where(ratio >= 2.5 * math.log(toxic + clean))
+        .where(ratio >= 2 * math.log(toxic + clean))
     )
     found = terms.select("term").limit(settings.max_postings + 1).toArrow()["term"]
     if len(found) > settings.max_postings:
@@ -134,11 +137,15 @@ def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _with_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Add the ``terms`` of the vocabulary that each text has, and their ``counts``."""
+    """Add the ``terms`` of the vocabulary that a text has, then its rest, with ``counts``."""
 
     def kernel(texts: pa.Array) -> pa.Array:
-        text, term, count, _ = count_terms(texts, vocabulary.value)
-        bounds = pa.array(offsets_of(np.bincount(text, minlength=len(texts))), pa.int32())
+        text, term, count, names = count_terms(texts, vocabulary.value)
+        sizes = np.bincount(text, minlength=len(texts))
+        ends = np.cumsum(sizes)[sizes > 0]
+        term = np.insert(term, ends, len(names))
+        count = np.insert(count, ends, np.diff(flat_bytes(texts)[1])[sizes > 0])
+        bounds = pa.array(offsets_of(sizes + (sizes > 0)), pa.int32())
         as_lists = partial(pa.ListArray.from_arrays, bounds)
         return record(terms=as_lists(term), counts=as_lists(count))
 
@@ -149,9 +156,9 @@ def _with_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
     counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.zeros(n_terms)
+    frequencies = np.zeros(n_terms + 1)
     frequencies[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return 1 + np.log((1 + vectors.count()) / (1 + frequencies))
+    return np.append(1 + np.log((1 + vectors.count()) / (1 + frequencies[:-1])), _REST_WEIGHT)
 
 
 def _distinct_examples(examples: DataFrame, max_postings: int) -> DataFrame:
@@ -182,9 +189,10 @@ def _indexed(examples: pa.Table, idf: np.ndarray) -> tuple[pa.Table, BlockMaxInd
     """Order the examples by their heaviest term, which keeps the blocks' bounds tight."""
     terms, weights, sizes = _unit_vectors(examples, idf)
     owners = np.repeat(np.arange(len(sizes)), sizes)
-    heaviest = np.lexsort((weights, owners))[offsets_of(sizes)[1:][sizes > 0] - 1]
+    rests = np.cumsum(sizes)[sizes > 0] - 1
+    heaviest = np.lexsort((weights * (terms < len(idf) - 1), owners))[rests]
     keys = np.zeros((2, len(sizes)))
-    keys[:, sizes > 0] = weights[heaviest], terms[heaviest]
+    keys[:, sizes > 0] = weights[rests], terms[heaviest]
     order = np.lexsort((examples["doc_id"].to_numpy(), *keys))
     numbers = np.argsort(order)[owners]
     return examples.take(order), BlockMaxIndex.build(numbers, terms, weights, len(idf))
