@@ -80,7 +80,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = CROWD) -> Da
     if length < 1:
         raise ValueError("length must be positive")
     tasks = shuffle_partitions(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("bytes"))
+    rows = docs.select("doc_id", text_bytes().alias("bytes"))
+    # A needless cast would leave an alias in the plan that hides the shared shuffle from Spark.
+    if rows.dtypes[0][1] != "bigint":
+        rows = rows.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     texts = rows.where(F.col("doc_id").isNotNull())
     crowded = docs.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, length, crowd))
 

@@ -98,6 +98,12 @@ def test_missing_and_repeated_ids_and_clashing_columns(spark):
     }
 
 
+def test_the_texts_are_shuffled_only_once(spark, data_dir):
+    result = queries.repeated_passages(spark, data_dir)
+    result.collect()
+    assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
