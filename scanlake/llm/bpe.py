@@ -7,12 +7,11 @@ text has no tokens, and a text of any length is encoded whole.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,19 +35,30 @@ def default_tokenizer() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Check the tokenizer file at a local ``path`` and send its text to the executors."""
+def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
+    """Check the file at a local ``path``, and return a function that gives its tokenizer anywhere.
+
+    A worker keeps its copy of a broadcast from task to task, and with it the tokenizer's tables and
+    the words that it has already encoded.
+    """
     definition = Path(path).read_text("utf-8")
     Tokenizer(definition)
-    return spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def load() -> Tokenizer:
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = Tokenizer(shared.value["definition"])
+        return shared.value["tokenizer"]
+
+    return load
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``, a list of integers."""
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    load_tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def prepare() -> Kernel:
-        tokenizer = Tokenizer(definition.value)
+        tokenizer = load_tokenizer()
 
         def kernel(texts: pa.Array) -> pa.Array:
             ids, offsets = tokenizer.encode(texts)
@@ -62,10 +72,10 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``. A null list, null id or unknown id adds nothing."""
-    definition = share_tokenizer(encoded.sparkSession, tokenizer_path)
+    load_tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer(definition.value)
+        tokenizer = load_tokenizer()
         for lists in batches:
             sizes = lists.value_lengths().fill_null(0).to_numpy()
             for start, stop in cuts_by_size(sizes, _IDS_PER_PASS):
@@ -80,10 +90,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Adds ``token_bytes`` (the ids as little-endian unsigned 32-bit integers) and ``decoded``.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    load_tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def prepare() -> Kernel:
-        tokenizer = Tokenizer(definition.value)
+        tokenizer = load_tokenizer()
 
         def kernel(texts: pa.Array) -> pa.Array:
             ids, offsets = tokenizer.encode(texts)

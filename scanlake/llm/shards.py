@@ -68,13 +68,13 @@ def write_shards(
         raise ValueError("sequence_length and sequences_per_shard must be positive")
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    definition = share_tokenizer(spark, tokenizer_path)
-    tokenizer = Tokenizer(definition.value)
+    load_tokenizer = share_tokenizer(spark, tokenizer_path)
+    tokenizer = load_tokenizer()
     dtype = "<u2" if tokenizer.n_ids <= 2**16 else "<u4"
     separator_id = tokenizer.special_ids[separator]
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _token_blocks(Tokenizer(definition.value), separator_id, dtype, batches)
+        return _token_blocks(load_tokenizer(), separator_id, dtype, batches)
 
     # The permutation depends on the number of sequences, so all tokens are saved and counted first.
     staged = new_folder(spark, "tokens")

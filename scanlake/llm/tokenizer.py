@@ -6,6 +6,7 @@ words once, and all new words go through :class:`~scanlake.llm.bpe_trie.TrieEnco
 
 from __future__ import annotations
 
+import gc
 import json
 from array import array
 from collections.abc import Callable
@@ -21,7 +22,8 @@ import tokenizers
 from scanlake.llm.arrays import binary_array, flat_bytes
 from scanlake.llm.bpe_trie import TrieEncoder
 
-_MOST_REMEMBERED_CHUNKS = 2**18
+_MOST_REMEMBERED_CHUNKS = 2**20
+_LONGEST_REMEMBERED_CHUNK = 32
 _LATIN = regex.compile(r"[\x00-ɏ]*")
 
 # The text handling that the file must declare: white space then never reaches into a word.
@@ -59,8 +61,15 @@ class Tokenizer:
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
         new = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(new, self._encode_chunks([distinct[at] for at in new])):
-            packed[at] = ids
+        # The trie is many small dictionaries without cycles, which the collector would rescan.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for at, ids in zip(new, self._encode_chunks([distinct[at] for at in new])):
+                packed[at] = ids
+        finally:
+            if collecting:
+                gc.enable()
         self._remember(distinct, packed, new, np.bincount(indices, minlength=len(distinct)))
 
         data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
@@ -76,12 +85,13 @@ class Tokenizer:
     def _remember(
         self, chunks: list[bytes], packed: list[bytes], new: list[int], counts: np.ndarray
     ) -> None:
-        """Keep new chunks for later batches; the second half of the room is for frequent ones."""
+        """Keep new chunks for later batches; the last of the room is for frequent ones."""
         if len(self._known) > _MOST_REMEMBERED_CHUNKS:
             self._known.clear()
-        if len(self._known) > _MOST_REMEMBERED_CHUNKS // 2:
+        if len(self._known) > 0.9 * _MOST_REMEMBERED_CHUNKS:
             new = np.compress(counts[new] > 1, new).tolist()
-        self._known.update((chunks[at], packed[at]) for at in new if len(chunks[at]) <= 64)
+        short = (at for at in new if len(chunks[at]) <= _LONGEST_REMEMBERED_CHUNK)
+        self._known.update((chunks[at], packed[at]) for at in short)
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         split, trie = self._splitter, self._trie
@@ -104,7 +114,7 @@ class Tokenizer:
 
         def split_plain(text: str) -> tuple[str, ...]:
             if text.isascii():
-                words = find_words(text.lower())
+                words = [text.lower()] if text.isalpha() else find_words(text.lower())
             elif _LATIN.fullmatch(text):
                 words = [word.encode().decode("latin-1") for word in find_words(text.lower())]
             else:
