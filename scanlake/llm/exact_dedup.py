@@ -4,9 +4,9 @@ Documents are split by their first bytes, each part by the next bytes, and so on
 one document or its texts have ended. A *digit* is the run of bytes that one level looks at; digits
 widen from level to level, so that even very long copies take few levels.
 
-Parts too large for a task are split by further Spark jobs, which only count. Every other part is
-shuffled once, to the task that splits it to the end. A group of copies that is too large for a task
-is never gathered: its survivor comes from a partial aggregate.
+A part with more rows than one task's share, or more bytes than a task should hold, is split by
+further Spark jobs. Every other part is shuffled once, to the task that splits it to the end. A large
+group of copies is never gathered: its survivor comes from a partial aggregate.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from scanlake.plans.sizing import shuffle_partitions
 
 PART_BYTES = 2**24
 _ROW_BYTES = 2**11
+_FEW_ROWS = 256
 _FIRST_DIGIT = 64
 _WIDENING = 8
 _WIDEST_DIGIT = 2**20
@@ -57,13 +58,15 @@ def mark_copies(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     text = F.col("row.text").cast("string")
     small_parts, large_groups = [], []
     offset, width = 0, _FIRST_DIGIT
+    share = docs.count() // shuffle_partitions(docs.sparkSession)
+    too_large = (F.col("n") > max(share, _FEW_ROWS)) | (F.col("load") > part_bytes)
     while True:
         rows = rows.withColumn("digit", F.substring(without_white_space(text), offset + 1, width))
         load = F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)
         large = materialize_as_table(
             rows.groupBy(*_BRANCH)
             .agg(F.count("*").alias("n"), load.alias("load"))
-            .where((F.col("n") > 1) & (F.col("load") > part_bytes))
+            .where((F.col("n") > 1) & too_large)
             .select(*_BRANCH, F.monotonically_increasing_id().alias("child"))
         )
         part = F.xxhash64(F.lit(offset), *_BRANCH).alias("part")
