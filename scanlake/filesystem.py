@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,7 @@ def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
 def address(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, which means the same to readers and writers outside the JVM."""
     files, location = _open(spark, path)
-    return files.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"\As3[an]:", "s3:", files.makeQualified(location).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,7 +43,10 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     if not files.exists(location):
         return []
     matching = files.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    # One call fetches all names; asking for each would cost a trip to the JVM.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matching)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

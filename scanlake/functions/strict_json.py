@@ -21,6 +21,10 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    # The parser's default limits would make a sound document with one huge value look broken.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
 
 

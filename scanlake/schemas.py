@@ -138,6 +138,18 @@ TECHNIQUE_MAPPING = record(
     vulnerability_id=TEXT, package_name=TEXT, tactic_id=TEXT, technique_id=TEXT
 )
 
+CODE_FINDING = record(
+    repository=TEXT, run_date=DATE, vulnerability_id=TEXT, location=TEXT, description=TEXT
+)
+CODE_DIFF = record(
+    repository=TEXT,
+    run_date=DATE,
+    old_path=TEXT,
+    new_path=TEXT,
+    hunks=records(start=INT, removed=INT, added=INT),
+)
+PACKAGE_REF = record(ref_id=LONG, ecosystem=TEXT, package_name=TEXT, ref=TEXT, version=TEXT)
+
 # The tables of a data folder.
 INPUTS = {
     "repos": MANIFEST_ENTRY,
@@ -151,4 +163,7 @@ INPUTS = {
     "step_results": ARCHIVED_STEP,
     "advisories": ADVISORY_REVISION,
     "techniques": TECHNIQUE_MAPPING,
+    "code_findings": CODE_FINDING,
+    "code_diffs": CODE_DIFF,
+    "package_refs": PACKAGE_REF,
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.strict_json import parse_object
 from scanlake.schemas import BILL, TEXT, record, records
-from scanlake.sources.documents import with_repository
+from scanlake.sources.documents import defect, with_repository
 
 _LAYOUT = record(
     source=record(id=TEXT),
@@ -27,7 +27,7 @@ _LAYOUT = record(
 
 
 def parse_bills(documents: DataFrame) -> DataFrame:
-    """Saved JSON bills as rows of the ``sboms`` table. A broken file keeps a row without lists."""
+    """Saved JSON bills as rows of the ``sboms`` table; a broken one has a ``defect``, no lists."""
     return documents.withColumn("document", parse_object(F.col("content"), _LAYOUT)).select(
         "file_name",
         "written_at",
@@ -35,6 +35,7 @@ def parse_bills(documents: DataFrame) -> DataFrame:
         F.col("document.artifacts").cast(BILL["artifacts"].dataType).alias("artifacts"),
         F.col("document.files").alias("files"),
         F.col("document.artifactRelationships").alias("relationships"),
+        defect().alias("defect"),
     )
 
 

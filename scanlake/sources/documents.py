@@ -2,51 +2,53 @@
 
 from __future__ import annotations
 
-import logging
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanlake import filesystem
 from scanlake.functions.strict_json import is_json, parse_object
-from scanlake.functions.text import base_name, is_blank, repository_of
-from scanlake.functions.times import as_utc_time, time_literal, utc_now
-from scanlake.operators.frames import empty_frame, stack, with_evaluated
+from scanlake.functions.text import is_blank, repository_of
+from scanlake.operators.frames import empty_frame, with_evaluated
+from scanlake.plans.sizing import shuffle_partitions
 from scanlake.schemas import DOCUMENT
-
-LOG = logging.getLogger(__name__)
-
-
-def as_documents(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as documents."""
-    return files.select(
-        base_name(F.col("path")).alias("file_name"),
-        as_utc_time(F.col("modificationTime")).alias("written_at"),
-        F.col("content").cast("string"),
-    )
+from scanlake.sources.raw_files import LISTING, list_files, read_contents, write_missing
 
 
 def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The files of a folder that end in ``extension``; no rows if the folder is missing.
+    """Every file of a folder that ends in ``extension``, whatever its name and size.
 
-    Spark lists files of zero bytes but reads no row from them. A tool that died leaves just such
-    a file, so they are added back from the listing, dated at the time of reading.
+    A missing folder gives no rows. The folder is listed and read on executors, and a file is opened
+    only if a job needs its content.
     """
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, DOCUMENT)
-    if hidden := filesystem.list_names(spark, folder, f"[._]*{extension}"):
-        LOG.warning("Spark cannot read files named like %s; load them as a table", hidden[:10])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{extension}").load(folder)
-    documents = as_documents(files)
-    listing = [(unquote(uri.rpartition("/")[2]),) for uri in files.inputFiles()]
-    zero_bytes = (
-        spark.createDataFrame(listing, "file_name string")
-        .join(documents, "file_name", "left_anti")
-        .withColumns({"written_at": time_literal(utc_now()), "content": F.lit("")})
+    address = filesystem.address(spark, folder)
+    one_task = spark.range(1, numPartitions=1)
+    return read_listed(
+        one_task.mapInArrow(lambda _: list_files(address, extension), LISTING), address
     )
-    return stack(documents, zero_bytes)
+
+
+def read_listed(listing: DataFrame, address: str) -> DataFrame:
+    """The documents behind a listing, or a stream of one, of the folder at ``address``."""
+
+    def read(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return read_contents(address, paths)
+
+    content = F.arrow_udf(read, "binary")("path").cast("string").alias("content")
+    dealt = listing.repartition(shuffle_partitions(listing.sparkSession), "path")
+    return dealt.select("file_name", "written_at", content)
+
+
+def write_folder(documents: DataFrame, folder: str) -> None:
+    """Save each document as a UTF-8 file of its own. A file that is already there is kept."""
+    write = partial(write_missing, filesystem.address(documents.sparkSession, folder))
+    documents.select("file_name", "content").mapInArrow(write, "file_name string").count()
 
 
 def with_repository(documents: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scanlake import filesystem
+from scanlake.functions.expressions import no_text
 from scanlake.operators.frames import empty_frame
 from scanlake.schemas import INPUTS
 from scanlake.sources.bills import parse_bills
@@ -44,7 +46,7 @@ class Lake:
     ================= ===============================
 
     Scanner output and tool calls that are not there read as empty, as they do before the first
-    scan. Any other missing input raises ``FileNotFoundError``.
+    scan, and so do diffs and package refs. Any other missing input raises ``FileNotFoundError``.
     """
 
     spark: SparkSession
@@ -65,9 +67,7 @@ class Lake:
     @property
     def tool_calls(self) -> DataFrame:
         """The calls of external tools in the current run; a call may be delivered twice."""
-        if not self._has("tool_calls"):
-            return empty_frame(self.spark, INPUTS["tool_calls"])
-        return self._read("tool_calls")
+        return self._read_if_there("tool_calls")
 
     @property
     def sarif_logs(self) -> DataFrame:
@@ -82,7 +82,13 @@ class Lake:
     @property
     def sboms(self) -> DataFrame:
         """The saved bills of materials."""
-        return self._read("sboms")
+        return self._read("sboms").drop("defect")
+
+    @property
+    def checked_sboms(self) -> DataFrame:
+        """The saved bills, with the ``defect`` of each file that could not be read."""
+        bills = self._read("sboms")
+        return bills if "defect" in bills.columns else bills.withColumn("defect", no_text())
 
     @property
     def dataset_files(self) -> DataFrame:
@@ -111,22 +117,43 @@ class Lake:
         """The analysts' map from advisories to attack tactics and techniques."""
         return self._read("techniques")
 
-    def stream(self, name: str) -> DataFrame:
-        """The input ``name`` as a stream of the files that are there or land later."""
-        return self._read(name, streaming=True)
+    @property
+    def code_findings(self) -> DataFrame:
+        """The code findings of development copies, whose code moves from scan to scan."""
+        return self._read("code_findings")
+
+    @property
+    def code_diffs(self) -> DataFrame:
+        """The files that changed between the scans of development copies."""
+        return self._read_if_there("code_diffs")
+
+    @property
+    def package_refs(self) -> DataFrame:
+        """The feed that maps commits and branches of packages to their releases."""
+        return self._read_if_there("package_refs")
+
+    def stream(self, name: str, job_folder: str) -> DataFrame:
+        """The input ``name`` as a stream of the files that are there or land later.
+
+        A stream of raw files notes the names that it has seen in the folder of its job.
+        """
+        return self._read(name, progress=f"{job_folder}/_seen/{name}")
+
+    def _read_if_there(self, name: str) -> DataFrame:
+        return self._read(name) if self._has(name) else empty_frame(self.spark, INPUTS[name])
 
     def _has(self, name: str) -> bool:
         return filesystem.exists(self.spark, table_path(self.root, name))
 
-    def _read(self, name: str, streaming: bool = False) -> DataFrame:
+    def _read(self, name: str, progress: str | None = None) -> DataFrame:
         if name in _RAW_FILES and not self._has(name):
             folder, extension = _RAW_FILES[name]
-            read = stream_folder if streaming else read_folder
+            read = partial(stream_folder, progress=progress) if progress else read_folder
             documents = read(self.spark, f"{self.root}/{folder}", extension)
             return parse_bills(documents) if name == "sboms" else documents
 
         path = table_path(self.root, name)
         filesystem.require(self.spark, path, f"{name} table")
-        if streaming:
+        if progress:
             return stream_table(self.spark, path, INPUTS[name])
         return self.spark.read.schema(INPUTS[name]).parquet(path)

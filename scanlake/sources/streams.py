@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scanlake import filesystem
-from scanlake.sources.documents import as_documents
+from scanlake.sources.documents import read_listed
+from scanlake.sources.raw_files import LISTING, NewFiles
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {
     # A backlog is worked off in batches of a bounded size.
     "maxBytesPerTrigger": str(256 * 2**30),
@@ -21,10 +21,21 @@ def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """The rows of the Parquet files that land in the folder ``path``, or of that single file."""
     # A file stream takes a folder or a pattern, but not the plain name of a file.
     source = path if filesystem.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**_OPTIONS).parquet(source)
+    return stream_pattern(spark, source, schema)
 
 
-def stream_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The scanner files that land in ``folder``, as documents. They must arrive complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return as_documents(reader.options(pathGlobFilter=f"*{extension}", **_OPTIONS).load(folder))
+def stream_pattern(spark: SparkSession, pattern: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that match a glob, now or later."""
+    return spark.readStream.schema(schema).options(**_OPTIONS).parquet(pattern)
+
+
+def stream_folder(spark: SparkSession, folder: str, extension: str, progress: str) -> DataFrame:
+    """Every scanner file that lands in ``folder``, once, as a document. Files must arrive whole.
+
+    ``progress`` is a folder of this stream's own, kept beside its checkpoint, for the names seen.
+    """
+    spark.dataSource.register(NewFiles)
+    address = filesystem.address(spark, folder)
+    listing = spark.readStream.format(NewFiles.name()).schema(LISTING)
+    options = {"extension": extension, "progress": filesystem.address(spark, progress)}
+    return read_listed(listing.load(folder=address, **options), address)

@@ -319,4 +319,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "step_results": draw.with_copies(steps),
         "advisories": [draw.revision(revision_id) for revision_id in range(90)],
         "techniques": draw.with_copies(mappings),
+        "code_findings": draw.findings(),
     }

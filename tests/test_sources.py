@@ -14,8 +14,14 @@ from tests.builders import bag, by_key, plan_of
 
 
 def test_a_folder_is_read_file_by_file(spark, tmp_path):
-    contents = {"a b+c%.sarif": '{\n"ñ": 1}', "died.sarif": ""}
-    for name, content in (contents | {"notes.txt": "x"}).items():
+    contents = {
+        "a b+c%.sarif": '{\n"ñ": 1}',
+        "died.sarif": "",
+        ".github.sarif": "1",
+        "_site.sarif": "2",
+    }
+    ignored = {"notes.txt": "x", "_SUCCESS": "", ".a.sarif.crc": ""}
+    for name, content in (contents | ignored).items():
         (tmp_path / name).write_text(content, "utf-8")
         os.utime(tmp_path / name, (86_400, 86_400))
     documents = read_folder(spark, str(tmp_path), ".sarif")
@@ -23,10 +29,11 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     assert by_key(documents, "file_name", "written_at")["a b+c%.sarif"] == datetime(1970, 1, 2)
 
 
-def test_files_that_spark_hides_are_not_skipped_in_silence(spark, tmp_path, caplog):
-    (tmp_path / ".profile.sarif").write_text("{}")
-    read_folder(spark, str(tmp_path), ".sarif")
-    assert ".profile.sarif" in caplog.text
+def test_files_are_opened_only_if_their_content_is_needed(spark, tmp_path):
+    (tmp_path / "a.sarif").write_text("{}")
+    documents = read_folder(spark, str(tmp_path), ".sarif")
+    assert "ArrowEvalPython" in plan_of(documents)
+    assert "ArrowEvalPython" not in plan_of(documents.select("file_name"))
 
 
 @pytest.mark.parametrize("name", ["", "missing"])
