@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_COLUMNS = 1000
+from scanlake.operators.ranking import top_per_group
+
+HEADER_WIDTH = 64
+OTHER_LABELS = "other_labels"
 
 
 def crosstab(cells: DataFrame, group: str, total_label: str) -> DataFrame:
@@ -39,20 +42,20 @@ def crosstab(cells: DataFrame, group: str, total_label: str) -> DataFrame:
     )
 
 
-def column_labels(cells: DataFrame) -> list[str]:
-    """The distinct column labels in order; an error if there are too many for a header."""
-    labels = cells.select("column_label").distinct().orderBy("column_label").take(MAX_COLUMNS + 1)
-    if len(labels) > MAX_COLUMNS:
-        raise ValueError(f"A wide table cannot have more than {MAX_COLUMNS} columns")
-    return [label for (label,) in labels]
+def column_labels(cells: DataFrame, table: str) -> dict[object, list[str]]:
+    """For each value of the column ``table``, the most counted labels, up to a full header."""
+    totals = cells.groupBy(table, "column_label").agg(F.sum("n").alias("n"))
+    widest = top_per_group(totals, [table], [F.desc("n"), "column_label"], HEADER_WIDTH)
+    return dict(widest.groupBy(table).agg(F.sort_array(F.collect_list("column_label"))).collect())
 
 
 def widen(cells: DataFrame, group: str, row_name: str, labels: Sequence[str]) -> DataFrame:
     """One row per group and row label, with a column for each of ``labels``.
 
-    Column names cannot differ in case alone, so 'high' after 'High' is named 'high (2)'.
+    After a full header, the map ``other_labels`` has the counts under all further labels. Column
+    names cannot differ in case alone, so 'high' after 'High' is named 'high (2)'.
     """
-    taken = {group.lower(), row_name.lower(), ""}
+    taken = {group.lower(), row_name.lower(), OTHER_LABELS, ""}
     columns = []
     for label in labels:
         name, repeat = label, 1
@@ -62,4 +65,9 @@ def widen(cells: DataFrame, group: str, row_name: str, labels: Sequence[str]) ->
         taken.add(name.lower())
         count = F.when(F.col("column_label") == label, F.col("n")).otherwise(0)
         columns.append(F.sum(count).alias(name))
+    if len(labels) >= HEADER_WIDTH:
+        further = F.when(~F.col("column_label").isin(list(labels)), F.struct("column_label", "n"))
+        columns.append(
+            F.map_from_entries(F.sort_array(F.collect_list(further))).alias(OTHER_LABELS)
+        )
     return cells.groupBy(group, F.col("row_label").alias(row_name)).agg(*columns)

@@ -6,14 +6,14 @@ aggregated, never gathered into lists, and every iteration is saved to shared st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
 from scanlake.operators.frames import stack
-from scanlake.operators.joins import broadcast_if_small, lookup_join
+from scanlake.operators.joins import RepeatedJoin, broadcast_if_small, lookup_join
 from scanlake.plans.lineage import materialize, materialize_and_measure, materialize_as_table
-from scanlake.plans.sizing import size_in_bytes
+from scanlake.plans.sizing import shuffle_partitions, size_in_bytes
 
 _LEVELS_PER_CHECKPOINT = 8
 
@@ -24,26 +24,28 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Returns ``node``, ``hops`` and ``origin`` for every node reached; of several origins at the
     same distance the least wins. Each level joins only the nodes that the last one found.
     """
-    edges = materialize(edges)
     frontier, size = materialize_and_measure(
         origins.distinct().select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")),
         size_in_bytes(),
     )
     reached, hops = frontier, 0
-    while size > 0:
-        hops += 1
-        sources = broadcast_if_small(frontier.withColumnRenamed("node", "source"), size)
-        frontier, size = materialize_and_measure(
-            edges.join(sources, "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"))
-            .join(reached, "node", "left_anti")
-            .withColumn("hops", F.lit(hops)),
-            size_in_bytes(),
-        )
-        reached = stack(reached, frontier)
-        if hops % _LEVELS_PER_CHECKPOINT == 0:
-            reached = materialize(reached.repartition("node"))
+    with RepeatedJoin(edges, "source") as outgoing:
+        while size > 0:
+            hops += 1
+            found, size = materialize_and_measure(
+                outgoing.join(frontier.withColumnRenamed("node", "source"), size)
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min("origin").alias("origin"), F.lit(hops).alias("hops")),
+                size_in_bytes(),
+            )
+            # A small level is held against what was reached without moving all of that.
+            known = reached.join(broadcast_if_small(found, size), "node", "left_semi")
+            frontier, size = materialize_and_measure(
+                found.join(broadcast_if_small(known, size), "node", "left_anti"), size_in_bytes()
+            )
+            reached = stack(reached, frontier)
+            if hops % _LEVELS_PER_CHECKPOINT == 0:
+                reached = materialize(reached.coalesce(shuffle_partitions(edges.sparkSession)))
     return reached.select("node", "hops", "origin")
 
 
@@ -96,25 +98,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """
     nodes, (n_nodes, size) = materialize_and_measure(nodes, F.array(F.count("*"), size_in_bytes()))
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        lookup_join(edges, outgoing, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        )
+    shares = lookup_join(edges, outgoing, ["source"]).select(
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
 
-    def scored(frame: DataFrame, arrivals: DataFrame) -> DataFrame:
+    def score(arrivals: DataFrame) -> Column:
         total = or_default(arrivals.agg(F.sum("arrived")).scalar(), 0.0)
-        score = or_default(F.col("arrived"), 0.0) + (1 - total) / max(n_nodes, 1)
-        joined = frame.join(broadcast_if_small(arrivals, size), "node", "left")
-        return joined.withColumn("score", score).drop("arrived")
+        return or_default(F.col("arrived"), 0.0) + (1 - total) / max(n_nodes, 1)
 
     arrivals = nodes.select("node", F.lit(0.0).alias("arrived"))
-    for _ in range(iterations):
-        arrivals = materialize(
-            scored(shares, arrivals)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("arrived"))
-        )
-    return scored(nodes, arrivals)
+    with RepeatedJoin(shares, "node") as links:
+        for _ in range(iterations):
+            arrivals = materialize(
+                links.join(arrivals, size, "left")
+                .withColumn("passed", score(arrivals) * F.col("share"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum("passed").alias("arrived"))
+            )
+    scored = nodes.join(broadcast_if_small(arrivals, size), "node", "left")
+    return scored.withColumn("score", score(arrivals)).drop("arrived")

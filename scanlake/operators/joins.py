@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.operators.frames import empty_frame
 from scanlake.operators.salting import SALT, hot_keys, replicate, spread
-from scanlake.plans.lineage import materialize, materialize_and_measure
-from scanlake.plans.sizing import broadcast_limit, known_to_be_small, shuffle_partitions, size_in_bytes
+from scanlake.plans.lineage import cached, materialize, materialize_and_measure
+from scanlake.plans.sizing import (
+    broadcast_limit,
+    known_to_be_small,
+    shuffle_partitions,
+    size_in_bytes,
+)
 
 ROWS_PER_TILE = 1024
 
@@ -65,6 +72,37 @@ def lookup_join(
     return spread(facts.join(hot, on, "left")).join(copies, [*on, SALT], how).drop(SALT)
 
 
+class RepeatedJoin(ExitStack):
+    """Joins the same large ``facts`` with a new lookup in every step of a loop.
+
+    A small lookup is broadcast. For a large one the facts are shuffled once, with their hot keys
+    salted, and kept so until the context ends; from then on only the lookups move.
+    """
+
+    def __init__(self, facts: DataFrame, key: str) -> None:
+        super().__init__()
+        self._facts, self._key = materialize(facts), key
+
+    def join(self, lookup: DataFrame, size: int, how: str = "inner") -> DataFrame:
+        """The facts joined with a ``lookup`` of at most ``size`` bytes and one row per key."""
+        if size <= broadcast_limit(lookup.sparkSession):
+            return self._facts.join(F.broadcast(lookup), self._key, how)
+        placed, hot = self._placed
+        copies = replicate(lookup.join(hot, self._key, "left")).hint("merge")
+        return placed.join(copies, [self._key, SALT], how).drop(SALT)
+
+    @cached_property
+    def _placed(self) -> tuple[DataFrame, DataFrame]:
+        facts, key = self._facts, self._key
+        hot = F.broadcast(materialize(hot_keys(materialize(facts.groupBy(key).count()), [key])))
+        salted = spread(facts.join(hot, key, "left"))
+        placed = salted.repartition(shuffle_partitions(facts.sparkSession), key, SALT)
+        placed = self.enter_context(cached(placed.sortWithinPartitions(key, SALT)))
+        # Spark relies on the layout of a cached table only once it has been filled.
+        placed.count()
+        return placed, hot
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_tile: int = ROWS_PER_TILE
 ) -> DataFrame:

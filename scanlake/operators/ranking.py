@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scanlake.functions.expressions import or_default
-from scanlake.operators.frames import stack
-from scanlake.operators.salting import SALT, hot_keys, replicate, spread
 from scanlake.plans.lineage import materialize
+from scanlake.plans.sizing import shuffle_partitions
 
+TASK = "_task"
+_SAMPLE_PER_TASK = 100
+_LEAST_ROWS_PER_TASK = 1000
 _PART = ("_group", "_slice")
 
 
@@ -64,28 +67,67 @@ def sort_with_rank(
 ) -> DataFrame:
     """Sort a few large groups and rank their rows: 1 plus the number that sort strictly earlier.
 
-    Ranks are worked out on the counts of tied rows. They then go through the sort alongside the
-    rows, so that the rows are shuffled only once. A tie too large for one task is split.
+    The rows are shuffled once and ranked within their slices. The sizes of the slices, counted on
+    the key columns alone, give the offsets.
     """
-    key = [*group, *order]
-    tie = F.struct(*key).alias("_tie")
-    ties = _slice(frame.groupBy(key).count(), group, order)
-    hot = hot_keys(ties.select(tie, "count"), ["_tie"])
-    in_slice = _sum_before("count", Window.partitionBy(*_PART).orderBy(*order))
-    before = (F.col("_offset") + in_slice).alias("_before")
-    ranks = _with_offsets(ties, F.col("count")).select(*key, tie, before)
-    merged = stack(
-        spread(frame.select("*", tie).join(hot, "_tie", "left")),
-        replicate(ranks.join(hot, "_tie", "left")),
-    )
-    rank = F.max("_before").over(Window.partitionBy(*key, SALT)) + 1
+    sliced, tasks = _with_key_ranges(frame, [*group, *order])
+    sliced = sliced.withColumn("_group", F.struct(*group))
+    # At most two rows per task plus one per group, which bounds the broadcast.
+    offsets = sliced.groupBy(*_PART).count()
+    offset = _sum_before("count", Window.partitionBy("_group").orderBy("_slice")).alias("_offset")
+    within = F.rank().over(Window.partitionBy(TASK, *group, "_slice").orderBy(*order))
+    placed = sliced.join(F.broadcast(offsets.select(*_PART, offset)), list(_PART))
     return (
-        merged.repartitionByRange(*key, SALT)
-        .withColumn(name, rank)
-        .where(F.col("_before").isNull())
-        .sortWithinPartitions(key)
+        placed.repartitionById(tasks, F.col(TASK))
+        .withColumn(name, F.col("_offset") + within)
         .select(*frame.columns, name)
+        .sortWithinPartitions(*group, *order)
+    )
+
+
+def in_key_ranges(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal the rows to tasks by ascending ranges of ``key``, and add the number ``_task``.
+
+    Windows and groups whose keys include ``_task`` need no further shuffle.
+    """
+    sliced, tasks = _with_key_ranges(frame, key)
+    return sliced.drop("_slice").repartitionById(tasks, F.col(TASK))
+
+
+def _with_key_ranges(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``_task`` and a rising ``_slice`` that cuts no tie; and the task count.
+
+    The bounds come from a sample and are then fixed, so every pass over the frame agrees on them.
+    A key that is a bound is a slice of its own. One that is so frequent as to be several bounds is
+    spread over as many tasks.
+    """
+    tie, most_tasks = F.struct(*key), shuffle_partitions(frame.sparkSession)
+    draws = frame.select(tie.alias("tie"), F.rand(0).alias("draw"))
+    sample = draws.orderBy("draw").limit(_SAMPLE_PER_TASK * most_tasks).sortWithinPartitions("tie")
+    sample = sample.select(F.to_json("tie").alias("tie"), "draw").collect()
+    n_rows = len(sample) / max((row.draw for row in sample), default=1)
+    tasks = max(1, min(most_tasks, int(n_rows // _LEAST_ROWS_PER_TASK), len(sample)))
+    chosen = ",".join(sample[len(sample) * task // tasks].tie for task in range(1, tasks))
+    bounds = F.from_json(F.lit(f"[{chosen}]"), ArrayType(draws.schema["tie"].dataType))
+
+    def count_bounds(holds: Callable[[Column], Column]) -> Column:
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(holds(F.get(bounds, found + step - 1)), found + step).otherwise(found)
+
+        steps = [2**bit for bit in reversed(range(tasks.bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    below = F.col("_below")
+    is_bound = or_default(F.get(bounds, below) == tie, False)
+    repeats = count_bounds(lambda bound: bound <= tie) - below
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), repeats)
+    task = (below + F.when(is_bound, salt).otherwise(0)).cast("int")
+    sliced = frame.withColumn("_below", count_bounds(lambda bound: bound < tie)).select(
+        *frame.columns,
+        (2 * below + is_bound.cast("int")).alias("_slice"),
+        task.alias(TASK),
     )
+    return sliced, tasks
 
 
 def _slice(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

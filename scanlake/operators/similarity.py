@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanlake.operators.frames import stack
 from scanlake.operators.joins import lookup_join, tiled_join
+from scanlake.operators.ranking import with_row_number
 from scanlake.plans.lineage import materialize, materialize_and_measure
 from scanlake.plans.sizing import shuffle_partitions
 
@@ -36,17 +37,18 @@ def similar_sets(sets: DataFrame, threshold: float, miss_rate: float = 0.002) ->
     """
     fingerprint = F.unhex(F.sha2(F.to_json(F.array_sort("items")), 256))
     members = materialize(sets.withColumn("set_id", fingerprint))
-    distinct = materialize(members.select("set_id", "items").dropDuplicates(["set_id"]))
+    distinct = _with_item_numbers(members.select("set_id", "items").dropDuplicates(["set_id"]))
 
     def side(frame: DataFrame, suffix: str) -> DataFrame:
         return frame.toDF(*[f"{name}_{suffix}" for name in frame.columns])
 
     n_either = F.array_size("items_a") + F.array_size("items_b") - F.col("n_shared")
+    pairs = candidate_pairs(distinct, threshold, bands_needed(threshold, miss_rate))
+    # A template's set is in very many pairs, so both joins must be able to salt it.
+    for suffix in "ab":
+        pairs = lookup_join(pairs, side(distinct, suffix), [f"set_id_{suffix}"])
     near = (
-        candidate_pairs(distinct, threshold, bands_needed(threshold, miss_rate))
-        .join(side(distinct, "a"), "set_id_a")
-        .join(side(distinct, "b"), "set_id_b")
-        .withColumn("n_shared", F.array_size(F.array_intersect("items_a", "items_b")))
+        pairs.withColumn("n_shared", F.array_size(F.array_intersect("items_a", "items_b")))
         .withColumn("similarity", F.col("n_shared") / n_either)
         .where(F.col("similarity") >= threshold)
         .drop("items_a", "items_b")
@@ -89,6 +91,14 @@ def candidate_pairs(sets: DataFrame, threshold: float, n_bands: int) -> DataFram
     )
 
 
+def _with_item_numbers(sets: DataFrame) -> DataFrame:
+    """Replace each item by its place among all items, so that pairs carry integers, not texts."""
+    items = materialize(sets.select("set_id", F.explode("items").alias("item")))
+    numbers = with_row_number(items.select("item").distinct(), [], ["item"], "number")
+    numbered = lookup_join(items, numbers, ["item"], reread=True)
+    return materialize(numbered.groupBy("set_id").agg(F.collect_list("number").alias("items")))
+
+
 def _band_buckets(hashed: DataFrame, n_bands: int) -> DataFrame:
     """One ``bucket`` per set and band, shared by the sets whose minimum hashes agree there."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 # Plan steps whose output can be far larger than Spark's estimate says.
-_GROWING_STEP = re.compile(r"^[ :+-]*(Generate|Join|Expand|MapIn|FlatMap|LogicalRDD)", re.MULTILINE)
+_GROWING_STEP = re.compile(r"(?m)^[ :+-]*(Generate|Join|Expand|MapIn|FlatMap|LogicalRDD|LocalRel)")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -25,7 +25,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def known_to_be_small(frame: DataFrame) -> bool:
-    """Whether the sizes of its files show, without running a job, that ``frame`` fits a broadcast."""
+    """Whether the sizes of its files show, without a job, that ``frame`` fits a broadcast."""
     plan = frame._jdf.queryExecution().optimizedPlan()
     if _GROWING_STEP.search(plan.toString()):
         return False

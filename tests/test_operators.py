@@ -11,7 +11,7 @@ from scanlake.operators import crosstab, graph
 from scanlake.operators.as_of import as_of_join
 from scanlake.operators.batches import batch_conditions
 from scanlake.operators.frames import MissingColumnsError, require_columns
-from scanlake.operators.joins import lookup_join, tiled_join
+from scanlake.operators.joins import RepeatedJoin, lookup_join, tiled_join
 from scanlake.operators.ranking import sort_with_rank, top_per_group, with_row_number
 from scanlake.operators.similarity import candidate_pairs, similar_sets
 from tests.builders import bag, by_key, frame, plan_of
@@ -129,9 +129,28 @@ def test_a_crosstab_has_totals_and_zeros_and_widens():
     )
     cells = crosstab.crosstab(counts, "g", "all")
     assert bag(cells, "g") == {1: 9, 2: 4}
-    wide = crosstab.widen(cells.where("g = 1"), "g", "name", crosstab.column_labels(cells))
-    assert wide.columns == ["g", "name", "X", "all", "x (2)"]
-    assert by_key(wide, *wide.columns[1:]) == {"a": (3, 3, 0), "b": (0, 4, 4), "all": (3, 7, 4)}
+    wide = crosstab.widen(cells.where("g = 1"), "g", "name", crosstab.column_labels(cells, "g")[1])
+    assert wide.columns == ["g", "name", "X", "all", "x (2)", "other_labels"]
+    assert by_key(wide, *wide.columns[1:5]) == {"a": (3, 3, 0), "b": (0, 4, 4), "all": (3, 7, 4)}
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_loop_shuffles_its_facts_once_and_splits_a_hub(spark):
+    hub = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    facts = spark.range(4000, numPartitions=8).select(hub.alias("key"), "id")
+    with RepeatedJoin(facts, "key") as repeated:
+        joined = repeated.join(spark.range(4000).toDF("key"), size=10**9)
+        assert len(joined.collect()) == 4000
+        assert largest_task_share(joined) < 0.5
+        assert "Exchange" not in plan_of(joined).partition("InMemoryTableScan")[0]
+
+
+def test_ranking_shuffles_the_rows_once(spark):
+    rows = spark.range(20_000).selectExpr("id % 3 AS g", "id % 1000 AS value", "id AS payload")
+    ranked = sort_with_rank(rows, ["g"], ["value"], "n")
+    assert plan_of(ranked).partition("BroadcastHashJoin")[0].count("Exchange") == 1
+    by_window = F.rank().over(Window.partitionBy("g").orderBy("value"))
+    assert bag(ranked) == bag(rows.withColumn("n", by_window))
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop():
