@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanlake.datasets import documents
+from scanlake.datasets.consolidate import consolidate
 from scanlake.datasets.export import export_runs, write_documents
+from scanlake.datasets.ordering import in_reading_order
 from scanlake.datasets.reader import open_dataset
-from scanlake.plans.lineage import new_folder
+from scanlake.functions.strict_json import integer_at, text_at
+from scanlake.plans.lineage import materialize_as_table, new_folder
+from scanlake.schemas import FINDING
 from scanlake.sources.documents import read_folder
 from scanlake.sources.lake import Lake
 
@@ -15,7 +20,8 @@ from scanlake.sources.lake import Lake
 def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each run as a severity-ordered JSON dataset and return what reads back."""
     export = export_runs(open_dataset(spark, data_dir), new_folder(spark, "export"))
-    return export.read("vulnerabilities")
+    records = materialize_as_table(export.read("vulnerabilities"))
+    return in_reading_order(records).select("run_date", "position", *FINDING.names)
 
 
 def dataset_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +29,17 @@ def dataset_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "documents")
     write_documents(open_dataset(spark, data_dir), output)
     saved = documents.parse_datasets(read_folder(spark, output, ".json"))
-    return documents.dataset_findings(saved).drop("row_index")
+    header = {
+        "run_date": text_at(F.col("summary"), "$.run_date").cast("date"),
+        "page": integer_at(F.col("summary"), "$.page"),
+    }
+    return documents.dataset_findings(saved.withColumns(header), *header)
+
+
+def dataset_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the saved documents into one dataset: each repository's newest good scans."""
+    files = Lake(spark, data_dir).dataset_files
+    return consolidate(files, new_folder(spark, "consolidated")).drop("run_date")
 
 
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
