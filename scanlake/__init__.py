@@ -2,6 +2,7 @@
 
 from scanlake.datasets.dataset import Dataset
 from scanlake.datasets.reader import open_dataset
+from scanlake.mining.full_run import capture_scan_and_mine
 from scanlake.mining.job import MiningOptions, MiningRun, mine
 from scanlake.mining.normalize import Corrections
 from scanlake.session import get_session
@@ -15,6 +16,7 @@ __all__ = [
     "Lake",
     "MiningOptions",
     "MiningRun",
+    "capture_scan_and_mine",
     "get_session",
     "mine",
     "open_dataset",

@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanlake.advisories.feed import current_advisories
 from scanlake.advisories.matching import MATCH_KEY, check_packages, installed_packages, is_affected
-from scanlake.functions.expressions import length_of, or_empty
+from scanlake.datasets.reader import next_run_folder
+from scanlake.functions.expressions import length_of, no_text, or_empty
+from scanlake.functions.text import non_empty
 from scanlake.functions.times import time_literal, utc_now
 from scanlake.mining import normalize
 from scanlake.operators.frames import stack
-from scanlake.operators.joins import broadcast_if_small
-from scanlake.plans.lineage import materialize, materialize_and_measure
-from scanlake.plans.sizing import size_in_bytes
-from scanlake.schemas import DOCUMENT
+from scanlake.operators.joins import lookup_join, new_rows
+from scanlake.plans.lineage import materialize
+from scanlake.schemas import DEPENDENCY_TOOL, DOCUMENT
 from scanlake.sinks.stores import Store, Table
 from scanlake.sinks.tables import write_tables
 from scanlake.sources.documents import with_repository
+from scanlake.sources.lake import Lake
 
 
 def report_cache(spark: SparkSession, path: str) -> Store:
@@ -24,6 +27,13 @@ def report_cache(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, {"reports": Table(DOCUMENT)})
 
 
+def run_dependency_stage(lake: Lake, output: str) -> DataFrame:
+    """:func:`scan_bills` on a data folder. Every call on ``output`` shares its cache of reports."""
+    cache, run = report_cache(lake.spark, f"{output}/cache"), next_run_folder(lake.spark, output)
+    advisories = current_advisories(lake.advisories)
+    return scan_bills(lake.checked_sboms, lake.grype_reports, advisories, cache, run)
+
+
 def scan_bills(
     bills: DataFrame, reports: DataFrame, advisories: DataFrame, cache: Store, output: str
 ) -> DataFrame:
@@ -31,18 +41,20 @@ def scan_bills(
 
     A report of the same name in ``reports`` or the cache is reused, however old and even if it is
     broken. Any other bill is matched against ``advisories`` and its new report is added to the
-    cache, so a second run scans nothing. ``findings`` and ``step_results`` go to ``output``.
+    cache, so a second run scans nothing. A bill with a ``defect`` fails instead and leaves no
+    report, so that it is scanned once repaired. ``findings`` and ``step_results`` go to ``output``.
     """
-    unreported, size = materialize_and_measure(
-        with_repository(bills.select("file_name")).join(
-            stack(reports, cache.read("reports")), "file_name", "left_anti"
-        ),
-        size_in_bytes(),
+    bills = with_repository(
+        bills if "defect" in bills.columns else bills.withColumn("defect", no_text())
     )
-    if size > 0:
-        wanted = broadcast_if_small(unreported, size)
-        to_scan = with_repository(bills).join(wanted, "repository", "left_semi")
-        cache.commit({"reports": _new_reports(unreported, to_scan, advisories)})
+    unreported = new_rows(bills, stack(reports, cache.read("reports")), ["file_name"])
+    unreported = materialize(unreported.select("file_name", "repository", "defect"))
+    readable = unreported.where(F.col("defect").isNull())
+    if not readable.isEmpty():
+        names = readable.select("repository").distinct()
+        to_scan = lookup_join(bills, names, ["repository"], "left_semi", reread=True)
+        wanted = readable.withColumn("written_at", time_literal(utc_now()))
+        cache.commit({"reports": new_reports(wanted, to_scan, advisories)})
 
     # New reports are read back like all others, so the next run is bound to count the same.
     own = cache.read("reports").join(reports, "file_name", "left_anti")
@@ -51,7 +63,8 @@ def scan_bills(
         .join(unreported.select("file_name", F.lit("scan").alias("origin")), "file_name", "left")
         .fillna({"origin": "cache"})
     )
-    scanned = materialize(normalize.scan_reports(stack(reports, own)).join(described, "file_name"))
+    scanned = stack(normalize.scan_reports(stack(reports, own)), unreadable_bills(unreported))
+    scanned = materialize(scanned.join(described, "file_name"))
     outcomes = normalize.with_outcome(scanned)
     tables = write_tables(
         output,
@@ -92,8 +105,19 @@ def reconcile(bills: DataFrame, reports: DataFrame, advisories: DataFrame) -> Da
     )
 
 
-def _new_reports(wanted: DataFrame, bills: DataFrame, advisories: DataFrame) -> DataFrame:
-    """A report for each ``file_name`` wanted, with the certain matches of its ``repository``."""
+def unreadable_bills(bills: DataFrame) -> DataFrame:
+    """The bills that have a ``defect``, as scanned files that failed the dependency stage."""
+    broken = bills.where(F.col("defect").isNotNull())
+    return broken.select(
+        F.lit(DEPENDENCY_TOOL).alias("source_tool"), "file_name", "repository", "defect"
+    )
+
+
+def new_reports(wanted: DataFrame, bills: DataFrame, advisories: DataFrame) -> DataFrame:
+    """A report for each ``file_name`` and ``written_at`` wanted, on its ``repository``.
+
+    It has the certain matches. Of a package's several entries, the one with the least path stands.
+    """
     packages = installed_packages(bills, "id", "locations")
     fix_state = F.when(F.col("fixed_version").isNull(), "not-fixed").otherwise("fixed")
     fix = F.struct(F.col("fix_versions").alias("versions"), fix_state.alias("state"))
@@ -113,16 +137,18 @@ def _new_reports(wanted: DataFrame, bills: DataFrame, advisories: DataFrame) ->
             "locations",
         ).alias("artifact"),
     )
+    path = non_empty(F.get("locations", 0)["path"])
+    entry_order = F.struct(path.isNull(), path, "file_name", "artifact_index")
     matches = (
         check_packages(packages, advisories, "description", "cwe_ids", "fix_versions")
         .where(is_affected())
         .groupBy(*MATCH_KEY)
-        .agg(F.min_by(match, F.struct("file_name", "artifact_index")).alias("match"))
+        .agg(F.min_by(match, entry_order).alias("match"))
         # A report is a single document, in proportion to the single row that its bill is.
         .groupBy("repository")
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
-    content = F.to_json(F.struct(or_empty(F.col("matches")).alias("matches")))
-    return wanted.join(matches, "repository", "left").select(
-        "file_name", time_literal(utc_now()).alias("written_at"), content.alias("content")
-    )
+    source = F.struct(F.col("written_at").cast("string").alias("written_at")).alias("source")
+    content = F.to_json(F.struct(source, or_empty(F.col("matches")).alias("matches")))
+    reports = wanted.join(matches, "repository", "left")
+    return reports.select("file_name", "written_at", content.alias("content"))

@@ -9,13 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from scanlake.advisories.feed import advisory_store, apply_revisions
+from scanlake.advisories.scan import run_dependency_stage
 from scanlake.catalog import named_queries
+from scanlake.datasets.consolidate import consolidate
 from scanlake.datasets.export import export_runs, write_documents
 from scanlake.datasets.reader import open_dataset
+from scanlake.history.issues import issue_store, merge_scans, seed_issues
+from scanlake.ledger.calls import STAGES
+from scanlake.mining.archive import archive_outputs, archive_store, raw_outputs
+from scanlake.mining.full_run import capture_scan_and_mine
 from scanlake.mining.ingest import ingest_new_files, ingest_store
 from scanlake.mining.job import SKIPPABLE_STAGES, MiningOptions, mine
-from scanlake.mining.normalize import ALL_CORRECTIONS, NO_CORRECTIONS
+from scanlake.mining.normalize import ALL_CORRECTIONS, NO_CORRECTIONS, scan_files
 from scanlake.reports.analysis import write_analysis
 from scanlake.reports.dashboard import refresh_dashboard
 from scanlake.reports.summary import latest_report
@@ -69,14 +77,52 @@ def _mine(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError("Give --output, or --dry-run to write nothing")
     corrections = ALL_CORRECTIONS if args.corrected else NO_CORRECTIONS
     options = MiningOptions(args.only_repo, args.skip, args.dry_run, corrections)
-    run = mine(Lake(spark, args.data, args.manifest), args.output, options)
+    job = capture_scan_and_mine if args.scan and args.output else mine
+    run = job(Lake(spark, args.data, args.manifest), args.output, options)
     if args.dry_run:
-        run.pending.groupBy("stage").count().orderBy("stage").show()
+        stages = F.array_intersect(F.lit(list(STAGES)), F.collect_set("stage"))
+        work = run.pending.groupBy("repository").agg(stages).orderBy("repository")
+        for repository, needed in work.toLocalIterator():
+            print(f"{repository}: {', '.join(needed)}")
         return
     print(latest_report(run.findings))
     run.summary.show(truncate=False)
 
 
+def _scan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Scan the bills that have no report yet against the advisories; safe to repeat."""
+    bills = run_dependency_stage(Lake(spark, args.data), args.output)
+    bills.groupBy("origin", "status").count().orderBy("origin", "status").show()
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the raw tool output that an archive lacks; safe to repeat."""
+    lake, store = Lake(spark, args.data), archive_store(spark, args.output)
+    outputs = raw_outputs(lake.sarif_logs, lake.grype_reports, lake.tool_calls)
+    archive_outputs(outputs, store)
+    print(f"{store.read('outputs').count()} outputs are archived")
+
+
+def _update_advisories(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the advisory feed into a stored table; safe to repeat."""
+    store = advisory_store(spark, args.output)
+    print(f"{apply_revisions(Lake(spark, args.data).advisories, store)} new revisions")
+
+
+def _update_issues(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the scanner files into a stored table of issues; safe to repeat."""
+    lake, store = Lake(spark, args.data), issue_store(spark, args.output)
+    if args.seed and not store.next_batch_id():
+        seed_issues(lake.findings, store)
+    merge_scans(scan_files(lake.sarif_logs, lake.grype_reports), store)
+    store.read("issues").groupBy("action").count().orderBy("action").show()
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the saved datasets of partial runs into one current dataset."""
+    print(latest_report(consolidate(Lake(spark, args.data).dataset_files, args.output)))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the scanner files that a store has not finished yet; safe to repeat."""
     lake = Lake(spark, args.data)
@@ -108,8 +154,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that land in the data folder."""
     lake = Lake(spark, args.data)
     make_job, inputs = STREAM_JOBS[args.job]
-    streams = [lake.stream(name) for name in inputs]
-    make_job(lake).start(args.output, *streams, every=args.every).awaitTermination()
+    job, streams = make_job(lake), [lake.stream(name, args.output) for name in inputs]
+    if args.compact:
+        job.store(spark, args.output).compact()
+    job.start(args.output, *streams, every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,10 +196,19 @@ def _parser() -> argparse.ArgumentParser:
     mining.add_argument(
         "--skip", action="append", choices=SKIPPABLE_STAGES, default=[], help="leave a stage out"
     )
-    mining.add_argument("--dry-run", action="store_true", help="count what is left to scan")
+    mining.add_argument("--dry-run", action="store_true", help="list what is left to scan")
+    mining.add_argument(
+        "--scan", action="store_true", help="save and scan printed bills; resumable"
+    )
     mining.add_argument("--corrected", action="store_true", help="resolve levels and CWE ids")
 
     add("ingest", _ingest)
+    add("scan", _scan)
+    add("archive", _archive)
+    add("update-advisories", _update_advisories)
+    issues = add("update-issues", _update_issues)
+    issues.add_argument("--seed", action="store_true", help="start a new table from the archive")
+    add("consolidate", _consolidate)
     add("analyse", _analyse)
     add("dashboard", _dashboard)
     export = add("export", _export)
@@ -160,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 minutes'")
+    stream.add_argument("--compact", action="store_true", help="first merge the stored batches")
 
     query = add("query", _query, needs_output=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")

@@ -12,7 +12,7 @@ from scanlake.ledger.calls import of_latest_call
 from scanlake.operators.frames import stack, with_evaluated
 from scanlake.plans.lineage import materialize
 from scanlake.plans.parallel import run_together
-from scanlake.schemas import BILL_TOOL, DOCUMENT
+from scanlake.schemas import ARTIFACT, BILL_TOOL, DOCUMENT
 from scanlake.sinks.tables import write_tables
 from scanlake.sources.bills import bill_artifacts, parse_bills
 from scanlake.sources.documents import with_repository
@@ -87,6 +87,29 @@ def read_captured_bills(spark: SparkSession, output: str) -> DataFrame:
     return parse_bills(spark.read.json(f"{output}/bills", DOCUMENT))
 
 
+def latest_printed_bills(calls: DataFrame) -> DataFrame:
+    """Each ``repository``'s latest recovered output as a document, dated like its call."""
+    return _latest_documents(captures(calls).where(F.col("status") == "success")).select(
+        F.col("repo_name").alias("repository"),
+        F.concat("repo_name", F.lit(".json")).alias("file_name"),
+        "written_at",
+        F.col("document").alias("content"),
+    )
+
+
+def as_bills(documents: DataFrame) -> DataFrame:
+    """The ``artifacts`` of printed bills, each read as far as it goes, or else a ``defect``."""
+    content = F.col("content")
+    texts = F.when(is_json(content), _artifact_texts(content))
+    return with_evaluated(documents, "texts", texts).select(
+        "repository",
+        "file_name",
+        "written_at",
+        F.transform("texts", lambda text: F.from_json(text, ARTIFACT)).alias("artifacts"),
+        F.when(F.col("texts").isNull(), "no_artifacts_list").alias("defect"),
+    )
+
+
 def compare_with_saved(calls: DataFrame, bills: DataFrame) -> DataFrame:
     """Packages whose versions differ between a repository's saved and latest printed bill."""
     printed = materialize(

@@ -50,15 +50,6 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
     return outcomes.select("call_id", "repo_name", "step_name", "outcome.*").distinct()
 
 
-def final_outcomes(calls: DataFrame) -> DataFrame:
-    """The ``status`` and ``error_message`` that each step of a repository ended with."""
-    return (
-        calls.groupBy("repo_name", "step_name")
-        .agg(of_latest_call(_outcome()).alias("outcome"))
-        .select("repo_name", "step_name", "outcome.*")
-    )
-
-
 def failed_clones(calls: DataFrame) -> DataFrame:
     """Each ``repository`` whose latest attempt to clone failed."""
     return (

@@ -35,12 +35,13 @@ def processed_runs(steps: DataFrame) -> DataFrame:
 
 
 def summarize_runs(
-    steps: DataFrame, findings: DataFrame, spans: DataFrame | None = None
+    steps: DataFrame, findings: DataFrame, spans: DataFrame | None = None, count: str | None = None
 ) -> DataFrame:
     """The counters of every run that occurs in any of the tables.
 
     A run lasts from its first logged step to its last, or longer if ``spans`` has an earlier
-    ``started_at`` or a later ``finished_at`` for it.
+    ``started_at`` or a later ``finished_at`` for it. Findings that are already counted name the
+    column with their ``count``.
     """
     per_repository = steps.groupBy("run_date", "repo_name").agg(
         repository_state().alias("state"),
@@ -48,7 +49,7 @@ def summarize_runs(
         F.min("logged_at").alias("started_at"),
         F.max("logged_at").alias("finished_at"),
     )
-    per_run = findings.groupBy("run_date").agg(F.count("*").alias("n_findings"))
+    per_run = findings.groupBy("run_date").agg(F.sum(count or F.lit(1)).alias("n_findings"))
     if spans is not None:
         per_run = stack(per_run, spans.select("run_date", "started_at", "finished_at"))
     return (

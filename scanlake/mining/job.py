@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from scanlake import filesystem
 from scanlake.datasets.ordering import in_reading_order
 from scanlake.functions.times import time_literal, utc_now
-from scanlake.ledger.calls import failed_clones, final_outcomes, stage_of
+from scanlake.ledger.calls import failed_clones, stage_of
 from scanlake.ledger.runs import summarize_runs
-from scanlake.mining.normalize import NO_CORRECTIONS, Corrections, findings_of, scan_files, steps_of
+from scanlake.mining.normalize import NO_CORRECTIONS, Corrections, findings_of, scan_files
 from scanlake.mining.planning import pending_stages
-from scanlake.operators.frames import empty_frame, stack, stack_labelled
-from scanlake.plans.lineage import materialize_and_measure
+from scanlake.mining.steps import run_ledger
+from scanlake.operators.frames import empty_frame, stack_labelled
+from scanlake.plans.lineage import materialize
+from scanlake.plans.parallel import run_together
 from scanlake.schemas import (
     ARCHIVED_STEP,
     BILL_TOOL,
@@ -31,7 +34,7 @@ from scanlake.schemas import (
     RUN_SUMMARY,
     record,
 )
-from scanlake.sinks.tables import write_table, write_tables
+from scanlake.sinks.tables import write_table
 from scanlake.sources.documents import with_repository
 from scanlake.sources.lake import Lake
 from scanlake.sources.manifest import listed_repositories
@@ -62,6 +65,22 @@ class MiningOptions:
         if unknown := sorted(set(self.skip) - set(SKIPPABLE_STAGES)):
             raise ValueError(f"Cannot skip {unknown}; the stages to skip are {SKIPPABLE_STAGES}")
 
+    def selected(self, rows: DataFrame, name_column: str = "repository") -> DataFrame:
+        """The rows about the repositories that the run covers."""
+        return rows if self.only_repo is None else rows.where(F.col(name_column) == self.only_repo)
+
+    def files_of(self, tool: str, documents: DataFrame) -> DataFrame:
+        """The files of a scanner that the run reads."""
+        if tool in self.skip:
+            return empty_frame(documents.sparkSession, DOCUMENT)
+        return self.selected(with_repository(documents))
+
+    def calls_of(self, lake: Lake, repositories: DataFrame) -> DataFrame:
+        """The tool calls for ``repositories`` in the stages that the run covers."""
+        calls = lake.tool_calls.where(~stage_of(F.col("step_name")).isin(list(self.skip)))
+        names = repositories.withColumnRenamed("repository", "repo_name")
+        return self.selected(calls, "repo_name").join(names, "repo_name", "left_semi")
+
 
 @dataclass(frozen=True)
 class MiningRun:
@@ -83,47 +102,58 @@ def mine(lake: Lake, output: str, options: MiningOptions | None = None) -> Minin
         FileNotFoundError: the manifest is missing.
         FileExistsError: ``output`` is not empty.
     """
-    options = options or MiningOptions()
-    started_at = utc_now()
-    listed = _selected(listed_repositories(lake.repos), "repository", options)
-    unknown_repo = options.only_repo is not None and listed.isEmpty()
-    if unknown_repo:
-        LOG.warning("The manifest does not name the repository %r", options.only_repo)
-    if unknown_repo or options.dry_run:
-        empty = [empty_frame(lake.spark, s) for s in (MINED_FINDING, ARCHIVED_STEP, RUN_SUMMARY)]
-        return MiningRun(*empty, pending=pending_stages(lake, options.only_repo, options.skip))
+    options, started_at = options or MiningOptions(), utc_now()
+    listed = listed_in(lake, options)
+    if listed is None or options.dry_run:
+        return without_work(pending_stages(lake, options.only_repo, options.skip))
     if filesystem.list_names(lake.spark, output):
         raise FileExistsError(f"Each run needs an output of its own, but {output} is not empty")
 
-    scanned, n_findings = materialize_and_measure(
-        _scan_eligible_files(lake, listed, options), F.sum(F.array_size("findings"))
+    scanned = materialize(_scan_eligible_files(lake, listed, options))
+    steps = run_ledger(options.calls_of(lake, listed), scanned)
+    return save_run(findings_of(scanned), steps, output, started_at)
+
+
+def listed_in(lake: Lake, options: MiningOptions) -> DataFrame | None:
+    """The manifest's repositories that a run covers; None if it lacks the one asked for."""
+    listed = options.selected(listed_repositories(lake.repos))
+    if options.only_repo is not None and listed.isEmpty():
+        LOG.warning("The manifest does not name the repository %r", options.only_repo)
+        return None
+    return listed
+
+
+def without_work(pending: DataFrame) -> MiningRun:
+    """The result of a run that only lists what is ``pending``."""
+    schemas = (MINED_FINDING, ARCHIVED_STEP, RUN_SUMMARY)
+    return MiningRun(*[empty_frame(pending.sparkSession, schema) for schema in schemas], pending)
+
+
+def save_run(findings: DataFrame, steps: DataFrame, output: str, started_at: datetime) -> MiningRun:
+    """Write a run's findings in reading order and its ledger, and then its counters."""
+    spark, run_date = findings.sparkSession, F.lit(started_at.date())
+
+    def write_findings() -> DataFrame:
+        ordered = in_reading_order(findings.withColumn("run_date", run_date))
+        ordered = ordered.select(*dict.fromkeys([*MINED_FINDING.names, *findings.columns]))
+        if findings.isEmpty():
+            LOG.warning("No findings, so no findings table is written to %s", output)
+            return empty_frame(spark, ordered.schema)
+        return write_table(output, "findings", ordered)
+
+    stamped = steps.withColumns({"run_date": run_date, "logged_at": time_literal(utc_now())})
+    written_findings, written_steps = run_together(
+        spark, [write_findings, lambda: write_table(output, "step_results", stamped)]
     )
-    run_date = F.lit(started_at.date())
-    stamps = {"run_date": run_date, "logged_at": time_literal(utc_now())}
-    steps = stack(steps_of(scanned), _tool_steps(lake, listed, options))
-    tables = {"step_results": steps.withColumns(stamps)}
-    if n_findings:
-        ordered = in_reading_order(findings_of(scanned).withColumn("run_date", run_date))
-        tables["findings"] = ordered.select(*MINED_FINDING.names)
-    else:
-        LOG.warning("No findings, so no findings table is written to %s", output)
-
-    written = {"findings": empty_frame(lake.spark, MINED_FINDING)} | write_tables(output, **tables)
-    span = lake.spark.range(1, numPartitions=1).withColumns(
+    span = spark.range(1, numPartitions=1).withColumns(
         {
             "run_date": run_date,
             "started_at": time_literal(started_at),
             "finished_at": time_literal(utc_now()),
         }
     )
-    summary = summarize_runs(written["step_results"], written["findings"], span)
-    return MiningRun(**written, summary=write_table(output, "run_summary", summary))
-
-
-def _selected(rows: DataFrame, name_column: str, options: MiningOptions) -> DataFrame:
-    if options.only_repo is None:
-        return rows
-    return rows.where(F.col(name_column) == options.only_repo)
+    summary = summarize_runs(written_steps, written_findings, span)
+    return MiningRun(written_findings, written_steps, write_table(output, "run_summary", summary))
 
 
 def _scan_eligible_files(lake: Lake, listed: DataFrame, options: MiningOptions) -> DataFrame:
@@ -132,21 +162,9 @@ def _scan_eligible_files(lake: Lake, listed: DataFrame, options: MiningOptions)
     Nearly all files are eligible, so they are parsed first and the join moves their findings
     rather than their far larger text.
     """
-
-    def wanted(tool: str, documents: DataFrame) -> DataFrame:
-        if tool in options.skip:
-            return empty_frame(lake.spark, DOCUMENT)
-        return _selected(with_repository(documents), "repository", options)
-
-    logs, reports = wanted(CODE_TOOL, lake.sarif_logs), wanted(DEPENDENCY_TOOL, lake.grype_reports)
+    logs = options.files_of(CODE_TOOL, lake.sarif_logs)
+    reports = options.files_of(DEPENDENCY_TOOL, lake.grype_reports)
     cloned = listed.join(failed_clones(lake.tool_calls), "repository", "left_anti")
     with_bill = with_repository(lake.sboms).select("repository").distinct()
     eligible = stack_labelled("source_tool", {CODE_TOOL: cloned, DEPENDENCY_TOOL: with_bill})
     return scan_files(logs, reports, options.corrections).join(eligible, eligible.columns)
-
-
-def _tool_steps(lake: Lake, listed: DataFrame, options: MiningOptions) -> DataFrame:
-    calls = lake.tool_calls.where(~stage_of(F.col("step_name")).isin(list(options.skip)))
-    return final_outcomes(_selected(calls, "repo_name", options)).join(
-        listed.withColumnRenamed("repository", "repo_name"), "repo_name", "left_semi"
-    )

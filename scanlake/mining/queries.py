@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scanlake.functions.times import time_literal
 from scanlake.mining import archive, ingest, normalize, planning
+from scanlake.mining.full_run import capture_scan_and_mine
 from scanlake.mining.job import MiningOptions, mine
 from scanlake.operators.frames import stack
 from scanlake.plans.lineage import new_folder
@@ -23,6 +24,20 @@ def mine_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine(Lake(spark, data_dir), new_folder(spark, "mining")).findings.drop("run_date")
 
 
+def capture_scan_mine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save printed bills, scan those without a report, and return all findings as written."""
+    run = capture_scan_and_mine(Lake(spark, data_dir), new_folder(spark, "full-run"))
+    return run.findings.drop("run_date")
+
+
+def capture_scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step of a run from printed bills to dataset, with its outcome and output."""
+    run = capture_scan_and_mine(Lake(spark, data_dir), new_folder(spark, "full-run"))
+    return run.step_results.select(
+        "repo_name", "step_name", "call_id", "status", "output_path", "error_message"
+    )
+
+
 def mine_selected(spark: SparkSession, data_dir: str, only_repo: str = "velmora-mono") -> DataFrame:
     """Mine one repository alone, then without each scanner, and count each run's findings."""
     modes = {

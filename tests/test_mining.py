@@ -53,16 +53,38 @@ def test_a_run_writes_ordered_findings_a_ledger_and_counters(lake, out):
     ]
     failed = run.step_results.where("status = 'failed'")
     assert by_key(failed, "repo_name", "step_name") == {
+        "app": "clone",
         "lost": "clone",
         "cut": "codeql",
         "new": "codeql_db",
     }
     summary = run.summary.first()
-    assert (summary.repos_processed, summary.repos_failed) == (2, 3)
+    assert (summary.repos_processed, summary.repos_failed) == (1, 4)
     assert (summary.total_vulnerabilities, summary.n_steps) == (5, run.step_results.count())
     assert summary.started_at < summary.finished_at
 
 
+def test_the_ledger_keeps_retries_and_logs_a_file_under_its_call(spark, tmp_path, out):
+    folder = write_lake(
+        tmp_path,
+        repos=[{"path": "app"}, {"path": "cut"}],
+        tool_calls=[
+            call(step_name="grype", exit_code=1),
+            call(step_name="grype", started_at=LATER),
+            call(repo_name="cut", step_name="codeql_analyze"),
+        ],
+        sarif_logs=[CUT_LOG],
+        sboms=[bill("app")],
+        grype_reports=[report("app", "A")],
+    )
+    ledger = mine(Lake(spark, folder), out).step_results
+    assert bag(ledger, "step_name", "status", "output_path", "error_message") == {
+        ("grype", "failed", None, None): 1,
+        ("grype", "success", "data/results/vulnerabilities/app.json", None): 1,
+        ("codeql_analyze", "failed", None, "Cannot read 'cut.sarif': invalid_json"): 1,
+    }
+
+
 def test_one_repository_can_be_mined_without_some_stages(lake, out):
     run = mine(lake, out, MiningOptions(only_repo="app", skip=["codeql", "syft"]))
     assert bag(run.findings, "vulnerability_id") == {"A": 1}
