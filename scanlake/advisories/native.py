@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.advisories.matching import MATCH_KEY, is_affected, match_packages
+from scanlake.functions.expressions import bind
 from scanlake.functions.native_versions import (
     highest_key,
     lowest_key,
@@ -14,15 +15,19 @@ from scanlake.functions.native_versions import (
 )
 from scanlake.functions.text import is_blank
 from scanlake.functions.versions import in_range
+from scanlake.operators.frames import empty_frame
 from scanlake.operators.joins import lookup_join
+from scanlake.schemas import PACKAGE_REF
 
-# A full commit hash, or a short one that has both letters and digits.
-_COMMIT = r"\A(?:[0-9a-f]{40}|(?=[0-9]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{7,39})\z"
+# A whole or shortened commit hash, unless it could be a plain version.
+_COMMIT = r"\A(?![0-9]{1,18}\z)[0-9a-f]{7,40}\z"
 # Branches that follow a project's newest code.
 _MAIN_BRANCHES = ("main", "master", "trunk", "develop", "head", "latest", "nightly")
 
 
-def decide_natively(packages: DataFrame, advisories: DataFrame) -> DataFrame:
+def decide_natively(
+    packages: DataFrame, advisories: DataFrame, refs: DataFrame | None = None
+) -> DataFrame:
     """Settle the undecided matches by the rules of each ecosystem.
 
     The ``verdict`` is 'affected', 'not_affected' or still 'undecided', and ``basis`` says why:
@@ -35,10 +40,12 @@ def decide_natively(packages: DataFrame, advisories: DataFrame) -> DataFrame:
         A main branch is newer than every release; only a range without an upper end affects it.
     ``named_commit``
         The advisory names this very commit, as affected or as the fix.
+    ``known_release``
+        ``refs`` says which release the commit or branch belongs to, and that is placed instead.
     ``every_version``
         The range has no ends, so the version does not matter.
     ``unreadable_range``, ``unplaced_commit``, ``unplaced_version``
-        Undecided. Placing a commit among releases would take the project's history.
+        Undecided: neither the advisory nor ``refs`` says enough.
     """
     ecosystem, version = F.col("ecosystem"), F.col("installed_version")
     constraint = F.col("version_constraint")
@@ -51,17 +58,44 @@ def decide_natively(packages: DataFrame, advisories: DataFrame) -> DataFrame:
         parse_native_range(ecosystem, stated).alias("range"),
     )
     undecided = match_packages(packages, advisories).where(~is_affected())
+    refs = empty_frame(packages.sparkSession, PACKAGE_REF) if refs is None else refs
+    placed = F.coalesce("release", F.when(~version.rlike(_COMMIT), version))
     affected = F.col("decision.affected")
     verdict = F.when(affected, "affected").when(~affected, "not_affected").otherwise("undecided")
     return (
-        lookup_join(undecided, ranges, ["vulnerability_id"])
-        .withColumn("key", F.when(~version.rlike(_COMMIT), native_key(ecosystem, version)))
+        lookup_join(_with_releases(undecided, refs), ranges, ["vulnerability_id"])
+        .withColumn("key", bind(placed, lambda text: native_key(ecosystem, text)))
         .withColumn("decision", _decide(version, F.col("key"), constraint, F.col("range")))
         .withColumns({"verdict": verdict, "basis": F.col("decision.basis")})
         .select(*MATCH_KEY, "version_constraint", "verdict", "basis", "severity", "fixed_version")
     )
 
 
+def _with_releases(matches: DataFrame, refs: DataFrame) -> DataFrame:
+    """Add the ``release`` that the newest fitting entry of ``refs`` gives a commit or branch."""
+
+    def lookup_key(ref: Column) -> Column:
+        stem = F.when(ref.rlike(_COMMIT), F.left(ref, F.lit(7))).otherwise(ref)
+        return F.struct("ecosystem", F.lower("package_name").alias("name"), stem.alias("stem"))
+
+    version = F.col("installed_version")
+    entries = (
+        refs.dropna(subset=["ecosystem", "package_name", "ref"])
+        .groupBy(lookup_key(F.col("ref")).alias("ref_key"))
+        .agg(F.collect_set(F.struct("ref_id", "ref", "version")).alias("entries"))
+    )
+    fitting = F.filter("entries", lambda e: (e["ref"] == version) | _same_commit(e["ref"], version))
+    joined = lookup_join(
+        matches.withColumn("ref_key", lookup_key(version)), entries, ["ref_key"], "left"
+    )
+    return joined.select(*matches.columns, F.array_max(fitting)["version"].alias("release"))
+
+
+def _same_commit(one: Column, other: Column) -> Column:
+    both = one.rlike(_COMMIT) & other.rlike(_COMMIT)
+    return both & (one.startswith(other) | other.startswith(one))
+
+
 def _decide(version: Column, key: Column, constraint: Column, alternatives: Column) -> Column:
     def by(basis: str, affected: Column | bool | None = None) -> Column:
         outcome = F.lit(affected).cast("boolean")
@@ -70,10 +104,18 @@ def _decide(version: Column, key: Column, constraint: Column, alternatives: Colu
     is_commit = version.rlike(_COMMIT)
     is_main_branch = F.lower(version).isin(*_MAIN_BRANCHES)
     named = F.regexp_extract_all(constraint, F.lit(r"(?<!!)=\s*(\w+)"))
+
+    def is_this_commit(ref: Column) -> Column:
+        return _same_commit(ref, version)
+
     return (
-        F.when(is_commit & F.array_contains("fix_versions", version), by("named_commit", False))
-        .when(is_commit & F.array_contains(named, version), by("named_commit", True))
+        F.when(F.exists("fix_versions", is_this_commit), by("named_commit", False))
+        .when(F.exists(named, is_this_commit), by("named_commit", True))
         .when(alternatives.isNull(), by("unreadable_range"))
+        .when(
+            key.isNotNull() & F.isnotnull("release"),
+            by("known_release", in_range(key, alternatives)),
+        )
         .when(key.isNotNull() & is_blank(constraint), by("first_fix", in_range(key, alternatives)))
         .when(key.isNotNull(), by("version_order", in_range(key, alternatives)))
         .when(F.exists(alternatives, _spans_everything), by("every_version", True))

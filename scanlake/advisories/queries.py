@@ -21,15 +21,13 @@ def match_advisories(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_native_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide pre-releases, snapshots, shorthand ranges, branches and commits by ecosystem rules."""
     lake = Lake(spark, data_dir)
-    return decide_natively(installed_packages(lake.sboms), feed.current_advisories(lake.advisories))
+    advisories = feed.current_advisories(lake.advisories)
+    return decide_natively(installed_packages(lake.sboms), advisories, lake.package_refs)
 
 
 def dependency_scan_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dependency stage: reuse each bill's cached report, or scan the bill."""
-    lake, output = Lake(spark, data_dir), new_folder(spark, "dependency-scan")
-    advisories = feed.current_advisories(lake.advisories)
-    cache = scan.report_cache(spark, f"{output}/cache")
-    return scan.scan_bills(lake.sboms, lake.grype_reports, advisories, cache, output)
+    return scan.run_dependency_stage(Lake(spark, data_dir), new_folder(spark, "dependency-scan"))
 
 
 def scan_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

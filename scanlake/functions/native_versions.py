@@ -18,9 +18,10 @@ from scanlake.functions.versions import NUMBERS, clause, version_key
 PYTHON = "python"
 MAVEN = "java-archive"
 CARGO = "rust-crate"
+NPM = "npm"
 
-# Groups: epoch, release, qualifier. Build metadata after '+' plays no part in the order.
-_VERSION = rf"\A[vV]?(?:([0-9]{{1,9}})!)?({NUMBERS})([-._A-Za-z][-._0-9A-Za-z]*)?(?:\+\S+)?\z"
+# Groups: epoch, release, qualifier, and the label after '+', which only Python orders by.
+_VERSION = rf"\A[vV]?(?:([0-9]{{1,9}})!)?({NUMBERS})([-._A-Za-z][-._0-9A-Za-z]*)?(?:\+(\S+))?\z"
 
 # Qualifiers from earliest to latest; the empty one is the final release.
 _PYTHON_PHASES = {"a": 1, "alpha": 1, "b": 2, "beta": 2, "c": 3, "rc": 3, "pre": 3, "preview": 3}
@@ -28,10 +29,19 @@ _PYTHON_QUALIFIER = (
     r"\A(?:[-._]?(alpha|a|beta|b|rc|c|preview|pre)[-._]?([0-9]*))?"
     r"(-[0-9]+|[-._]?(?:post|rev|r)[-._]?[0-9]*)?([-._]?dev[-._]?[0-9]*)?\z"
 )
-_MAVEN_PHASES = {
-    "alpha": 1, "a": 1, "beta": 2, "b": 2, "milestone": 3, "m": 3, "rc": 4, "cr": 4,
-    "snapshot": 5, "": 6, "ga": 6, "final": 6, "release": 6, "sp": 7,
-}
+_MAVEN_PHASES = {"alpha": 1, "beta": 2, "milestone": 3, "rc": 4, "snapshot": 5, "ga": 6, "sp": 7}
+# Rewrites that spell a Maven qualifier in full, drop what equals nothing and mark its end.
+_MAVEN_SPELLINGS = (
+    (r"\A(?=[a-z])|(?<=[a-z])(?=[0-9])|(?<=[0-9])(?=[a-z])", "~"),
+    (r"\ba~", "alpha-"),
+    (r"\bb~", "beta-"),
+    (r"\bm~", "milestone-"),
+    ("[~_]", "-"),
+    (r"\bcr\b", "rc"),
+    (r"\b(?:final|release)\b", "ga"),
+    (r"(?:[-.](?:0+|ga)?)+(?=-|\z)", ""),
+    (r"\z", "-ga"),
+)
 
 # Rewrites that turn interval and hyphen notation into comparisons, applied in order.
 _NOTATIONS = (
@@ -49,15 +59,16 @@ _NOTATIONS = (
 )
 _OPERATOR = r"\A(?:~[=>]?|\^|[<>]=?|={1,3}|!=)?"
 _WILDCARD = r"(?:\.[*xX])+\z"
+_PARTIAL = r"\A[vV]?[0-9]+(?:\.[0-9]+)?\z"
 
 
 def native_key(ecosystem: Column, version: Column) -> Column:
     """The sort key of a version in its ecosystem; null if the text is not a version there."""
-    epoch, release, qualifier = (F.regexp_extract(version, _VERSION, n) for n in (1, 2, 3))
+    epoch, release, qualifier, label = (F.regexp_extract(version, _VERSION, n) for n in range(1, 5))
 
     def stage(text: Column) -> Column:
         return (
-            F.when(ecosystem == PYTHON, _python_stage(F.lower(text)))
+            F.when(ecosystem == PYTHON, _python_stage(F.lower(text), F.lower(label)))
             .when(ecosystem == MAVEN, _maven_stage(F.lower(text)))
             .otherwise(_semantic_stage(text))
         )
@@ -79,8 +90,10 @@ def highest_key() -> Column:
 def parse_native_range(ecosystem: Column, constraint: Column) -> Column:
     """A range as alternatives of clauses, like ``parse_range``; null if it cannot be read.
 
-    Beyond comparisons it reads ``^1.2``, ``~1.2``, ``~=1.2``, ``1.2.x``, ``*``, ``!=1.2``,
-    ``1.2 - 1.4`` and intervals such as ``[1.2,1.4)``.
+    Beyond comparisons it reads ``^1.2``, ``~1.2``, ``~=1.2``, ``1.2.x``, ``*``, ``!=1.2``, ``1.2 -
+    1.4`` and intervals such as ``[1.2,1.4)``. For npm and Cargo, ``1.2`` in a comparison stands for
+    all of ``1.2.x``. A Python pre-release lies below its release, so ``2.0rc1`` is inside ``<2.0``:
+    an installer would not pick it, but it does lack the fix.
     """
     rewritten = reduce(lambda text, rule: F.regexp_replace(text, *rule), _NOTATIONS, constraint)
 
@@ -97,51 +110,64 @@ def _key(epoch: Column, release: Column, stage: Column) -> Column:
     return F.struct(epoch.alias("epoch"), release.alias("release"), stage.alias("stage"))
 
 
-def _padded_number(text: Column) -> Column:
-    """The first number in the text, 0 if there is none, padded so that it sorts as text."""
-    return F.lpad(F.regexp_extract(text, "[0-9]+", 0), 32, "0")
+def _sortable_number(text: Column) -> Column:
+    """The first number in the text, 0 if there is none, as text that sorts by length and digits."""
+    digits = F.regexp_extract(text, "(?=[0-9])0*([0-9]*)", 1)
+    return F.format_string("%010d%s", F.length(digits), digits)
+
+
+def _sortable_parts(text: Column, separator: str, number_mark: str) -> Column:
+    """Words and numbers in a form that sorts part by part; the mark places numbers among words."""
+
+    def sortable(part: Column) -> Column:
+        number = F.concat(F.lit(number_mark), _sortable_number(part))
+        return F.when(part.rlike(r"\A[0-9]+\z"), number).otherwise(part)
 
+    return F.array_join(F.transform(F.split(text, separator), sortable), " ")
 
-def _python_stage(qualifier: Column) -> Column:
+
+def _python_stage(qualifier: Column, label: Column) -> Column:
     phase, number, post, dev = (
         F.regexp_extract(qualifier, _PYTHON_QUALIFIER, n) for n in (1, 2, 3, 4)
     )
     only_dev = (phase == "") & (post == "") & (dev != "")
     stage = F.concat(
         F.when(only_dev, 0).otherwise(or_default(lookup(phase, _PYTHON_PHASES), 4)).cast("string"),
-        _padded_number(number),
-        F.when(post == "", "!").otherwise(_padded_number(post)),
-        F.when(dev == "", "~").otherwise(_padded_number(dev)),
+        _sortable_number(number),
+        F.when(post == "", "!").otherwise(_sortable_number(post)),
+        F.when(dev == "", "~").otherwise(_sortable_number(dev)),
+        F.lit("+"),
+        _sortable_parts(label, "[-._]", "{"),
     )
     return F.when(qualifier.rlike(_PYTHON_QUALIFIER), stage)
 
 
 def _maven_stage(qualifier: Column) -> Column:
-    word = F.regexp_extract(qualifier, r"\A[-._]?([a-z]*)", 1)
-    # An unknown word sorts after every known phase, as letters sort after digits.
-    phase = F.coalesce(lookup(word, _MAVEN_PHASES).cast("string"), word)
-    finished = F.when(qualifier.endswith("snapshot"), "0").otherwise("1")
-    return F.concat_ws(" ", phase, _padded_number(qualifier), finished)
+    def sortable(token: Column) -> Column:
+        # Known phases come first, then other words, then numbers after '-' and those after '.'.
+        text = F.substr(token, F.lit(2))
+        number = F.concat(F.lit("~"), F.left(token, F.lit(1)), _sortable_number(text))
+        word = F.coalesce(lookup(text, _MAVEN_PHASES).cast("string"), text)
+        return F.when(text.rlike("[0-9]"), number).otherwise(word)
 
+    spelled = reduce(lambda text, rule: F.regexp_replace(text, *rule), _MAVEN_SPELLINGS, qualifier)
+    tokens = F.regexp_extract_all(spelled, F.lit(r"[-.]\w+"), 0)
+    return F.array_join(F.transform(tokens, sortable), " ")
 
-def _semantic_stage(qualifier: Column) -> Column:
-    def sortable(identifier: Column) -> Column:
-        number = F.concat(F.lit("#"), _padded_number(identifier))
-        return F.when(identifier.rlike(r"\A[0-9]+\z"), number).otherwise(identifier)
 
-    identifiers = F.split(F.regexp_replace(qualifier, r"\A-", ""), r"\.")
-    pre_release = F.array_join(F.transform(identifiers, sortable), " ")
+def _semantic_stage(qualifier: Column) -> Column:
+    pre_release = _sortable_parts(F.regexp_replace(qualifier, r"\A-", ""), r"\.", "#")
     return F.when(qualifier == "", "~").when(~qualifier.startswith("."), pre_release)
 
 
 def _clauses(ecosystem: Column, term: Column) -> Column:
     """The comparisons that one term of a range stands for; null if it cannot be read."""
     written = F.regexp_extract(term, _OPERATOR, 0)
-    is_series = term.rlike(_WILDCARD)
-    bare = F.when((ecosystem == CARGO) & ~is_series, "^").otherwise("=")
+    bare = F.when((ecosystem == CARGO) & ~term.rlike(_WILDCARD), "^").otherwise("=")
     operator = F.when(written == "", bare).when(written.startswith("="), "=").otherwise(written)
 
     version = F.regexp_replace(term, f"{_OPERATOR}|{_WILDCARD}", "")
+    is_series = term.rlike(_WILDCARD) | (ecosystem.isin(NPM, CARGO) & version.rlike(_PARTIAL))
     groups = F.split(F.regexp_extract(version, _VERSION, 2), r"\.").try_cast("array<bigint>")
     n_groups = F.array_size(groups)
     non_zero = F.transform(groups, lambda group: group > 0)
@@ -159,15 +185,14 @@ def _clauses(ecosystem: Column, term: Column) -> Column:
         # The empty stage precedes even the pre-releases of a version.
         series_start = key.withField("stage", F.lit(""))
         series_end = _key(key["epoch"], following, F.lit(""))
-        before_end = clause(F.lit("<"), series_end)
+        # A Python version without a label also stands for all its labelled builds.
+        last_build = key.withField("stage", F.regexp_replace(key["stage"], r"\+\z", "+~"))
+        relation = F.replace(operator, F.lit("!="), F.lit("<>"))
         return (
             F.when(key.isNull(), None)
-            .when(operator.rlike("[~^]"), F.array(clause(F.lit(">="), key), before_end))
-            .when(~is_series, F.array(clause(F.replace(operator, F.lit("!="), F.lit("<>")), key)))
-            .when(operator == "=", F.array(clause(F.lit(">="), series_start), before_end))
-            .when(operator == "<=", F.array(before_end))
-            .when(operator == ">", F.array(clause(F.lit(">="), series_end)))
-            .when(operator != "!=", F.array(clause(operator, series_start)))
+            .when(operator.rlike("[~^]"), F.array(clause(F.lit("="), key, series_end)))
+            .when(is_series, F.array(clause(relation, series_start, series_end)))
+            .otherwise(F.array(clause(relation, key, last_build)))
         )
 
     parsed = bind(bind(version, lambda text: native_key(ecosystem, text)), comparisons)

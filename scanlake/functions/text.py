@@ -53,8 +53,3 @@ def first_path(locations: Column) -> Column:
 def file_of(location: Column) -> Column:
     """The file of a ``path:line`` location."""
     return F.regexp_replace(location, _LINE_SUFFIX, "")
-
-
-def line_of(location: Column) -> Column:
-    """The line of a ``path:line`` location, null without one."""
-    return F.regexp_extract(location, _LINE_SUFFIX, 1).try_cast("bigint")

@@ -39,9 +39,13 @@ def newest_version(version: Column) -> Column:
     return F.min(F.when(is_plain(version), candidate))["text"]
 
 
-def clause(operator: Column, bound: Column) -> Column:
-    """One comparison of a range: an operator and the key of the version it compares with."""
-    return F.struct(operator.alias("operator"), bound.alias("bound"))
+def clause(operator: Column, bound: Column, upper: Column | None = None) -> Column:
+    """One comparison of a range: an operator and the key of the version it compares with.
+
+    With ``upper``, all keys from ``bound`` to that one count as equal to the version.
+    """
+    upper = bound if upper is None else upper
+    return F.struct(operator.alias("operator"), bound.alias("bound"), upper.alias("upper"))
 
 
 def parse_range(constraint: Column) -> Column:
@@ -66,8 +70,8 @@ def in_range(key: Column, alternatives: Column) -> Column:
     """Whether a version key meets every clause of at least one alternative."""
 
     def holds(comparison: Column) -> Column:
-        bound = comparison["bound"]
-        relation = F.when(key < bound, "<").when(key > bound, ">").when(key == bound, "=")
+        bound, upper = comparison["bound"], comparison["upper"]
+        relation = F.when(key < bound, "<").when(key > upper, ">").when(key <= upper, "=")
         return comparison["operator"].contains(relation)
 
     return F.exists(alternatives, lambda clauses: F.forall(clauses, holds))

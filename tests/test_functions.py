@@ -30,7 +30,6 @@ def test_only_four_characters_are_white_space():
 
 def test_a_location_splits_at_its_last_line_number():
     check(text.file_of, {"a.py:3:4": "a.py:3", "unknown": "unknown", "a.py:": "a.py:"})
-    check(text.line_of, {"a.py:3:4": 4, "unknown": None})
 
 
 def test_levels_map_to_severities():
@@ -99,6 +98,12 @@ def test_json_must_be_exactly_one_value():
     check(strict_json.is_json, dict.fromkeys(valid, True) | dict.fromkeys([*invalid, None], False))
 
 
+def test_a_huge_value_does_not_break_a_document(spark):
+    text = F.concat(F.lit('{"name":"'), F.repeat(F.lit("x"), F.col("id")), F.lit('"}'))
+    name = strict_json.parse_object(text, record(name=TEXT))["name"]
+    assert spark.range(21_000_000, 21_000_001).select(F.length(name)).first()[0] == 21_000_000
+
+
 def test_an_object_must_fit_its_layout():
     layout = record(items=records(name=TEXT, line=LONG))
     sound = ["{}", '{"items":[null,{"name":7}],"other":[[]]}', '{"malformed":1,"_seal":{}}']
@@ -172,6 +177,7 @@ def test_python_versions_sort_as_the_packaging_library_sorts_them():
         ["", "a", "A1", "-beta.2", "c1", "rc10", "_preview2"],
         ["", "-1", ".post", "rev2"],
         ["", "dev", ".dev12"],
+        ["", "+abc.2", "+abc.10", "+5"],
     ]
     ascending = sorted(map("".join, product(*parts)), key=Version)
     keys = evaluate(lambda v: native_versions.native_key(F.lit("python"), v), ascending)
@@ -190,6 +196,15 @@ def test_shorthand_ranges():
         ("npm", "1.2.x || >=3 <4", "1.2 1.2.7 3.5", "1.3 4"),
         ("npm", "1.2 - 1.4", "1.2 1.4.9", "1.1 1.5"),
         ("npm", "*", "0 99", ""),
+        ("npm", "1.2", "1.2.5", "1.3"),
+        ("npm", ">=1.0 <=1.2", "1.2.5", "1.3"),
+        ("npm", ">1.2 <2", "1.3.0", "1.2.5"),
+        ("npm", f">1.0.0-rc.{'9' * 40}", f"1.0.0-rc.1{'0' * 40}", f"1.0.0-rc.{'9' * 39}8"),
+        ("python", "==1.0+xyz", "1.0+XYZ", "1.0+abc 1.0"),
+        ("python", "<=1.0", "1.0+abc", "1.0.post1"),
+        ("python", "!=1.2.*", "1.3rc1 1.1", "1.2.7 1.2rc1"),
+        ("java-archive", ">1.0-rc1.1", "1.0-rc1.2", "1.0-rc1.1.0 1.0-rc1"),
+        ("java-archive", "<=1.0-beta-1-1", "1.0-b1", "1.0-beta-1-2"),
         ("rust-crate", "1.2", "1.2 1.9", "1.1 2"),
         ("python", "~=1.4.2", "1.4.2 1.4.9", "1.5 1.4.1"),
         ("python", "~= 1.4", "1.9", "2"),
