@@ -1,160 +1,229 @@
 """Code findings followed across edits that change their location.
 
-A *stay* is a stretch of a repository's consecutive code scans in which a rule fires at one
-location. When a stay ends just as another stay of the same rule begins, the two are linked if the
-place looks like the same code. Links are one to one, and no step forms all pairs of stays.
+A *stay* is a stretch of a repository's consecutive scans in which a rule gives one message at one
+location. When a stay ends just as another stay of the same rule begins, the two are linked if they
+share a *clue*, such as their file and message. Strong clues go first, and weaker ones only see what
+is left. Links are one to one, and no step forms all pairs of stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanlake.functions.expressions import or_default
-from scanlake.functions.text import base_name, file_of, folders_of, line_of, non_empty
-from scanlake.history.sightings import follow, scan_at, sighting_on, stretches
+from scanlake.functions.expressions import or_default, or_empty
+from scanlake.functions.text import base_name, folders_of, non_empty
+from scanlake.history.sightings import follow, scan_at, stretches
 from scanlake.operators.frames import stack
 from scanlake.operators.graph import connected_components
-from scanlake.plans.lineage import materialize
+from scanlake.operators.joins import lookup_join
+from scanlake.plans.lineage import materialize, materialize_as_table
 from scanlake.schemas import CODE_TYPE
 
 _PLACE = ["repository", "vulnerability_id", "location"]
-_MOMENT = ["repository", "vulnerability_id", "scan"]
-
-
-def track_moves(findings: DataFrame, max_shift: int = 200) -> DataFrame:
+_MOMENT = ["repository", "vulnerability_id", "run_date"]
+_LINE = r":([1-9][0-9]{0,8})\z"
+
+# The passes, each with its clues from strongest to weakest.
+_WITHIN_FILES = (
+    [("file", "carried_line", "message")],
+    [("file", "message")],
+    [("file", "line"), ("file",)],
+)
+_ACROSS_FILES = (
+    [("name", "line", "message"), ("folder", "line", "message"), ("name", "message")],
+    [("folder", "message")],
+)
+
+
+def track_moves(findings: DataFrame, diffs: DataFrame | None = None) -> DataFrame:
     """One row per stay, with how it came about and the track that it belongs to.
 
-    ``arrival`` is 'new', or names the link from the ``previous_location``:
-
-    ``line_shifted``
-        Same file, at most ``max_shift`` lines away.
-    ``file_moved``
-        Same file name in another folder, at most ``max_shift`` lines away.
-    ``file_renamed``
-        Same folder and same line under another file name.
+    ``arrival`` is 'new', or says how the stay differs from its ``previous_location``: 'same_place'
+    (the message or the file's other lines changed), 'line_shifted', 'file_moved' or 'file_renamed'.
+    Distance only ranks candidates, and never rules out the only one. Linked stays share a
+    ``track_id``, and ``tracked_since`` is the first run of the earliest of them.
 
-    The messages of linked stays must not differ. Linked stays share a ``track_id``, and
-    ``tracked_since`` is the first run of the earliest of them.
+    Where ``diffs`` describe a scan's edits, they carry each location forward before any clue is
+    compared, and no move between files is guessed.
     """
-    stays = materialize(_stays(findings))
-    ends = _ends(stays)
-    before, after = F.col("before"), F.col("after")
-    plausible = (F.abs(after["line"] - before["line"]) <= max_shift) & or_default(
-        after["message"] == before["message"], True
-    )
-    candidates = stack(_within_files(ends), _across_files(ends)).where(plausible)
-    links = materialize(_best_for("after", _best_for("before", candidates)))
-
-    edges = links.select(before["stay"].alias("source"), after["stay"].alias("target"))
+    stays = materialize(_stays(findings, diffs))
+    links = _link(_ends(stays, diffs), exact_first=diffs is not None)
+    edges = links.select(F.col("before").alias("source"), F.col("stay").alias("target"))
     tracks = connected_components(edges).withColumnRenamed("node", "stay")
-    arrivals = links.select(
-        after["stay"].alias("stay"),
-        "arrival",
-        before["stay"]["location"].alias("previous_location"),
+
+    location, previous = F.col("location"), F.col("before.location")
+    arrival = (
+        F.when(previous.isNull(), "new")
+        .when(previous == location, "same_place")
+        .when(_file(previous) == _file(location), "line_shifted")
+        .when(base_name(_file(previous)) == base_name(_file(location)), "file_moved")
+        .otherwise("file_renamed")
     )
     first_stay = F.coalesce("component", "stay")
     return (
-        stays.join(arrivals, "stay", "left")
+        stays.join(links, "stay", "left")
         .join(tracks, "stay", "left")
         .select(
             *_PLACE,
             "first_run",
             "last_run",
             "n_runs",
-            or_default(F.col("arrival"), "new").alias("arrival"),
-            "previous_location",
+            arrival.alias("arrival"),
+            previous.alias("previous_location"),
             F.md5(F.to_json(first_stay)).alias("track_id"),
             first_stay["first_run"].alias("tracked_since"),
         )
     )
 
 
-def _stays(findings: DataFrame) -> DataFrame:
-    code = findings.where(F.col("type") == CODE_TYPE)
-    scans = code.select("repository", "run_date").distinct()
-    # One message stands for a place in a run, however many different ones it has.
-    message = F.min(F.crc32(non_empty(F.col("description")))).alias("message")
-    places = code.groupBy(*_PLACE, "run_date").agg(message)
-    first_run, last_run = scan_at(F.col("first")), scan_at(F.col("last"))
-    return stretches(follow(places, scans, _PLACE, F.col("message"))).select(
+def _file(location: Column) -> Column:
+    return F.regexp_replace(location, _LINE, "")
+
+
+def _stays(findings: DataFrame, diffs: DataFrame | None) -> DataFrame:
+    """A finding of any type shows that a scan took place. An edit of its file ends a stay."""
+    scans = findings.select("repository", "run_date").distinct()
+    code = findings.where(F.col("type") == CODE_TYPE).withColumns(
+        {"message": F.crc32(non_empty(F.col("description"))), "edition": F.lit(0)}
+    )
+    if diffs is not None:
+        edits = diffs.groupBy("repository", "old_path").agg(
+            F.collect_set("run_date").alias("edits")
+        )
+        code = code.withColumn("old_path", _file(F.col("location")))
+        so_far = F.filter(or_empty(F.col("edits")), lambda day: day <= F.col("run_date"))
+        code = lookup_join(code, edits, ["repository", "old_path"], "left", reread=True)
+        code = code.withColumn("edition", F.array_size(so_far))
+
+    key, first_run = [*_PLACE, "message", "edition"], scan_at(F.col("first")).alias("first_run")
+    return stretches(follow(code, scans, key)).select(
         *_PLACE,
-        "first",
+        "message",
         "n_runs",
-        first_run.alias("first_run"),
-        last_run.alias("last_run"),
-        sighting_on(first_run)["message"].alias("first_message"),
-        sighting_on(last_run)["message"].alias("last_message"),
+        first_run,
+        scan_at(F.col("last")).alias("last_run"),
+        scan_at(F.col("last") + 1).alias("gone_on"),
         # The date comes first, so that the least stay of a track is its earliest.
-        F.struct(first_run.alias("first_run"), *_PLACE).alias("stay"),
+        F.struct(first_run, *key).alias("stay"),
     )
 
 
-def _ends(stays: DataFrame) -> DataFrame:
-    """Each stay that has a line twice: where it ``begins``, and at the first scan without it."""
+def _ends(stays: DataFrame, diffs: DataFrame | None) -> DataFrame:
+    """Each stay where it ``begins``, and again at the first scan without it."""
     location, begins = F.col("location"), F.col("begins")
-    scan = F.col("first") + F.when(begins, 0).otherwise(F.col("n_runs"))
-    message = F.when(begins, F.col("first_message")).otherwise(F.col("last_message"))
-    return (
-        stays.withColumns({"file": file_of(location), "line": line_of(location)})
-        .where(F.col("line").isNotNull())
-        .withColumn("begins", F.explode(F.lit([True, False])))
-        .withColumns({"scan": scan, "end": F.struct("stay", "line", message.alias("message"))})
-        .select(*_MOMENT, "begins", "file", "line", "end")
+    ends = (
+        stays.withColumn("begins", F.explode(F.lit([True, False])))
+        .withColumns(
+            {
+                "run_date": F.when(begins, F.col("first_run")).otherwise(F.col("gone_on")),
+                "file": _file(location),
+                "line": or_default(F.regexp_extract(location, _LINE, 1).try_cast("bigint"), 0),
+            }
+        )
+        .withColumns({"carried_line": F.col("line"), "may_guess": F.col("line") > 0})
+        .where(F.col("run_date").isNotNull())
+    )
+    ends = ends if diffs is None else _carried(ends, diffs)
+    return ends.select(
+        *_MOMENT, "stay", "begins", "file", "line", "carried_line", "message", "may_guess"
     )
 
 
-def _within_files(ends: DataFrame) -> DataFrame:
-    """Pair the stays of a file in line order if as many end as begin, else by nearest line."""
-    in_file = Window.partitionBy(*_MOMENT, "file")
-    begins, line = F.col("begins"), F.col("line")
-    balanced = F.count_if(begins).over(in_file) == F.count_if(~begins).over(in_file)
-    downwards = in_file.orderBy("line", "end")
-    turn = F.when(begins, F.count_if(begins).over(downwards)).otherwise(
-        F.count_if(~begins).over(downwards)
-    )
-    old_line = F.when(~begins, line)
-    above = F.max(old_line).over(downwards)
-    below = F.min(old_line).over(in_file.orderBy(F.desc("line")))
-    nearest = F.when(below - line < line - above, below).otherwise(F.coalesce(above, below))
+def _carried(ends: DataFrame, diffs: DataFrame) -> DataFrame:
+    """Move the stays that end to where the scan's diffs put them; a deleted file carries nothing.
 
-    # Partners get the same mark: their turn in the file, or the old line nearest to both.
-    marked = ends.withColumn("mark", F.when(balanced, turn).otherwise(nearest))
-    closest_new = F.when(begins, F.struct(F.abs(line - F.col("mark")), "end"))
-    return marked.groupBy(*_MOMENT, "file", "mark").agg(
-        F.min(F.when(~begins, F.col("end"))).alias("before"),
-        F.min(closest_new)["end"].alias("after"),
-        F.lit("line_shifted").alias("arrival"),
-        F.lit(0).alias("preference"),
+    A line that was itself rewritten has no ``carried_line``, and is looked for near its hunk.
+    """
+    whole = F.filter("hunks", lambda h: (h["start"] + h["removed"] + h["added"]).isNotNull())
+    edits = diffs.select(
+        "repository",
+        "run_date",
+        F.col("old_path").alias("file"),
+        F.lit(False).alias("begins"),
+        "new_path",
+        or_empty(F.array_distinct(whole)).alias("hunks"),
+    ).distinct()
+    described = diffs.select("repository", "run_date", F.lit(True).alias("described")).distinct()
+    joined = lookup_join(
+        ends, edits, ["repository", "run_date", "file", "begins"], "left", reread=True
+    )
+    joined = lookup_join(joined, described, ["repository", "run_date"], "left")
+
+    line, hunks = F.col("line"), or_empty(F.col("hunks"))
+    above = F.filter(hunks, lambda hunk: hunk["start"] + hunk["removed"] <= line)
+    moved = F.aggregate(above, line, lambda at, hunk: at + hunk["added"] - hunk["removed"])
+    lost = F.exists(hunks, lambda h: (h["start"] <= line) & (line < h["start"] + h["removed"]))
+    return joined.where(F.col("hunks").isNull() | F.col("new_path").isNotNull()).withColumns(
+        {
+            "file": F.coalesce("new_path", "file"),
+            "line": F.when(line > 0, moved).otherwise(0),
+            "carried_line": F.when(line == 0, 0).when(~lost, moved),
+            "may_guess": F.col("may_guess") & F.col("described").isNull(),
+        }
     )
 
 
-def _across_files(ends: DataFrame) -> DataFrame:
-    """Pair stays that alone share a clue; an ambiguous clue links nothing."""
-    name, folder = base_name(F.col("file")), F.array_join(folders_of(F.col("file")), "/")
-    # From strongest to weakest.
-    clues = [
-        ("file_moved", F.concat_ws(":", name, "line")),
-        ("file_renamed", F.concat_ws(":", folder, "line")),
-        ("file_moved", name),
-    ]
-    described = [
-        F.struct(F.lit(place).alias("preference"), F.lit(kind).alias("arrival"), key.alias("clue"))
-        for place, (kind, key) in enumerate(clues)
-    ]
+def _link(ends: DataFrame, exact_first: bool) -> DataFrame:
+    """For each ``stay`` that continues another, the one ``before`` it."""
+    ends, links = materialize_as_table(ends), []
+    for clues in (*_WITHIN_FILES[not exact_first :], *_ACROSS_FILES):
+        free = ends.where("may_guess") if clues in _ACROSS_FILES else ends
+        if links:
+            taken = stack(*links).select(
+                F.stack(F.lit(2), "before", F.lit(False), "stay", F.lit(True))
+            )
+            free = free.join(taken.toDF("stay", "begins"), ["stay", "begins"], "left_anti")
+        pairs = _pairs(free, clues)
+        pairs = _best_for("stay", _best_for("before", pairs)) if len(clues) > 1 else pairs
+        links.append(materialize_as_table(pairs.select("before", "stay")))
+    return stack(*links)
+
 
-    def only(side: Column) -> Column:
-        return F.when(F.count_if(side) == 1, F.min(F.when(side, F.col("end"))))
+def _pairs(ends: DataFrame, clues: Sequence[Sequence[str]]) -> DataFrame:
+    """Pair the ends that share a clue: in line order if as many end as begin, else by nearness.
 
+    A clue that points to several files on either side is ambiguous, and links nothing.
+    """
+    begins, line, file = F.col("begins"), F.col("line"), F.col("file")
+    described = F.array(*[F.md5(F.to_json(F.struct(*clue))) for clue in clues])
+    ends = ends.withColumns({"name": base_name(file), "folder": folders_of(file)})
+    ends = ends.select("*", F.posexplode(described).alias("preference", "clue"))
+
+    group = [*_MOMENT, "preference", "clue"]
+    alike = Window.partitionBy(group)
+    downwards = alike.orderBy("line", "stay")
+    old_file, new_file, old_line = F.when(~begins, file), F.when(begins, file), F.when(
+        ~begins, line
+    )
+    clear = [F.min(side).over(alike) == F.max(side).over(alike) for side in (old_file, new_file)]
+    balanced = F.count_if(begins).over(alike) == F.count_if(~begins).over(alike)
+    turns = [F.count_if(side).over(downwards) for side in (begins, ~begins)]
+    above = F.max(old_line).over(downwards)
+    below = F.min(old_line).over(alike.orderBy(F.desc("line")))
+    nearest = F.when(below - line < line - above, below).otherwise(F.coalesce(above, below))
+    # Partners get the same mark: their turn in the file, or the old line nearest to both.
+    mark = F.when(~balanced, nearest).when(begins, turns[0]).otherwise(turns[1])
+
+    closest_new = F.when(begins, F.struct(F.abs(line - F.col("mark")), "stay", "line"))
+    same_message = or_default(F.col("old.stay.message") == F.col("new.stay.message"), True)
     return (
-        ends.select("*", F.inline(F.array(*described)))
-        .groupBy(*_MOMENT, "preference", "arrival", "clue")
-        .agg(only(~F.col("begins")).alias("before"), only(F.col("begins")).alias("after"))
+        ends.withColumns({"mark": mark, "clear": clear[0] & clear[1]})
+        .where("clear")
+        .groupBy(*group, "mark")
+        .agg(
+            F.min(F.when(~begins, F.struct("stay", "line"))).alias("old"),
+            F.min(closest_new).alias("new"),
+        )
+        .where(same_message | (F.col("old.line") == F.col("new.line")))
+        .select(F.col("old.stay").alias("before"), "new.stay", "preference")
+        .dropna()
     )
 
 
-def _best_for(side: str, candidates: DataFrame) -> DataFrame:
-    """Keep the strongest of the at most four candidates that a stay has on one ``side``."""
-    by_strength = Window.partitionBy(F.col(side)["stay"]).orderBy("preference")
-    chosen = candidates.withColumn("choice", F.row_number().over(by_strength))
-    return chosen.where(F.col("choice") == 1).select("before", "after", "arrival", "preference")
+def _best_for(side: str, pairs: DataFrame) -> DataFrame:
+    """Keep the strongest of the pairs, at most one per clue, that a stay has on one ``side``."""
+    choice = F.row_number().over(Window.partitionBy(side).orderBy("preference"))
+    return pairs.withColumn("choice", choice).where(F.col("choice") == 1).drop("choice")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scanlake.history import episodes, issues
+from scanlake.history import episodes, issues, verification
 from scanlake.history.moves import track_moves
 from scanlake.mining.normalize import scan_files
 from scanlake.plans.lineage import new_folder
+from scanlake.schemas import CODE_TYPE
 from scanlake.sinks.tables import write_table
 from scanlake.sources.lake import Lake
 
@@ -46,6 +48,19 @@ def time_to_fix(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.fix_times(history, lake.step_results)
 
 
+def fix_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check closed dependency issues against today's bills: removed, safe or still installed?"""
+    lake = Lake(spark, data_dir)
+    closed = verification.closed_issues(lake.findings, lake.step_results)
+    return verification.verify_fixes(closed, lake.sboms, lake.advisories)
+
+
+def track_edited_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the findings of development copies through the diffs between their scans."""
+    lake = Lake(spark, data_dir)
+    return track_moves(lake.code_findings.withColumn("type", F.lit(CODE_TYPE)), lake.code_diffs)
+
+
 def track_moved_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow code findings across runs when their line shifts or their file is renamed."""
     return track_moves(Lake(spark, data_dir).findings)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from datetime import timedelta
+from itertools import count
 
 import pytest
 
@@ -115,7 +116,8 @@ def test_moves_are_recognised_only_where_they_are_plausible():
             {("a:50", "a:47", "line_shifted"), ("a:90", "a:87", "line_shifted")},
         ),
         "one is added": (["a:50", "a:10 a:53"], {("a:50", "a:53", "line_shifted")}),
-        "too far": (["a:10", "a:900"], set()),
+        "far, but the only one": (["a:10", "a:900"], {("a:10", "a:900", "line_shifted")}),
+        "renamed and shifted": (["s/a:10", "s/b:11"], {("s/a:10", "s/b:11", "file_renamed")}),
         "still there": (["a:10", "a:10 a:12"], set()),
         "ambiguous": (["x/a:10", "y/a:10 z/a:10"], set()),
         "after a gap": (["a:10 unknown", "unknown", "a:11"], set()),
@@ -157,3 +159,66 @@ def test_tracks_recover_the_identity_of_randomly_edited_findings():
     pairs = {(row.track_id, truth[row.location, row.first_run]) for row in tracked}
     assert len(pairs) == len({track for track, _ in pairs}) == len(set(truth.values()))
     assert sum(row.n_runs for row in tracked) == len(truth)
+
+
+def test_neighbours_that_shift_onto_each_other_keep_their_identity():
+    places = [(0, 10, "x"), (0, 20, "y"), (1, 20, "x"), (1, 30, "y")]
+    rows = [code_finding(f"a:{n}", run_date=week(run), description=text) for run, n, text in places]
+    tracked = track_moves(table("findings", *rows)).where("arrival != 'new'")
+    assert by_key(tracked, "previous_location", "location") == {"a:10": "a:20", "a:20": "a:30"}
+
+
+def test_a_scan_without_code_findings_ends_a_track():
+    rows = [
+        code_finding("a:10"),
+        finding(run_date=week(4)),
+        code_finding("a:150", run_date=week(9)),
+    ]
+    assert bag(track_moves(table("findings", *rows)), "arrival") == {"new": 2}
+
+
+def edited_project(draw: random.Random) -> tuple[dict, list[dict]]:
+    """Files with close neighbours that are shifted, renamed, fixed and added to, all at once."""
+    truth, diffs, serial = {}, [], count()
+    for file in range(60):
+        path = f"d{file // 2}/f{file}.py"
+        lines = {next(serial): line for line in draw.sample(range(1, 40), draw.randint(1, 5))}
+        for run in range(6):
+            truth |= {(f"{path}:{line}", week(run)): who for who, line in lines.items()}
+            old_path, start, added = path, draw.randint(1, 50), draw.choice([0, 1, 3, 10, 400])
+            path = draw.choices([path, f"new/{path}", f"{path}x"], [8, 1, 1])[0]
+            lines = {k: n + added * (n >= start) for k, n in lines.items() if draw.random() > 0.08}
+            if draw.random() < 0.2:
+                lines[next(serial)] = max(lines.values(), default=0) + draw.randint(1, 30)
+            hunks = [{"start": start, "removed": 0, "added": added}] * 2 + [None, {"start": 1}]
+            edit = {"old_path": old_path, "new_path": path, "hunks": hunks}
+            diffs += [{"repository": "app", "run_date": week(run + 1)} | edit] * 2
+    return truth, diffs
+
+
+@pytest.mark.parametrize(("with_diffs", "bar"), [(False, 0.9), (True, 0.98)])
+def test_precision_and_recall_under_mixed_edits(with_diffs, bar):
+    truth, diffs = edited_project(random.Random(9))
+    rows = [
+        code_finding(location, run_date=day, description=f"message {who % 3}")
+        for (location, day), who in truth.items()
+    ]
+    tracked = track_moves(
+        table("findings", *rows), table("code_diffs", *diffs) if with_diffs else None
+    )
+    found = {
+        (row.location, row.first_run + timedelta(weeks=run)): row.track_id
+        for row in tracked.collect()
+        for run in range(row.n_runs)
+    }
+
+    def moves(identities: dict) -> set:
+        place = {(who, day): location for (location, day), who in identities.items()}
+        steps = [
+            (day, at, place.get((who, day + timedelta(7)))) for (who, day), at in place.items()
+        ]
+        return {(day, at, then) for day, at, then in steps if then not in (None, at)}
+
+    right = len(moves(found) & moves(truth))
+    assert found.keys() == truth.keys()
+    assert min(right / len(moves(found)), right / len(moves(truth))) >= bar
