@@ -13,17 +13,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scanlake import filesystem
 from scanlake.operators.frames import empty_frame, group_by_wide_key, stack
+from scanlake.operators.joins import lookup_join
 from scanlake.plans.parallel import run_together
-from scanlake.schemas import FLAG, TEXT, record
+from scanlake.schemas import FLAG, INT, TEXT, record
 
 _DELETED = "_deleted"
+_BUCKET = "bucket"
 _SNAPSHOT = "-snapshot"
+_COMPACTED = f"-compacted{_SNAPSHOT}"
 
 
 class _Batches(ABC):
@@ -82,10 +85,19 @@ class _Batches(ABC):
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a :class:`Store`. With a ``key`` its rows are upserted, without one appended."""
+    """A table of a :class:`Store`. With a ``key`` its rows are upserted, without one appended.
+
+    With ``bucket_by``, one column of any key, its files are grouped by a hash of that column.
+    """
 
     schema: StructType
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    n_buckets: int = 16
+
+    def bucket(self) -> Column:
+        """The bucket that a row lies in."""
+        return F.pmod(F.hash(self.bucket_by), self.n_buckets).alias(_BUCKET)
 
 
 def replacing(stale_keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -112,16 +124,26 @@ class Store(_Batches):
 
     def locations(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        batches = self._since_snapshot() if self.tables[name].key else self._committed()
+        batches = self._since(_SNAPSHOT if self.tables[name].key else _COMPACTED)
         return [self._folder(name, batch) for batch in batches]
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later commits do not change the returned frame."""
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now; later commits do not change the returned frame.
+
+        ``only`` narrows a bucketed table to the values that it has in the column ``bucket_by``.
+        Other buckets are then not opened, and other keys are not merged.
+        """
         table, folders = self.tables[name], self.locations(name)
+        schema = record(table.schema, **{_DELETED: FLAG, _BUCKET: INT})
+        versions = self._load(name, folders, schema, "parquet")
+        if only is not None:
+            wanted = only.select(table.bucket_by).distinct()
+            buckets = [bucket for (bucket,) in only.select(table.bucket()).distinct().collect()]
+            nearby = versions.where(F.col(_BUCKET).isin(buckets))
+            versions = lookup_join(nearby, wanted, wanted.columns, "left_semi", reread=True)
         if not table.key:
-            return self._load(name, folders, table.schema, "parquet").drop("batch")
+            return versions.select(*table.schema.names)
 
-        versions = self._load(name, folders, record(table.schema, **{_DELETED: FLAG}), "parquet")
         if len(folders) > 1:
             values = F.struct(*versions.drop(*table.key).columns)
             newest = F.max_by(values, F.struct("batch", ~F.col(_DELETED))).alias("newest")
@@ -130,7 +152,7 @@ class Store(_Batches):
 
     def commit(self, changes: Mapping[str, DataFrame], batch_id: int | None = None) -> None:
         """Append or upsert a batch of rows in every table; a key may occur once in it."""
-        snapshot = len(self._since_snapshot()) >= self.snapshot_every
+        snapshot = len(self._since(_SNAPSHOT)) >= self.snapshot_every
         rows = {name: self._rows_to_write(name, changes[name], snapshot) for name in self.tables}
         self._commit_rows(rows, batch_id, snapshot)
 
@@ -139,32 +161,58 @@ class Store(_Batches):
         rows = {name: self._rows_to_write(name, contents[name], False) for name in self.tables}
         self._commit_rows(rows, None, snapshot=True)
 
+    def compact(self) -> None:
+        """Rewrite every table into one folder of well-sized files, while no other writer runs.
+
+        This takes no batch id of its own, so a stream can go on from where it stopped.
+        """
+        if not (committed := self._committed()):
+            return
+        number, token, *_ = committed[-1].split("-")
+        turn = sum(name.startswith(number) for name in committed)
+        batch = f"{number}-{token}-z{turn:06d}{uuid.uuid4().hex[:6]}{_COMPACTED}"
+        for name in self.tables:
+            rows = self._rows_to_write(name, self.read(name).hint("rebalance"), False)
+            _write_parquet(rows, self._folder(name, batch))
+        if self._committed() != committed:
+            raise FileExistsError(f"Another writer has committed to {self.root}")
+        filesystem.create_marker(self.spark, f"{self.root}/_commits/{batch}")
+
     def _commit_rows(
         self, rows: Mapping[str, DataFrame], batch_id: int | None, snapshot: bool
     ) -> None:
         self._commit(
             self.next_batch_id() if batch_id is None else batch_id,
             rows,
-            lambda frame, folder: frame.write.parquet(folder),
+            _write_parquet,
             _SNAPSHOT if snapshot else "",
         )
 
     def _rows_to_write(self, name: str, change: DataFrame, with_unchanged: bool) -> DataFrame:
         table = self.tables[name]
+        columns = [*table.schema.names, *([table.bucket()] if table.bucket_by else [])]
         if not table.key:
-            return change.select(*table.schema.names)
+            return change.select(columns)
         if _DELETED not in change.columns:
             change = change.withColumn(_DELETED, F.lit(False))
         if with_unchanged:
             key = F.struct(*table.key).alias("_key")
             stored = self.read(name).select("*", key, F.lit(False).alias(_DELETED))
             change = stack(change, stored.join(change.select(key), "_key", "left_anti"))
-        return change.select(*table.schema.names, _DELETED)
+        return change.select(*columns, _DELETED)
 
-    def _since_snapshot(self) -> list[str]:
+    def _since(self, suffix: str) -> list[str]:
+        """The last committed batch whose name has ``suffix``, and all after it."""
         names = self._committed()
-        snapshots = [place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)]
-        return names[max(snapshots, default=0) :]
+        starts = [place for place, name in enumerate(names) if name.endswith(suffix)]
+        return names[max(starts, default=0) :]
+
+
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    if _BUCKET in rows.columns:
+        rows.hint("rebalance", _BUCKET).write.parquet(folder, partitionBy=_BUCKET)
+    else:
+        rows.write.parquet(folder)
 
 
 class RunStore(_Batches):

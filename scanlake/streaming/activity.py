@@ -13,7 +13,6 @@ from scanlake.ledger.calls import call_failed
 from scanlake.ledger.runs import repository_state
 from scanlake.operators.batches import not_yet_stored
 from scanlake.operators.frames import stack
-from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import materialize
 from scanlake.schemas import DATE, FLAG, LONG, TEXT, TIME, record
 from scanlake.sinks.stores import Store, Table, replacing
@@ -58,8 +57,7 @@ def scan_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
 
     def changes(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         new = materialize(not_yet_stored(batch, store.read("calls"), "started_at"))
-        busy = new.select("repo_name").distinct()
-        touched = lookup_join(store.read("sessions"), busy, ["repo_name"], "left_semi")
+        touched = store.read("sessions", only=new)
         merged = _merge_spans(stack(touched, _short_spans(new, gap)), gap)
         stale = touched.select("repo_name", "first_call_at")
         return {"calls": new, "sessions": replacing(stale, merged)}
@@ -67,8 +65,9 @@ def scan_sessions(gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     def slim(calls: DataFrame) -> DataFrame:
         return calls.withColumn("failed", call_failed()).select(*_SEEN_CALL.names)
 
-    sessions = Table(SESSION, ("repo_name", "first_call_at"))
-    return StreamJob({"sessions": sessions, "calls": Table(_SEEN_CALL)}, slim, changes)
+    sessions = Table(SESSION, ("repo_name", "first_call_at"), bucket_by="repo_name")
+    tables = {"sessions": sessions, "calls": Table(_SEEN_CALL)}
+    return StreamJob(tables, slim, changes, holds_state=False)
 
 
 def _short_spans(calls: DataFrame, gap: timedelta) -> DataFrame:

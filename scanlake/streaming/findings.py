@@ -7,9 +7,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scanlake.functions.expressions import or_default
 from scanlake.functions.severity import is_priority, normal_severity, severity_of_rank, worst_rank
-from scanlake.functions.times import as_instant, as_utc_time
 from scanlake.operators.batches import not_yet_stored
+from scanlake.operators.frames import stack
+from scanlake.plans.lineage import materialize
 from scanlake.schemas import ARCHIVED_FINDING, DATE, ISSUE_KEY, LONG, TEXT, TIME, record, subset
 from scanlake.sinks.stores import Store, Table
 from scanlake.streaming.runner import StreamJob
@@ -47,36 +49,52 @@ def unique_detections(late_after: timedelta = timedelta(days=7)) -> StreamJob:
         return {"detections": new, "late": batch.where(late)}
 
     tables = {"detections": Table(DETECTION), "late": Table(ARCHIVED_FINDING)}
-    return StreamJob(tables, lambda findings: findings, changes)
+    return StreamJob(tables, lambda findings: findings, changes, holds_state=False)
 
 
 def daily_detections(
     late_after: timedelta = timedelta(days=7), clock_skew: timedelta = timedelta(days=1)
 ) -> StreamJob:
-    """Keep daily ``counts`` of distinct detections by severity, with state of a bounded size.
+    """Keep daily ``counts`` by severity that account for every row, in whatever order it is read.
 
-    This job is for a feed that is read in the order of ``received_at``. It counts the rows received
-    from ``clock_skew`` before their detection to ``late_after`` after it. A watermark trails by
-    both allowances, so it drops none of those rows and still lets Spark forget older days.
+    A row received more than ``late_after`` after its detection is counted in ``n_late``, and one
+    received more than ``clock_skew`` before it in ``n_early``. Of the others, each distinct
+    detection counts once in ``n_detections`` and from then on in ``n_copies``. The job holds no
+    state: a batch is held against the stored ``detections`` of its own span of time.
     """
-    horizon = f"{int((late_after + clock_skew).total_seconds()) + 1} seconds"
+    key, figures = ("day", "severity"), ("n_detections", "n_copies", "n_late", "n_early")
+    day = F.col("detected_at").cast("date").alias("day")
 
-    def count(findings: DataFrame) -> DataFrame:
-        early = F.col("received_at") < F.col("detected_at") - F.lit(clock_skew)
-        severity = normal_severity(F.col("severity"))
-        day = as_utc_time(F.col("window.start")).cast("date").alias("day")
-        return (
-            findings.where(~early & ~_is_late(late_after))
-            .withColumns({"instant": as_instant(F.col("detected_at")), "severity": severity})
-            .withWatermark("instant", horizon)
-            .dropDuplicatesWithinWatermark([*DETECTION.names, "severity"])
-            .groupBy(F.window("instant", "1 day"), "severity")
-            .agg(F.count("*").alias("n_detections"))
-            .select(day, "severity", "n_detections")
+    def changes(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
+        late, early = _is_late(late_after), F.col("received_at") < F.col("detected_at") - F.lit(
+            clock_skew
         )
-
-    counts = Table(record(day=DATE, severity=TEXT, n_detections=LONG), ("day", "severity"))
-    return StreamJob({"counts": counts}, count, lambda updated, _store: {"counts": updated})
+        punctual = batch.where(~late & ~early)
+        new = materialize(not_yet_stored(punctual, store.read("detections"), "detected_at"))
+        arrived = batch.groupBy(day, "severity").agg(
+            F.count_if(~late & ~early).alias("n_copies"),
+            F.count_if(late).alias("n_late"),
+            F.count_if(early).alias("n_early"),
+            F.lit(True).alias("touched"),
+        )
+        firsts = new.select(
+            day, "severity", F.lit(1).alias("n_detections"), F.lit(-1).alias("n_copies")
+        )
+        totals = [or_default(F.sum(name), 0).alias(name) for name in figures]
+        # The stored counts have a row per day and severity, however many findings there are.
+        counts = stack(store.read("counts"), arrived, firsts).groupBy(*key)
+        counts = counts.agg(*totals, F.bool_or("touched").alias("touched")).where("touched")
+        return {"counts": counts, "detections": new}
+
+    def slim(findings: DataFrame) -> DataFrame:
+        severity = normal_severity(F.col("severity")).alias("severity")
+        return findings.select(*DETECTION.names, severity, "received_at")
+
+    tables = {
+        "counts": Table(record(day=DATE, severity=TEXT, **dict.fromkeys(figures, LONG)), key),
+        "detections": Table(record(DETECTION, severity=TEXT)),
+    }
+    return StreamJob(tables, slim, changes, holds_state=False)
 
 
 def first_alerts() -> StreamJob:

@@ -1,6 +1,7 @@
-"""The streaming jobs, backfilled from a data folder with a stop and restart on the way.
+"""The streaming jobs, backfilled from a data folder.
 
-Each writes its store to a new folder on shared storage and returns the final table.
+Each writes its store to a new folder on shared storage and returns the final table. Some read their
+tables where they lie; the others take them in deliveries, with a stop and restart on the way.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scanlake.plans.lineage import new_folder
 from scanlake.sources.lake import Lake
 from scanlake.streaming import activity, findings, scans
-from scanlake.streaming.runner import replay
+from scanlake.streaming.runner import catch_up, replay
 
 
 def stream_ingest_scans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,7 @@ def stream_ingest_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scan_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving bills of materials with their reports; flag those not scanned in a day."""
     lake, path = Lake(spark, data_dir), new_folder(spark, "scan-lag")
-    files = [rows.select("file_name", "written_at") for rows in (lake.sboms, lake.grype_reports)]
-    return replay(scans.scan_lag(), path, files, "written_at").read("pairs")
+    return catch_up(scans.scan_lag(), path, lake, "sboms", "grype_reports").read("pairs")
 
 
 def stream_advisory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +43,14 @@ def stream_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land findings that are delivered more than once in a table with each detection once."""
-    rows, path = Lake(spark, data_dir).findings, new_folder(spark, "detections")
-    return replay(findings.unique_detections(), path, [rows], "received_at").read("detections")
+    lake, path = Lake(spark, data_dir), new_folder(spark, "detections")
+    return catch_up(findings.unique_detections(), path, lake, "findings").read("detections")
 
 
 def stream_daily_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct detections per day and severity, forgetting days behind a watermark."""
-    columns = [*findings.DETECTION.names, "severity", "received_at"]
-    rows, path = Lake(spark, data_dir).findings.select(columns), new_folder(spark, "daily-counts")
-    return replay(findings.daily_detections(), path, [rows], "received_at").read("counts")
+    """Count distinct detections per day and severity, with copies, late and early rows apart."""
+    lake, path = Lake(spark, data_dir), new_folder(spark, "daily-counts")
+    return catch_up(findings.daily_detections(), path, lake, "findings").read("counts")
 
 
 def stream_first_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,5 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scan_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each repository's tool calls into working sessions."""
-    calls = Lake(spark, data_dir).tool_calls.drop("stdout", "stderr")
-    path = new_folder(spark, "scan-sessions")
-    return replay(activity.scan_sessions(), path, [calls], "finished_at").read("sessions")
+    lake, path = Lake(spark, data_dir), new_folder(spark, "scan-sessions")
+    return catch_up(activity.scan_sessions(), path, lake, "tool_calls").read("sessions")

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanlake.operators.batches import batch_conditions
-from scanlake.plans.lineage import materialize
+from scanlake.plans.lineage import cached, materialize
 from scanlake.plans.parallel import run_together
 from scanlake.sinks.stores import Store, Table
-from scanlake.sources.streams import stream_table
+from scanlake.sources.lake import Lake
+from scanlake.sources.streams import stream_pattern
 
 
 @dataclass(frozen=True)
@@ -24,11 +27,14 @@ class StreamJob:
         tables: the tables of the job's store.
         transform: turns the input streams into one stream, which is run in update mode.
         changes: turns a micro-batch of that stream into the rows to commit to each table.
+        holds_state: whether ``transform`` aggregates. If not, a lost part of a micro-batch can be
+            read again from its files, so the batch is cached instead of saved.
     """
 
     tables: Mapping[str, Table]
     transform: Callable[..., DataFrame]
     changes: Callable[[DataFrame, Store], Mapping[str, DataFrame]]
+    holds_state: bool = True
 
     def store(self, spark: SparkSession, path: str) -> Store:
         """The job's tables at ``path``."""
@@ -45,9 +51,9 @@ class StreamJob:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             # Spark saves operator state while a batch is read, so even a repeated one is read.
-            batch = materialize(batch)
-            if batch_id >= store.next_batch_id():
-                store.commit(self.changes(batch, store), batch_id)
+            with nullcontext(materialize(batch)) if self.holds_state else cached(batch) as rows:
+                if batch_id >= store.next_batch_id():
+                    store.commit(self.changes(rows, store), batch_id)
 
         writer = self.transform(*streams).writeStream.foreachBatch(write_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -56,19 +62,35 @@ class StreamJob:
         )
 
 
+def catch_up(job: StreamJob, path: str, lake: Lake, *inputs: str) -> Store:
+    """Run a job on inputs where they lie until it has read them all, and return its store."""
+    job.start(path, *[lake.stream(name, path) for name in inputs]).awaitTermination()
+    return job.store(lake.spark, path)
+
+
 def replay(
     job: StreamJob, path: str, tables: Sequence[DataFrame], arrival: str, deliveries: int = 2
 ) -> Store:
     """Backfill a job from existing tables, and return its store.
 
-    All rows are landed unchanged under the new folder ``path``, in the order of their ``arrival``
-    column. The job catches up and stops after each delivery, and restarts for the next.
+    One pass lands all rows unchanged under the new folder ``path``, cut into deliveries by their
+    ``arrival`` column. The job catches up and stops after each delivery, and restarts for the next.
     """
     spark = tables[0].sparkSession
+    delivery = F.array_position(F.array(*batch_conditions(tables[0], arrival, deliveries)), True)
     landing = {f"{path}/_landing/{place}": rows for place, rows in enumerate(tables)}
-    for delivered in batch_conditions(tables[0], arrival, deliveries):
-        writers = {folder: rows.where(delivered).write for folder, rows in landing.items()}
-        run_together(spark, [partial(w.parquet, folder, "append") for folder, w in writers.items()])
-        streams = [stream_table(spark, folder, rows.schema) for folder, rows in landing.items()]
+
+    def land(folder: str) -> None:
+        landing[folder].withColumn("delivery", delivery).write.parquet(
+            folder, partitionBy="delivery"
+        )
+
+    run_together(spark, [partial(land, folder) for folder in landing])
+    for last in range(1, deliveries + 1):
+        arrived = ",".join(map(str, range(1, last + 1)))
+        streams = [
+            stream_pattern(spark, f"{folder}/delivery={{{arrived}}}/*.parquet", rows.schema)
+            for folder, rows in landing.items()
+        ]
         job.start(path, *streams).awaitTermination()
     return job.store(spark, path)

@@ -17,8 +17,7 @@ from scanlake.advisories.matching import (
 from scanlake.functions.times import seconds_between
 from scanlake.mining import normalize
 from scanlake.operators.frames import stack
-from scanlake.operators.joins import lookup_join
-from scanlake.plans.lineage import materialize
+from scanlake.plans.lineage import new_folder
 from scanlake.schemas import FINDING, LONG, TEXT, TIME, record
 from scanlake.sinks.stores import Store, Table, replacing
 from scanlake.streaming.runner import StreamJob
@@ -39,7 +38,7 @@ def scan_ingest() -> StreamJob:
         }
 
     tables = {"findings": Table(FINDING), "quarantine": Table(normalize.QUARANTINED_FILE)}
-    return StreamJob(tables, normalize.scan_files, changes)
+    return StreamJob(tables, normalize.scan_files, changes, holds_state=False)
 
 
 def scan_lag(deadline: timedelta = timedelta(hours=24)) -> StreamJob:
@@ -74,20 +73,25 @@ def scan_lag(deadline: timedelta = timedelta(hours=24)) -> StreamJob:
 def advisory_alerts(bills: DataFrame) -> StreamJob:
     """From a stream of revisions, keep ``alerts``: the repositories that each advisory affects.
 
-    A batch matches only the advisories that it touches, and replaces all of their alerts.
+    A batch matches only the advisories that it touches, and replaces all of their alerts. It opens
+    only the buckets of installed packages and of alerts that those advisories name.
     """
-    key = ("vulnerability_id", "repository")
-    packages = materialize(installed_packages(bills).select(*INSTALLATION).distinct())
+    key, spark = ("vulnerability_id", "repository"), bills.sparkSession
+    name = F.lower("package_name").alias("lookup_name")
+    installed = installed_packages(bills).select(*INSTALLATION, name).distinct()
+    by_name = {"packages": Table(installed.schema, bucket_by="lookup_name")}
+    inventory = Store(spark, new_folder(spark, "inventory"), by_name)
+    inventory.commit({"packages": installed})
 
     def changes(touched: DataFrame, store: Store) -> dict[str, DataFrame]:
+        packages = inventory.read("packages", only=touched.select(name))
         alerts = (
             check_packages(packages, touched.where(~F.col("withdrawn")), "revision_id")
             .where(is_affected())
             .groupBy(*key, "revision_id", "severity")
             .agg(F.count("*").alias("n_packages"))
         )
-        ids = touched.select("vulnerability_id")
-        stale = lookup_join(store.read("alerts").select(*key), ids, ids.columns, "left_semi")
-        return {"alerts": replacing(stale, alerts)}
+        return {"alerts": replacing(store.read("alerts", only=touched).select(*key), alerts)}
 
-    return StreamJob({"alerts": Table(ADVISORY_ALERT, key)}, winning_revisions, changes)
+    alerts = Table(ADVISORY_ALERT, key, bucket_by="vulnerability_id")
+    return StreamJob({"alerts": alerts}, winning_revisions, changes)

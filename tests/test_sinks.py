@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from scanlake.schemas import DATE, INT, TEXT, record
 from scanlake.sinks.stores import RunStore, Store, Table, replacing
 from scanlake.sinks.tables import write_table
-from tests.builders import bag, by_key, frame, week
+from tests.builders import bag, by_key, frame, plan_of, week
 
 PAIR = record(name=TEXT, n=INT)
 TABLES = {"state": Table(PAIR, ("name",)), "log": Table(PAIR)}
@@ -87,3 +89,25 @@ def test_a_published_run_replaces_its_rows_even_with_none(spark, out):
     assert store.unused_folders("runs") == []
     store.publish({"runs": first, "details": first})
     assert len(store.unused_folders("runs")) == 2
+
+
+def test_a_lookup_opens_only_its_own_bucket(spark, out):
+    store = Store(spark, out, {"state": Table(PAIR, ("name",), bucket_by="name")})
+    store.commit({"state": pairs(*[(f"k{number}", number) for number in range(100)])})
+    store.commit({"state": pairs(("k7", -7))})
+    found = store.read("state", only=pairs(("k7", 0)))
+    assert bag(found) == {("k7", -7): 1}
+    assert re.search(r"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\]", plan_of(found))
+    assert store.read("state").count() == 100
+
+
+def test_compaction_keeps_the_rows_and_the_next_batch_id(spark, out):
+    store = Store(spark, out, TABLES, snapshot_every=2)
+    for number in range(3):
+        commit(store, ("a", number))
+    for _ in range(2):
+        store.compact()
+    assert (len(store.locations("log")), store.next_batch_id()) == (1, 3)
+    commit(store, ("b", 3))
+    assert bag(store.read("log"), "n") == dict.fromkeys(range(4), 1)
+    assert by_key(store.read("state"), "name", "n") == {"a": 2, "b": 3}

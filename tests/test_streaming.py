@@ -53,13 +53,17 @@ def deliver(spark, tmp_path, out):
 
 def test_raw_files_are_ingested_once_however_old_they_are(spark, tmp_path, out):
     def catch_up():
-        streams = [stream_folder(spark, str(landing), kind) for kind in (".sarif", ".json")]
+        streams = [
+            stream_folder(spark, str(landing), f".{kind}", f"{out}/_seen/{kind}")
+            for kind in ("sarif", "json")
+        ]
         job.start(out, *streams).awaitTermination()
         return job.store(spark, out).next_batch_id()
 
     job, landing = scans.scan_ingest(), tmp_path / "landing"
     landing.mkdir()
-    (landing / "a.sarif").write_text(json.dumps({"runs": [{"results": [{}, {}]}]}))
+    (landing / "_died.sarif").touch()
+    (landing / ".github.sarif").write_text(json.dumps({"runs": [{"results": [{}, {}]}]}))
     # Made up: a report that was cut off.
     (landing / "cut.json").write_text('{"matches": [')
     assert catch_up() == 1
@@ -68,8 +72,11 @@ def test_raw_files_are_ingested_once_however_old_they_are(spark, tmp_path, out):
     assert [catch_up(), catch_up()] == [2, 2]
 
     store = job.store(spark, out)
-    assert bag(store.read("findings"), "repository") == {"a": 2, "old": 1}
-    assert bag(store.read("quarantine"), "file_name", "reason") == {("cut.json", "invalid_json"): 1}
+    assert bag(store.read("findings"), "repository") == {".github": 2, "old": 1}
+    assert bag(store.read("quarantine"), "file_name", "reason") == {
+        ("cut.json", "invalid_json"): 1,
+        ("_died.sarif", "empty"): 1,
+    }
 
 
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, tmp_path, out):
@@ -95,19 +102,15 @@ def test_a_copy_that_comes_after_a_restart_is_dropped(deliver):
     assert bag(store.read("late"), "location") == {"overdue": 1}
 
 
-def test_the_watermark_frees_state_without_losing_counts(spark, deliver, tmp_path, out):
+def test_daily_counts_account_for_every_row_in_any_order(deliver):
     job = findings.daily_detections()
-    ahead = finding(detected_at=NOON + 8 * DAY, received_at=NOON + 7 * DAY)
-    just_in_time = [finding(received_at=NOON + 7 * DAY, location=name) for name in "ab"]
-    deliver(job, findings=[finding(location="a"), ahead])
-    deliver(job, findings=just_in_time)
-
-    write_rows(tmp_path / "findings/z.parquet", "findings", [finding(detected_at=NOON + 90 * DAY)])
-    query = job.start(out, stream_table(spark, str(tmp_path / "findings"), INPUTS["findings"]))
-    query.awaitTermination()
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
-    assert by_key(job.store(spark, out).read("counts"), "day", "n_detections") == {
-        (NOON + days * DAY).date(): n for days, n in {0: 2, 8: 1, 90: 1}.items()
+    deliver(job, findings=[finding(location="a"), finding(detected_at=NOON + 90 * DAY)])
+    just_in_time = [finding(received_at=NOON + 7 * DAY, location=name) for name in "abb"]
+    outside = [finding(received_at=NOON + days * DAY) for days in (8, 8, -2)]
+    counts = deliver(job, findings=just_in_time + outside).read("counts")
+    assert by_key(counts, "day", "n_detections", "n_copies", "n_late", "n_early") == {
+        NOON.date(): (2, 2, 2, 1),
+        (NOON + 90 * DAY).date(): (1, 0, 0, 0),
     }
 
 
@@ -148,6 +151,7 @@ def test_a_late_call_joins_two_sessions(deliver):
         ("stream_scan_sessions", activity.scan_sessions, "sessions", ["tool_calls"]),
         ("stream_scan_lag", scans.scan_lag, "pairs", ["sboms", "grype_reports"]),
         ("stream_dedup_findings", findings.unique_detections, "detections", ["findings"]),
+        ("stream_daily_detections", findings.daily_detections, "counts", ["findings"]),
     ],
 )
 def test_the_order_of_arrival_does_not_matter(deliver, tmp_path, query, job, result, inputs):
