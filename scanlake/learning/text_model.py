@@ -4,27 +4,22 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.plans.lineage import materialize_and_measure
 
-# Terms of fewer descriptions are mostly package names, which say nothing about a flaw.
-_MIN_DESCRIPTIONS_PER_TERM = 3
-# The model holds a number per label and term, so this bounds its size whatever the data.
-_MAX_TERMS = 2**15
+# Every term counts in one of so many slots, which bounds the model's size whatever the data.
+_SLOTS = 2**16
 
 
 def terms_of(description: Column) -> Column:
-    """The words of the whole text and its pairs of adjacent words, in lower case.
-
-    Every text also has the empty term, so that the vocabulary is never empty.
-    """
+    """The words of the whole text and its pairs of adjacent words, in lower case."""
     words = F.regexp_extract_all(F.lower(description), F.lit(r"\p{L}+"), 0)
     pairs = F.regexp_extract_all(F.lower(description), F.lit(r"(?<!\p{L})(?=(\p{L}+ \p{L}+))"), 1)
-    return F.concat(F.lit([""]), words, pairs)
+    return F.concat(words, pairs)
 
 
 def with_ranked_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:
@@ -44,18 +39,12 @@ def with_ranked_labels(examples: DataFrame, rows: DataFrame) -> DataFrame:
         return rows.withColumn("ranked_labels", F.array().cast("array<string>"))
 
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
-    vectorizer = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        vocabSize=_MAX_TERMS,
-        minDF=min(_MIN_DESCRIPTIONS_PER_TERM, n_examples),
-    )
+    vectorizer = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=_SLOTS)
     bayes = NaiveBayes(labelCol="class", modelType="complement")
     model = Pipeline(stages=[indexer, vectorizer, bayes]).fit(examples)
-    classes, vocabulary, classifier = model.stages
+    classes, _, classifier = model.stages
 
-    scored = classifier.transform(vocabulary.transform(rows.withColumn("terms", terms)))
+    scored = classifier.transform(vectorizer.transform(rows.withColumn("terms", terms)))
     # Rounding keeps the order of floating-point sums from deciding between equal scores.
     ranked = F.zip_with(
         vector_to_array(F.col("rawPrediction")),

@@ -95,7 +95,9 @@ def write_analysis(findings: DataFrame, output: str) -> DataFrame:
 
     def write_sections() -> DataFrame:
         cells = write_table(output, "cells", analysis_cells(findings))
-        run_together(spark, [partial(_write_section, cells, name, output) for name in _SECTIONS])
+        labels = column_labels(cells, "section")
+        write = partial(_write_section, cells, output)
+        run_together(spark, [partial(write, name, labels.get(name, [])) for name in _SECTIONS])
         return cells
 
     def write_detail() -> DataFrame:
@@ -153,11 +155,11 @@ def _priority_cells(tally: DataFrame) -> DataFrame:
     )
 
 
-def _write_section(cells: DataFrame, section: str, output: str) -> None:
+def _write_section(cells: DataFrame, output: str, section: str, labels: list[str]) -> None:
     """Write a section as a wide table: severities by name, repositories by falling total."""
     row_name, total = _SECTIONS[section]
     cells = cells.where(F.col("section") == section)
-    labels = [label for label in column_labels(cells) if label != total]
+    labels = [label for label in labels if label != total]
     table = widen(cells, "run_date", row_name, [*labels, total])
     order = F.col(row_name) == TOTAL if row_name == "severity" else F.desc(total)
     write_table(output, section, table.orderBy("run_date", order, row_name))

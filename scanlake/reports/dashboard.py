@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanlake.datasets.dataset import Dataset
 from scanlake.functions.expressions import lookup, sum_if
 from scanlake.functions.severity import RATED
+from scanlake.ledger.runs import summarize_runs
 from scanlake.operators.frames import require_columns, stack
 from scanlake.operators.ranking import top_per_group, with_row_number
 from scanlake.plans.lineage import materialize
@@ -66,14 +67,29 @@ def panel_items(
     labels: Mapping[str, Mapping[str, str]] = LABELS,
 ) -> DataFrame:
     """The items of all panels of each run, largest first, from one pass over the findings."""
-    panel, item = F.col("panel"), F.col("item")
-    counts = materialize(
-        findings.select("run_date", *[F.col(by).alias(name) for name, by in _COUNTED_BY.items()])
-        .unpivot("run_date", None, "panel", "item")
-        .where(item.isNotNull() | (panel == "repository"))
-        .groupBy("run_date", "panel", "item")
+    return _panel_items(_tally(findings), top_packages, labels)
+
+
+def _tally(findings: DataFrame) -> DataFrame:
+    """The findings ``n`` per run, ``panel`` and ``item``; for a repository also per ``rating``."""
+    is_repository = F.col("panel") == "repository"
+    items = [F.col(by).alias(name) for name, by in _COUNTED_BY.items()]
+    return materialize(
+        findings.select("run_date", F.col("severity").alias("rating"), *items)
+        .unpivot(["run_date", "rating"], None, "panel", "item")
+        .where(F.col("item").isNotNull() | is_repository)
+        .groupBy(
+            "run_date", "panel", "item", F.when(is_repository, F.col("rating")).alias("rating")
+        )
         .agg(F.count("*").alias("n"))
     )
+
+
+def _panel_items(
+    tally: DataFrame, top_packages: int = 10, labels: Mapping[str, Mapping[str, str]] = LABELS
+) -> DataFrame:
+    panel, item = F.col("panel"), F.col("item")
+    counts = materialize(tally.groupBy("run_date", "panel", "item").agg(F.sum("n").alias("n")))
     group, order = ["run_date", "panel"], [F.desc("n"), item]
     in_full = counts.where(item.isNotNull() & (panel != "package"))
     placed = stack(
@@ -86,14 +102,18 @@ def panel_items(
 
 def count_severities(findings: DataFrame) -> DataFrame:
     """One wide row of severity counts per run and repository. Null severities are left out."""
+    return _sum_severities(findings.withColumn("n", F.lit(1)))
+
+
+def _sum_severities(counts: DataFrame) -> DataFrame:
     severity = F.col("severity")
     return (
-        findings.where(severity.isNotNull())
+        counts.where(severity.isNotNull())
         .groupBy("run_date", "repository")
         .agg(
-            *[F.count_if(severity == word).alias(f"n_{word}") for word in RATED],
-            F.count_if(~severity.isin(*RATED)).alias("n_other"),
-            F.count("*").alias("n_total"),
+            *[sum_if(severity == word, "n").alias(f"n_{word}") for word in RATED],
+            sum_if(~severity.isin(*RATED), "n").alias("n_other"),
+            F.sum("n").alias("n_total"),
         )
     )
 
@@ -122,14 +142,18 @@ def refresh_dashboard(dataset: Dataset, path: str) -> RunStore:
     """
     findings = dataset.findings
     require_columns(findings, ["run_date", "detected_at", *_COUNTED_BY.values(), *_LATEST_COLUMNS])
-    items = materialize(panel_items(findings))
+    tally = _tally(findings)
+    items = materialize(_panel_items(tally))
+    by_repository = tally.where(F.col("panel") == "repository").withColumnsRenamed(
+        {"item": "repository", "rating": "severity"}
+    )
     store = dashboard_store(findings.sparkSession, path)
     store.publish(
         {
             **{name: items.where(F.col("panel") == name) for name in PANELS},
-            "severity_by_repo": count_severities(findings),
+            "severity_by_repo": _sum_severities(by_repository),
             "latest_findings": most_recent(findings),
-            "run_summary": dataset.summary(),
+            "run_summary": summarize_runs(dataset.step_results, by_repository, dataset.spans, "n"),
             "steps": with_headers(dataset.step_results),
         }
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanlake.functions.severity import RATED, UNKNOWN, severity_rank
-from scanlake.operators.frames import stack_labelled
+from scanlake.operators.frames import stack
 from scanlake.operators.ranking import top_per_group
+from scanlake.plans.lineage import materialize
 from scanlake.sinks.tables import write_table
 
 # The report's fixed wording.
@@ -16,35 +17,26 @@ HEADINGS = {"severity": "By Severity:", "tool": "By Tool:", "repository": "Top R
 NOTHING_FOUND = "No vulnerabilities found."
 
 
-def count_by(findings: DataFrame, item: Column) -> DataFrame:
-    """The number ``n`` of each run's findings per non-null ``item``."""
-    return (
-        findings.groupBy("run_date", item.alias("item"))
+def summary_entries(findings: DataFrame, top_repositories: int = 10) -> DataFrame:
+    """One row per line of each run's report, numbered within its section, from a single scan."""
+    section, item, group = F.col("section"), F.col("item"), ["run_date", "section"]
+    counts = materialize(
+        findings.withColumns({"total": F.lit(TOTAL_ITEM), "tool": F.col("source_tool")})
+        .unpivot("run_date", ["total", *HEADINGS], "section", "item")
+        .where(item.isNotNull() & ((section != "severity") | item.isin(*RATED, UNKNOWN)))
+        .groupBy(*group, "item")
         .agg(F.count("*").alias("n"))
-        .where(F.col("item").isNotNull())
     )
-
-
-def summary_entries(findings: DataFrame, top_repositories: int = 10) -> DataFrame:
-    """One row per line of each run's report, numbered within its section."""
-
-    def listed(counts: DataFrame, order: Column) -> DataFrame:
-        # A run has one row per severity or tool here, which is a handful.
-        in_order = Window.partitionBy("run_date").orderBy(order)
-        return counts.withColumn("place", F.row_number().over(in_order))
-
-    item = F.col("item")
-    severities = count_by(findings, F.col("severity")).where(item.isin(*RATED, UNKNOWN))
-    repositories = count_by(findings, F.col("repository"))
-    sections = {
-        "total": count_by(findings, F.lit(TOTAL_ITEM)).withColumn("place", F.lit(1)),
-        "severity": listed(severities, severity_rank(item)),
-        "tool": listed(count_by(findings, F.col("source_tool")), item),
-        "repository": top_per_group(
-            repositories, ["run_date"], [F.desc("n"), item], top_repositories
+    # A run has one row per severity or tool in this window, which is a handful.
+    listed = Window.partitionBy(group).orderBy(
+        F.when(section == "severity", severity_rank(item)), item
+    )
+    entries = stack(
+        counts.where(section != "repository").withColumn("place", F.row_number().over(listed)),
+        top_per_group(
+            counts.where(section == "repository"), group, [F.desc("n"), item], top_repositories
         ),
-    }
-    entries = stack_labelled("section", sections)
+    )
     indent = F.when(F.col("section") == "total", "").otherwise("  ")
     line = F.format_string("%s%s: %d", indent, item, "n")
     return entries.select("run_date", "section", "place", "item", "n", line.alias("line"))

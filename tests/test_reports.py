@@ -110,3 +110,12 @@ def test_the_latest_findings_can_be_shown_under_display_headers(findings):
 def test_labels_can_be_replaced(findings):
     items = dashboard.panel_items(findings, labels={"type": {"codeql": "Code"}})
     assert set(bag(items.where("panel = 'type'"), "label")) == {"Code", "dependency"}
+
+
+def test_any_number_of_severity_spellings_is_reported(spark, out):
+    rows = [finding(severity=f"level {number}") for number in range(1500)]
+    analysis.write_analysis(table("findings", *rows), out)
+    wide = spark.read.parquet(f"{out}/top3.parquet").where("repository = 'app'").first().asDict()
+    counts = wide.pop("other_labels") | {k: n for k, n in wide.items() if k.startswith("level")}
+    assert counts == {row["severity"]: 1 for row in rows}
+    assert wide[analysis.TOTAL] == 1500
