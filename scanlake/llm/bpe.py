@@ -23,6 +23,7 @@ from scanlake.llm.arrays import (
     offsets_of,
     record,
 )
+from scanlake.llm.bpe_trie import TrieEncoder
 from scanlake.llm.columns import text_bytes, with_fields
 from scanlake.llm.tokenizer import Tokenizer
 
@@ -35,7 +36,7 @@ def default_tokenizer() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
+def share_tokenizer(spark: SparkSession, path: str, encoder: type = TrieEncoder) -> Callable[[], Tokenizer]:
     """Check the file at a local ``path``, and return a function that gives its tokenizer anywhere.
 
     A worker keeps its copy of a broadcast from task to task, and with it the tokenizer's tables and
@@ -47,7 +48,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Tokenizer]:
 
     def load() -> Tokenizer:
         if "tokenizer" not in shared.value:
-            shared.value["tokenizer"] = Tokenizer(shared.value["definition"])
+            shared.value["tokenizer"] = Tokenizer(shared.value["definition"], encoder)
         return shared.value["tokenizer"]
 
     return load

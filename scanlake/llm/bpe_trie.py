@@ -27,12 +27,13 @@ class TrieEncoder:
         self._merge_rank: dict[int, int] = {}
         # The rank of the merge that makes a token, and its two parts; rank -1 for a symbol.
         self._origin = [(-1, token, token) for token in range(self._n_ids)]
-        self._tokens = {text: token for text, token in ids.items() if len(text) == 1}
+        # The tokens that can occur: the symbols, and then what merges make, in their order.
+        self.tokens = {text: token for text, token in ids.items() if len(text) == 1}
         for rank, (left, right) in enumerate(merges):
             self._add_merge(rank, left, right, ids[left + right])
         # The states of an Aho-Corasick automaton, each with the tokens that end there once known.
         self._endings: dict[str, tuple | None] = dict.fromkeys(
-            text[:size] for text in self._tokens for size in range(1, len(text) + 1)
+            text[:size] for text in self.tokens for size in range(1, len(text) + 1)
         )
         self._neighbours: dict[int, bool] = {}
 
@@ -45,11 +46,11 @@ class TrieEncoder:
 
     def _add_merge(self, rank: int, left: str, right: str, token: int) -> None:
         """Register a merge, unless earlier merges keep its parts from ever standing together."""
-        if left in self._tokens and right in self._tokens:
-            parts = self._tokens[left], self._tokens[right]
+        if left in self.tokens and right in self.tokens:
+            parts = self.tokens[left], self.tokens[right]
             if self._stay_apart(*parts):
                 self._merge_rank[parts[0] * self._n_ids + parts[1]] = rank
-                self._origin[token], self._tokens[left + right] = (rank, *parts), token
+                self._origin[token], self.tokens[left + right] = (rank, *parts), token
 
     def _walk(self, trie: dict) -> Iterator[tuple[str, list[int]]]:
         endings, neighbours, n_ids = self._endings, self._neighbours, self._n_ids
@@ -80,7 +81,7 @@ class TrieEncoder:
 
     def _tokens_ending(self, state: str) -> tuple[tuple[int, int], ...]:
         suffixes = (state[start:] for start in range(len(state)))
-        found = tuple((len(text), self._tokens[text]) for text in suffixes if text in self._tokens)
+        found = tuple((len(text), self.tokens[text]) for text in suffixes if text in self.tokens)
         self._endings[state] = found
         return found
 

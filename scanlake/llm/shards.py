@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from scanlake import filesystem
 from scanlake.llm.arrays import cuts_by_size, flat_bytes
 from scanlake.llm.bpe import TEXT_BYTES_PER_TRIE, share_tokenizer
+from scanlake.llm.bpe_ranks import RankEncoder
 from scanlake.llm.columns import text_bytes
 from scanlake.llm.feistel import FeistelPermutation
 from scanlake.llm.shard_files import ShardLayout, new_file, shard_name
@@ -68,7 +69,7 @@ def write_shards(
         raise ValueError("sequence_length and sequences_per_shard must be positive")
     if filesystem.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
-    load_tokenizer = share_tokenizer(spark, tokenizer_path)
+    load_tokenizer = share_tokenizer(spark, tokenizer_path, RankEncoder)
     tokenizer = load_tokenizer()
     dtype = "<u2" if tokenizer.n_ids <= 2**16 else "<u4"
     separator_id = tokenizer.special_ids[separator]

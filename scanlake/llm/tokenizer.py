@@ -46,8 +46,8 @@ class Tokenizer:
     raises ``ValueError``. The text of a special token encodes as that token.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._file = json.loads(definition)
+    def __init__(self, definition: str, encoder: type = TrieEncoder) -> None:
+        self._file, self._encoder_type = json.loads(definition), encoder
         _require_supported(self._file)
         self.special_ids = {token["content"]: token["id"] for token in self._file["added_tokens"]}
         self.n_ids = max(chain(self._file["model"]["vocab"].values(), self.special_ids.values())) + 1
@@ -94,10 +94,10 @@ class Tokenizer:
         self._known.update((chunks[at], packed[at]) for at in short)
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        split, trie = self._splitter, self._trie
+        split, encode = self._splitter, self._encoder.encode
         worded = [split(chunk.decode(errors="replace")) for chunk in chunks]
         words = set(chain.from_iterable(worded)).difference(self.special_ids)
-        encoded = chain(trie.encode(words), ((text, [i]) for text, i in self.special_ids.items()))
+        encoded = chain(encode(words), ((text, [i]) for text, i in self.special_ids.items()))
         packed = {word: array("i", ids).tobytes() for word, ids in encoded}.__getitem__
         return [b"".join(map(packed, its_words)) for its_words in worded]
 
@@ -132,7 +132,7 @@ class Tokenizer:
         return split
 
     @cached_property
-    def _trie(self) -> TrieEncoder:
+    def _encoder(self) -> TrieEncoder:
         model, to_bytes = self._file["model"], _byte_of_character()
         suffix = model["end_of_word_suffix"]
 
@@ -143,7 +143,7 @@ class Tokenizer:
 
         spelled = {token: symbols(token) for token in model["vocab"]}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        return TrieEncoder(
+        return self._encoder_type(
             {spelled[token]: token_id for token, token_id in model["vocab"].items()},
             [(spelled[left], spelled[right]) for left, right in pairs],
         )

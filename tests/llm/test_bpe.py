@@ -10,6 +10,7 @@ import pytest
 
 from scanlake.llm import queries
 from scanlake.llm.bpe import decode, default_tokenizer, encode, encode_and_decode
+from scanlake.llm.bpe_ranks import RankEncoder
 from scanlake.llm.bpe_trie import TrieEncoder
 from scanlake.llm.tokenizer import Tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -23,9 +24,9 @@ TRICKY = [
 ]
 
 
-@pytest.fixture(scope="module")
-def tokenizer() -> Tokenizer:
-    return Tokenizer(Path(default_tokenizer()).read_text("utf-8"))
+@pytest.fixture(scope="module", params=[TrieEncoder, RankEncoder])
+def tokenizer(request) -> Tokenizer:
+    return Tokenizer(Path(default_tokenizer()).read_text("utf-8"), request.param)
 
 
 def assert_encodes_alike(tokenizer, library_tokenizer, texts):
