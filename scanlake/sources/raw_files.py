@@ -63,25 +63,28 @@ def read_contents(folder: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array
 
 def write_missing(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` under its ``file_name`` unless a file is there; yield the names."""
-    files, root = FileSystem.from_uri(folder)
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            name = name.replace("/", "%2F")
-            if not files.get_file_info(f"{root}/{name}").is_file:
-                with new_file(folder, name) as file:
-                    file.write(content.as_buffer())
+            with new_file(folder, name.replace("/", "%2F")) as file:
+                file.write(content.as_buffer())
         yield batch.select(["file_name"])
 
 
 @contextmanager
 def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when whole, so that a task can safely run twice."""
+    """Write a file that gets its name only when whole, and never in place of another.
+
+    A task that is lost halfway, or run twice, therefore does no harm.
+    """
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root)
     draft = f"{root}/_draft-{uuid.uuid4().hex}"
     with files.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
         yield file
-    files.move(draft, f"{root}/{name}")
+    if files.get_file_info(f"{root}/{name}").is_file:
+        files.delete_file(draft)
+    else:
+        files.move(draft, f"{root}/{name}")
 
 
 class NewFiles(DataSource):
