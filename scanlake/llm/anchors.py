@@ -46,7 +46,9 @@ class Anchors:
         inside[ranges(offsets[:-1] + counts, np.diff(offsets) - counts)] = False
         starts = range(0, len(data) - self.length + 1, _WINDOWS_PER_PASS)
         for first in range(0, len(starts), _PASSES_PER_BATCH):
-            parts = [self._cut(data, inside, at) for at in starts[first : first + _PASSES_PER_BATCH]]
+            parts = [
+                self._cut(data, inside, at) for at in starts[first : first + _PASSES_PER_BATCH]
+            ]
             yield Segments(*map(np.concatenate, zip(*parts)))
 
     def window_keys(self, windows: np.ndarray) -> np.ndarray:

@@ -43,7 +43,9 @@ class BlockMaxIndex(NamedTuple):
             posting_weight=weights,
         )
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` vectors with the highest positive scores, and those; lower numbers win ties."""
         sizes = self.term_cells[terms + 1] - self.term_cells[terms]
         cells, weights = ranges(self.term_cells[terms], sizes), np.repeat(weights, sizes)

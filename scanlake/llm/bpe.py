@@ -36,7 +36,9 @@ def default_tokenizer() -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
 
 
-def share_tokenizer(spark: SparkSession, path: str, encoder: type = TrieEncoder) -> Callable[[], Tokenizer]:
+def share_tokenizer(
+    spark: SparkSession, path: str, encoder: type = TrieEncoder
+) -> Callable[[], Tokenizer]:
     """Check the file at a local ``path``, and return a function that gives its tokenizer anywhere.
 
     A worker keeps its copy of a broadcast from task to task, and with it the tokenizer's tables and
@@ -72,7 +74,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``. A null list, null id or unknown id adds nothing."""
+    """Add ``decoded``, the text of ``token_ids``. Nulls and unknown ids decode to nothing."""
     load_tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

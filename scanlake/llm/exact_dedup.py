@@ -5,8 +5,8 @@ one document or its texts have ended. A *digit* is the run of bytes that one lev
 widen from level to level, so that even very long copies take few levels.
 
 A part with more rows than one task's share, or more bytes than a task should hold, is split by
-further Spark jobs. Every other part is shuffled once, to the task that splits it to the end. A large
-group of copies is never gathered: its survivor comes from a partial aggregate.
+further Spark jobs. Every other part is shuffled once, to the task that splits it to the end. A
+large group of copies is never gathered: its survivor comes from a partial aggregate.
 """
 
 from __future__ import annotations
@@ -145,7 +145,9 @@ def _mark_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = texts[start : start + size].to_pylist()
             for group in split_by_bytes([text.translate(None, white_space) for text in part]):
                 members = [start + member for member in group]
-                keeper[members], group_size[members] = min(members, key=ranks.__getitem__), len(group)
+                keeper[members], group_size[members] = min(members, key=ranks.__getitem__), len(
+                    group
+                )
         yield pa.record_batch(
             {
                 "row": row,
@@ -158,7 +160,9 @@ def _mark_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _mark_large_groups(rows: DataFrame) -> DataFrame:
     best = F.min(F.struct("rank", "serial", F.col("row.doc_id").cast("bigint").alias("doc_id")))
-    groups = rows.groupBy("offset", "node").agg(best.alias("best"), F.count("*").alias("group_size"))
+    groups = rows.groupBy("offset", "node").agg(
+        best.alias("best"), F.count("*").alias("group_size")
+    )
     return lookup_join(rows, groups, ["offset", "node"], reread=True).select(
         "row",
         F.col("best.doc_id").alias("keep_id"),

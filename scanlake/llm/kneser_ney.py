@@ -34,7 +34,7 @@ class CharacterModel(NamedTuple):
 
 
 class Grams(NamedTuple):
-    """N-gram occurrences in text order: the ``text`` of each and its index among the ``distinct``."""
+    """N-grams in text order: the ``text`` of each and its index among the ``distinct``."""
 
     distinct: np.ndarray
     which: np.ndarray
@@ -44,8 +44,8 @@ class Grams(NamedTuple):
 def grams_of(texts: pa.Array, order: int) -> Iterator[Grams]:
     """All n-grams of UTF-8 texts, in bounded batches.
 
-    Texts are lower-cased and padded with spaces, and each run of characters that are neither letters
-    nor their marks reads as one space. A text without a letter has no n-grams.
+    Texts are lower-cased and padded with spaces, and each run of characters that are neither
+    letters nor their marks reads as one space. A text without a letter has no n-grams.
     """
     strings = [text.decode(errors="replace") for text in texts.to_pylist()]
     strings = [f"{text.lower()} " if _LETTER.search(text) else " " for text in strings]

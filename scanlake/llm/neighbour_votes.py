@@ -60,7 +60,9 @@ def fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tu
     for _ in range(200):
         chances = 1 / (1 + np.exp(-inputs @ line))
         curvature = inputs.T @ (inputs * (counts * chances * (1 - chances))[:, None])
-        step = np.linalg.solve(curvature + 1e-6 * np.eye(2), inputs.T @ (counts * (targets - chances)))
+        step = np.linalg.solve(
+            curvature + 1e-6 * np.eye(2), inputs.T @ (counts * (targets - chances))
+        )
         line += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-10:
             break

@@ -31,7 +31,6 @@ from scanlake.llm.anchors import Anchors, Segments
 from scanlake.llm.arrays import (
     binary_array,
     changes,
-    cuts_by_size,
     find,
     flat_bytes,
     offsets_of,
@@ -187,7 +186,9 @@ def _list_anchors(
             listed = ranges(0, runs(keys, rows)[1]) < 2
             if left_out is not None:
                 listed &= find(left_out.value, keys) < 0
-            yield pa.record_batch({"key": keys[listed], "doc_id": batch["doc_id"].take(rows[listed])})
+            yield pa.record_batch(
+                {"key": keys[listed], "doc_id": batch["doc_id"].take(rows[listed])}
+            )
 
 
 def _cut_segments(
@@ -222,7 +223,9 @@ def _shared_segments(
                 sizes = n_windows + anchors.length - 1
                 cut = binary_array(data[ranges(start, sizes)], offsets_of(sizes))
                 doc_id, start = batch["doc_id"].take(rows[part]), start - offsets[rows[part]]
-                pending.append(pa.record_batch([key, doc_id, start, n_windows, lead, cut], _SEGMENT))
+                pending.append(
+                    pa.record_batch([key, doc_id, start, n_windows, lead, cut], _SEGMENT)
+                )
                 if sum(map(len, pending)) >= _SEGMENTS_PER_SORT:
                     yield pa.concat_batches(pending)
                     pending = []

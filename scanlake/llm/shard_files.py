@@ -8,15 +8,14 @@ written last: a folder without it is unfinished.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+from scanlake.sources.raw_files import new_file
+
 MANIFEST = "manifest.json"
 
 
@@ -64,17 +63,6 @@ def shard_name(shard: int) -> str:
     return f"shard-{shard:06d}.bin"
 
 
-@contextmanager
-def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that gets its name only when whole, so that a task can safely run twice."""
-    files, root = FileSystem.from_uri(folder)
-    files.create_dir(root)
-    draft = f"{root}/_{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=2**20) as file:
-        yield file
-    files.move(draft, f"{root}/{name}")
-
-
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order. To resume, pass the number that were already read."""
     layout = ShardLayout.load(folder)

@@ -26,10 +26,11 @@ from scanlake.llm.bpe import TEXT_BYTES_PER_TRIE, share_tokenizer
 from scanlake.llm.bpe_ranks import RankEncoder
 from scanlake.llm.columns import text_bytes
 from scanlake.llm.feistel import FeistelPermutation
-from scanlake.llm.shard_files import ShardLayout, new_file, shard_name
+from scanlake.llm.shard_files import ShardLayout, shard_name
 from scanlake.llm.tokenizer import Tokenizer
 from scanlake.plans.lineage import new_folder
 from scanlake.plans.sizing import shuffle_partitions
+from scanlake.sources.raw_files import new_file
 
 _TOKENS_PER_BLOCK = 2**13
 _BLOCKS_PER_PASS = 2**7
@@ -62,7 +63,8 @@ def write_shards(
     long texts run on over many sequences, and only ``text`` is read. No rows give no shards.
 
     Returns the index, also saved as ``index.parquet``: for each ``slot`` its ``sequence_id`` in the
-    stream, ``shard``, ``byte_offset``, ``n_tokens`` without padding and the ``sha256`` of its bytes.
+    stream, ``shard``, ``byte_offset``, ``n_tokens`` without padding and the ``sha256`` of its
+    bytes.
     """
     spark = docs.sparkSession
     if min(sequence_length, sequences_per_shard) < 1:

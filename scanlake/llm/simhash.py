@@ -55,7 +55,8 @@ def near_copy_classes(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a
     component is named after the smallest id that it holds, null if it holds none. Null and blank
     texts have fingerprint 0 and link like any other. Repeated rows are each returned, and other
-    columns are ignored. ``crowd``, the size from which a block is split, does not affect the result.
+    columns are ignored. ``crowd``, the size from which a block is split, does not affect the
+    result.
     """
     prints = _saved_fingerprints(docs, shingle_length)
     classes = materialize_as_table(_classes(prints, max_distance, crowd))
@@ -89,7 +90,9 @@ def _saved_fingerprints(docs: DataFrame, shingle_length: int) -> DataFrame:
         raise ValueError("shingle_length must be positive")
 
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_length) for text in texts.to_pylist()], pa.int64())
+        return pa.array(
+            [fingerprint(text, shingle_length) for text in texts.to_pylist()], pa.int64()
+        )
 
     value = bytes_function(lambda: kernel, "bigint")(text_bytes())
     columns = ["doc_id", _node().alias("node"), value.alias("fingerprint")]
@@ -112,14 +115,20 @@ def _classes(prints: DataFrame, max_distance: int, crowd: int) -> DataFrame:
 def _blocks(distinct: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     """Each fingerprint once for every block (``mask``, ``key``) that it belongs to."""
     masks = {
-        np.int64(mask): np.array(finer, np.int64) for mask, finer in block_masks(max_distance).items()
+        np.int64(mask): np.array(finer, np.int64) for mask, finer in block_masks(
+            max_distance
+        ).items()
     }
     key = F.col("fingerprint").bitwiseAND(F.col("mask"))
     coarse = distinct.withColumn("mask", F.explode(F.lit(list(masks)))).withColumn("key", key)
     crowded = coarse.groupBy("mask", "key").count().where(F.col("count") > crowd)
     finer = F.when(F.col("count").isNull(), F.array("mask")).otherwise(lookup(F.col("mask"), masks))
-    marked = lookup_join(coarse, materialize_as_table(crowded), ["mask", "key"], "left", reread=True)
-    return marked.select("fingerprint", "node", F.explode(finer).alias("mask")).withColumn("key", key)
+    marked = lookup_join(
+        coarse, materialize_as_table(crowded), ["mask", "key"], "left", reread=True
+    )
+    return marked.select("fingerprint", "node", F.explode(finer).alias("mask")).withColumn(
+        "key", key
+    )
 
 
 def _link_blocks(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,7 @@ class HashedText:
     def common_extension(
         self, left: np.ndarray, right: np.ndarray, limit: np.ndarray
     ) -> np.ndarray:
-        """How many bytes, up to ``limit``, agree from each pair of positions on, going by hashes."""
+        """How many bytes, up to ``limit``, hash alike from each pair of positions on."""
         shared = limit.copy()
         differ = np.flatnonzero(~self._agreement(left, right)(limit))
         if len(differ):
@@ -132,7 +132,7 @@ def _merge(
     high: np.ndarray,
     precedes: Callable[..., np.ndarray],
 ) -> None:
-    """Merge pairs of runs in place: each right item finds its place, the left ones fill the rest."""
+    """Merge pairs of runs: each right item finds its place, and the left ones fill the rest."""
     sources = ranges(middle, high - middle)
     lefts, rights = order[ranges(low, middle - low)], order[sources]
     least, most = np.repeat(low, high - middle), np.repeat(middle, high - middle)

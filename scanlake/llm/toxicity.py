@@ -3,7 +3,8 @@
 A few abusive words make a long text toxic, and over all terms its nearest texts would merely share
 its topic. Vectors therefore span the terms that a likelihood-ratio test ties to the toxic examples,
 however many those are (Yang and Pedersen, 1997). One further term stands for all the rest of such a
-text, so that the angle tells a stray word from a habit. Clean examples with such terms vote against.
+text, so that the angle tells a stray word from a habit. Clean examples with such terms vote
+against.
 
 Document frequencies cover the whole corpus. The examples are a bounded sample, whose index is
 broadcast, so every document is searched where it lies.
@@ -37,7 +38,9 @@ _LEAST_LIFT = 20
 _REST_WEIGHT = 0.16
 _EVIDENCE = 3
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.bool_()})
-_VOTES = "doc_id bigint, vote double, evidence array<struct<doc_id:bigint,cosine:double,toxic:boolean>>"
+_VOTES = (
+    "doc_id bigint, vote double, evidence array<struct<doc_id:bigint,cosine:double,toxic:boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -208,7 +211,9 @@ def _votes(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         for row in np.flatnonzero(sizes):
             own = slice(bounds[row], bounds[row + 1])
             shares[row], found, cosines = vote(index, examples, terms[own], weights[own], k)
-            evidence[row] = list(zip(examples.doc_id[found], cosines[:_EVIDENCE], mostly_toxic[found]))
+            evidence[row] = list(
+                zip(examples.doc_id[found], cosines[:_EVIDENCE], mostly_toxic[found])
+            )
         evidence = pa.array(evidence, pa.list_(_NEIGHBOUR))
         yield pa.record_batch({"doc_id": batch["doc_id"], "vote": shares, "evidence": evidence})
 
@@ -223,7 +228,9 @@ def _votes_without_self(
     for batch in batches:
         terms, weights, sizes = _unit_vectors(batch, idf)
         bounds, results = offsets_of(sizes), []
-        for row, (n, n_toxic, doc_id) in enumerate(zip(*[batch[c].to_pylist() for c in Examples._fields])):
+        for row, (n, n_toxic, doc_id) in enumerate(
+            zip(*[batch[c].to_pylist() for c in Examples._fields])
+        ):
             own = slice(bounds[row], bounds[row + 1])
             for label, count in enumerate([n - n_toxic, n_toxic]):
                 if count:

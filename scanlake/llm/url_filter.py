@@ -74,7 +74,9 @@ def judge_pages(
 def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host in use, the ``rules`` of it and its parent domains, in winning order."""
     as_url = F.concat(F.lit("://"), F.col("rule"))
-    entry = F.struct((-F.length("rule")).alias("rank"), "verdict", "rule", path_of(as_url).alias("path"))
+    entry = F.struct(
+        (-F.length("rule")).alias("rank"), "verdict", "rule", path_of(as_url).alias("path")
+    )
     domains = (
         rules.where(F.col("verdict").isin(ALLOW, BLOCK))
         .select(host_of(as_url).alias("domain"), entry.alias("entry"))

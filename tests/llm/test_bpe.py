@@ -39,7 +39,9 @@ def assert_encodes_alike(tokenizer, library_tokenizer, texts):
 def merge_by_rank(word: str, merges: list[tuple[str, str]]) -> list[str]:
     tokens = list(word)
     while found := [
-        (merges.index(pair), at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges
+        (merges.index(pair), at)
+        for at, pair in enumerate(zip(tokens, tokens[1:]))
+        if pair in merges
     ]:
         _, at = min(found)
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]

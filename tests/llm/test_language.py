@@ -14,7 +14,11 @@ from scanlake.llm.language import fit_language_identifier
 from scanlake.llm.tables import read_table
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashes
 
-LANGUAGES = {"aa": SYLLABLES, "bb": ("sch", "ung", "ei", "ö", "ber", "ta"), "cc": ("да", "ни", "ко")}
+LANGUAGES = {
+    "aa": SYLLABLES,
+    "bb": ("sch", "ung", "ei", "ö", "ber", "ta"),
+    "cc": ("да", "ни", "ко"),
+}
 
 
 def plain_grams(text: str) -> list[str]:
@@ -40,7 +44,9 @@ def model_of(texts: list[str]):
 
 
 def labelled(spark, rng, per_language: int = 120):
-    rows = [(0, prose(rng, 40, s), name) for name, s in LANGUAGES.items() for _ in range(per_language)]
+    rows = [
+        (0, prose(rng, 40, s), name) for name, s in LANGUAGES.items() for _ in range(per_language)
+    ]
     return documents(spark, [*rows, (1, "no label", None), (2, None, "dd")], "lang string")
 
 

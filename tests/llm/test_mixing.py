@@ -34,10 +34,9 @@ def test_each_source_comes_near_its_target_with_whole_epochs_first(spark, rng):
         by_source[row.source].append(row)
     targets = {name: own[0].target for name, own in by_source.items()}
     assert targets["b"] == 3 * by_source["b"][0].source_size
-    assert [targets[name] / targets["Z"] for name in ("a", "é", None)] == pytest.approx(
-        [min(2, 3 * by_source[name][0].source_size / targets["Z"]) if name != "é" else 1
-         for name in ("a", "é", None)]
-    )
+    for name, weight in {"a": 2, "é": 1, None: 2}.items():
+        room = 3 * by_source[name][0].source_size
+        assert targets[name] == pytest.approx(min(weight * targets["Z"], room))
     assert sum(targets.values()) == pytest.approx(sum(row.size for row in plan))
     for name, own in by_source.items():
         epochs = targets[name] // own[0].source_size
@@ -47,7 +46,9 @@ def test_each_source_comes_near_its_target_with_whole_epochs_first(spark, rng):
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = sourced(spark, [(at, "word", "s") for at in range(20_000)])
-    mix = Mix(budget_share=0.05, quality=lambda: F.get(F.lit([None, 1.0, 3.0]), F.col("doc_id") % 3))
+    mix = Mix(
+        budget_share=0.05, quality=lambda: F.get(F.lit([None, 1.0, 3.0]), F.col("doc_id") % 3)
+    )
     taken = Counter(row.doc_id % 3 for row in apply_mix(docs, mix).collect())
     assert taken[0] == 0 and taken.total() == 1000
     assert taken[2] / taken[1] == pytest.approx(2.9, abs=0.5)

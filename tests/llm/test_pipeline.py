@@ -14,7 +14,12 @@ def test_every_stage_takes_effect(spark, rng, out, library_tokenizer):
     clean = {at: prose(rng, 2000 if at == 1 else 150) for at in range(40)}
     near = clean[1] + " Addendum."
     assert (fingerprint(near.encode(), 3) ^ fingerprint(clean[1].encode(), 3)).bit_count() <= 2
-    spoiled = {50: None, 51: clean[5].replace(" ", " | "), 52: clean[0].replace(" ", "\n"), 53: near}
+    spoiled = {
+        50: None,
+        51: clean[5].replace(" ", " | "),
+        52: clean[0].replace(" ", "\n"),
+        53: near,
+    }
     rows = [(at, text, "b" if 36 <= at < 40 else "a") for at, text in (clean | spoiled).items()]
     docs = documents(spark, rows, "source string")
     docs.write.parquet(f"{out}/documents.parquet")

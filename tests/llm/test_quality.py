@@ -48,7 +48,9 @@ def test_accuracies_are_recovered_without_labels():
     draw, accuracies = np.random.default_rng(3), np.array([0.95, 0.85, 0.75, 0.6, 0.9])
     truth = draw.choice([-1, 1], (40_000, 1))
     votes = np.where(draw.random((40_000, 5)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.6), axis=0, return_counts=True)
+    patterns, counts = np.unique(
+        votes * (draw.random(votes.shape) < 0.6), axis=0, return_counts=True
+    )
     assert estimate_accuracies(patterns, counts, 0.5) == pytest.approx(accuracies, abs=0.02)
 
 

@@ -70,7 +70,9 @@ def test_the_first_occurrence_stays_and_overlaps_count(spark):
     }
 
 
-@pytest.mark.parametrize(("length", "crowd"), [(1, 4096), (9, 4096), (12, 3), (100, 4096), (100, 5)])
+@pytest.mark.parametrize(
+    ("length", "crowd"), [(1, 4096), (9, 4096), (12, 3), (100, 4096), (100, 5)]
+)
 def test_tangled_repeats_match_brute_force(spark, rng, configure, length, crowd):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     passages = [prose(rng, size) for size in (8, 15, 17, 40, 90)] + ["ab" * 120, "é" * 130]

@@ -9,8 +9,9 @@ import pytest
 from scanlake.llm import queries
 from scanlake.llm.bpe import default_tokenizer
 from scanlake.llm.feistel import FeistelPermutation
-from scanlake.llm.shard_files import ShardLayout, new_file, read_sequences
+from scanlake.llm.shard_files import ShardLayout, read_sequences
 from scanlake.llm.shards import write_shards
+from scanlake.sources.raw_files import new_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 END = 49407
@@ -49,7 +50,9 @@ def test_shards_hold_the_whole_stream_in_permuted_order(spark, rng, out, library
     docs = with_clashes(documents(spark, rows), "bytes", "slot", "part")
     index = write_shards(docs, out, default_tokenizer(), "k", 50, 64).orderBy("slot").collect()
 
-    stream, sequences = stream_of([t for _, t in rows], library_tokenizer), list(read_sequences(out))
+    stream, sequences = stream_of([t for _, t in rows], library_tokenizer), list(
+        read_sequences(out)
+    )
     slots = FeistelPermutation(len(sequences), "k").forward(np.arange(len(sequences)))
     restored = np.concatenate([sequences[slot] for slot in slots]).tolist()
     assert restored == stream + [END] * (-len(stream) % 50)

@@ -76,7 +76,9 @@ def test_missing_ids_repeated_rows_and_clashing_columns(spark):
     assert Counter((row.doc_id, row.component_id) for row in classes) == Counter(
         [(2, 2), (2, 2), (None, 2), (2, 2), (None, None), (5, 5)]
     )
-    assert Counter(drop_near_copies(docs).collect()) == Counter(docs.collect()[i] for i in (0, 3, 4, 5))
+    assert Counter(drop_near_copies(docs).collect()) == Counter(
+        docs.collect()[i] for i in (0, 3, 4, 5)
+    )
 
 
 def test_no_documents(spark):

@@ -65,7 +65,12 @@ def test_unseen_texts_are_scored_with_evidence(spark, rng):
     abusive = f"{prose(rng, 100_000)} Qwurp, ZHOOG!"
     unseen = [(900, abusive), (None, "qwurp zhoog"), (901, prose(rng, 80)), (901, "")]
     rows = [*training_texts(rng), *unseen, *enumerate(ODD_TEXTS, start=1000)]
-    labels = [(at, int(at % 5 == 0)) for at in range(200)] + [(0, 0), (None, 1), (901, None), (7777, 1)]
+    labels = [(at, int(at % 5 == 0)) for at in range(200)] + [
+        (0, 0),
+        (None, 1),
+        (901, None),
+        (7777, 1),
+    ]
     docs = with_clashes(documents(spark, rows), "toxic", "score", "terms", "counts")
     scored = score_toxicity(docs, labels_of(spark, labels)).collect()
 
@@ -79,7 +84,9 @@ def test_unseen_texts_are_scored_with_evidence(spark, rng):
 @pytest.mark.parametrize("bound", [{"max_examples": 100}, {"max_postings": 60}])
 def test_the_sample_of_examples_is_bounded(spark, rng, bound):
     labels = labels_of(spark, [(at, int(at % 5 == 0)) for at in range(200)])
-    scored = score_toxicity(documents(spark, training_texts(rng)), labels, NeighbourSettings(**bound))
+    scored = score_toxicity(
+        documents(spark, training_texts(rng)), labels, NeighbourSettings(**bound)
+    )
     first = labels.selectExpr("doc_id", "xxhash64(doc_id) AS draw").orderBy("draw").limit(100)
     cited = {one.doc_id for row in scored.collect() for one in row.evidence}
     assert cited and cited <= {row.doc_id for row in first.collect()}

@@ -23,7 +23,12 @@ def canonical(target: str) -> str:
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "https://example.com/en/a": ("example.com", "/en/a", "example.com/en/", BLOCK),
-        "HTTP://A.WWW.Example.COM/en/?q=/x": ("a.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "HTTP://A.WWW.Example.COM/en/?q=/x": (
+            "a.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            ALLOW,
+        ),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "https://example.com/EN/#/en/": ("example.com", "/EN/", "com/", ALLOW),
         "https://example.com?u=http://x.net/es/": ("example.com", "", None, ALLOW),
@@ -42,7 +47,19 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_links_resolve_as_in_a_browser(spark):
-    links = ["g", "./g/", "/g", "//h.test/g", "?y", "#s", "../g?y#s", "../../../g", ".", "..", "x://y"]
+    links = [
+        "g",
+        "./g/",
+        "/g",
+        "//h.test/g",
+        "?y",
+        "#s",
+        "../g?y#s",
+        "../../../g",
+        ".",
+        "..",
+        "x://y",
+    ]
     rows = [(base, link) for base in ("http://a.test/b/c/d?q", "https://a.test") for link in links]
     frame = spark.createDataFrame(rows, "base string, link string")
     resolved = frame.select(resolve(F.col("base"), F.col("link"))).collect()
@@ -63,7 +80,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     ]
     hops = [(f"http://hop.test/{at}", f"http://hop.test/{(at + 1) % 9}") for at in range(9)]
     redirects = spark.createDataFrame(
-        [*hops, ("http://bad.test/in", "http://hop.test/5"), (None, None)], "url string, target string"
+        [*hops, ("http://bad.test/in", "http://hop.test/5"), (None, None)],
+        "url string, target string",
     )
     judged = judge_pages(pages(spark, rows), rules, redirects).collect()
     assert {row.url: (row.verdict, row.alias_rule) for row in judged} == {
