@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from scanlake.datasets import documents
 from scanlake.datasets.consolidate import consolidate
-from scanlake.datasets.export import export_runs, write_documents
-from scanlake.datasets.ordering import in_reading_order
+from scanlake.datasets.export import export_runs, read_records, write_documents
 from scanlake.datasets.reader import open_dataset
 from scanlake.functions.strict_json import integer_at, text_at
-from scanlake.plans.lineage import materialize_as_table, new_folder
-from scanlake.schemas import FINDING
+from scanlake.plans.lineage import new_folder
 from scanlake.sources.documents import read_folder
 from scanlake.sources.lake import Lake
 
@@ -20,8 +18,7 @@ from scanlake.sources.lake import Lake
 def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each run as a severity-ordered JSON dataset and return what reads back."""
     export = export_runs(open_dataset(spark, data_dir), new_folder(spark, "export"))
-    records = materialize_as_table(export.read("vulnerabilities"))
-    return in_reading_order(records).select("run_date", "position", *FINDING.names)
+    return read_records(export)
 
 
 def dataset_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,6 @@ def parse_iso_time(text: Column) -> Column:
 
 def format_iso_time(moment: Column) -> Column:
     """A UTC time as ISO 8601 text, with six fraction digits unless all are zero."""
-    text = F.translate(moment.cast("string"), " ", "T")
+    text = F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))
     padded = F.when(text.contains("."), F.rpad(text, _WIDTH_WITH_MICROSECONDS, "0")).otherwise(text)
     return F.concat(padded, F.lit("+00:00"))

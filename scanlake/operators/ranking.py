@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -77,12 +78,47 @@ def sort_with_rank(
     offset = _sum_before("count", Window.partitionBy("_group").orderBy("_slice")).alias("_offset")
     within = F.rank().over(Window.partitionBy(TASK, *group, "_slice").orderBy(*order))
     placed = sliced.join(F.broadcast(offsets.select(*_PART, offset)), list(_PART))
-    return (
-        placed.repartitionById(tasks, F.col(TASK))
-        .withColumn(name, F.col("_offset") + within)
-        .select(*frame.columns, name)
-        .sortWithinPartitions(*group, *order)
+    # The window's own sort leaves the rows of each task in their final order.
+    rank = (F.col("_offset") + within).alias(name)
+    return placed.repartitionById(tasks, F.col(TASK)).select(*frame.columns, rank)
+
+
+def rank_sorted_files(
+    frame: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """The ranks of :func:`sort_with_rank` for rows that are read from files in that order.
+
+    Each file holds one group, and a group's files follow each other by name. A rank is then the
+    number of a tie's first row, which lies in the same block of the file unless the tie opens it.
+    """
+    row, tie = F.col("_row"), F.struct(*order)
+    rows = frame.withColumns(
+        {
+            "_row": F.monotonically_increasing_id(),
+            "_file": F.input_file_name(),
+            "_start": F.input_file_block_start(),
+        }
+    ).withColumn("_block", F.xxhash64("_file", "_start"))
+
+    # One row per block of a file, which bounds the broadcast.
+    blocks = rows.groupBy("_block", "_file", "_start", *group).agg(
+        F.count("*").alias("_size"),
+        F.min(row).alias("_first_row"),
+        F.min(tie).alias("_first_tie"),
+        F.max(F.struct(tie.alias("tie"), (-row).alias("before"))).alias("_last"),
     )
+    in_order = Window.partitionBy(*group).orderBy("_file", "_start")
+    shift = _sum_before("_size", in_order) + 1 - F.col("_first_row")
+    last = F.col("_last").withField("before", F.col("_last.before") - F.col("_shift"))
+    earlier = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    carried = F.when(earlier["tie"] == F.col("_first_tie"), -earlier["before"]).alias("_carried")
+    blocks = blocks.withColumn("_shift", shift).select("_block", "_first_row", "_shift", carried)
+
+    first = F.min(row).over(Window.partitionBy(F.xxhash64("_block", *order), "_block", *order))
+    opening = F.when(F.col("_first") == F.col("_first_row"), F.col("_carried"))
+    rank = F.coalesce(opening, F.col("_first") + F.col("_shift")).alias(name)
+    ranked = rows.withColumn("_first", first).join(F.broadcast(blocks), "_block")
+    return ranked.select(*frame.columns, rank)
 
 
 def in_key_ranges(frame: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -107,25 +143,23 @@ def _with_key_ranges(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, i
     sample = sample.select(F.to_json("tie").alias("tie"), "draw").collect()
     n_rows = len(sample) / max((row.draw for row in sample), default=1)
     tasks = max(1, min(most_tasks, int(n_rows // _LEAST_ROWS_PER_TASK), len(sample)))
-    chosen = ",".join(sample[len(sample) * task // tasks].tie for task in range(1, tasks))
-    bounds = F.from_json(F.lit(f"[{chosen}]"), ArrayType(draws.schema["tie"].dataType))
-
-    def count_bounds(holds: Callable[[Column], Column]) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(holds(F.get(bounds, found + step - 1)), found + step).otherwise(found)
-
-        steps = [2**bit for bit in reversed(range(tasks.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    chosen = [sample[len(sample) * task // tasks].tie for task in range(1, tasks)]
+    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(draws.schema["tie"].dataType))
+    times = Counter(chosen)
+    repeats = F.from_json(F.lit(str([times[bound] for bound in chosen])), "array<int>")
 
+    # A binary search for the number of bounds below the key, one projection per step.
     below = F.col("_below")
-    is_bound = or_default(F.get(bounds, below) == tie, False)
-    repeats = count_bounds(lambda bound: bound <= tie) - below
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), repeats)
-    task = (below + F.when(is_bound, salt).otherwise(0)).cast("int")
-    sliced = frame.withColumn("_below", count_bounds(lambda bound: bound < tie)).select(
+    searched = frame.select("*", tie.alias("_tie"), F.lit(0).alias("_below"))
+    for bit in reversed(range(len(chosen).bit_length())):
+        beyond = F.get(bounds, below + (2**bit - 1)) < F.col("_tie")
+        searched = searched.withColumn("_below", F.when(beyond, below + 2**bit).otherwise(below))
+    is_bound = F.get(bounds, below).eqNullSafe(F.col("_tie"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.get(repeats, below))
+    sliced = searched.select(
         *frame.columns,
         (2 * below + is_bound.cast("int")).alias("_slice"),
-        task.alias(TASK),
+        (below + F.when(is_bound, salt).otherwise(0)).cast("int").alias(TASK),
     )
     return sliced, tasks
 

@@ -45,6 +45,7 @@ _COUNTED_BY = {
     "package": "package_name",
 }
 PANELS = ("kpi", *_COUNTED_BY)
+_BARS = "severity_by_repo"
 _LATEST_COLUMNS = ("repository", "package_name", "severity", "description")
 
 _PANEL = record(run_date=DATE, panel=TEXT, item=TEXT, label=TEXT, n=LONG, place=LONG)
@@ -71,16 +72,15 @@ def panel_items(
 
 
 def _tally(findings: DataFrame) -> DataFrame:
-    """The findings ``n`` per run, ``panel`` and ``item``; for a repository also per ``rating``."""
-    is_repository = F.col("panel") == "repository"
-    items = [F.col(by).alias(name) for name, by in _COUNTED_BY.items()]
+    """The findings ``n`` per run, ``panel`` and ``item``; for the bars also per ``rating``."""
+    panel, counted_by = F.col("panel"), _COUNTED_BY | {_BARS: "repository"}
+    items = [F.col(by).alias(name) for name, by in counted_by.items()]
+    rating = F.when(panel == _BARS, F.col("rating")).alias("rating")
     return materialize(
         findings.select("run_date", F.col("severity").alias("rating"), *items)
         .unpivot(["run_date", "rating"], None, "panel", "item")
-        .where(F.col("item").isNotNull() | is_repository)
-        .groupBy(
-            "run_date", "panel", "item", F.when(is_repository, F.col("rating")).alias("rating")
-        )
+        .where(F.col("item").isNotNull() | panel.isin("repository", _BARS))
+        .groupBy("run_date", "panel", "item", rating)
         .agg(F.count("*").alias("n"))
     )
 
@@ -89,7 +89,7 @@ def _panel_items(
     tally: DataFrame, top_packages: int = 10, labels: Mapping[str, Mapping[str, str]] = LABELS
 ) -> DataFrame:
     panel, item = F.col("panel"), F.col("item")
-    counts = materialize(tally.groupBy("run_date", "panel", "item").agg(F.sum("n").alias("n")))
+    counts = tally.where(panel != _BARS).drop("rating")
     group, order = ["run_date", "panel"], [F.desc("n"), item]
     in_full = counts.where(item.isNotNull() & (panel != "package"))
     placed = stack(
@@ -144,7 +144,7 @@ def refresh_dashboard(dataset: Dataset, path: str) -> RunStore:
     require_columns(findings, ["run_date", "detected_at", *_COUNTED_BY.values(), *_LATEST_COLUMNS])
     tally = _tally(findings)
     items = materialize(_panel_items(tally))
-    by_repository = tally.where(F.col("panel") == "repository").withColumnsRenamed(
+    by_repository = tally.where(F.col("panel") == _BARS).withColumnsRenamed(
         {"item": "repository", "rating": "severity"}
     )
     store = dashboard_store(findings.sparkSession, path)
