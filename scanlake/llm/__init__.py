@@ -1,8 +1,9 @@
 """Operators that turn a text corpus into training data for language models.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Everywhere here a null text reads as
-an empty one, a *word* is a run of characters other than ASCII white space, and a column that an
-operator adds replaces any input column of the same name.
+an empty one, a long text is taken whole, and a table without rows gives a result without rows. A
+*word* is a run of characters other than ASCII white space. A column that an operator adds replaces
+any input column of the same name; other input columns never disturb it, whatever they are called.
 """
 
 import sys

@@ -2,54 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from scanlake.llm.arrays import offsets_of
 from scanlake.llm.block_max import BlockMaxIndex
 
-# A neighbour's weight is its cosine to this power.
+# A neighbour's say is its cosine to this power.
 _SHARPNESS = 2
 # A standing vote for "clean", so that a few distant neighbours cannot convict a text.
 _DOUBT = 0.25
+_CITED = 3
+EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.bool_()}))
 
+Rows = pa.Table | pa.RecordBatch
 
-class Examples(NamedTuple):
-    """For each indexed vector: how many examples have it, how many are toxic, and one's id."""
 
+class Jury(NamedTuple):
+    """The labelled examples, ready to vote on vectors of ``terms`` and their ``counts``.
+
+    Equal examples are one vector of the ``index``: ``n`` says how many they are, ``n_toxic`` how
+    many of them are toxic, and ``doc_id`` names one that has the label of their majority.
+    """
+
+    index: BlockMaxIndex
+    idf: np.ndarray
+    k: int
     n: np.ndarray
     n_toxic: np.ndarray
     doc_id: np.ndarray
 
+    @classmethod
+    def of(cls, examples: pa.Table, idf: np.ndarray, k: int) -> Jury:
+        """Index vectors that end with the term for the rest of their text.
 
-def tf_idf(counts: np.ndarray, idf: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The weights of unit vectors that lie end to end: the root of each count, times its idf."""
-    weights, vectors = np.sqrt(counts) * idf, np.repeat(np.arange(len(sizes)), sizes)
-    return weights / np.sqrt(np.bincount(vectors, weights**2))[vectors]
+        They are numbered by their heaviest other term, which keeps the blocks' bounds tight.
+        """
+        terms, weights, sizes = _unit_vectors(examples, idf)
+        owners, rests = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)[sizes > 0] - 1
+        heaviest = np.lexsort((weights * (terms < len(idf) - 1), owners))[rests]
+        keys = np.zeros((2, len(sizes)))
+        keys[:, sizes > 0] = weights[rests], terms[heaviest]
+        order = np.lexsort((examples["doc_id"].to_numpy(), *keys))
+        index = BlockMaxIndex.build(np.argsort(order)[owners], terms, weights, len(idf))
+        labels = [examples[name].to_numpy()[order] for name in ("n", "n_toxic", "doc_id")]
+        return cls(index, idf, k, *labels)
 
+    def packed(self) -> tuple:
+        """Plain tuples, which a broadcast can carry to executors that lack this package."""
+        return (tuple(self.index), *self[1:])
 
-def vote(
-    index: BlockMaxIndex,
-    examples: Examples,
-    terms: np.ndarray,
-    weights: np.ndarray,
-    k: int,
-    own: tuple[int, int] | None = None,
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The toxic share among the ``k`` nearest examples, with their vectors and cosines.
+    @classmethod
+    def unpack(cls, packed: tuple) -> Jury:
+        """The reverse of :meth:`packed`."""
+        return cls(BlockMaxIndex(*packed[0]), *packed[1:])
 
-    Examples with equal vectors share the last seats evenly. ``own`` leaves out one example, given
-    as its vector and its label.
-    """
-    found, cosines = index.search(terms, weights, k + (own is not None))
-    n, n_toxic = examples.n[found], examples.n_toxic[found]
-    if own is not None:
-        n, n_toxic = n - (found == own[0]), n_toxic - (found == own[0]) * own[1]
-    seats = np.diff(np.minimum(offsets_of(n), k))
-    say = seats * cosines**_SHARPNESS
-    share = say @ (n_toxic / np.maximum(n, 1)) / (say.sum() + _DOUBT)
-    return float(share), found[seats > 0], cosines[seats > 0]
+    def votes(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``vote`` on each ``doc_id``, with its nearest examples as ``evidence``."""
+        shares, evidence = [], []
+        for terms, weights in self._queries(rows):
+            share, found, cosines = self._vote(terms, weights)
+            toxic = 2 * self.n_toxic[found] > self.n[found]
+            shares.append(share)
+            evidence.append(list(zip(self.doc_id[found], cosines, toxic))[:_CITED])
+        columns = {"vote": pa.array(shares, pa.float64()), "evidence": pa.array(evidence, EVIDENCE)}
+        return pa.record_batch({"doc_id": rows["doc_id"], **columns})
+
+    def votes_without_self(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``vote`` of all others on indexed examples, with their ``label`` and number ``n``."""
+        numbers, results = pc.index_in(rows["doc_id"], pa.array(self.doc_id)).to_pylist(), []
+        for number, (terms, weights) in zip(numbers, self._queries(rows)):
+            counts = self.n[number] - self.n_toxic[number], self.n_toxic[number]
+            for label in np.flatnonzero(counts):
+                share, _, _ = self._vote(terms, weights, absent=number, absent_label=label)
+                results.append({"vote": share, "label": label, "n": counts[label]})
+        return pa.RecordBatch.from_pylist(results)
+
+    def _queries(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        terms, weights, sizes = _unit_vectors(rows, self.idf)
+        bounds = offsets_of(sizes).tolist()
+        return ((terms[start:stop], weights[start:stop]) for start, stop in zip(bounds, bounds[1:]))
+
+    def _vote(
+        self, terms: np.ndarray, weights: np.ndarray, absent: int = -1, absent_label: int = 0
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The toxic share among the ``k`` nearest examples, with their vectors and cosines.
+
+        Equal examples share the last seats evenly. One example of the vector ``absent`` stays away.
+        """
+        if not len(terms):
+            return 0.0, terms, weights
+        found, cosines = self.index.search(terms, weights, self.k + (absent >= 0))
+        n = self.n[found] - (found == absent)
+        n_toxic = self.n_toxic[found] - (found == absent) * absent_label
+        seats = np.diff(np.minimum(offsets_of(n), self.k))
+        say = seats * cosines**_SHARPNESS
+        share = say @ (n_toxic / np.maximum(n, 1)) / (say.sum() + _DOUBT)
+        return float(share), found[seats > 0], cosines[seats > 0]
 
 
 def fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
@@ -67,3 +120,11 @@ def fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tu
         if np.abs(step).max() < 1e-10:
             break
     return float(line[0]), float(line[1])
+
+
+def _unit_vectors(rows: Rows, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms end to end, their weights (root of count times idf), and each vector's size."""
+    terms, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    weights, owners = np.sqrt(counts) * idf[terms], np.repeat(np.arange(len(sizes)), sizes)
+    return terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners], sizes

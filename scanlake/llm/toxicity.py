@@ -19,15 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanlake.llm.arrays import bytes_function, cuts_by_size, flat_bytes, offsets_of, record
-from scanlake.llm.block_max import BlockMaxIndex
 from scanlake.llm.columns import text_bytes, with_fields
-from scanlake.llm.neighbour_votes import Examples, fit_sigmoid, tf_idf, vote
+from scanlake.llm.neighbour_votes import EVIDENCE, Jury, fit_sigmoid
 from scanlake.llm.terms import count_terms
 from scanlake.plans.lineage import materialize_as_table
 from scanlake.plans.sizing import shuffle_partitions
@@ -36,11 +35,7 @@ _TEXT_BYTES_PER_PASS = 2**21
 _LEAST_LIFT = 20
 # The idf of the term that stands for the rest of a text, and that counts once per byte.
 _REST_WEIGHT = 0.16
-_EVIDENCE = 3
-_NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.bool_()})
-_VOTES = (
-    "doc_id bigint, vote double, evidence array<struct<doc_id:bigint,cosine:double,toxic:boolean>>"
-)
+_VOTES = pa.schema({"doc_id": pa.int64(), "vote": pa.float64(), "evidence": EVIDENCE})
 
 
 @dataclass(frozen=True)
@@ -64,8 +59,10 @@ def score_toxicity(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some documents; other values and null ids
     are ignored, and of conflicting labels toxic wins. The evidence lists the nearest examples.
 
-    A score depends on the text alone, so repeated rows score alike. A text that is null, empty or
-    like no example gets the rate among such examples, and 0.5 if there are no examples at all.
+    A score depends on the whole text and nothing else, so repeated rows and rows without an id
+    score like any other, and further columns are ignored. Tied neighbours are taken in a fixed
+    order. A text that is null, empty or like no example gets the rate among such examples, and 0.5
+    if there are no examples at all. No rows give no rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -75,19 +72,19 @@ def score_toxicity(
     idf = _inverse_frequencies(vectors, len(vocabulary.value))
 
     examples = _distinct_examples(vectors.join(sample, "doc_id"), settings.max_postings)
-    table = examples.toArrow().combine_chunks()
-    table, index = _indexed(table, idf)
-    labelled = Examples(*[table[name].to_numpy() for name in Examples._fields])
-    model = spark.sparkContext.broadcast((tuple(index), tuple(labelled), idf, settings.k))
+    jury = spark.sparkContext.broadcast(Jury.of(examples.toArrow(), idf, settings.k).packed())
 
+    # Vectors are far smaller than the work that they cause, so they are dealt out to all tasks.
     tasks = shuffle_partitions(spark)
-    left_out = examples.repartition(tasks, "doc_id").mapInArrow(
-        partial(_votes_without_self, model), "vote double, label bigint, n bigint"
+    left_out = examples.repartition(tasks).mapInArrow(
+        lambda batches: map(Jury.unpack(jury.value).votes_without_self, batches),
+        "vote double, label bigint, n bigint",
     )
     slope, intercept = fit_sigmoid(*np.array(sorted(left_out.collect()), float).reshape(-1, 3).T)
+    votes = vectors.repartition(tasks).mapInArrow(
+        lambda batches: map(Jury.unpack(jury.value).votes, batches), from_arrow_schema(_VOTES)
+    )
     score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
-    # The saved vectors are far smaller than the work that they cause, so they are dealt out again.
-    votes = vectors.repartition(tasks).mapInArrow(partial(_votes, model), _VOTES)
     return votes.select("doc_id", score.alias("score"), "evidence")
 
 
@@ -179,62 +176,3 @@ def _distinct_examples(examples: DataFrame, max_postings: int) -> DataFrame:
     return materialize_as_table(
         folded.agg(n.alias("n"), n_toxic.alias("n_toxic"), of_majority.alias("doc_id"))
     )
-
-
-def _unit_vectors(rows: pa.Table | pa.RecordBatch, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The terms and weights of all vectors, end to end, and the size of each."""
-    terms, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
-    sizes = pc.list_value_length(rows["terms"]).to_numpy()
-    return terms, tf_idf(counts, idf[terms], sizes), sizes
-
-
-def _indexed(examples: pa.Table, idf: np.ndarray) -> tuple[pa.Table, BlockMaxIndex]:
-    """Order the examples by their heaviest term, which keeps the blocks' bounds tight."""
-    terms, weights, sizes = _unit_vectors(examples, idf)
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    rests = np.cumsum(sizes)[sizes > 0] - 1
-    heaviest = np.lexsort((weights * (terms < len(idf) - 1), owners))[rests]
-    keys = np.zeros((2, len(sizes)))
-    keys[:, sizes > 0] = weights[rests], terms[heaviest]
-    order = np.lexsort((examples["doc_id"].to_numpy(), *keys))
-    numbers = np.argsort(order)[owners]
-    return examples.take(order), BlockMaxIndex.build(numbers, terms, weights, len(idf))
-
-
-def _votes(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, examples, idf, k = model.value
-    index, examples = BlockMaxIndex(*index), Examples(*examples)
-    mostly_toxic = 2 * examples.n_toxic > examples.n
-    for batch in batches:
-        terms, weights, sizes = _unit_vectors(batch, idf)
-        bounds, shares, evidence = offsets_of(sizes), np.zeros(len(batch)), [()] * len(batch)
-        for row in np.flatnonzero(sizes):
-            own = slice(bounds[row], bounds[row + 1])
-            shares[row], found, cosines = vote(index, examples, terms[own], weights[own], k)
-            evidence[row] = list(
-                zip(examples.doc_id[found], cosines[:_EVIDENCE], mostly_toxic[found])
-            )
-        evidence = pa.array(evidence, pa.list_(_NEIGHBOUR))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "vote": shares, "evidence": evidence})
-
-
-def _votes_without_self(
-    model: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The vote on each example by all the others."""
-    index, examples, idf, k = model.value
-    index, examples = BlockMaxIndex(*index), Examples(*examples)
-    number_of = dict(zip(examples.doc_id.tolist(), range(len(examples.n))))
-    for batch in batches:
-        terms, weights, sizes = _unit_vectors(batch, idf)
-        bounds, results = offsets_of(sizes), []
-        for row, (n, n_toxic, doc_id) in enumerate(
-            zip(*[batch[c].to_pylist() for c in Examples._fields])
-        ):
-            own = slice(bounds[row], bounds[row + 1])
-            for label, count in enumerate([n - n_toxic, n_toxic]):
-                if count:
-                    itself = number_of[doc_id], label
-                    share, _, _ = vote(index, examples, terms[own], weights[own], k, itself)
-                    results.append({"vote": share, "label": label, "n": count})
-        yield pa.RecordBatch.from_pylist(results)

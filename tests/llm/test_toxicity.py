@@ -26,6 +26,16 @@ def training_texts(rng) -> list[tuple[int, str]]:
     return [(at, " ".join([prose(rng, 80), *found])) for at, found in enumerate(abuse)]
 
 
+def plain_vectors(texts: list[str]) -> np.ndarray:
+    """Unit vectors over the insults, their stems and the rest of each text."""
+    terms = [word for word in INSULTS for length in (0, 4, 5, 6) if length < len(word)]
+    counts = np.array([[text.lower().count(term) for term in terms] for text in texts])
+    idf = 1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
+    rests = [0.16 * len(text.encode()) ** 0.5 for text in texts]
+    vectors = np.column_stack([np.sqrt(counts) * idf, rests])
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 def test_terms_are_words_and_their_beginnings():
     texts = pa.array(["Überall, ÜBERALL-so".encode(), b"", b"so \xff!"])
     text, term, count, names = count_terms(texts)
@@ -77,7 +87,12 @@ def test_unseen_texts_are_scored_with_evidence(spark, rng):
     assert len(scored) == len(rows) and all(0 < row.score < 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.7} == {*range(0, 200, 5), 900, None}
     evidence = next(row.evidence for row in scored if row.doc_id == 900)
-    assert evidence[0].cosine == pytest.approx(1) and all(one.toxic for one in evidence)
+    vectors = plain_vectors([text or "" for _, text in rows])
+    assert evidence[0].cosine == pytest.approx(max(vectors[:200] @ vectors[200]))
+    assert [one.cosine for one in evidence] == pytest.approx(
+        [vectors[one.doc_id] @ vectors[200] for one in evidence]
+    )
+    assert all(one.toxic for one in evidence)
     assert {"qwurp", "zhoog"} <= set(dict(rows)[evidence[0].doc_id].split())
 
 
