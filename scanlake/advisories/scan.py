@@ -83,11 +83,8 @@ def reconcile(bills: DataFrame, reports: DataFrame, advisories: DataFrame) -> Da
     sound = materialize(scanned.join(with_bill, "repository"))
 
     reported = normalize.findings_of(sound).select(*key, F.lit("reported").alias("verdict"))
-    matched = (
-        check_packages(installed_packages(bills), advisories)
-        .join(sound.select("repository").distinct(), "repository")
-        .select(*key, "verdict")
-    )
+    verdicts = check_packages(installed_packages(bills), advisories).select(*key, "verdict")
+    matched = lookup_join(verdicts, sound.select("repository").distinct(), ["repository"])
 
     flags = ("reported", "affected", "undecided")
     state = (

@@ -26,6 +26,8 @@ _STRICT = {
     "maxNumLen": str(2**31 - 1),
     "maxNestingDepth": str(2**31 - 1),
 }
+# A version that is written as a number. The parser would read 1.10 as 1.1, which is another one.
+_BARE_VERSION = r'(versions?"\s*:\s*\[?\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?)'
 
 
 def _seal(text: Column) -> Column:
@@ -54,7 +56,11 @@ def parse_object(text: Column, layout: StructType) -> Column:
     the layout has one. Absent fields, JSON nulls and unknown fields are all acceptable.
     """
     sealable = record(layout, _seal=TEXT)
-    return F.get(_sealed_pair(text, sealable, '{"_seal":"%s"}', lambda last: last["_seal"]), 0)
+
+    def parse(quoted: Column) -> Column:
+        return _sealed_pair(quoted, sealable, '{"_seal":"%s"}', lambda last: last["_seal"])
+
+    return F.get(bind(F.regexp_replace(text, _BARE_VERSION, '$1"$2"'), parse), 0)
 
 
 def is_json(text: Column) -> Column:

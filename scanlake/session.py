@@ -6,8 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The library gives the same results in any session; these only make long jobs run better.
 DEFAULTS = {
+    # Without this, an optional part of a JSON document that repeats a key reads as absent. The
+    # other settings change no result; they only make long jobs run better.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join partition even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams never drop late rows, so their state must be able to spill to disk.

@@ -104,6 +104,14 @@ def test_a_huge_value_does_not_break_a_document(spark):
     assert spark.range(21_000_000, 21_000_001).select(F.length(name)).first()[0] == 21_000_000
 
 
+def test_a_version_written_as_a_number_keeps_its_digits():
+    written = {"1.10": "1.10", "1e3": "1e3", '"1.10"': "1.10", "1.2.3": None, "01": None}
+    check(
+        lambda content: strict_json.parse_object(content, record(version=TEXT))["version"],
+        {f'{{"version": {text}}}': version for text, version in written.items()},
+    )
+
+
 def test_an_object_must_fit_its_layout():
     layout = record(items=records(name=TEXT, line=LONG))
     sound = ["{}", '{"items":[null,{"name":7}],"other":[[]]}', '{"malformed":1,"_seal":{}}']

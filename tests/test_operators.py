@@ -12,7 +12,12 @@ from scanlake.operators.as_of import as_of_join
 from scanlake.operators.batches import batch_conditions
 from scanlake.operators.frames import MissingColumnsError, require_columns
 from scanlake.operators.joins import RepeatedJoin, lookup_join, tiled_join
-from scanlake.operators.ranking import sort_with_rank, top_per_group, with_row_number
+from scanlake.operators.ranking import (
+    sort_with_rank,
+    top_per_group,
+    with_row_number,
+    with_sum_before,
+)
 from scanlake.operators.similarity import candidate_pairs, similar_sets
 from tests.builders import bag, by_key, frame, plan_of
 
@@ -145,6 +150,14 @@ def test_a_loop_shuffles_its_facts_once_and_splits_a_hub(spark):
         assert "Exchange" not in plan_of(joined).partition("InMemoryTableScan")[0]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_running_sums_equal_those_of_a_window(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, id % 50, null) AS g", "id", "id % 7 AS n")
+    earlier = Window.partitionBy("g").orderBy("id")
+    expected = rows.withColumn("before", F.sum("n").over(earlier) - F.col("n"))
+    assert bag(with_sum_before(rows, ["g"], ["id"], "n", "before")) == bag(expected)
+
+
 def test_ranking_shuffles_the_rows_once(spark):
     rows = spark.range(20_000).selectExpr("id % 3 AS g", "id % 1000 AS value", "id AS payload")
     ranked = sort_with_rank(rows, ["g"], ["value"], "n")

@@ -23,9 +23,10 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
     assert lineage.new_folder(session, "job").startswith("hdfs://cluster/shared/scanlake/job-")
 
 
-def test_a_cluster_must_name_a_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        lineage.shared_folder(session_without_setting("yarn"))
+        lineage.shared_folder(session_without_setting(master))
 
 
 def test_a_local_session_gets_a_temporary_folder():
@@ -43,3 +44,11 @@ def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(5).count())])
     assert ended == [5]
+
+
+def test_only_plain_reads_of_small_files_are_trusted_to_be_small(spark, data_dir, configure):
+    advisories = spark.read.parquet(f"{data_dir}/advisories.parquet")
+    assert sizing.known_to_be_small(advisories.groupBy("ecosystem").count())
+    assert not sizing.known_to_be_small(advisories.selectExpr("explode(aliases)"))
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    assert not sizing.known_to_be_small(advisories.select("withdrawn"))
