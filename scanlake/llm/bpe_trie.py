@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 _WORD = ""
-_MOST_REMEMBERED_PAIRS = 2**19
+_MOST_REMEMBERED_PAIRS = 2**18
 
 
 class TrieEncoder:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import gc
 import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import chain
 
@@ -22,8 +23,8 @@ import tokenizers
 from scanlake.llm.arrays import binary_array, flat_bytes
 from scanlake.llm.bpe_trie import TrieEncoder
 
-_MOST_REMEMBERED_CHUNKS = 2**20
-_LONGEST_REMEMBERED_CHUNK = 32
+_MEMORY_BYTES = 2**26
+_KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
 _LATIN = regex.compile(r"[\x00-ɏ]*")
 
 # The text handling that the file must declare: white space then never reaches into a word.
@@ -50,29 +51,14 @@ class Tokenizer:
         self._file, self._encoder_type = json.loads(definition), encoder
         _require_supported(self._file)
         self.special_ids = {token["content"]: token["id"] for token in self._file["added_tokens"]}
-        self.n_ids = max(chain(self._file["model"]["vocab"].values(), self.special_ids.values())) + 1
-        self._known: dict[bytes, bytes] = {}
+        self.n_ids = max((self._file["model"]["vocab"] | self.special_ids).values()) + 1
+        self._known = _KNOWN.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, end to end, and the offsets that bound those of each text."""
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         chunks = split.flatten().view(pa.binary()).dictionary_encode()
-        indices = chunks.indices.to_numpy()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        # The trie is many small dictionaries without cycles, which the collector would rescan.
-        collecting = gc.isenabled()
-        gc.disable()
-        try:
-            for at, ids in zip(new, self._encode_chunks([distinct[at] for at in new])):
-                packed[at] = ids
-        finally:
-            if collecting:
-                gc.enable()
-        self._remember(distinct, packed, new, np.bincount(indices, minlength=len(distinct)))
-
-        data, bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
+        data, bounds = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
         offsets = split.offsets.to_numpy()
         return data.view(np.int32), bounds[offsets - offsets[0]] // 4
 
@@ -82,16 +68,19 @@ class Tokenizer:
         data, bounds = flat_bytes(self._spaced_tokens.take(listed))
         return pc.binary_slice(binary_array(data, bounds[offsets]), 0, -1).view(pa.string())
 
-    def _remember(
-        self, chunks: list[bytes], packed: list[bytes], new: list[int], counts: np.ndarray
-    ) -> None:
-        """Keep new chunks for later batches; the last of the room is for frequent ones."""
-        if len(self._known) > _MOST_REMEMBERED_CHUNKS:
-            self._known.clear()
-        if len(self._known) > 0.9 * _MOST_REMEMBERED_CHUNKS:
-            new = np.compress(counts[new] > 1, new).tolist()
-        short = (at for at in new if len(chunks[at]) <= _LONGEST_REMEMBERED_CHUNK)
-        self._known.update((chunks[at], packed[at]) for at in short)
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, as bytes. Chunks of earlier batches are not encoded again."""
+        places = pc.index_in(self._known["chunk"], chunks)
+        recalled, places = self._known.filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(chunks)), places)
+        with _without_collector():
+            ids = self._encode_chunks(chunks.take(new).to_numpy(zero_copy_only=False).tolist())
+        learned = pa.table([chunks.take(new), ids], schema=_KNOWN)
+        # A full memory starts again from what this batch has used.
+        kept = self._known if self._known.nbytes < _MEMORY_BYTES else recalled
+        self._known = pa.concat_tables([kept, learned])
+        found = pa.concat_tables([recalled, learned])["ids"].combine_chunks()
+        return found.take(np.argsort(np.concatenate([places, new])))
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         split, encode = self._splitter, self._encoder.encode
@@ -156,6 +145,18 @@ class Tokenizer:
         return pa.array(tokens, pa.large_string())
 
 
+@contextmanager
+def _without_collector() -> Iterator[None]:
+    """A trie is many small dictionaries without cycles, which the collector would keep scanning."""
+    collecting = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if collecting:
+            gc.enable()
+
+
 def _with_end_mark(word: str) -> str:
     return word[:-1] + chr(256 + ord(word[-1]))
 
@@ -174,7 +175,9 @@ def _require_supported(file: dict) -> None:
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     symbols = [chr(code) + end for code in _byte_of_character() for end in ("", suffix or "")]
     demands = {
-        "BPE with word ends": model["type"] == "BPE" and suffix and not any(map(model.get, options)),
+        "BPE with word ends": model["type"] == "BPE" and suffix and not any(
+            map(model.get, options)
+        ),
         "a token for every byte": all(symbol in model["vocab"] for symbol in symbols),
         "NFC and lower case": (file["normalizer"] or {}).get("normalizers") == _NORMALIZERS,
         "byte-level words": (file["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS,
