@@ -28,6 +28,7 @@ from scanlake.plans.lineage import materialize_as_table
 from scanlake.plans.sizing import shuffle_partitions
 
 PART_BYTES = 2**24
+# What a row counts for beyond its text, so that a part of many short rows is large too.
 _ROW_BYTES = 2**11
 _FEW_ROWS = 256
 _FIRST_DIGIT = 64
@@ -145,9 +146,8 @@ def _mark_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = texts[start : start + size].to_pylist()
             for group in split_by_bytes([text.translate(None, white_space) for text in part]):
                 members = [start + member for member in group]
-                keeper[members], group_size[members] = min(members, key=ranks.__getitem__), len(
-                    group
-                )
+                keeper[members] = min(members, key=ranks.__getitem__)
+                group_size[members] = len(group)
         yield pa.record_batch(
             {
                 "row": row,

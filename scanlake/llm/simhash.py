@@ -115,9 +115,8 @@ def _classes(prints: DataFrame, max_distance: int, crowd: int) -> DataFrame:
 def _blocks(distinct: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     """Each fingerprint once for every block (``mask``, ``key``) that it belongs to."""
     masks = {
-        np.int64(mask): np.array(finer, np.int64) for mask, finer in block_masks(
-            max_distance
-        ).items()
+        np.int64(mask): np.array(finer, np.int64)
+        for mask, finer in block_masks(max_distance).items()
     }
     key = F.col("fingerprint").bitwiseAND(F.col("mask"))
     coarse = distinct.withColumn("mask", F.explode(F.lit(list(masks)))).withColumn("key", key)
@@ -126,9 +125,8 @@ def _blocks(distinct: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     marked = lookup_join(
         coarse, materialize_as_table(crowded), ["mask", "key"], "left", reread=True
     )
-    return marked.select("fingerprint", "node", F.explode(finer).alias("mask")).withColumn(
-        "key", key
-    )
+    refined = marked.select("fingerprint", "node", F.explode(finer).alias("mask"))
+    return refined.withColumn("key", key)
 
 
 def _link_blocks(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from scanlake.llm.bpe_trie import TrieEncoder
 
 _MEMORY_BYTES = 2**26
 _KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
-_LATIN = regex.compile(r"[\x00-ɏ]*")
+_LATIN = regex.compile(r"[\x00-\N{LATIN SMALL LETTER Y WITH STROKE}]*")
 
 # The text handling that the file must declare: white space then never reaches into a word.
 _NORMALIZERS = [
@@ -44,7 +44,8 @@ class Tokenizer:
     """Encodes and decodes as the ``tokenizers`` library does with the same JSON ``definition``.
 
     The file must be of the kind that lower-cases, drops white space and marks word ends; any other
-    raises ``ValueError``. The text of a special token encodes as that token.
+    raises ``ValueError``. The text of a special token encodes as that token. ``encoder`` is the
+    class that encodes new words.
     """
 
     def __init__(self, definition: str, encoder: type = TrieEncoder) -> None:
@@ -175,9 +176,8 @@ def _require_supported(file: dict) -> None:
     token_options = ("single_word", "lstrip", "rstrip", "normalized")
     symbols = [chr(code) + end for code in _byte_of_character() for end in ("", suffix or "")]
     demands = {
-        "BPE with word ends": model["type"] == "BPE" and suffix and not any(
-            map(model.get, options)
-        ),
+        "BPE with word ends": model["type"] == "BPE" and suffix,
+        "plain merges": not any(map(model.get, options)),
         "a token for every byte": all(symbol in model["vocab"] for symbol in symbols),
         "NFC and lower case": (file["normalizer"] or {}).get("normalizers") == _NORMALIZERS,
         "byte-level words": (file["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS,

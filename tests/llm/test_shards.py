@@ -50,9 +50,8 @@ def test_shards_hold_the_whole_stream_in_permuted_order(spark, rng, out, library
     docs = with_clashes(documents(spark, rows), "bytes", "slot", "part")
     index = write_shards(docs, out, default_tokenizer(), "k", 50, 64).orderBy("slot").collect()
 
-    stream, sequences = stream_of([t for _, t in rows], library_tokenizer), list(
-        read_sequences(out)
-    )
+    stream = stream_of([text for _, text in rows], library_tokenizer)
+    sequences = list(read_sequences(out))
     slots = FeistelPermutation(len(sequences), "k").forward(np.arange(len(sequences)))
     restored = np.concatenate([sequences[slot] for slot in slots]).tolist()
     assert restored == stream + [END] * (-len(stream) % 50)

@@ -26,13 +26,17 @@ def training_texts(rng) -> list[tuple[int, str]]:
     return [(at, " ".join([prose(rng, 80), *found])) for at, found in enumerate(abuse)]
 
 
-def plain_vectors(texts: list[str]) -> np.ndarray:
-    """Unit vectors over the insults, their stems and the rest of each text."""
-    terms = [word for word in INSULTS for length in (0, 4, 5, 6) if length < len(word)]
-    counts = np.array([[text.lower().count(term) for term in terms] for text in texts])
+def plain_terms(text: str) -> Counter:
+    found = re.findall(r"\w+", text.lower())
+    return Counter(found + [f"{word[:n]}*" for word in found for n in (4, 5, 6) if n < len(word)])
+
+
+def plain_vectors(texts: list[str], terms: list[str]) -> np.ndarray:
+    """Unit vectors over the terms and, where it has any of them, the rest of a text."""
+    counts = np.array([[own[term] for term in terms] for own in map(plain_terms, texts)])
     idf = 1 + np.log((1 + len(texts)) / (1 + (counts > 0).sum(axis=0)))
     rests = [0.16 * len(text.encode()) ** 0.5 for text in texts]
-    vectors = np.column_stack([np.sqrt(counts) * idf, rests])
+    vectors = np.column_stack([np.sqrt(counts) * idf, counts.any(axis=1) * rests])
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
@@ -87,7 +91,10 @@ def test_unseen_texts_are_scored_with_evidence(spark, rng):
     assert len(scored) == len(rows) and all(0 < row.score < 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.7} == {*range(0, 200, 5), 900, None}
     evidence = next(row.evidence for row in scored if row.doc_id == 900)
-    vectors = plain_vectors([text or "" for _, text in rows])
+    examples = documents(spark, rows[:200]).selectExpr("text", "doc_id % 5 = 0 AS toxic")
+    terms = telling_terms(examples, NeighbourSettings()).to_pylist()
+    assert set(INSULTS) <= set(terms) and len(terms) < 20
+    vectors = plain_vectors([text or "" for _, text in rows], terms)
     assert evidence[0].cosine == pytest.approx(max(vectors[:200] @ vectors[200]))
     assert [one.cosine for one in evidence] == pytest.approx(
         [vectors[one.doc_id] @ vectors[200] for one in evidence]
