@@ -195,9 +195,8 @@ def _pairs(ends: DataFrame, clues: Sequence[Sequence[str]]) -> DataFrame:
     group = [*_MOMENT, "preference", "clue"]
     alike = Window.partitionBy(group)
     downwards = alike.orderBy("line", "stay")
-    old_file, new_file, old_line = F.when(~begins, file), F.when(begins, file), F.when(
-        ~begins, line
-    )
+    old_file, new_file = F.when(~begins, file), F.when(begins, file)
+    old_line = F.when(~begins, line)
     clear = [F.min(side).over(alike) == F.max(side).over(alike) for side in (old_file, new_file)]
     balanced = F.count_if(begins).over(alike) == F.count_if(~begins).over(alike)
     turns = [F.count_if(side).over(downwards) for side in (begins, ~begins)]

@@ -81,9 +81,8 @@ def replay(
     landing = {f"{path}/_landing/{place}": rows for place, rows in enumerate(tables)}
 
     def land(folder: str) -> None:
-        landing[folder].withColumn("delivery", delivery).write.parquet(
-            folder, partitionBy="delivery"
-        )
+        rows = landing[folder].withColumn("delivery", delivery)
+        rows.write.parquet(folder, partitionBy="delivery")
 
     run_together(spark, [partial(land, folder) for folder in landing])
     for last in range(1, deliveries + 1):
