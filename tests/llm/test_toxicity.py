@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +12,7 @@ from scanlake.llm.block_max import BlockMaxIndex
 from scanlake.llm.neighbour_votes import fit_sigmoid
 from scanlake.llm.tables import read_table
 from scanlake.llm.terms import count_terms
-from scanlake.llm.toxicity import NeighbourSettings, score_toxicity
+from scanlake.llm.toxicity import NeighbourSettings, score_toxicity, telling_terms
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 # Nonsense words, made up to stand for abuse.
