@@ -27,11 +27,8 @@ _MOMENT = ["repository", "vulnerability_id", "run_date"]
 _LINE = r":([1-9][0-9]{0,8})\z"
 
 # The passes, each with its clues from strongest to weakest.
-_WITHIN_FILES = (
-    [("file", "carried_line", "message")],
-    [("file", "message")],
-    [("file", "line"), ("file",)],
-)
+_ALONG_DIFFS = ([("file", "carried_line", "message")],)
+_WITHIN_FILES = ([("file", "message")], [("file", "line"), ("file",)])
 _ACROSS_FILES = (
     [("name", "line", "message"), ("folder", "line", "message"), ("name", "message")],
     [("folder", "message")],
@@ -50,7 +47,8 @@ def track_moves(findings: DataFrame, diffs: DataFrame | None = None) -> DataFram
     compared, and no move between files is guessed.
     """
     stays = materialize(_stays(findings, diffs))
-    links = _link(_ends(stays, diffs), exact_first=diffs is not None)
+    passes = (() if diffs is None else _ALONG_DIFFS) + _WITHIN_FILES + _ACROSS_FILES
+    links = _link(_ends(stays, diffs), passes)
     edges = links.select(F.col("before").alias("source"), F.col("stay").alias("target"))
     tracks = connected_components(edges).withColumnRenamed("node", "stay")
 
@@ -166,10 +164,10 @@ def _carried(ends: DataFrame, diffs: DataFrame) -> DataFrame:
     )
 
 
-def _link(ends: DataFrame, exact_first: bool) -> DataFrame:
+def _link(ends: DataFrame, passes: Sequence[list[tuple[str, ...]]]) -> DataFrame:
     """For each ``stay`` that continues another, the one ``before`` it."""
     ends, links = materialize_as_table(ends), []
-    for clues in (*_WITHIN_FILES[not exact_first :], *_ACROSS_FILES):
+    for clues in passes:
         free = ends.where("may_guess") if clues in _ACROSS_FILES else ends
         if links:
             taken = stack(*links).select(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.operators.frames import empty_frame
-from scanlake.operators.salting import SALT, hot_keys, replicate, spread
+from scanlake.operators.salting import PARTS, SALT, hot_keys, replicate, spread
 from scanlake.plans.lineage import cached, materialize, materialize_and_measure
 from scanlake.plans.sizing import (
     broadcast_limit,
@@ -69,7 +69,11 @@ def lookup_join(
     facts = facts if reread else materialize(facts)
     hot = hot_keys(materialize(facts.groupBy(on).count()), on)
     copies = replicate(lookup.join(hot, on, "left"))
-    return spread(facts.join(hot, on, "left")).join(copies, [*on, SALT], how).drop(SALT)
+    # A null key matches nothing, so its rows can go to any task.
+    keyless = F.array_contains(F.array(*map(F.isnull, on)), True)
+    parts = F.when(keyless, shuffle_partitions(facts.sparkSession)).otherwise(F.col(PARTS))
+    salted = spread(facts.join(hot, on, "left").withColumn(PARTS, parts))
+    return salted.join(copies, [*on, SALT], how).drop(SALT)
 
 
 class RepeatedJoin(ExitStack):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from scanlake.functions.expressions import or_default
+from scanlake.operators.salting import row_salt
 from scanlake.plans.lineage import materialize
 from scanlake.plans.sizing import shuffle_partitions
 
@@ -155,7 +156,7 @@ def _with_key_ranges(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, i
         beyond = F.get(bounds, below + (2**bit - 1)) < F.col("_tie")
         searched = searched.withColumn("_below", F.when(beyond, below + 2**bit).otherwise(below))
     is_bound = F.get(bounds, below).eqNullSafe(F.col("_tie"))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), F.get(repeats, below))
+    salt = F.pmod(row_salt(frame), F.get(repeats, below))
     sliced = searched.select(
         *frame.columns,
         (2 * below + is_bound.cast("int")).alias("_slice"),

@@ -6,9 +6,10 @@ are then spread over the parts of their key, and those of the other side are rep
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanlake.functions.expressions import or_default
@@ -28,13 +29,19 @@ def hot_keys(counts: DataFrame, key: Sequence[str]) -> DataFrame:
     return F.broadcast(parts.where(F.col(PARTS) > 1))
 
 
-def spread(frame: DataFrame, parts: str = PARTS) -> DataFrame:
-    """Replace the column ``parts`` by the ``_salt`` of one part; null means a single part.
+def row_salt(frame: DataFrame) -> Column:
+    """A hash of the row and of the partition that it comes from.
 
-    The salt depends on the row and on the partition that it comes from. So even identical rows
-    are spread, and a task that is run again chooses as it did before.
+    So even identical rows are spread, and a task that is run again chooses as it did before.
+    Columns that hold maps or variants are left out, since Spark cannot hash them.
     """
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *frame.columns), parts)
+    hashable = [name for name, kind in frame.dtypes if not re.search(r"\b(map<|variant)", kind)]
+    return F.xxhash64(F.spark_partition_id(), *hashable)
+
+
+def spread(frame: DataFrame, parts: str = PARTS) -> DataFrame:
+    """Replace the column ``parts`` by the ``_salt`` of one part; null means a single part."""
+    salt = F.pmod(row_salt(frame), parts)
     return frame.withColumn(SALT, F.when(F.col(parts) > 1, salt).otherwise(0)).drop(parts)
 
 

@@ -135,8 +135,8 @@ def test_a_crosstab_has_totals_and_zeros_and_widens():
     cells = crosstab.crosstab(counts, "g", "all")
     assert bag(cells, "g") == {1: 9, 2: 4}
     wide = crosstab.widen(cells.where("g = 1"), "g", "name", crosstab.column_labels(cells, "g")[1])
-    assert wide.columns == ["g", "name", "X", "all", "x (2)", "other_labels"]
-    assert by_key(wide, *wide.columns[1:5]) == {"a": (3, 3, 0), "b": (0, 4, 4), "all": (3, 7, 4)}
+    assert wide.columns == ["g", "name", "X", "all", "x (2)"]
+    assert by_key(wide, *wide.columns[1:]) == {"a": (3, 3, 0), "b": (0, 4, 4), "all": (3, 7, 4)}
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -158,6 +158,14 @@ def test_running_sums_equal_those_of_a_window(spark):
     assert bag(with_sum_before(rows, ["g"], ["id"], "n", "before")) == bag(expected)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_rows_with_null_keys_and_maps_are_spread_too(spark):
+    facts = spark.range(2000).selectExpr("if(id < 10, id, null) AS key", "map(1, id) AS m", "id")
+    joined = lookup_join(facts, spark.range(5).selectExpr("id AS key", "1 AS n"), ["key"], "left")
+    assert bag(joined, "n") == {1: 5, None: 1995}
+    assert largest_task_share(joined) < 0.5
+
+
 def test_ranking_shuffles_the_rows_once(spark):
     rows = spark.range(20_000).selectExpr("id % 3 AS g", "id % 1000 AS value", "id AS payload")
     ranked = sort_with_rank(rows, ["g"], ["value"], "n")
