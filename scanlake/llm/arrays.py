@@ -26,6 +26,8 @@ def bytes_function(
         for values in batches:
             for start, stop in cuts_by_size(np.diff(flat_bytes(values)[1]), slice_bytes):
                 yield kernel(values[start:stop])
+        # A worker outlives its task, and would otherwise sit on what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Spark from evaluating the function again for each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

@@ -27,7 +27,7 @@ from scanlake.llm.bpe_trie import TrieEncoder
 from scanlake.llm.columns import text_bytes, with_fields
 from scanlake.llm.tokenizer import Tokenizer
 
-TEXT_BYTES_PER_TRIE = 2**21
+TEXT_BYTES_PER_TRIE = 2**20
 _IDS_PER_PASS = 2**20
 
 

@@ -23,7 +23,7 @@ import tokenizers
 from scanlake.llm.arrays import binary_array, flat_bytes
 from scanlake.llm.bpe_trie import TrieEncoder
 
-_MEMORY_BYTES = 2**26
+_MEMORY_BYTES = 40 * 2**20
 _KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
 _LATIN = regex.compile(r"[\x00-\N{LATIN SMALL LETTER Y WITH STROKE}]*")
 
@@ -57,6 +57,7 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, end to end, and the offsets that bound those of each text."""
+        pa.default_memory_pool().release_unused()
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         chunks = split.flatten().view(pa.binary()).dictionary_encode()
         data, bounds = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
@@ -77,8 +78,10 @@ class Tokenizer:
         with _without_collector():
             ids = self._encode_chunks(chunks.take(new).to_numpy(zero_copy_only=False).tolist())
         learned = pa.table([chunks.take(new), ids], schema=_KNOWN)
-        # A full memory starts again from what this batch has used.
-        kept = self._known if self._known.nbytes < _MEMORY_BYTES else recalled
+        kept = self._known
+        if kept.nbytes > _MEMORY_BYTES:
+            # Frequent chunks tend to be met early, so the later half makes room.
+            kept = pa.Table.from_batches(kept.to_batches()[: len(kept.to_batches()) // 2], _KNOWN)
         self._known = pa.concat_tables([kept, learned])
         found = pa.concat_tables([recalled, learned])["ids"].combine_chunks()
         return found.take(np.argsort(np.concatenate([places, new])))
@@ -132,7 +135,7 @@ class Tokenizer:
             return token.translate(to_bytes)
 
         spelled = {token: symbols(token) for token in model["vocab"]}
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model.pop("merges"))
         return self._encoder_type(
             {spelled[token]: token_id for token, token_id in model["vocab"].items()},
             [(spelled[left], spelled[right]) for left, right in pairs],

@@ -76,6 +76,13 @@ def test_characters_of_all_scripts(tokenizer, library_tokenizer, rng):
     assert_encodes_alike(tokenizer, library_tokenizer, texts + mixed)
 
 
+def test_a_full_memory_changes_no_encoding(library_tokenizer, rng, monkeypatch):
+    monkeypatch.setattr("scanlake.llm.tokenizer._MEMORY_BYTES", 8000)
+    forgetful = Tokenizer(Path(default_tokenizer()).read_text("utf-8"))
+    for _ in range(20):
+        assert_encodes_alike(forgetful, library_tokenizer, [prose(rng, 150)])
+
+
 def test_rows_encode_and_decode_like_the_library(spark, rng, library_tokenizer):
     texts = [*ODD_TEXTS, *TRICKY, prose(rng, 350_000)]
     rows = [*enumerate(texts), (None, "no id"), (3, "x")]
