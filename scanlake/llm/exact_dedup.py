@@ -62,7 +62,7 @@ def mark_copies(docs: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     share = docs.count() // shuffle_partitions(docs.sparkSession)
     too_large = (F.col("n") > max(share, _FEW_ROWS)) | (F.col("load") > part_bytes)
     while True:
-        rows = rows.withColumn("digit", F.substring(without_white_space(text), offset + 1, width))
+        rows = rows.withColumn("digit", _digit(text, offset, width))
         load = F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + _ROW_BYTES)
         large = materialize_as_table(
             rows.groupBy(*_BRANCH)
@@ -119,6 +119,16 @@ def split_by_bytes(texts: Sequence[bytes]) -> Iterator[list[int]]:
                 unsplit.append((part, offset + width, min(width * _WIDENING, _WIDEST_DIGIT)))
 
 
+def _digit(text: Column, offset: int, width: int) -> Column:
+    """The compared bytes from ``offset`` on. Mostly the start of a text is enough to get them."""
+
+    def cut(source: Column) -> Column:
+        return F.substring(without_white_space(source), offset + 1, width)
+
+    early = cut(F.left(text, F.lit(min(2 * (offset + width), 2**31 - 1))))
+    return F.when(F.length(early) == width, early).otherwise(cut(text))
+
+
 def _other_columns(docs: DataFrame) -> Column:
     return F.struct("*", F.lit(True).alias("_filler")).dropFields("doc_id", "text")
 
