@@ -1,4 +1,4 @@
-"""The files of a tokenised corpus in training order, and a reader that needs no Spark.
+"""The files of a tokenised corpus in training order, and a reader that needs no session.
 
 A folder holds ``shard-NNNNNN.bin`` files of little-endian token ids with no header. Every sequence
 takes the same number of bytes, so the place of a slot is plain arithmetic. ``manifest.json`` is

@@ -124,7 +124,10 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
 def _sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     distinct = known.groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
-    return materialize_as_table(distinct.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    # A rough cut first, or every task would send its own first ``max_examples`` to the final one.
+    draw, share = F.xxhash64("doc_id"), (2 * max_examples + 100) / max(distinct.count(), 1)
+    early = distinct.where(draw / 2.0**64 + 0.5 <= share)
+    return materialize_as_table(early.orderBy(draw).limit(max_examples))
 
 
 def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
