@@ -138,14 +138,10 @@ def _with_key_ranges(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, i
     A key that is a bound is a slice of its own. One that is so frequent as to be several bounds is
     spread over as many tasks.
     """
-    tie, most_tasks = F.struct(*key), shuffle_partitions(frame.sparkSession)
-    draws = frame.select(tie.alias("tie"), F.rand(0).alias("draw"))
-    sample = draws.orderBy("draw").limit(_SAMPLE_PER_TASK * most_tasks).sortWithinPartitions("tie")
-    sample = sample.select(F.to_json("tie").alias("tie"), "draw").collect()
-    n_rows = len(sample) / max((row.draw for row in sample), default=1)
-    tasks = max(1, min(most_tasks, int(n_rows // _LEAST_ROWS_PER_TASK), len(sample)))
-    chosen = [sample[len(sample) * task // tasks].tie for task in range(1, tasks)]
-    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(draws.schema["tie"].dataType))
+    tie = F.struct(*key)
+    ties = frame.select(tie.alias("tie"))
+    chosen = _sampled_bounds(ties)
+    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(ties.schema["tie"].dataType))
     times = Counter(chosen)
     repeats = F.from_json(F.lit(str([times[bound] for bound in chosen])), "array<int>")
 
@@ -162,7 +158,19 @@ def _with_key_ranges(frame: DataFrame, key: Sequence[str]) -> tuple[DataFrame, i
         (2 * below + is_bound.cast("int")).alias("_slice"),
         (below + F.when(is_bound, salt).otherwise(0)).cast("int").alias(TASK),
     )
-    return sliced, tasks
+    return sliced, len(chosen) + 1
+
+
+def _sampled_bounds(ties: DataFrame) -> list[str]:
+    """Ascending values of ``tie``, as JSON, that cut the rows into about equal shares for tasks."""
+    n_rows = ties.count()
+    tasks = min(shuffle_partitions(ties.sparkSession), n_rows // _LEAST_ROWS_PER_TASK)
+    if tasks < 2:
+        return []
+    wanted = _SAMPLE_PER_TASK * tasks
+    drawn = ties.sample(wanted / n_rows, seed=0).orderBy("tie").limit(2 * wanted)
+    sample = [tie for (tie,) in drawn.select(F.to_json("tie")).collect()]
+    return [sample[len(sample) * task // tasks] for task in range(1, tasks)]
 
 
 def _slice(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
