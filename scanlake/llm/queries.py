@@ -15,7 +15,8 @@ from scanlake.llm.shards import write_shards
 from scanlake.llm.simhash import near_copy_classes
 from scanlake.llm.tables import read_table
 from scanlake.llm.toxicity import score_toxicity
-from scanlake.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
+from scanlake.llm.url_filter import judge_pages, rule_table
+from scanlake.llm.url_rules import ALLOW, BLOCK
 from scanlake.plans.lineage import new_folder
 
 TOXIC_FROM = 0.7

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanlake.llm.urls import address_of, declared_aliases, host_of, path_of, resolve
+from scanlake.llm.url_rules import ALLOW, RuleIndex
+from scanlake.llm.urls import address_of, declared_aliases, resolve
 from scanlake.operators.frames import stack
 from scanlake.operators.graph import connected_components
 from scanlake.operators.joins import lookup_join
 from scanlake.plans.lineage import materialize_as_table
 
-ALLOW, BLOCK = "allow", "block"
 _ADDED = ("host", "path", "rule", "verdict", "alias_rule")
 
 
@@ -56,10 +56,11 @@ def judge_pages(
         links = stack(links, redirects.select("url", "target"))
     links = materialize_as_table(links)
     ends = links.select(F.explode(F.array("url", "target")).alias("url"))
-    by_host = materialize_as_table(_rules_by_host(stack(pages.select("url"), ends), rules))
+    index = RuleIndex.build(rules, stack(pages.select("url"), ends))
 
-    ruled = _with_rule(pages.select(F.struct("*").alias("page"), "url"), by_host)
-    inherited = materialize_as_table(_alias_rules(links, _with_rule(ends, by_host)))
+    node = address_of(F.col("url")).alias("node")
+    ruled = index.match(pages.select(F.struct("*").alias("page"), "url", node))
+    inherited = materialize_as_table(_alias_rules(links, index.match(ends.select("url", node))))
     others = [name for name in pages.columns if name.lower() not in _ADDED]
     return lookup_join(ruled, inherited, ["node"], "left", reread=True).select(
         *[F.col("page")[name].alias(name) for name in others],
@@ -71,41 +72,6 @@ def judge_pages(
     )
 
 
-def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each host in use, the ``rules`` of it and its parent domains, in winning order."""
-    as_url = F.concat(F.lit("://"), F.col("rule"))
-    entry = F.struct(
-        (-F.length("rule")).alias("rank"), "verdict", "rule", path_of(as_url).alias("path")
-    )
-    domains = (
-        rules.where(F.col("verdict").isin(ALLOW, BLOCK))
-        .select(host_of(as_url).alias("domain"), entry.alias("entry"))
-        .where(F.col("domain") != "")
-    )
-    domains = materialize_as_table(domains)
-    (most_labels,) = domains.agg(F.max(F.size(F.split("domain", r"\.")))).first()
-    parents = F.transform(
-        F.sequence(F.lit(1), F.lit(most_labels or 1)),
-        lambda labels: F.call_function("substring_index", F.col("host"), F.lit("."), -labels),
-    )
-    hosts = urls.select(host_of(F.col("url")).alias("host")).distinct()
-    candidates = hosts.select("host", F.explode(F.array_distinct(parents)).alias("domain"))
-    fitting = lookup_join(candidates, domains, ["domain"])
-    return fitting.groupBy("host").agg(F.sort_array(F.collect_set("entry")).alias("rules"))
-
-
-def _with_rule(frame: DataFrame, by_host: DataFrame) -> DataFrame:
-    """Add the ``host``, ``path``, ``node`` and ``own`` rule of each ``url``."""
-    url = F.col("url")
-    parts = frame.withColumns({"host": host_of(url), "path": path_of(url), "node": address_of(url)})
-
-    def fits(entry: Column) -> Column:
-        return F.col("path").startswith(entry["path"])
-
-    joined = lookup_join(parts, by_host, ["host"], "left", reread=True)
-    return joined.withColumn("own", F.get(F.filter("rules", fits), 0)).drop("rules")
-
-
 def _alias_rules(links: DataFrame, ends: DataFrame) -> DataFrame:
     """The rule that each linked ``node`` has ``inherited``: an allow if its component has one."""
     edges = links.select(address_of(F.col("url")), address_of(F.col("target")))

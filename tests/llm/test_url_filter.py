@@ -2,10 +2,12 @@ from __future__ import annotations
 
 from urllib.parse import urljoin
 
+import pytest
 from pyspark.sql import functions as F
 
 from scanlake.llm import queries
-from scanlake.llm.url_filter import ALLOW, BLOCK, judge_pages, rule_table
+from scanlake.llm.url_filter import judge_pages, rule_table
+from scanlake.llm.url_rules import ALLOW, BLOCK, CROWD, RuleIndex
 from scanlake.llm.urls import resolve
 from tests.llm.corpora import with_clashes
 
@@ -106,6 +108,42 @@ def test_a_hot_host_and_a_hub_without_broadcasts(spark, configure):
     }
 
 
+def longest_rule(host: str, path: str, rules: list[tuple[str, str, str]]) -> tuple | None:
+    fitting = [
+        (-len(domain + start), verdict, domain + start)
+        for domain, start, verdict in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(start)
+    ]
+    return min(fitting)[1:] if fitting else None
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_crowded_domain_matches_brute_force(spark, rng, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+
+    def path(least: int) -> str:
+        return "/" + "".join(rng.choices("ab/🙂", k=rng.randint(least, 7)))
+
+    sizes = {"video.test": 500, "m.video.test": 10, "test": 3, "blog.test": CROWD + 1}
+    rules = [
+        (domain, path(2), rng.choice([ALLOW, BLOCK]))
+        for domain, size in sizes.items()
+        for _ in range(size)
+    ] + [("blog.test", "", BLOCK)] * 2
+    hosts = ["video.test", "m.video.test", "a.m.video.test", "blog.test", "other.test"]
+    places = [(rng.choice(hosts), path(0)) for _ in range(800)] + [(host, "") for host in hosts]
+    urls = pages(spark, [(f"http://{host}{path}", None) for host, path in places] + [(None, None)])
+    table = [(domain + start, verdict) for domain, start, verdict in rules]
+
+    index = RuleIndex.build(spark.createDataFrame(table, ["rule", "verdict"]), urls)
+    assert max(len(row.rules) for row in index.by_host.collect()) <= CROWD
+    matched = index.match(urls).collect()
+    assert len(matched) == len(places) + 1
+    for row in matched:
+        own = row.own and (row.own.verdict, row.own.rule)
+        assert own == longest_rule(row.host, row.path, rules)
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_pages(pages(spark, []), rule_table(spark, {})).collect() == []
 
