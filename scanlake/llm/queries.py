@@ -48,9 +48,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as shuffled token sequences, and list where each of them lies."""
-    folder = new_folder(spark, "shards")
-    return write_shards(_texts(spark, data_dir), folder, default_tokenizer(), key="epoch-0")
+    """Write the corpus as shuffled token sequences, and list each one's place and documents."""
+    docs, folder = _texts(spark, data_dir), new_folder(spark, "shards")
+    return write_shards(docs, folder, default_tokenizer(), key="epoch-0", file_order=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,32 +8,43 @@ the task that writes its shard. Texts are never shuffled, and tokens once.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanlake import filesystem
-from scanlake.llm.arrays import cuts_by_size, flat_bytes
+from scanlake.llm.arrays import cuts_by_size, flat_bytes, record, runs
 from scanlake.llm.bpe import TEXT_BYTES_PER_TRIE, share_tokenizer
 from scanlake.llm.bpe_ranks import RankEncoder
 from scanlake.llm.columns import text_bytes
 from scanlake.llm.feistel import FeistelPermutation
 from scanlake.llm.shard_files import ShardLayout, shard_name
 from scanlake.llm.tokenizer import Tokenizer
-from scanlake.plans.lineage import new_folder
+from scanlake.plans.lineage import materialize_as_table, new_folder
 from scanlake.plans.sizing import shuffle_partitions
 from scanlake.sources.raw_files import new_file
 
 _TOKENS_PER_BLOCK = 2**13
 _BLOCKS_PER_PASS = 2**7
+_DOCUMENTS = pa.list_(pa.struct(dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64())))
+_BLOCK = pa.schema(
+    {
+        "stretch": pa.string(),
+        "start": pa.int64(),
+        "n_tokens": pa.int64(),
+        "tokens": pa.binary(),
+        "documents": _DOCUMENTS,
+    }
+)
 _INDEX = pa.schema(
     {
         "slot": pa.int64(),
@@ -54,17 +65,23 @@ def write_shards(
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
     separator: str = "<|endoftext|>",
+    file_order: bool = False,
 ) -> DataFrame:
     """Write the corpus into a new ``folder`` in the order that ``key`` selects.
 
-    The stream follows the order of the rows, so sort them first if their layout may change between
-    runs. Each document with tokens is followed by the ``separator``, which also pads the one
-    sequence that is not full. Null and blank texts add nothing, repeated rows are written again,
-    long texts run on over many sequences, and only ``text`` is read. No rows give no shards.
+    The stream follows the order of the rows. For a table that is read straight from files, that
+    order depends on how Spark packs them into tasks; with ``file_order`` the stream follows the
+    files by name instead, so that a cluster of any size writes the same bytes.
+
+    Each document with tokens is followed by the ``separator``, which also pads the one sequence
+    that is not full. Texts without tokens, null ones too, add nothing, repeated rows are written
+    again, long texts run on over many sequences, and only ``doc_id`` (which may be null) and
+    ``text`` are read. No rows give no shards.
 
     Returns the index, also saved as ``index.parquet``: for each ``slot`` its ``sequence_id`` in the
-    stream, ``shard``, ``byte_offset``, ``n_tokens`` without padding and the ``sha256`` of its
-    bytes.
+    stream, ``shard``, ``byte_offset``, ``n_tokens`` without padding, the ``sha256`` of its bytes
+    and the ``documents`` that reach into it. Each of those has its ``doc_id``, and the ``start``
+    and ``n_tokens`` with which :func:`~scanlake.llm.shard_files.read_tokens` fetches it whole.
     """
     spark = docs.sparkSession
     if min(sequence_length, sequences_per_shard) < 1:
@@ -81,59 +98,107 @@ def write_shards(
 
     # The permutation depends on the number of sequences, so all tokens are saved and counted first.
     staged = new_folder(spark, "tokens")
-    blocks = (
-        docs.select(text_bytes().alias("bytes"))
-        .mapInArrow(tokenize, "start bigint, n_tokens bigint, tokens binary")
-        .withColumn("part", F.spark_partition_id())
+    stretch = _file_split(docs) if file_order else _padded(F.spark_partition_id())
+    texts = docs.select(
+        stretch.alias("stretch"), F.col("doc_id").cast("bigint"), text_bytes().alias("bytes")
     )
+    blocks = texts.mapInArrow(tokenize, from_arrow_schema(_BLOCK))
     blocks.write.parquet(staged, compression="zstd")
-    blocks = spark.read.schema(blocks.schema).parquet(staged)
-    sizes = dict(sorted(blocks.groupBy("part").sum("n_tokens").collect()))
-    part_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
-    layout = ShardLayout(
-        sum(sizes.values()), sequence_length, sequences_per_shard, dtype, separator_id, key
-    )
+    blocks, n_tokens = _with_origins(spark.read.schema(blocks.schema).parquet(staged))
+    layout = ShardLayout(n_tokens, sequence_length, sequences_per_shard, dtype, separator_id, key)
 
     address = filesystem.address(spark, folder)
     tasks = max(1, min(layout.n_shards, shuffle_partitions(spark)))
     task = F.expr(f"cast((slot div {sequences_per_shard}) % {tasks} as int)")
     index = (
-        blocks.mapInArrow(
-            partial(_cut_sequences, layout, part_starts), "slot bigint, start bigint, piece binary"
-        )
+        blocks.select((F.col("origin") + F.col("start")).alias("start"), "tokens")
+        .mapInArrow(partial(_cut_sequences, layout), "slot bigint, start bigint, piece binary")
         .repartitionById(tasks, task)
         .sortWithinPartitions("slot", "start")
         .mapInArrow(partial(_write_slots, layout, address), from_arrow_schema(_INDEX))
+        .join(_documents_by_sequence(blocks, sequence_length).hint("merge"), "sequence_id", "left")
+        .select(*_INDEX.names, "documents")
     )
     index.write.parquet(f"{folder}/index.parquet")
     layout.save(address)
     return spark.read.schema(index.schema).parquet(f"{folder}/index.parquet")
 
 
+def _file_split(docs: DataFrame) -> Column:
+    file = docs.metadataColumn("_metadata")
+    return F.concat_ws(" ", file["file_path"], _padded(file["file_block_start"]))
+
+
+def _padded(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 19, "0")
+
+
+def _with_origins(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """The blocks with the ``origin`` of their stretch in the stream, and the stream's length.
+
+    A stretch is a partition or a split of a file, which bounds the window and the broadcast.
+    """
+    sizes = blocks.groupBy("stretch").agg(F.sum("n_tokens").alias("size"))
+    origin = F.sum("size").over(Window.orderBy("stretch")) - F.col("size")
+    origins = materialize_as_table(sizes.withColumn("origin", origin))
+    (n_tokens,) = origins.agg(F.sum("size")).first()
+    return blocks.join(F.broadcast(origins.drop("size")), "stretch"), n_tokens or 0
+
+
+def _documents_by_sequence(blocks: DataFrame, length: int) -> DataFrame:
+    """A sequence's ``documents`` in stream order; they cannot outnumber its tokens."""
+    spans = blocks.select("origin", F.inline("documents"))
+    spans = spans.withColumn("start", F.col("origin") + F.col("start"))
+    reached = F.explode(F.expr(f"sequence(start div {length}, (start + n_tokens) div {length})"))
+    listed = F.sort_array(F.collect_list(F.struct("start", "n_tokens", "doc_id")))
+    by_sequence = spans.withColumn("sequence_id", reached).groupBy("sequence_id")
+    return by_sequence.agg(listed.alias("documents"))
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one stretch each, with no more text than is encoded at once."""
+    for batch in batches:
+        for first, size in zip(*runs(batch["stretch"].dictionary_encode().indices.to_numpy())):
+            rows = batch.slice(first, size)
+            sizes = np.diff(flat_bytes(rows["bytes"])[1])
+            for start, stop in cuts_by_size(sizes, TEXT_BYTES_PER_TRIE):
+                yield rows[start:stop]
+
+
 def _token_blocks(
     tokenizer: Tokenizer, separator_id: int, dtype: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One partition's part of the stream, in blocks that know where in it they start."""
-    written = 0
-    for batch in batches:
-        texts = batch["bytes"]
-        for first, stop in cuts_by_size(np.diff(flat_bytes(texts)[1]), TEXT_BYTES_PER_TRIE):
-            ids, offsets = tokenizer.encode(texts[first:stop])
-            stream = np.insert(ids, np.unique(offsets)[1:], separator_id).astype(dtype)
-            starts = np.arange(0, len(stream), _TOKENS_PER_BLOCK)
-            tokens = [stream[start : start + _TOKENS_PER_BLOCK].tobytes() for start in starts]
-            yield pa.record_batch(
-                {
-                    "start": written + starts,
-                    "n_tokens": np.minimum(len(stream) - starts, _TOKENS_PER_BLOCK),
-                    "tokens": pa.array(tokens, pa.binary()),
-                }
-            )
-            written += len(stream)
+    """Tokens in blocks that know their ``start`` in their stretch.
+
+    The first block of each slice lists the slice's ``documents``.
+    """
+    written: Counter[str] = Counter()
+    for rows in _slices(batches):
+        ids, offsets = tokenizer.encode(rows["bytes"])
+        if not len(ids):
+            continue
+        stretch, sizes = rows["stretch"][0].as_py(), np.diff(offsets)
+        filled = np.flatnonzero(sizes)
+        stream = np.insert(ids, offsets[filled + 1], separator_id).astype(dtype)
+        documents = record(
+            doc_id=rows["doc_id"].take(filled),
+            start=written[stretch] + offsets[filled] + np.arange(len(filled)),
+            n_tokens=sizes[filled],
+        )
+        starts = np.arange(0, len(stream), _TOKENS_PER_BLOCK)
+        columns = [
+            [stretch] * len(starts),
+            written[stretch] + starts,
+            np.minimum(len(stream) - starts, _TOKENS_PER_BLOCK),
+            [stream[start : start + _TOKENS_PER_BLOCK].tobytes() for start in starts],
+            pa.ListArray.from_arrays([0] + [len(documents)] * len(starts), documents),
+        ]
+        yield pa.record_batch(columns, _BLOCK)
+        written[stretch] += len(stream)
 
 
 def _cut_sequences(
-    layout: ShardLayout, part_starts: dict[int, int], batches: Iterable[pa.RecordBatch]
+    layout: ShardLayout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Cut blocks at the ends of sequences, and address each piece to its sequence's slot."""
     permutation = FeistelPermutation(layout.n_sequences, layout.key)
@@ -142,8 +207,7 @@ def _cut_sequences(
         for first in range(0, len(batch), _BLOCKS_PER_PASS):
             starts, pieces = [], []
             for block in batch[first : first + _BLOCKS_PER_PASS].to_pylist():
-                origin = part_starts[block["part"]] + block["start"]
-                tokens = np.frombuffer(block["tokens"], layout.dtype)
+                origin, tokens = block["start"], np.frombuffer(block["tokens"], layout.dtype)
                 cuts = range(length - origin % length, len(tokens), length)
                 starts += [origin + cut for cut in (0, *cuts)]
                 pieces += [compress(piece.tobytes()) for piece in np.split(tokens, cuts)]

@@ -4,12 +4,14 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from scanlake.llm import queries
 from scanlake.llm.bpe import default_tokenizer
 from scanlake.llm.feistel import FeistelPermutation
-from scanlake.llm.shard_files import ShardLayout, read_sequences
+from scanlake.llm.shard_files import ShardLayout, read_sequences, read_tokens, shard_name
 from scanlake.llm.shards import write_shards
 from scanlake.sources.raw_files import new_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
@@ -47,7 +49,7 @@ def test_a_huge_range_needs_no_table():
 def test_shards_hold_the_whole_stream_in_permuted_order(spark, rng, out, library_tokenizer):
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, rng.randrange(90)) for _ in range(40))]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
-    docs = with_clashes(documents(spark, rows), "bytes", "slot", "part")
+    docs = with_clashes(documents(spark, rows), "bytes", "slot", "part", "stretch", "origin")
     index = write_shards(docs, out, default_tokenizer(), "k", 50, 64).orderBy("slot").collect()
 
     stream = stream_of([text for _, text in rows], library_tokenizer)
@@ -75,6 +77,57 @@ def test_the_files_do_not_depend_on_the_partitioning(spark, rng, tmp_path):
     assert contents[0] == contents[1] != {}
 
 
+def test_file_order_does_not_depend_on_how_files_are_split(
+    spark, rng, tmp_path, configure, library_tokenizer
+):
+    table, texts = tmp_path / "table", [prose(rng, 40) for _ in range(150)]
+    table.mkdir()
+    for name, ids in {"a": range(10), "b": range(10, 110), "c": range(110, 150)}.items():
+        rows = pa.table({"doc_id": ids, "text": [texts[at] for at in ids]})
+        pq.write_table(rows, table / f"{name}.parquet", row_group_size=7)
+    stream = stream_of(texts, library_tokenizer)
+    for split_bytes, open_cost in (("9000", "0"), ("128m", "4m")):
+        configure("spark.sql.files.openCostInBytes", open_cost)
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        docs, folder = spark.read.parquet(str(table)), str(tmp_path / split_bytes)
+        docs = with_clashes(docs, "_metadata")
+        write_shards(docs, folder, default_tokenizer(), "k", 32, 64, file_order=True)
+        assert read_tokens(folder, 0, len(stream)).tolist() == stream
+
+
+def test_each_sequence_names_its_documents_and_they_read_back(spark, rng, out, library_tokenizer):
+    texts = [*ODD_TEXTS, "a <|endoftext|> b", *(prose(rng, rng.randrange(20)) for _ in range(60))]
+    rows = [*enumerate(texts), (None, "no id"), (3, "x")]
+    index = write_shards(documents(spark, rows), out, default_tokenizer(), "k", 8, 16).collect()
+
+    encoded = [(doc_id, stream_of([text], library_tokenizer)) for doc_id, text in rows]
+    encoded = [(doc_id, ids) for doc_id, ids in encoded if ids]
+    spans = sorted({span for row in index for span in row.documents})
+    found = [(span.doc_id, [*read_tokens(out, span.start, span.n_tokens), END]) for span in spans]
+    assert found == encoded
+    owners = [span for span, (_, ids) in zip(spans, encoded) for _ in ids]
+    for row in index:
+        assert row.documents == sorted(set(owners[8 * row.sequence_id :][:8]))
+    with pytest.raises(ValueError, match="span"):
+        read_tokens(out, 1, len(owners))
+
+
+def test_readers_share_the_slots_and_notice_a_short_file(spark, rng, out):
+    write_shards(documents(spark, [(1, prose(rng, 300))]), out, default_tokenizer(), "k", 8, 16)
+    sequences = list(read_sequences(out))
+    for reader in range(3):
+        share = list(read_sequences(out, 20 + reader, step=3))
+        assert np.array_equal(share, sequences[20 + reader :: 3])
+    with pytest.raises(ValueError, match="negative"):
+        read_sequences(out, -1)
+
+    # The loss of a shard's last sequence is made up for the test.
+    shard = Path(out, shard_name(1))
+    shard.write_bytes(shard.read_bytes()[:-16])
+    with pytest.raises(OSError, match="cut short"):
+        list(read_sequences(out))
+
+
 def test_no_documents_give_a_finished_empty_folder_that_is_not_overwritten(spark, out):
     assert write_shards(documents(spark, []), out, default_tokenizer(), "k").collect() == []
     assert list(read_sequences(out)) == []
