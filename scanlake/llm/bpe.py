@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding of documents, without a shuffle.
 
 Every row is handled on its own, whatever its id and however often it is repeated. A null or empty
-text has no tokens, and a text of any length is encoded whole.
+text has no tokens, and a text of any length is encoded whole. With a lossless vocabulary, ids
+decode to exactly the text that they came from.
 """
 
 from __future__ import annotations

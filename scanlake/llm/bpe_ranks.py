@@ -12,7 +12,7 @@ import tiktoken
 
 from scanlake.llm.bpe_trie import TrieEncoder
 
-# No word holds a space, so one after a byte can stand for the end of the word.
+# No word with a marked end holds a space, so one after a byte can stand for the mark.
 _END_AS_SPACE = [chr(byte) + end for end in ("", " ") for byte in range(256)]
 
 
@@ -24,13 +24,18 @@ class RankEncoder:
         ranks = {_as_bytes(text): rank for rank, text in enumerate(tokens)}
         self._ids = np.array(list(tokens.values()))
         self._ends_word = np.array([text[-1] > "\xff" for text in tokens])
+        self._marks_ends = self._ends_word.any()
+        word = "[^ ]+ " if self._marks_ends else "(?s).+"
         self._merger = tiktoken.Encoding(
-            "words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}
+            "words", pat_str=word, mergeable_ranks=ranks, special_tokens={}
         )
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
         """Each non-empty word with its token ids."""
         words = list(filter(None, words))
+        if not self._marks_ends:
+            merge = self._merger.encode_ordinary
+            return ((word, self._ids[merge(_as_bytes(word).decode())].tolist()) for word in words)
         ranks = self._merger.encode_to_numpy(_as_bytes("".join(words)).decode())
         ids, ends = self._ids[ranks].tolist(), (np.flatnonzero(self._ends_word[ranks]) + 1).tolist()
         return zip(words, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=True)

@@ -18,39 +18,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import tokenizers
 
 from scanlake.llm.arrays import binary_array, flat_bytes
 from scanlake.llm.bpe_trie import TrieEncoder
+from scanlake.llm.dialects import dialect_of
 
 _MEMORY_BYTES = 40 * 2**20
 _KNOWN = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
-_LATIN = regex.compile(r"[\x00-\N{LATIN SMALL LETTER Y WITH STROKE}]*")
-
-# The text handling that the file must declare: white space then never reaches into a word.
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_PRE_TOKENIZERS = [
-    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
 
 
 class Tokenizer:
     """Encodes and decodes as the ``tokenizers`` library does with the same JSON ``definition``.
 
-    The file must be of the kind that lower-cases, drops white space and marks word ends; any other
-    raises ``ValueError``. The text of a special token encodes as that token. ``encoder`` is the
-    class that encodes new words.
+    The file must have one of the :mod:`~scanlake.llm.dialects`; any other raises ``ValueError``.
+    The text of a special token encodes as that token. ``encoder`` is the class that encodes new
+    words.
     """
 
     def __init__(self, definition: str, encoder: type = TrieEncoder) -> None:
         self._file, self._encoder_type = json.loads(definition), encoder
-        _require_supported(self._file)
+        self._dialect = dialect_of(self._file)
         self.special_ids = {token["content"]: token["id"] for token in self._file["added_tokens"]}
         self.n_ids = max((self._file["model"]["vocab"] | self.special_ids).values()) + 1
         self._known = _KNOWN.empty_table()
@@ -58,17 +45,16 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, end to end, and the offsets that bound those of each text."""
         pa.default_memory_pool().release_unused()
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        chunks = split.flatten().view(pa.binary()).dictionary_encode()
+        chunks, offsets = self._dialect.chunks(texts)
+        chunks = chunks.dictionary_encode()
         data, bounds = flat_bytes(self._packed_ids(chunks.dictionary).take(chunks.indices))
-        offsets = split.offsets.to_numpy()
-        return data.view(np.int32), bounds[offsets - offsets[0]] // 4
+        return data.view(np.int32), bounds[offsets] // 4
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The tokens of each text, joined by spaces. An id outside the vocabulary is skipped."""
+        """The text of the ids between each two offsets. An id outside the vocabulary is skipped."""
         listed = np.where((ids >= 0) & (ids < self.n_ids), ids, self.n_ids)
-        data, bounds = flat_bytes(self._spaced_tokens.take(listed))
-        return pc.binary_slice(binary_array(data, bounds[offsets]), 0, -1).view(pa.string())
+        data, bounds = flat_bytes(self._pieces.take(listed))
+        return self._dialect.finish(binary_array(data, bounds[offsets]))
 
     def _packed_ids(self, chunks: pa.Array) -> pa.Array:
         """The ids of distinct chunks, as bytes. Chunks of earlier batches are not encoded again."""
@@ -97,24 +83,10 @@ class Tokenizer:
     @cached_property
     def _splitter(self) -> Callable[[str], tuple[str, ...]]:
         """From a chunk to its special tokens, as they are, and its words, as symbols."""
-        find_words = regex.compile(_WORD_PATTERN).findall
+        split_plain = self._dialect.words
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         shortest_special = min(map(len, longest_first), default=0)
-        no_model = {"type": "BPE", "vocab": {}, "merges": []}
-        rules = tokenizers.Tokenizer.from_str(json.dumps({**self._file, "model": no_model}))
-        to_bytes = _byte_of_character()
-
-        def split_plain(text: str) -> tuple[str, ...]:
-            if text.isascii():
-                words = [text.lower()] if text.isalpha() else find_words(text.lower())
-            elif _LATIN.fullmatch(text):
-                words = [word.encode().decode("latin-1") for word in find_words(text.lower())]
-            else:
-                # Beyond Latin, Unicode versions disagree, so the file's own library has the say.
-                pieces = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(text))
-                words = [word.translate(to_bytes) for word, _ in pieces]
-            return tuple(map(_with_end_mark, words))
 
         def split(chunk: str) -> tuple[str, ...]:
             if len(chunk) < shortest_special or not special.search(chunk):
@@ -126,15 +98,8 @@ class Tokenizer:
 
     @cached_property
     def _encoder(self) -> TrieEncoder:
-        model, to_bytes = self._file["model"], _byte_of_character()
-        suffix = model["end_of_word_suffix"]
-
-        def symbols(token: str) -> str:
-            if token.endswith(suffix) and token != suffix:
-                return _with_end_mark(token.removesuffix(suffix).translate(to_bytes))
-            return token.translate(to_bytes)
-
-        spelled = {token: symbols(token) for token in model["vocab"]}
+        model = self._file["model"]
+        spelled = {token: self._dialect.symbols(token) for token in model["vocab"]}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model.pop("merges"))
         return self._encoder_type(
             {spelled[token]: token_id for token, token_id in model["vocab"].items()},
@@ -142,11 +107,11 @@ class Tokenizer:
         )
 
     @cached_property
-    def _spaced_tokens(self) -> pa.Array:
-        tokens = [""] * (self.n_ids + 1)
+    def _pieces(self) -> pa.Array:
+        pieces = [b""] * (self.n_ids + 1)
         for token, token_id in (self._file["model"]["vocab"] | self.special_ids).items():
-            tokens[token_id] = f"{token} "
-        return pa.array(tokens, pa.large_string())
+            pieces[token_id] = self._dialect.piece(token)
+        return pa.array(pieces, pa.large_binary())
 
 
 @contextmanager
@@ -159,33 +124,3 @@ def _without_collector() -> Iterator[None]:
     finally:
         if collecting:
             gc.enable()
-
-
-def _with_end_mark(word: str) -> str:
-    return word[:-1] + chr(256 + ord(word[-1]))
-
-
-def _byte_of_character() -> dict[int, int]:
-    """Byte-level files spell a printable byte as itself, and the others as code points from 256."""
-    printable = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    others = sorted(set(range(256)).difference(printable))
-    return dict(zip(printable, printable)) | dict(enumerate(others, start=256))
-
-
-def _require_supported(file: dict) -> None:
-    model = file["model"]
-    suffix = model.get("end_of_word_suffix")
-    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    token_options = ("single_word", "lstrip", "rstrip", "normalized")
-    symbols = [chr(code) + end for code in _byte_of_character() for end in ("", suffix or "")]
-    demands = {
-        "BPE with word ends": model["type"] == "BPE" and suffix,
-        "plain merges": not any(map(model.get, options)),
-        "a token for every byte": all(symbol in model["vocab"] for symbol in symbols),
-        "NFC and lower case": (file["normalizer"] or {}).get("normalizers") == _NORMALIZERS,
-        "byte-level words": (file["pre_tokenizer"] or {}).get("pretokenizers") == _PRE_TOKENIZERS,
-        "plain special tokens": not any(t[o] for t in file["added_tokens"] for o in token_options),
-        "no decoder": file["decoder"] is None,
-    }
-    if unmet := [demand for demand, met in demands.items() if not met]:
-        raise ValueError(f"Unsupported tokenizer file; it must have: {', '.join(unmet)}")

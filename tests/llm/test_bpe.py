@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import json
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import tokenizers
 
 from scanlake.llm import queries
 from scanlake.llm.bpe import decode, default_tokenizer, encode, encode_and_decode
@@ -20,13 +22,23 @@ TRICKY = [
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
     "ΟΔΥΣΣΕΥΣ İstanbul ǅ ẞ é ́ Å ½ ٣ 각 한국어",
     "x</w> </w></w> ​﻿　 👩‍👩‍👧",
+    " lead  two\n\n three \t\r\n  a\xa0 \u2003 b à  c <|endoftext|>  <|endoftext|>\n trail  ",
     "a" * 5001 + " " + "!" * 777 + " " + "ha" * 900,
 ]
 
 
+def lossless_tokenizer() -> str:
+    return str(Path(default_tokenizer()).with_name("byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="module", params=[default_tokenizer, lossless_tokenizer])
+def definition(request) -> str:
+    return Path(request.param()).read_text("utf-8")
+
+
 @pytest.fixture(scope="module", params=[TrieEncoder, RankEncoder])
-def tokenizer(request) -> Tokenizer:
-    return Tokenizer(Path(default_tokenizer()).read_text("utf-8"), request.param)
+def both_tokenizers(request, definition) -> tuple[Tokenizer, tokenizers.Tokenizer]:
+    return Tokenizer(definition, request.param), tokenizers.Tokenizer.from_str(definition)
 
 
 def assert_encodes_alike(tokenizer, library_tokenizer, texts):
@@ -63,17 +75,40 @@ def test_the_trie_walk_equals_merging_by_rank(rng):
         }
 
 
-def test_every_token_of_the_vocabulary_as_text(tokenizer, library_tokenizer, rng):
-    pieces = sorted(token.removesuffix("</w>") for token in library_tokenizer.get_vocab())
+def test_every_token_of_the_vocabulary_as_text(both_tokenizers, rng):
+    tokenizer, library_tokenizer = both_tokenizers
+    tokens = library_tokenizer.decode_batch([[i] for i in range(tokenizer.n_ids)], False)
+    pieces = sorted(token.removesuffix("</w>") for token in tokens)
     glued = ["".join(rng.choices(pieces, k=3)) for _ in range(10_000)]
     assert_encodes_alike(tokenizer, library_tokenizer, pieces + glued + TRICKY)
 
 
-def test_characters_of_all_scripts(tokenizer, library_tokenizer, rng):
+def test_characters_of_all_scripts(both_tokenizers, rng):
     codes = [*range(0x3100), *rng.sample(range(0xE000, 0x110000), 3000)]
     texts = [f"A{chr(code)}b {chr(code)} 1{chr(code)}'S" for code in codes]
     mixed = ["".join(map(chr, rng.choices(range(0x250), k=8))) for _ in range(5000)]
-    assert_encodes_alike(tokenizer, library_tokenizer, texts + mixed)
+    assert_encodes_alike(*both_tokenizers, texts + mixed)
+
+
+def test_runs_of_any_white_space(both_tokenizers, rng):
+    spaces = [chr(code) for code in range(0x3100) if chr(code).isspace()]
+    pieces = [*spaces, *" \n" * 10, *"aàр1.'s" * 3, "<|endoftext|>"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(10_000)]
+    assert_encodes_alike(*both_tokenizers, texts)
+
+
+def test_any_ids_decode_like_the_library(both_tokenizers, rng):
+    tokenizer, library_tokenizer = both_tokenizers
+    limits = [256, tokenizer.n_ids]
+    lists = [[rng.randrange(limit) for limit in rng.choices(limits, k=6)] for _ in range(2000)]
+    decoded = tokenizer.decode(np.ravel(lists), 6 * np.arange(len(lists) + 1))
+    assert decoded.to_pylist() == library_tokenizer.decode_batch(lists, False)
+
+
+def test_a_lossless_vocabulary_gives_back_every_text(spark, rng):
+    texts, path = [*ODD_TEXTS, *TRICKY, prose(rng, 20_000)], lossless_tokenizer()
+    found = decode(encode(documents(spark, enumerate(texts)), path), path).collect()
+    assert [row.decoded for row in found] == [text or "" for text in texts]
 
 
 def test_a_full_memory_changes_no_encoding(library_tokenizer, rng, monkeypatch):
@@ -102,15 +137,24 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_tables_without_any_token(spark, rows):
-    found = encode_and_decode(documents(spark, rows), default_tokenizer()).collect()
+@pytest.mark.parametrize("path", [default_tokenizer, lossless_tokenizer])
+def test_tables_without_any_token(spark, rows, path):
+    found = encode_and_decode(documents(spark, rows), path()).collect()
     assert [(row.token_bytes, row.decoded) for row in found] == [(b"", "")] * len(rows)
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
-    other = Path(default_tokenizer()).with_name("byte_bpe_50k.json")
-    with pytest.raises(ValueError, match="BPE with word ends"):
-        encode(documents(spark, []), str(other))
+def test_another_kind_of_tokenizer_is_refused(definition):
+    file = json.loads(definition)
+    changes = [
+        {"model": file["model"] | {"dropout": 0.1}},
+        {"normalizer": {"type": "NFKC"}},
+        {"pre_tokenizer": {"type": "Whitespace"}},
+        {"decoder": {"type": "Fuse"}},
+        {"added_tokens": [file["added_tokens"][0] | {"content": "end of text"}]},
+    ]
+    for change in changes:
+        with pytest.raises(ValueError, match="Unsupported tokenizer file"):
+            Tokenizer(json.dumps(file | change))
 
 
 def test_the_query_matches_the_library(spark, data_dir, corpus, library_tokenizer):
