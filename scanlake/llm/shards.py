@@ -16,7 +16,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +27,7 @@ from scanlake.llm.bpe_ranks import RankEncoder
 from scanlake.llm.columns import text_bytes
 from scanlake.llm.feistel import FeistelPermutation
 from scanlake.llm.shard_files import ShardLayout, shard_name
+from scanlake.llm.token_packing import TokenPacker, ids_by_frequency
 from scanlake.llm.tokenizer import Tokenizer
 from scanlake.plans.lineage import materialize_as_table, new_folder
 from scanlake.plans.sizing import shuffle_partitions
@@ -35,6 +35,7 @@ from scanlake.sources.raw_files import new_file
 
 _TOKENS_PER_BLOCK = 2**13
 _BLOCKS_PER_PASS = 2**7
+_STAGING = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 _DOCUMENTS = pa.list_(pa.struct(dict.fromkeys(["doc_id", "start", "n_tokens"], pa.int64())))
 _BLOCK = pa.schema(
     {
@@ -45,6 +46,7 @@ _BLOCK = pa.schema(
         "documents": _DOCUMENTS,
     }
 )
+_PIECE = "slot bigint, start bigint, piece binary"
 _INDEX = pa.schema(
     {
         "slot": pa.int64(),
@@ -103,8 +105,10 @@ def write_shards(
         stretch.alias("stretch"), F.col("doc_id").cast("bigint"), text_bytes().alias("bytes")
     )
     blocks = texts.mapInArrow(tokenize, from_arrow_schema(_BLOCK))
-    blocks.write.parquet(staged, compression="zstd")
-    blocks, n_tokens = _with_origins(spark.read.schema(blocks.schema).parquet(staged))
+    blocks.write.options(**_STAGING).parquet(staged)
+    blocks = spark.read.schema(blocks.schema).parquet(staged)
+    ranked_ids = ids_by_frequency(blocks, dtype, tokenizer.n_ids)
+    blocks, n_tokens = _with_origins(blocks)
     layout = ShardLayout(n_tokens, sequence_length, sequences_per_shard, dtype, separator_id, key)
 
     address = filesystem.address(spark, folder)
@@ -112,10 +116,10 @@ def write_shards(
     task = F.expr(f"cast((slot div {sequences_per_shard}) % {tasks} as int)")
     index = (
         blocks.select((F.col("origin") + F.col("start")).alias("start"), "tokens")
-        .mapInArrow(partial(_cut_sequences, layout), "slot bigint, start bigint, piece binary")
+        .mapInArrow(partial(_cut_sequences, layout, ranked_ids), _PIECE)
         .repartitionById(tasks, task)
         .sortWithinPartitions("slot", "start")
-        .mapInArrow(partial(_write_slots, layout, address), from_arrow_schema(_INDEX))
+        .mapInArrow(partial(_write_slots, layout, ranked_ids, address), from_arrow_schema(_INDEX))
         .join(_documents_by_sequence(blocks, sequence_length).hint("merge"), "sequence_id", "left")
         .select(*_INDEX.names, "documents")
     )
@@ -198,11 +202,11 @@ def _token_blocks(
 
 
 def _cut_sequences(
-    layout: ShardLayout, batches: Iterable[pa.RecordBatch]
+    layout: ShardLayout, ranked_ids: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Cut blocks at the ends of sequences, and address each piece to its sequence's slot."""
     permutation = FeistelPermutation(layout.n_sequences, layout.key)
-    length, compress = layout.sequence_length, zstandard.ZstdCompressor(level=1).compress
+    length, packer = layout.sequence_length, TokenPacker(ranked_ids)
     for batch in batches:
         for first in range(0, len(batch), _BLOCKS_PER_PASS):
             starts, pieces = [], []
@@ -210,20 +214,20 @@ def _cut_sequences(
                 origin, tokens = block["start"], np.frombuffer(block["tokens"], layout.dtype)
                 cuts = range(length - origin % length, len(tokens), length)
                 starts += [origin + cut for cut in (0, *cuts)]
-                pieces += [compress(piece.tobytes()) for piece in np.split(tokens, cuts)]
+                pieces += map(packer.pack, np.split(tokens, cuts))
             slots = permutation.forward(np.array(starts) // length)
             yield pa.record_batch({"slot": slots, "start": starts, "piece": pieces})
 
 
 def _write_slots(
-    layout: ShardLayout, folder: str, batches: Iterable[pa.RecordBatch]
+    layout: ShardLayout, ranked_ids: np.ndarray, folder: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write pieces that arrive in slot order into their shards, and describe each sequence."""
     permutation = FeistelPermutation(layout.n_sequences, layout.key)
-    expand = zstandard.ZstdDecompressor().decompress
+    packer = TokenPacker(ranked_ids)
     padding = np.full(layout.sequence_length, layout.separator_id, layout.dtype)
     pieces = (
-        (slot, expand(piece.as_py()))
+        (slot, packer.unpack(piece.as_py()).tobytes())
         for batch in batches
         for slot, piece in zip(batch["slot"].to_pylist(), batch["piece"])
     )

@@ -13,6 +13,7 @@ from scanlake.llm.bpe import default_tokenizer
 from scanlake.llm.feistel import FeistelPermutation
 from scanlake.llm.shard_files import ShardLayout, read_sequences, read_tokens, shard_name
 from scanlake.llm.shards import write_shards
+from scanlake.llm.token_packing import TokenPacker
 from scanlake.sources.raw_files import new_file
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
@@ -46,6 +47,15 @@ def test_a_huge_range_needs_no_table():
         permutation.forward(np.array([10**15]))
 
 
+@pytest.mark.parametrize(("dtype", "n_ids"), [("<u2", 2**16), ("<u4", 200_000)])
+def test_packed_tokens_come_back_unchanged(dtype, n_ids):
+    draw = np.random.default_rng(7)
+    packer = TokenPacker(draw.permutation(n_ids).astype(dtype))
+    for size in (0, 1, 2048, 300_000):
+        tokens = draw.integers(n_ids, size=size).astype(dtype)
+        assert packer.unpack(packer.pack(tokens)).tobytes() == tokens.tobytes()
+
+
 def test_shards_hold_the_whole_stream_in_permuted_order(spark, rng, out, library_tokenizer):
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, rng.randrange(90)) for _ in range(40))]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
