@@ -105,6 +105,16 @@ class Jury(NamedTuple):
         return float(share), found[seats > 0], cosines[seats > 0]
 
 
+def votes_of(neighbours: pa.ListArray) -> dict[str, pa.Array]:
+    """The ``vote`` and ``evidence`` from each list of single examples, the nearest first."""
+    owners, found = neighbours.value_parent_indices().to_numpy(), neighbours.flatten()
+    say = found.field("cosine").to_numpy() ** _SHARPNESS
+    toxic = found.field("toxic").to_numpy(zero_copy_only=False)
+    against, total = (np.bincount(owners, part, len(neighbours)) for part in (say * toxic, say))
+    evidence = pc.list_slice(neighbours, 0, _CITED)
+    return {"vote": pa.array(against / (total + _DOUBT)), "evidence": evidence}
+
+
 def fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """The slope and intercept that turn votes into chances (Platt, 1999), by Newton's method."""
     toxic, clean = counts[labels == 1].sum(), counts[labels == 0].sum()

@@ -4,10 +4,11 @@ A few abusive words make a long text toxic, and over all terms its nearest texts
 its topic. Vectors therefore span the terms that a likelihood-ratio test ties to the toxic examples,
 however many those are (Yang and Pedersen, 1997). One further term stands for all the rest of such a
 text, so that the angle tells a stray word from a habit. Clean examples with such terms vote
-against.
+against. A text without any such term is compared with the same examples over all its terms. Those
+votes say less, so they have a calibration of their own.
 
-Document frequencies cover the whole corpus. The examples are a bounded sample, whose index is
-broadcast, so every document is searched where it lies.
+Document frequencies cover the whole corpus. The examples are the distinct texts of a bounded
+sample. They are brought to each task, so no other text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanlake.llm.arrays import bytes_function, cuts_by_size, flat_bytes, offsets_of, record
-from scanlake.llm.columns import text_bytes, with_fields
-from scanlake.llm.neighbour_votes import EVIDENCE, Jury, fit_sigmoid
+from scanlake.llm.columns import text_bytes, whole_text, with_fields
+from scanlake.llm.full_search import FullSearch
+from scanlake.llm.neighbour_votes import EVIDENCE, Jury, fit_sigmoid, votes_of
 from scanlake.llm.terms import count_terms
 from scanlake.plans.lineage import materialize_as_table
 from scanlake.plans.sizing import shuffle_partitions
@@ -43,7 +45,8 @@ class NeighbourSettings:
     """How many neighbours vote, and the bounds of the sample of labelled rows.
 
     Examples are drawn by the hash of their id, up to ``max_examples`` and for as long as their
-    vectors have at most ``max_postings`` entries together. This bounds the broadcast index.
+    vectors of telling terms have at most ``max_postings`` entries together. This bounds the
+    broadcast index.
     """
 
     k: int = 9
@@ -57,33 +60,67 @@ def score_toxicity(
     """``doc_id``, ``score`` (the calibrated chance of being toxic) and ``evidence`` for every row.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some documents; other values and null ids
-    are ignored, and of conflicting labels toxic wins. The evidence lists the nearest examples.
+    are ignored, and of conflicting labels toxic wins. Copies of a text are one example, with the
+    label of their majority, or toxic in a tie. The evidence lists the nearest examples.
 
     A score depends on the whole text and nothing else, so repeated rows and rows without an id
     score like any other, and further columns are ignored. Tied neighbours are taken in a fixed
-    order. A text that is null, empty or like no example gets the rate among such examples, and 0.5
-    if there are no examples at all. No rows give no rows.
+    order. A text that is null, empty or shares no term with any example has no evidence and scores
+    like one with only clean neighbours; 0.5 if there are no examples at all. No rows give no rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     sample = F.broadcast(_sample_labels(labels, settings.max_examples))
-    vocabulary = spark.sparkContext.broadcast(telling_terms(docs.join(sample, "doc_id"), settings))
+    labelled = _distinct_texts(docs.join(sample, "doc_id"))
+    vocabulary = spark.sparkContext.broadcast(telling_terms(labelled, settings))
     vectors = materialize_as_table(_with_vectors(docs, vocabulary).drop("text"))
     idf = _inverse_frequencies(vectors, len(vocabulary.value))
 
-    examples = _distinct_examples(vectors.join(sample, "doc_id"), settings.max_postings)
-    jury = spark.sparkContext.broadcast(Jury.of(examples.toArrow(), idf, settings.k).packed())
+    examples = materialize_as_table(_with_vectors(labelled, vocabulary).drop("text"))
+    fits = _fits_index(examples, settings.max_postings)
+    folded = _fold_equal_vectors(examples.where(fits))
+    jury = spark.sparkContext.broadcast(Jury.of(folded.toArrow(), idf, settings.k).packed())
 
     # Vectors are far smaller than the work that they cause, so they are dealt out to all tasks.
     tasks = shuffle_partitions(spark)
-    left_out = examples.repartition(tasks).mapInArrow(
+    left_out = folded.repartition(tasks).mapInArrow(
         lambda batches: map(Jury.unpack(jury.value).votes_without_self, batches),
         "vote double, label bigint, n bigint",
     )
-    slope, intercept = fit_sigmoid(*np.array(sorted(left_out.collect()), float).reshape(-1, 3).T)
-    votes = vectors.repartition(tasks).mapInArrow(
+    telling = vectors.where(F.size("terms") > 0)
+    votes = telling.repartition(tasks).mapInArrow(
         lambda batches: map(Jury.unpack(jury.value).votes, batches), from_arrow_schema(_VOTES)
     )
+    others = _score_by_all_terms(docs, labelled.where(fits), vocabulary, settings.k)
+    return _calibrated(votes, left_out.collect()).unionByName(others)
+
+
+def _score_by_all_terms(
+    docs: DataFrame, examples: DataFrame, vocabulary: Broadcast, k: int
+) -> DataFrame:
+    """The scores of the documents that have no term of the vocabulary."""
+    texts = docs.select(
+        "doc_id", text_bytes().alias("bytes"), F.lit(None).cast("bigint").alias("example")
+    )
+    examples = examples.select("doc_id", text_bytes().alias("bytes"), "example", "toxic")
+    idf = 1 + F.log((1 + docs.count()) / (1 + F.col("n")))
+    terms = _term_frequencies(docs.withColumn("toxic", F.lit(False)))
+    search = FullSearch.of(examples, terms.select("term", idf.alias("idf")))
+
+    def vote(key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, neighbours in search.nearest(batches, k, lacking=vocabulary.value):
+            yield pa.record_batch({key: rows[key], **votes_of(neighbours)})
+
+    by_label = from_arrow_schema(_VOTES.set(0, pa.field("toxic", pa.bool_())))
+    left_out = examples.mapInArrow(partial(vote, "toxic"), by_label)
+    outcomes = left_out.groupBy("vote", "toxic").count().collect()
+    votes = texts.mapInArrow(partial(vote, "doc_id"), from_arrow_schema(_VOTES))
+    return _calibrated(votes, outcomes)
+
+
+def _calibrated(votes: DataFrame, outcomes: list[Row]) -> DataFrame:
+    """Turn votes into scores, given the vote, label and number of examples that were left out."""
+    slope, intercept = fit_sigmoid(*np.array(sorted(outcomes), float).reshape(-1, 3).T)
     score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
     return votes.select("doc_id", score.alias("score"), "evidence")
 
@@ -103,10 +140,7 @@ def telling_terms(examples: DataFrame, settings: NeighbourSettings) -> pa.Array:
         - _log_likelihood(F.lit(toxic), F.lit(clean))
     )
     terms = (
-        examples.select(text_bytes().alias("bytes"), "toxic")
-        .mapInArrow(_count_by_label, "term string, n bigint, n_toxic bigint")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+        _term_frequencies(examples)
         .where(with_toxic / toxic >= _LEAST_LIFT * with_clean / clean)
         .where(ratio >= 2 * math.log(toxic + clean))
     )
@@ -130,6 +164,30 @@ def _sample_labels(labels: DataFrame, max_examples: int) -> DataFrame:
     return materialize_as_table(early.orderBy(draw).limit(max_examples))
 
 
+def _distinct_texts(examples: DataFrame) -> DataFrame:
+    """One numbered ``example`` for each text, so that copies weigh no more than their original."""
+    toxic = 2 * F.count_if("toxic") >= F.count("*")
+    distinct = examples.groupBy(whole_text().alias("text")).agg(
+        toxic.alias("toxic"), _first_id(toxic).alias("doc_id")
+    )
+    return materialize_as_table(distinct.withColumn("example", F.monotonically_increasing_id()))
+
+
+def _first_id(toxic: Column) -> Column:
+    """Aggregate: the lowest id among the examples that have the given label."""
+    firsts = [F.min(F.when(F.col("toxic") == label, F.col("doc_id"))) for label in (True, False)]
+    return F.when(toxic, firsts[0]).otherwise(firsts[1])
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    return (
+        texts.select(text_bytes().alias("bytes"), "toxic")
+        .mapInArrow(_count_by_label, "term string, n bigint, n_toxic bigint")
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
+    )
+
+
 def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, toxic = batch["bytes"], batch["toxic"].to_numpy(zero_copy_only=False)
@@ -164,17 +222,18 @@ def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
     return np.append(1 + np.log((1 + vectors.count()) / (1 + frequencies[:-1])), _REST_WEIGHT)
 
 
-def _distinct_examples(examples: DataFrame, max_postings: int) -> DataFrame:
-    """The examples that fit the index, with equal vectors folded into one row."""
+def _fits_index(examples: DataFrame, max_postings: int) -> Column:
+    """Whether an example is drawn before the index is full."""
     draw = F.xxhash64("doc_id")
     sizes = examples.groupBy(draw.alias("draw")).agg(F.sum(F.size("terms")).alias("size"))
     draws, sizes = (column.to_numpy() for column in sizes.toArrow().sort_by("draw").columns)
     beyond = draws[np.cumsum(sizes) > max_postings]
-    if len(beyond):
-        examples = examples.where(draw < int(beyond[0]))
+    return draw < int(beyond[0]) if len(beyond) else F.lit(True)
+
+
+def _fold_equal_vectors(examples: DataFrame) -> DataFrame:
     n, n_toxic = F.count("*"), F.count_if("toxic")
-    firsts = [F.min(F.when(F.col("toxic") == label, F.col("doc_id"))) for label in (True, False)]
-    of_majority = F.when(2 * n_toxic > n, firsts[0]).otherwise(firsts[1])
+    of_majority = _first_id(2 * n_toxic > n)
     folded = examples.groupBy("terms", "counts")
     return materialize_as_table(
         folded.agg(n.alias("n"), n_toxic.alias("n_toxic"), of_majority.alias("doc_id"))

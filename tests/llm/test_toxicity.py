@@ -106,6 +106,47 @@ def test_unseen_texts_are_scored_with_evidence(spark, rng):
     assert {"qwurp", "zhoog"} <= set(dict(rows)[evidence[0].doc_id].split())
 
 
+def test_copies_of_one_toxic_text_do_not_hide_other_abuse(spark, rng):
+    # Made-up insults: copies of one are a third of the rows, and five examples hold the other.
+    copies = [(at, "Vrekkle tako mensul.") for at in range(200, 303)]
+    training = [(at, text + " fnurgle" * (at % 40 == 0)) for at, text in training_texts(rng)]
+    unseen = [(900 + at, f"{prose(rng, 80)} {one}") for at, one in enumerate([*INSULTS, "fnurgle"])]
+    labels = labels_of(spark, [(at, int(at % 5 == 0 or at >= 200)) for at in range(303)])
+    docs = documents(spark, [*training, *copies, *unseen])
+    caught = {row.doc_id for row in score_toxicity(docs, labels).collect() if row.score >= 0.7}
+    assert caught - set(dict(copies)) == {*range(0, 200, 5), *dict(unseen)}
+
+
+@pytest.mark.parametrize("examples_per_read", [7, 512])
+def test_texts_without_telling_terms_are_searched_by_all_terms(
+    spark, rng, monkeypatch, examples_per_read
+):
+    monkeypatch.setattr("scanlake.llm.full_search._EXAMPLES_PER_READ", examples_per_read)
+    rows = [*training_texts(rng), *[(at, f"{prose(rng, 80)} new{at}") for at in range(200, 260)]]
+    labels = labels_of(spark, [(at, int(at % 5 == 0)) for at in range(200)])
+    scored = score_toxicity(documents(spark, rows), labels).where("doc_id >= 200").collect()
+
+    texts = [text for _, text in rows]
+    vectors = plain_vectors(texts, sorted(plain_terms(" ".join(texts))))[:, :-1]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert len(scored) == 60
+    for row in scored:
+        cosines = vectors[:200] @ vectors[row.doc_id]
+        nearest = np.argsort(-cosines)[:3]
+        assert [one.doc_id for one in row.evidence] == nearest.tolist()
+        assert [one.cosine for one in row.evidence] == pytest.approx(cosines[nearest])
+
+
+def test_abuse_too_rare_for_a_telling_term_is_caught_by_its_neighbours(spark, rng):
+    # Each made-up rant has three labelled variants, too few for any of its words to tell.
+    rants = [" ".join(f"{group}x{at}" for at in range(9)) for group in range(20)]
+    toxic = [(100 + at, f"{rants[at % 20]} {prose(rng, 5)}") for at in range(60)]
+    clean = [(at, prose(rng, 80)) for at in range(100)]
+    docs = documents(spark, [*clean, *toxic, (900, rants[0]), (901, prose(rng, 80)), (902, "")])
+    scored = score_toxicity(docs, labels_of(spark, [(at, int(at >= 100)) for at in range(160)]))
+    assert [row.doc_id for row in scored.where("doc_id >= 900 AND score >= 0.7").collect()] == [900]
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 100}, {"max_postings": 60}])
 def test_the_sample_of_examples_is_bounded(spark, rng, bound):
     labels = labels_of(spark, [(at, int(at % 5 == 0)) for at in range(200)])
