@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ _SHARPNESS = 2
 _DOUBT = 0.25
 _CITED = 3
 EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.bool_()}))
+_PASSAGE = pa.struct({"start": pa.int64(), "stop": pa.int64(), "evidence": EVIDENCE})
+_SHARES = {"vote": pa.float64(), "highest": pa.float64()}
+VOTES = pa.schema({"doc_id": pa.int64(), **_SHARES, "evidence": EVIDENCE, "passage": _PASSAGE})
 
 Rows = pa.Table | pa.RecordBatch
 
@@ -62,25 +66,41 @@ class Jury(NamedTuple):
         return cls(BlockMaxIndex(*packed[0]), *packed[1:])
 
     def votes(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The ``vote`` on each ``doc_id``, with its nearest examples as ``evidence``."""
-        shares, evidence = [], []
-        for terms, weights in self._queries(rows):
-            share, found, cosines = self._vote(terms, weights)
-            toxic = 2 * self.n_toxic[found] > self.n[found]
-            shares.append(share)
-            evidence.append(list(zip(self.doc_id[found], cosines, toxic))[:_CITED])
-        columns = {"vote": pa.array(shares, pa.float64()), "evidence": pa.array(evidence, EVIDENCE)}
-        return pa.record_batch({"doc_id": rows["doc_id"], **columns})
+        """The ``vote`` on each ``doc_id``, and the ``highest`` on it or any of its ``passages``.
+
+        The ``evidence`` is the whole text's; a ``passage`` that outvotes it comes with its own.
+        """
+        results = []
+        for whole, passages in self._views(rows):
+            share, *nearest = self._vote(*whole)
+            result = {"vote": share, "highest": share, "evidence": self._cite(*nearest)}
+            for start, stop, vector in passages:
+                share, *nearest = self._vote(*vector)
+                if share > result["highest"]:
+                    result |= {"highest": share, "passage": (start, stop, self._cite(*nearest))}
+            results.append(result)
+        return pa.RecordBatch.from_pylist(results, VOTES).set_column(0, "doc_id", rows["doc_id"])
 
     def votes_without_self(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The ``vote`` of all others on indexed examples, with their ``label`` and number ``n``."""
-        numbers, results = pc.index_in(rows["doc_id"], pa.array(self.doc_id)).to_pylist(), []
-        for number, (terms, weights) in zip(numbers, self._queries(rows)):
-            counts = self.n[number] - self.n_toxic[number], self.n_toxic[number]
-            for label in np.flatnonzero(counts):
-                share, _, _ = self._vote(terms, weights, absent=number, absent_label=label)
-                results.append({"vote": share, "label": label, "n": counts[label]})
-        return pa.RecordBatch.from_pylist(results)
+        """The same two votes by all others on examples, each ``indexed_as`` some ``doc_id``."""
+        numbers, shares = pc.index_in(rows["indexed_as"], pa.array(self.doc_id)).to_pylist(), []
+        labels = rows["toxic"].to_pylist()
+        for number, toxic, (whole, passages) in zip(numbers, labels, self._views(rows)):
+            vectors = [whole, *(vector for _, _, vector in passages)]
+            votes = [self._vote(*vector, number, int(toxic))[0] for vector in vectors]
+            shares.append({"vote": votes[0], "highest": max(votes), "toxic": toxic})
+        return pa.RecordBatch.from_pylist(shares)
+
+    def _cite(self, found: np.ndarray, cosines: np.ndarray) -> list[tuple]:
+        toxic = 2 * self.n_toxic[found] > self.n[found]
+        return list(zip(self.doc_id[found], cosines, toxic))[:_CITED]
+
+    def _views(self, rows: pa.RecordBatch) -> Iterator[tuple[tuple, list[tuple]]]:
+        """Each text's vector, with the start, stop and vector of each of its passages."""
+        flat = pa.RecordBatch.from_struct_array(rows["passages"].flatten())
+        passages = zip(flat["start"].to_pylist(), flat["stop"].to_pylist(), self._queries(flat))
+        for whole, size in zip(self._queries(rows), rows["passages"].value_lengths().to_pylist()):
+            yield whole, list(islice(passages, size))
 
     def _queries(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         terms, weights, sizes = _unit_vectors(rows, self.idf)
@@ -111,8 +131,11 @@ def votes_of(neighbours: pa.ListArray) -> dict[str, pa.Array]:
     say = found.field("cosine").to_numpy() ** _SHARPNESS
     toxic = found.field("toxic").to_numpy(zero_copy_only=False)
     against, total = (np.bincount(owners, part, len(neighbours)) for part in (say * toxic, say))
-    evidence = pc.list_slice(neighbours, 0, _CITED)
-    return {"vote": pa.array(against / (total + _DOUBT)), "evidence": evidence}
+    return {
+        **dict.fromkeys(_SHARES, pa.array(against / (total + _DOUBT))),
+        "evidence": pc.list_slice(neighbours, 0, _CITED),
+        "passage": pa.nulls(len(neighbours), _PASSAGE),
+    }
 
 
 def fit_sigmoid(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

@@ -94,7 +94,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     scored = score_toxicity(_texts(spark, data_dir), labels)
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted, "evidence")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", predicted, "evidence", "passage"
+    )
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from scanlake.llm.arrays import offsets_of, ranges
 
 STEM_LENGTHS = (4, 5, 6)
-_NOT_IN_A_WORD = r"[^\pL\pM\pN]+"
+NOT_IN_A_WORD = r"[^\pL\pM\pN]+"
 
 
 class TermCounts(NamedTuple):
@@ -47,7 +47,7 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
 
 
 def _terms_of(chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    pieces = pc.split_pattern_regex(pc.utf8_lower(chunks), _NOT_IN_A_WORD)
+    pieces = pc.split_pattern_regex(pc.utf8_lower(chunks), NOT_IN_A_WORD)
     words, owners = pieces.flatten(), pieces.value_parent_indices().to_numpy()
     lengths = pc.utf8_length(words).to_numpy()
     found_in, terms = [owners[lengths > 0]], [words.filter(lengths > 0)]

@@ -7,6 +7,10 @@ text, so that the angle tells a stray word from a habit. Clean examples with suc
 against. A text without any such term is compared with the same examples over all its terms. Those
 votes say less, so they have a calibration of their own.
 
+The rest of a long text would drown one abusive passage. Overlapping passages, as long as the median
+toxic example, are therefore put to the vote on their telling terms too. The score is the greater
+of two chances: by the vote on the whole text, and by the highest vote.
+
 Document frequencies cover the whole corpus. The examples are the distinct texts of a bounded
 sample. They are brought to each task, so no other text is shuffled.
 """
@@ -21,14 +25,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from scanlake.llm.arrays import bytes_function, cuts_by_size, flat_bytes, offsets_of, record
 from scanlake.llm.columns import text_bytes, whole_text, with_fields
 from scanlake.llm.full_search import FullSearch
-from scanlake.llm.neighbour_votes import EVIDENCE, Jury, fit_sigmoid, votes_of
+from scanlake.llm.neighbour_votes import VOTES, Jury, fit_sigmoid, votes_of
+from scanlake.llm.passages import passage_bounds
 from scanlake.llm.terms import count_terms
 from scanlake.plans.lineage import materialize_as_table
 from scanlake.plans.sizing import shuffle_partitions
@@ -37,7 +42,7 @@ _TEXT_BYTES_PER_PASS = 2**21
 _LEAST_LIFT = 20
 # The idf of the term that stands for the rest of a text, and that counts once per byte.
 _REST_WEIGHT = 0.16
-_VOTES = pa.schema({"doc_id": pa.int64(), "vote": pa.float64(), "evidence": EVIDENCE})
+_VECTOR = "terms array<int>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -61,7 +66,9 @@ def score_toxicity(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some documents; other values and null ids
     are ignored, and of conflicting labels toxic wins. Copies of a text are one example, with the
-    label of their majority, or toxic in a tie. The evidence lists the nearest examples.
+    label of their majority, or toxic in a tie. The evidence lists the nearest examples. Where a
+    part of the text outvotes the whole, ``passage`` has its ``start`` and ``stop``, in characters
+    from 0, and its own ``evidence``; otherwise it is null.
 
     A score depends on the whole text and nothing else, so repeated rows and rows without an id
     score like any other, and further columns are ignored. Tied neighbours are taken in a fixed
@@ -73,26 +80,30 @@ def score_toxicity(
     sample = F.broadcast(_sample_labels(labels, settings.max_examples))
     labelled = _distinct_texts(docs.join(sample, "doc_id"))
     vocabulary = spark.sparkContext.broadcast(telling_terms(labelled, settings))
-    vectors = materialize_as_table(_with_vectors(docs, vocabulary).drop("text"))
+    (typical,) = labelled.where("toxic").agg(F.median(F.length("text"))).first()
+    vectorize = partial(_with_vectors, vocabulary=vocabulary, length=math.ceil(typical or 1))
+    vectors = materialize_as_table(vectorize(docs).drop("text"))
     idf = _inverse_frequencies(vectors, len(vocabulary.value))
 
-    examples = materialize_as_table(_with_vectors(labelled, vocabulary).drop("text"))
+    examples = materialize_as_table(vectorize(labelled).drop("text"))
     fits = _fits_index(examples, settings.max_postings)
     folded = _fold_equal_vectors(examples.where(fits))
     jury = spark.sparkContext.broadcast(Jury.of(folded.toArrow(), idf, settings.k).packed())
 
     # Vectors are far smaller than the work that they cause, so they are dealt out to all tasks.
     tasks = shuffle_partitions(spark)
-    left_out = folded.repartition(tasks).mapInArrow(
+    names = F.broadcast(folded.select("terms", "counts", F.col("doc_id").alias("indexed_as")))
+    indexed = examples.where(fits).join(names, ["terms", "counts"])
+    left_out = indexed.repartition(tasks).mapInArrow(
         lambda batches: map(Jury.unpack(jury.value).votes_without_self, batches),
-        "vote double, label bigint, n bigint",
+        "vote double, highest double, toxic boolean",
     )
     telling = vectors.where(F.size("terms") > 0)
     votes = telling.repartition(tasks).mapInArrow(
-        lambda batches: map(Jury.unpack(jury.value).votes, batches), from_arrow_schema(_VOTES)
+        lambda batches: map(Jury.unpack(jury.value).votes, batches), from_arrow_schema(VOTES)
     )
     others = _score_by_all_terms(docs, labelled.where(fits), vocabulary, settings.k)
-    return _calibrated(votes, left_out.collect()).unionByName(others)
+    return _calibrated(votes, left_out).unionByName(others)
 
 
 def _score_by_all_terms(
@@ -111,18 +122,27 @@ def _score_by_all_terms(
         for rows, neighbours in search.nearest(batches, k, lacking=vocabulary.value):
             yield pa.record_batch({key: rows[key], **votes_of(neighbours)})
 
-    by_label = from_arrow_schema(_VOTES.set(0, pa.field("toxic", pa.bool_())))
+    by_label = from_arrow_schema(VOTES.set(0, pa.field("toxic", pa.bool_())))
     left_out = examples.mapInArrow(partial(vote, "toxic"), by_label)
-    outcomes = left_out.groupBy("vote", "toxic").count().collect()
-    votes = texts.mapInArrow(partial(vote, "doc_id"), from_arrow_schema(_VOTES))
-    return _calibrated(votes, outcomes)
+    votes = texts.mapInArrow(partial(vote, "doc_id"), from_arrow_schema(VOTES))
+    return _calibrated(votes, left_out)
+
+
+def _calibrated(votes: DataFrame, left_out: DataFrame) -> DataFrame:
+    """Turn votes into scores, given each example's label and the votes of all others on it.
+
+    The highest of many votes is more often high by chance. It has a curve of its own, so that it
+    does not raise the bar for the vote on a whole text.
+    """
+    counted = left_out.groupBy("vote", "highest", "toxic").count().collect()
+    whole, highest, labels, counts = np.array(sorted(counted), float).reshape(-1, 4).T
 
+    def chance(name: str, known: np.ndarray) -> Column:
+        slope, intercept = fit_sigmoid(known, labels, counts)
+        return 1 / (1 + F.exp(-(slope * F.col(name) + intercept)))
 
-def _calibrated(votes: DataFrame, outcomes: list[Row]) -> DataFrame:
-    """Turn votes into scores, given the vote, label and number of examples that were left out."""
-    slope, intercept = fit_sigmoid(*np.array(sorted(outcomes), float).reshape(-1, 3).T)
-    score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
-    return votes.select("doc_id", score.alias("score"), "evidence")
+    score = F.greatest(chance("vote", whole), chance("highest", highest))
+    return votes.select("doc_id", score.alias("score"), "evidence", "passage")
 
 
 def telling_terms(examples: DataFrame, settings: NeighbourSettings) -> pa.Array:
@@ -197,10 +217,13 @@ def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch({"term": names, "n": np.bincount(term), "n_toxic": n_toxic})
 
 
-def _with_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Add the ``terms`` of the vocabulary that a text has, then its rest, with ``counts``."""
+def _with_vectors(docs: DataFrame, vocabulary: Broadcast, length: int) -> DataFrame:
+    """Add the ``terms`` of the vocabulary that a text has, then its rest, with ``counts``.
 
-    def kernel(texts: pa.Array) -> pa.Array:
+    ``passages`` holds the same for each passage of about ``length`` characters with such terms.
+    """
+
+    def vectors_of(texts: pa.Array) -> dict[str, pa.Array]:
         text, term, count, names = count_terms(texts, vocabulary.value)
         sizes = np.bincount(text, minlength=len(texts))
         ends = np.cumsum(sizes)[sizes > 0]
@@ -208,11 +231,25 @@ def _with_vectors(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
         count = np.insert(count, ends, np.diff(flat_bytes(texts)[1])[sizes > 0])
         bounds = pa.array(offsets_of(sizes + (sizes > 0)), pa.int32())
         as_lists = partial(pa.ListArray.from_arrays, bounds)
-        return record(terms=as_lists(term), counts=as_lists(count))
+        return {"terms": as_lists(term), "counts": as_lists(count)}
 
-    returns = "terms array<int>, counts array<bigint>"
+    def kernel(texts: pa.Array) -> pa.Array:
+        whole, places, pieces = vectors_of(texts), [], []
+        for owner in np.flatnonzero(whole["terms"].value_lengths()):
+            text = texts[owner].as_py().decode(errors="replace")
+            for start, stop in passage_bounds(text, length):
+                places.append((owner, start, stop))
+                pieces.append(text[start:stop].encode())
+        owners, starts, stops = np.array(places, np.int64).reshape(-1, 3).T
+        parts = record(start=starts, stop=stops, **vectors_of(pa.array(pieces, pa.binary())))
+        telling = parts.field("terms").value_lengths().to_numpy() > 0
+        bounds = offsets_of(np.bincount(owners[telling], minlength=len(texts)))
+        passages = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts.filter(telling))
+        return record(**whole, passages=passages)
+
+    returns = f"{_VECTOR}, passages array<struct<start bigint, stop bigint, {_VECTOR}>>"
     vector = bytes_function(lambda: kernel, returns, _TEXT_BYTES_PER_PASS)(text_bytes())
-    return with_fields(docs, vector, ["terms", "counts"])
+    return with_fields(docs, vector, ["terms", "counts", "passages"])
 
 
 def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:

@@ -10,6 +10,7 @@ import pytest
 from scanlake.llm import queries
 from scanlake.llm.block_max import BlockMaxIndex
 from scanlake.llm.neighbour_votes import fit_sigmoid
+from scanlake.llm.passages import passage_bounds
 from scanlake.llm.tables import read_table
 from scanlake.llm.terms import count_terms
 from scanlake.llm.toxicity import NeighbourSettings, score_toxicity, telling_terms
@@ -147,6 +148,35 @@ def test_abuse_too_rare_for_a_telling_term_is_caught_by_its_neighbours(spark, rn
     assert [row.doc_id for row in scored.where("doc_id >= 900 AND score >= 0.7").collect()] == [900]
 
 
+@pytest.mark.parametrize("length", [1, 50, 700])
+def test_passages_overlap_and_cover_every_word(rng, length):
+    text = f"{prose(rng, 200)} {'漢字，' * 300}{'x' * 900}"
+    bounds = passage_bounds(text, length)
+    assert (bounds[0][0], bounds[-1][1]) == (0, len(text))
+    assert all(one[0] < other[0] < one[1] for one, other in zip(bounds, bounds[1:]))
+    found = {term for start, stop in bounds for term in plain_terms(text[start:stop])}
+    assert found == set(plain_terms(text))
+
+
+def test_an_abusive_passage_is_caught_anywhere_in_a_long_text(spark, rng):
+    # Long clean examples with a stray made-up insult are the nearest to any long text as a whole.
+    strays = [(200 + at, f"{prose(rng, 4000)} {INSULTS[at % 2]}") for at in range(10)]
+    clean = [(at, prose(rng, 20)) for at in range(210, 700)]
+    abuse = "Grobnax, snivvet!"
+    unseen = {
+        900 + at: f"{prose(rng, 2000 * at)} {abuse} {prose(rng, 2000 * (4 - at))}"
+        for at in range(5)
+    }
+    docs = documents(spark, [*training_texts(rng), *strays, *clean, *unseen.items()])
+    labels = labels_of(spark, [(at, int(at % 5 == 0 and at < 200)) for at in range(700)])
+    scored = score_toxicity(docs, labels).where("doc_id >= 900").collect()
+
+    assert {row.doc_id for row in scored if row.score >= 0.7} == set(unseen)
+    for row in scored:
+        assert "Grobnax" in unseen[row.doc_id][row.passage.start : row.passage.stop]
+        assert all(one.toxic for one in row.passage.evidence)
+
+
 @pytest.mark.parametrize("bound", [{"max_examples": 100}, {"max_postings": 60}])
 def test_the_sample_of_examples_is_bounded(spark, rng, bound):
     labels = labels_of(spark, [(at, int(at % 5 == 0)) for at in range(200)])
