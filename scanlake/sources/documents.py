@@ -13,25 +13,39 @@ from pyspark.sql.types import StructType
 from scanlake import filesystem
 from scanlake.functions.strict_json import is_json, parse_object
 from scanlake.functions.text import is_blank, repository_of
-from scanlake.operators.frames import empty_frame, with_evaluated
+from scanlake.operators.frames import empty_frame, stack, with_evaluated
+from scanlake.plans.lineage import materialize
 from scanlake.plans.sizing import shuffle_partitions
 from scanlake.schemas import DOCUMENT
-from scanlake.sources.raw_files import LISTING, list_files, read_contents, write_missing
+from scanlake.sources.raw_files import LISTING, list_level, read_contents, write_missing
 
 
 def read_folder(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Every file of a folder that ends in ``extension``, whatever its name and size.
 
-    A missing folder gives no rows. The folder is listed and read on executors, and a file is opened
+    A missing folder gives no rows. The folder is listed now, on executors, and a file is opened
     only if a job needs its content.
     """
     if not filesystem.exists(spark, folder):
         return empty_frame(spark, DOCUMENT)
     address = filesystem.address(spark, folder)
-    one_task = spark.range(1, numPartitions=1)
-    return read_listed(
-        one_task.mapInArrow(lambda _: list_files(address, extension), LISTING), address
-    )
+    return read_listed(list_folder(spark, address, extension), address)
+
+
+def list_folder(spark: SparkSession, address: str, extension: str) -> DataFrame:
+    """The files that end in ``extension``, at ``address`` and in its ``key=value`` subfolders.
+
+    The subfolders of each depth are dealt out to all tasks.
+    """
+    folders = spark.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("path"))
+    is_file, found = F.col("file_name").isNotNull(), []
+    while True:
+        level = materialize(folders.mapInArrow(partial(list_level, address, extension), LISTING))
+        found.append(level.where(is_file))
+        subfolders = level.where(~is_file).select("path")
+        if subfolders.isEmpty():
+            return stack(*found)
+        folders = subfolders.repartition(shuffle_partitions(spark), "path")
 
 
 def read_listed(listing: DataFrame, address: str) -> DataFrame:

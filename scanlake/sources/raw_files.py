@@ -13,11 +13,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 # This code travels with each job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,20 +26,26 @@ _LISTING = pa.schema(
 _BYTES_PER_BATCH = 2**24
 
 
-def list_files(folder: str, extension: str) -> Iterator[pa.RecordBatch]:
-    """The files that end in ``extension``, in ``folder`` and its ``key=value`` subfolders."""
+def list_level(
+    folder: str, extension: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What lies directly in each ``path``, where null stands for ``folder`` itself.
+
+    That is the files that end in ``extension``, and ``key=value`` subfolders, which get no name.
+    """
     files, root = FileSystem.from_uri(folder)
-    entries = [files.get_file_info(root)]
-    folders = [root] if entries[0].type == FileType.Directory else []
-    while True:
-        found = [entry for entry in entries if entry.is_file and entry.path.endswith(extension)]
-        rows = [(entry.path, entry.base_name, entry.mtime_ns // 1000) for entry in found]
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), _LISTING)
-        if not folders:
-            return
-        entries = files.get_file_info(FileSelector(folders.pop()))
-        folders += [e.path for e in entries if e.type == FileType.Directory and "=" in e.base_name]
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            entries, rows = [files.get_file_info(path or root)], []
+            if entries[0].type == FileType.Directory:
+                entries = files.get_file_info(FileSelector(path or root))
+            for entry in entries:
+                if entry.is_file and entry.path.endswith(extension):
+                    rows.append((entry.path, entry.base_name, entry.mtime_ns // 1000))
+                elif entry.type == FileType.Directory and "=" in entry.base_name:
+                    rows.append((entry.path, None, None))
+            if rows:
+                yield pa.record_batch(list(map(list, zip(*rows))), _LISTING)
 
 
 def read_contents(folder: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -85,51 +88,3 @@ def new_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
         files.delete_file(draft)
     else:
         files.move(draft, f"{root}/{name}")
-
-
-class NewFiles(DataSource):
-    """A stream with one listing row for each file that lands in a ``folder``."""
-
-    @classmethod
-    def name(cls) -> str:
-        """The format to ask Spark for."""
-        return "scanlake_new_files"
-
-    def streamReader(self, schema: object) -> DataSourceStreamReader:
-        """A reader that keeps what it has listed in the folder ``progress``."""
-        return _NewFilesReader(*[self.options[key] for key in ("folder", "extension", "progress")])
-
-
-class _NewFilesReader(DataSourceStreamReader):
-    """Saves each look at the folder as a numbered list of new files; an offset counts those lists.
-
-    A batch that Spark repeats therefore has the same files, however old or new they are.
-    """
-
-    def __init__(self, folder: str, extension: str, progress: str) -> None:
-        self.folder, self.extension, self.progress = folder, extension, progress
-
-    def initialOffset(self) -> dict:
-        return {"lists": 0}
-
-    def latestOffset(self) -> dict:
-        files, _ = FileSystem.from_uri(self.progress)
-        lists = pa.Table.from_batches(list_files(self.progress, ".parquet"), _LISTING)["path"]
-        new = pa.Table.from_batches(list_files(self.folder, self.extension), _LISTING)
-        if len(lists):
-            seen = pq.read_table(lists.to_pylist(), columns=["path"], filesystem=files)["path"]
-            new = new.filter(pc.invert(pc.is_in(new["path"], seen.combine_chunks())))
-        if len(new):
-            with new_file(self.progress, f"{len(lists):012d}.parquet") as file:
-                pq.write_table(new, file)
-        return {"lists": len(lists) + bool(len(new))}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(range(start["lists"], end["lists"]))]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(self.progress)
-        for number in partition.value:
-            yield from pq.ParquetFile(
-                f"{root}/{number:012d}.parquet", filesystem=files
-            ).iter_batches()

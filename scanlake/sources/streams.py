@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+import threading
+from collections.abc import Sequence
+from contextlib import suppress
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from scanlake import filesystem
-from scanlake.sources.documents import read_listed
-from scanlake.sources.raw_files import LISTING, NewFiles
+from scanlake.sources.documents import list_folder, read_listed
+from scanlake.sources.raw_files import LISTING
 
 _OPTIONS = {
     # A backlog is worked off in batches of a bounded size.
@@ -15,6 +22,9 @@ _OPTIONS = {
     # By default Spark ignores a file that is a week older than the newest it has seen.
     "maxFileAge": "36500d",
 }
+# The key of the column metadata by which a stream names the raw folder behind it.
+_ORIGIN = "raw_folder"
+_ONE_LOOK_AT_A_TIME = threading.Lock()
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -33,9 +43,50 @@ def stream_folder(spark: SparkSession, folder: str, extension: str, progress: st
     """Every scanner file that lands in ``folder``, once, as a document. Files must arrive whole.
 
     ``progress`` is a folder of this stream's own, kept beside its checkpoint, for the names seen.
+    The folder is looked at now, and again for as long as :func:`watch_folders` runs.
     """
-    spark.dataSource.register(NewFiles)
     address = filesystem.address(spark, folder)
-    listing = spark.readStream.format(NewFiles.name()).schema(LISTING)
-    options = {"extension": extension, "progress": filesystem.address(spark, progress)}
-    return read_listed(listing.load(folder=address, **options), address)
+    _note_new_files(spark, address, extension, progress)
+    listing = spark.readStream.schema(LISTING).options(**_OPTIONS).parquet(progress)
+    origin = {_ORIGIN: [address, extension, progress]}
+    return read_listed(listing, address).withMetadata("file_name", origin)
+
+
+def watch_folders(query: StreamingQuery, streams: Sequence[DataFrame], every: str) -> None:
+    """Until ``query`` ends, look for new files at this interval for each stream of a raw folder.
+
+    The next trigger takes them up, so a file waits for up to two intervals. A look that fails is
+    logged, and the next one finds its files.
+    """
+    spark = streams[0].sparkSession
+    notes = [field.metadata for stream in streams for field in stream.schema]
+    origins = {tuple(note[_ORIGIN]) for note in notes if _ORIGIN in note}
+    trigger = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every)
+    seconds = max(1, trigger.intervalMs() // 1000)
+
+    def watch(address: str, extension: str, progress: str) -> None:
+        # The query's own failure is for whoever started it to report.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(seconds):
+                try:
+                    _note_new_files(spark, address, extension, progress)
+                except Exception:
+                    logging.getLogger(__name__).exception("Could not list %s", address)
+
+    for origin in origins:
+        threading.Thread(target=watch, args=origin, daemon=True).start()
+
+
+def _note_new_files(spark: SparkSession, address: str, extension: str, progress: str) -> None:
+    """Append the files that it lacks to the table at ``progress``.
+
+    The stream reads this same table, so no crash can leave a file seen but never delivered.
+    """
+    with _ONE_LOOK_AT_A_TIME:
+        new = list_folder(spark, address, extension)
+        if filesystem.exists(spark, progress):
+            seen = spark.read.schema(LISTING).parquet(progress).select("path")
+            new = new.join(seen.hint("merge"), "path", "left_anti")
+            if new.isEmpty():
+                return
+        new.hint("rebalance").write.parquet(progress, mode="append")

@@ -16,7 +16,7 @@ from scanlake.plans.lineage import cached, materialize
 from scanlake.plans.parallel import run_together
 from scanlake.sinks.stores import Store, Table
 from scanlake.sources.lake import Lake
-from scanlake.sources.streams import stream_pattern
+from scanlake.sources.streams import stream_pattern, watch_folders
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,12 @@ class StreamJob:
 
         writer = self.transform(*streams).writeStream.foreachBatch(write_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start(
+        query = writer.trigger(**trigger).start(
             outputMode="update", checkpointLocation=f"{path}/_progress"
         )
+        if every:
+            watch_folders(query, streams, every)
+        return query
 
 
 def catch_up(job: StreamJob, path: str, lake: Lake, *inputs: str) -> Store:

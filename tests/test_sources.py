@@ -8,7 +8,7 @@ import pytest
 
 from scanlake import Lake, schemas
 from scanlake.sources.bills import bill_artifacts
-from scanlake.sources.documents import read_folder
+from scanlake.sources.documents import list_folder, read_folder
 from scanlake.sources.manifest import listed_repositories, read_manifest
 from tests.builders import bag, by_key, plan_of
 
@@ -29,6 +29,17 @@ def test_a_folder_is_read_file_by_file(spark, tmp_path):
     assert by_key(documents, "file_name", "written_at")["a b+c%.sarif"] == datetime(1970, 1, 2)
 
 
+def test_subfolders_are_listed_by_several_tasks(spark, tmp_path):
+    names = ["top.sarif", *[f"day={at % 4}/team={at}/{at}.sarif" for at in range(40)]]
+    for name in [*names, "other/ignored.sarif"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    listing = list_folder(spark, tmp_path.as_uri(), ".sarif")
+    rows = listing.selectExpr("path", "spark_partition_id() AS task").collect()
+    assert sorted(row.path for row in rows) == sorted(str(tmp_path / name) for name in names)
+    assert len({row.task for row in rows}) > 3
+
+
 def test_files_are_opened_only_if_their_content_is_needed(spark, tmp_path):
     (tmp_path / "a.sarif").write_text("{}")
     documents = read_folder(spark, str(tmp_path), ".sarif")

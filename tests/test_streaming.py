@@ -6,6 +6,7 @@ import json
 import os
 import random
 import shutil
+import time
 import uuid
 from datetime import timedelta
 
@@ -13,6 +14,7 @@ import pytest
 
 from scanlake.catalog import expected_sql
 from scanlake.schemas import INPUTS
+from scanlake.sources.lake import Lake
 from scanlake.sources.streams import stream_folder, stream_table
 from scanlake.streaming import activity, findings, scans
 from tests.awkward_tables import awkward_tables
@@ -79,6 +81,28 @@ def test_raw_files_are_ingested_once_however_old_they_are(spark, tmp_path, out):
     }
 
 
+def test_a_running_job_finds_files_in_new_subfolders(spark, tmp_path, out):
+    def land_and_wait(name):
+        folder = tmp_path / "sboms" / f"team={name}"
+        folder.mkdir(parents=True)
+        (folder / "draft").write_text('{"artifacts": []}')
+        (folder / "draft").rename(folder / f"{name}.json")
+        deadline = time.monotonic() + 40
+        while f"{name}.json" not in bag(job.store(spark, out).read("pairs"), "file_name"):
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    job, lake = scans.scan_lag(), Lake(spark, str(tmp_path))
+    streams = [lake.stream(name, out) for name in ("sboms", "grype_reports")]
+    query = job.start(out, *streams, every="1 second")
+    try:
+        land_and_wait("a")
+        land_and_wait("b")
+    finally:
+        query.stop()
+    assert bag(spark.read.parquet(f"{out}/_seen/sboms"), "file_name") == {"a.json": 1, "b.json": 1}
+
+
 def test_a_batch_that_is_repeated_after_a_crash_counts_once(deliver, tmp_path, out):
     job = findings.severity_counts()
     deliver(job, findings=[finding(), finding(received_at=NOON + DAY + MINUTE)])
