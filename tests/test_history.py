@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import json
 import random
 from datetime import timedelta
+from hashlib import md5
 from itertools import count
 
 import pytest
@@ -10,6 +12,7 @@ from scanlake import filesystem
 from scanlake.history import episodes, issues
 from scanlake.history.moves import track_moves
 from scanlake.mining.normalize import findings_of, scan_logs
+from scanlake.operators.graph import connected_components
 from tests.builders import (
     NOON,
     bag,
@@ -222,3 +225,19 @@ def test_precision_and_recall_under_mixed_edits(with_diffs, bar):
     right = len(moves(found) & moves(truth))
     assert found.keys() == truth.keys()
     assert min(right / len(moves(found)), right / len(moves(truth))) >= bar
+
+
+def test_tracks_are_joined_up_by_numbers_and_named_after_their_first_stay(monkeypatch):
+    kinds = set()
+
+    def components(edges):
+        kinds.update(kind for _, kind in edges.dtypes)
+        return connected_components(edges)
+
+    monkeypatch.setattr("scanlake.history.moves.connected_components", components)
+    rows = [code_finding(f"a:{9 - run}", run_date=week(run), description=None) for run in range(3)]
+    tracked = track_moves(table("findings", *rows))
+    first = {"first_run": "2026-01-05", "repository": "app", "vulnerability_id": "py/rule"}
+    name = json.dumps(first | {"location": "a:9", "edition": 0}, separators=(",", ":"))
+    assert bag(tracked, "track_id") == {md5(name.encode()).hexdigest(): 3}
+    assert kinds == {"bigint"}
