@@ -144,9 +144,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export each run of a dataset as JSON Lines, and print where the runs are."""
     dataset = open_dataset(spark, args.data)
     if args.documents:
-        write_documents(dataset, args.output)
+        write_documents(dataset, args.output, gzip=args.gzip)
         return
-    export = export_runs(dataset, args.output)
+    export = export_runs(dataset, args.output, gzip=args.gzip)
     print("\n".join(export.locations("vulnerabilities")))
 
 
@@ -213,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard)
     export = add("export", _export)
     export.add_argument("--documents", action="store_true", help="write whole JSON documents")
+    export.add_argument("--gzip", action="store_true", help="write compressed .json.gz files")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
