@@ -45,6 +45,21 @@ def test_the_kept_copy_is_one_whole_row_and_a_second_pass_removes_nothing():
     assert bag(issues.remove_copies(unique), "n_copies") == {1: 2}
 
 
+def test_more_findings_are_freed_of_copies_in_more_tasks(configure, monkeypatch):
+    monkeypatch.setattr("scanlake.plans.sizing._ROWS_PER_TASK", 200)
+    configure("spark.sql.shuffle.partitions", "2")
+    findings = table("findings", *[finding(location=str(at)) for at in range(2000)])
+    sizes = bag(issues.remove_copies(findings).selectExpr("spark_partition_id() AS task"), "task")
+    assert sizes.total() == 2000 and max(sizes.values()) < 300
+
+
+def test_a_large_group_of_copies_becomes_one_row():
+    copies = [finding(detected_at=LATER - timedelta(days=at % 8)) for at in range(1000)]
+    others = [finding(location=str(at // 2)) for at in range(2000)]
+    unique = issues.remove_copies(table("findings", *copies, *others))
+    assert bag(unique, "n_copies", "detected_at") == {(1000, NOON): 1, (2, NOON): 1000}
+
+
 def test_merging_scans_into_the_issue_table(spark, out, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
