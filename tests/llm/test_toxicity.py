@@ -9,6 +9,8 @@ import pytest
 
 from scanlake.llm import queries
 from scanlake.llm.block_max import BlockMaxIndex
+from scanlake.llm.example_block import ExampleBlock, Postings, pack_block
+from scanlake.llm.full_search import FullSearch
 from scanlake.llm.neighbour_votes import fit_sigmoid
 from scanlake.llm.passages import passage_bounds
 from scanlake.llm.tables import read_table
@@ -138,6 +140,60 @@ def test_texts_without_telling_terms_are_searched_by_all_terms(
         assert [one.cosine for one in row.evidence] == pytest.approx(cosines[nearest])
 
 
+def test_one_search_of_each_text_gives_its_evidence_and_the_calibration(spark, rng, monkeypatch):
+    searched, nearest = spark.sparkContext.accumulator(0), FullSearch.nearest
+
+    def counting(*args, **options):
+        for rows in nearest(*args, **options):
+            searched.add(len(rows[0]))
+            yield rows
+
+    monkeypatch.setattr(FullSearch, "nearest", counting)
+    monkeypatch.setattr("scanlake.llm.full_search._TEXTS_PER_GROUP", 16)
+    monkeypatch.setattr("scanlake.llm.text_kinds._TEXTS_PER_KIND", 20)
+    monkeypatch.setattr("scanlake.llm.toxicity.telling_terms", lambda *_: pa.array([], pa.string()))
+    # Ids repeat, and so does one whole row.
+    rows = [(at % 90, prose(rng, 20 + 3 * at)) for at in range(100)]
+    rows += [rows[0], (None, prose(rng, 50)), (900, prose(rng, 500))]
+    labels = labels_of(spark, [(at, int(at % 3 == 0)) for at in range(90)])
+    scored = score_toxicity(documents(spark, rows), labels).collect()
+
+    texts, toxic = [text for _, text in rows], (np.arange(100) % 3 == 0).astype(int)
+    vectors = plain_vectors(texts, sorted(plain_terms(" ".join(texts))))[:, :-1]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    def votes(cosines: np.ndarray) -> np.ndarray:
+        say = cosines**2 * (cosines >= np.sort(cosines)[:, [-9]])
+        return say @ toxic / (say.sum(axis=1) + 0.25)
+
+    cosines = vectors @ vectors[:100].T
+    slope, intercept = fit_sigmoid(votes(cosines[:100] - np.eye(100)), toxic, np.ones(100))
+    expected = 1 / (1 + np.exp(-slope * votes(cosines) - intercept))
+    assert sorted(row.score for row in scored) == pytest.approx(sorted(expected), abs=1e-9)
+    assert searched.value == len(rows)
+
+
+@pytest.mark.parametrize("k", [1, 9, 500])
+def test_a_block_ranks_examples_that_single_precision_cannot_tell_apart(k):
+    draw = np.random.default_rng(3)
+    common = 10**6 + draw.integers(0, 3000, (300, 30))
+    counts = np.column_stack([common, draw.random((300, 400)) < 0.01])
+    counts[200:220], counts[220] = counts[0], 0
+    terms = [np.flatnonzero(row) for row in counts]
+    columns = {"terms": terms, "counts": [row[row > 0] for row in counts], "toxic": [False] * 300}
+    examples = pa.record_batch(columns | {"doc_id": range(300), "example": range(300)})
+    block = ExampleBlock(pack_block(examples, np.arange(430), np.ones(430)))
+
+    vectors = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    text, term = np.nonzero(vectors[:100])
+    texts = Postings(text, block.ranks_of(term), vectors[text, term])
+    text, found, cosines = block.contenders(texts, np.full(100, 1e-12), k)
+    expected = vectors[:100] @ vectors.T
+    nearest = (expected >= np.sort(expected)[:, [-min(k, 300)]]) & (expected > 0)
+    assert set(zip(*np.nonzero(nearest))) <= set(zip(text, found)) and 220 not in found
+    assert np.abs(cosines - expected[text, found]).max() <= 1e-12
+
+
 def test_abuse_too_rare_for_a_telling_term_is_caught_by_its_neighbours(spark, rng):
     # Each made-up rant has three labelled variants, too few for any of its words to tell.
     rants = [" ".join(f"{group}x{at}" for at in range(9)) for group in range(20)]
