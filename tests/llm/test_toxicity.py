@@ -11,7 +11,7 @@ from scanlake.llm import queries
 from scanlake.llm.block_max import BlockMaxIndex
 from scanlake.llm.example_block import ExampleBlock, Postings, pack_block
 from scanlake.llm.full_search import FullSearch
-from scanlake.llm.neighbour_votes import fit_sigmoid
+from scanlake.llm.neighbour_votes import Jury, fit_sigmoid
 from scanlake.llm.passages import passage_bounds
 from scanlake.llm.tables import read_table
 from scanlake.llm.terms import count_terms
@@ -59,6 +59,21 @@ def test_terms_are_words_and_their_beginnings():
     ]
 
 
+def test_terms_end_at_punctuation_of_any_script():
+    texts = ["«Étienne» (won't) a/b ... 漢字，漢字。", "--", "x\u00a0y 3.14 élan—vital"]
+    text, term, count, names = count_terms(pa.array([one.encode() for one in texts]))
+    assert dict(zip(zip(text, names.take(term).to_pylist()), count)) == {
+        (at, name): n for at, one in enumerate(texts) for name, n in plain_terms(one).items()
+    }
+
+
+def test_terms_of_very_many_texts_stay_apart():
+    words = [f"{at:x}" for at in range(2**16)]
+    text, term, count, names = count_terms(pa.array([word.encode() for word in words]))
+    assert (text.tolist(), set(count)) == (list(range(len(words))), {1})
+    assert names.take(term).to_pylist() == words
+
+
 @pytest.mark.parametrize("k", [1, 9, 5000])
 def test_the_pruned_search_equals_brute_force(k):
     draw = np.random.default_rng(5)
@@ -74,6 +89,33 @@ def test_the_pruned_search_equals_brute_force(k):
         assert scores == pytest.approx(cosines[expected])
 
 
+def test_many_texts_share_the_waves_of_one_search(monkeypatch):
+    waves, score = [], BlockMaxIndex._score
+    monkeypatch.setattr(BlockMaxIndex, "_score", lambda *args: waves.append(1) or score(*args))
+    draw = np.random.default_rng(7)
+    counts = draw.integers(1, 1000, (1200, 20)) * (draw.random((1200, 20)) < 0.5)
+    counts[:, -1], counts[-1] = draw.integers(1, 1000, 1200), 0
+    terms, toxic = [np.flatnonzero(row) for row in counts], draw.integers(0, 2, 1200)
+    columns = {"terms": terms, "counts": [row[row > 0] for row in counts], "doc_id": range(1200)}
+    rows = pa.record_batch(columns | {"n": [1] * 1200, "n_toxic": toxic})
+    # Each text has the same passage twice, and the first must be named.
+    part = rows.select(["terms", "counts"]).to_pylist()[1000]
+    passages = [part | {"start": at, "stop": at + 9} for at in (3, 5)]
+    texts = rows[1000:].append_column("passages", pa.array([passages] * 200))
+    votes = Jury.of(pa.table(rows[:1000]), np.ones(20), 9).votes(texts).to_pylist()
+
+    vectors = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    cosines = vectors[1000:] @ vectors[:1000].T
+    say = cosines**2 * (cosines >= np.sort(cosines)[:, [-9]])
+    expected = say @ toxic[:1000] / (say.sum(axis=1) + 0.25)
+    for row, vote, own in zip(votes, expected, cosines, strict=True):
+        assert (row["vote"], row["highest"]) == pytest.approx((vote, max(vote, expected[0])))
+        nearest = [at for at in np.argsort(-own)[:3] if own[at]]
+        assert [one["doc_id"] for one in row["evidence"]] == nearest
+        assert (row["passage"] and row["passage"]["start"]) == (3 if vote < expected[0] else None)
+    assert len(waves) < len(texts) / 5
+
+
 def test_calibration_finds_the_true_curve():
     draw = np.random.default_rng(2)
     votes = draw.random(50_000)
@@ -194,6 +236,33 @@ def test_a_block_ranks_examples_that_single_precision_cannot_tell_apart(k):
     assert np.abs(cosines - expected[text, found]).max() <= 1e-12
 
 
+def test_terms_common_on_both_sides_bypass_the_posting_lists(monkeypatch):
+    listed, with_lists = set(), ExampleBlock._with_lists
+
+    def recording(block, rough, rare):
+        listed.update(rare.term)
+        return with_lists(block, rough, rare)
+
+    monkeypatch.setattr(ExampleBlock, "_with_lists", recording)
+    # The texts lack the 2,000 commonest terms of the examples, like those of another language.
+    draw, shares = np.random.default_rng(4), np.repeat([1, 0.5, 0.01], [2000, 5, 300])
+    counts = draw.integers(1, 4, (350, len(shares))) * (draw.random((350, len(shares))) < shares)
+    counts[250:, :2000] = 0
+    terms = [np.flatnonzero(row) for row in counts]
+    columns = {"terms": terms, "counts": [row[row > 0] for row in counts], "toxic": [False] * 350}
+    examples = pa.record_batch(columns | {"doc_id": range(350), "example": range(350)})[:250]
+    block = ExampleBlock(pack_block(examples, np.arange(len(shares)), np.ones(len(shares))))
+
+    vectors = np.sqrt(counts / counts.sum(axis=1, keepdims=True))
+    text, term = np.nonzero(vectors[250:])
+    texts = Postings(text, block.ranks_of(term), vectors[250 + text, term])
+    text, found, cosines = block.contenders(texts, np.full(100, 1e-12), 250)
+    scored = np.zeros((100, 250))
+    scored[text, found] = cosines
+    assert np.abs(scored - vectors[250:] @ vectors[:250].T).max() <= 1e-12
+    assert listed and listed.isdisjoint(block.ranks_of(np.arange(2000, 2005)))
+
+
 def test_abuse_too_rare_for_a_telling_term_is_caught_by_its_neighbours(spark, rng):
     # Each made-up rant has three labelled variants, too few for any of its words to tell.
     rants = [" ".join(f"{group}x{at}" for at in range(9)) for group in range(20)]
